@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rotaflow.jobs.common import Workforce
-from rotaflow.plans import adherence, schedules, states
+from rotaflow.plans import adherence, daily, schedules, states
 from rotaflow.sources.tables import Tables
 from rotaflow.plans.schedules import DAY_COLUMNS
 
@@ -80,3 +80,61 @@ def schedule_version_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 def schedule_file_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Weeks missing between the first and last schedule export."""
     return schedules.file_gaps(Tables(spark, tables_dir).schedule_report)
+
+
+def business_date_assignment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each clean state interval with the business date of its shift."""
+    return Workforce(spark, tables_dir).dated_states.select("email", "state", "start", "end", "business_date")
+
+
+def infer_night_shift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Night marks per agent and calendar day inferred from the activity itself."""
+    return daily.infer_night_shift(Workforce(spark, tables_dir).states)
+
+
+def activity_day_build(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily activity report per agent and business date."""
+    return Workforce(spark, tables_dir).activity_days.select(*daily.ACTIVITY_DAY_COLUMNS)
+
+
+def daily_exceptions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Excess breaks and lunch, lateness, early leave and worked head per scheduled day."""
+    return Workforce(spark, tables_dir).exceptions.select(*daily.EXCEPTION_COLUMNS)
+
+
+def daily_conformance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Late time over tolerance, conformance ratio and missed hours per scheduled day."""
+    return daily.daily_conformance(Workforce(spark, tables_dir).exceptions)
+
+
+def shift_discrepancies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Agent-days whose worked head disagrees with the schedule."""
+    return daily.shift_discrepancies(Workforce(spark, tables_dir).exceptions)
+
+
+def tardiness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """First login against first scheduled work per scheduled day."""
+    w = Workforce(spark, tables_dir)
+    return daily.tardiness(w.activities, w.schedule_days, w.activity_days, w.employees)
+
+
+def avoidance_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Away states followed at once by Available outside scheduled exemptions."""
+    w = Workforce(spark, tables_dir)
+    return daily.avoidance_episodes(w.states, w.schedule_slots, w.employees)
+
+
+def rest_compliance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Numbered rest sessions with minutes over the allowance."""
+    return daily.rest_compliance(Workforce(spark, tables_dir).states)
+
+
+def productivity_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hours per state class and distinct heads per day, site and LOB."""
+    w = Workforce(spark, tables_dir)
+    return daily.productivity_mix(w.states, w.employees)
+
+
+def approx_active_agents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate distinct agents per site and day."""
+    return daily.approx_active_agents(Workforce(spark, tables_dir).states)

@@ -11,7 +11,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rotaflow.plans import adherence, schedules, states
+from rotaflow.plans import adherence, daily, headcount, schedules, states
 from rotaflow.sources.tables import Tables
 
 
@@ -45,3 +45,19 @@ class Workforce:
     @cached_property
     def activity_slots(self) -> DataFrame:
         return adherence.activity_slots(self.states, self.employees)
+
+    @cached_property
+    def dated_states(self) -> DataFrame:
+        return daily.business_dates(self.states, self.schedule_days, self.employees)
+
+    @cached_property
+    def activity_days(self) -> DataFrame:
+        return daily.activity_days(self.dated_states, self.schedule_days, self.employees)
+
+    @cached_property
+    def stages(self) -> DataFrame:
+        return headcount.lifecycle_status(self.employees)
+
+    @cached_property
+    def exceptions(self) -> DataFrame:
+        return daily.daily_exceptions(self.activity_days, self.schedule_days, self.employees, self.stages)

@@ -244,7 +244,7 @@ def version_audit(parsed: DataFrame, raw: DataFrame) -> DataFrame:
 def file_gaps(raw: DataFrame) -> DataFrame:
     """Weeks between the first and last exported week that no export file names."""
     weeks = raw.select(
-        F.try_to_date(F.regexp_extract(F.col("file"), r"(\d{4}-\d{2}-\d{2})", 1), F.lit("yyyy-MM-dd")).alias("week")
+        F.try_to_date(F.regexp_extract(F.col("file"), r"(\d{4}-\d{2}-\d{2})", 1), "yyyy-MM-dd").alias("week")
     ).filter(F.col("week").isNotNull()).distinct()
     bounds = weeks.agg(F.min("week").alias("lo"), F.max("week").alias("hi"))
     expected = bounds.select(F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 7 DAYS"))).alias("missing_week"))
