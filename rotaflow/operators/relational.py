@@ -246,12 +246,17 @@ def with_totals(df: DataFrame, keys: Sequence[str], measures: Sequence[str], tot
     return agg.withColumn(first, F.when(F.col("__g") == full, F.lit(total_label)).otherwise(F.col(first).cast("string"))).drop("__g")
 
 
-def densify(df: DataFrame, axes: Sequence[DataFrame], keys: Sequence[str], fill: Mapping[str, object]) -> DataFrame:
-    """Cross product of small axis tables left-joined to the data, so empty cells appear filled."""
-    grid = axes[0]
-    for a in axes[1:]:
-        grid = grid.crossJoin(a)
-    return grid.join(df, on=list(keys), how="left").fillna(dict(fill))
+def densify(keys: DataFrame, axes: Mapping[str, Column]) -> DataFrame:
+    """Expands each key row by every value of each axis (array columns of bounded length).
+
+    Used to build complete grids (LOB x class x slot) so that empty cells appear
+    when the data is left-joined onto the result; the grid grows with the number
+    of key rows times the fixed axis lengths, never with the data.
+    """
+    out = keys
+    for name, values in axes.items():
+        out = out.withColumn(name, F.explode(values))
+    return out
 
 
 def top_k(df: DataFrame, order: Sequence[Column], k: int, by: Sequence[str] = ()) -> DataFrame:
@@ -260,5 +265,5 @@ def top_k(df: DataFrame, order: Sequence[Column], k: int, by: Sequence[str] = ()
         w = Window.partitionBy(*by).orderBy(*order)
         counts = df.groupBy(*by).agg(F.count(F.lit(1)).alias("total_count"))
         return df.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k).join(counts, on=list(by))
-    total = df.agg(F.count(F.lit(1)).alias("total_count"))
-    return df.orderBy(*order).limit(k).crossJoin(total)
+    total = df.agg(F.count(F.lit(1))).scalar()
+    return df.orderBy(*order).limit(k).withColumn("total_count", total)
