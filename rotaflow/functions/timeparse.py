@@ -19,72 +19,59 @@ def epoch_ntz() -> Column:
 
 @dataclass(frozen=True)
 class TimestampLayout:
-    """One accepted text layout: a regex with named fields and the fields' order.
+    """One accepted text layout.
 
-    ``fields`` names the capture groups in order; recognised names are
-    ``y, mo, d, h, mi, s`` and ``ampm``.
+    ``pattern`` must match the whole text; ``iso`` rewrites the match into
+    ``YYYY-M-D h:m:s[.f]`` text (``$n`` refers to groups), which is then cast to
+    ``TIMESTAMP_NTZ``. ``ampm_group`` names the group holding AM/PM, if any; the
+    hour is then read as a 12-hour clock.
     """
 
     name: str
     pattern: str
-    fields: tuple[str, ...]
+    iso: str
+    ampm_group: int = 0
+    hour_group: int = 0
 
 
 # The three layouts of the agent state log, in the order they are tried.
 ISO_SPACE = TimestampLayout(
     "YYYY-MM-DD HH:MM:SS",
     r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})$",
-    ("y", "mo", "d", "h", "mi", "s"),
+    "$1-$2-$3 $4:$5:$6",
 )
 US_12H = TimestampLayout(
     "MM/DD/YYYY hh:mm:ss AM",
     r"^(\d{2})/(\d{2})/(\d{4}) (\d{2}):(\d{2}):(\d{2}) ([AaPp][Mm])$",
-    ("mo", "d", "y", "h", "mi", "s", "ampm"),
+    "$3-$1-$2 $4:$5:$6",
+    ampm_group=7,
+    hour_group=4,
 )
 ISO_T_FRACTION = TimestampLayout(
     "YYYY-MM-DDTHH:MM:SS.fff",
     r"^(\d{4})-(\d{2})-(\d{2})T(\d{2}):(\d{2}):(\d{2}(?:\.\d{1,6})?)$",
-    ("y", "mo", "d", "h", "mi", "s"),
+    "$1-$2-$3 $4:$5:$6",
 )
 STATE_LOG_LAYOUTS = (ISO_SPACE, US_12H, ISO_T_FRACTION)
 # Footer stamp of schedule exports, e.g. ``2/27/2026 12:25 PM``.
 US_SHORT_12H = TimestampLayout(
     "M/D/YYYY h:mm AM",
     r"^(\d{1,2})/(\d{1,2})/(\d{4}) (\d{1,2}):(\d{2}) ([AaPp][Mm])$",
-    ("mo", "d", "y", "h", "mi", "ampm"),
+    "$3-$1-$2 $4:$5:00",
+    ampm_group=6,
+    hour_group=4,
 )
 
 
-def _hour_24(hour: Column, ampm: Column | None) -> Column:
-    if ampm is None:
-        return hour
-    pm = F.upper(ampm) == "PM"
-    return (
-        F.when((hour < 1) | (hour > 12), F.lit(None))
-        .when(pm & (hour == 12), F.lit(12))
-        .when(pm, hour + 12)
-        .when(hour == 12, F.lit(0))
-        .otherwise(hour)
-    )
-
-
 def parse_with_layout(text: Column, layout: TimestampLayout) -> Column:
     """Timestamp from ``text`` when it matches ``layout`` exactly, else null."""
-    parts = {
-        name: F.regexp_extract(text, layout.pattern, i + 1)
-        for i, name in enumerate(layout.fields)
-    }
     matched = text.rlike(layout.pattern)
-    ampm = parts.get("ampm")
-    hour = _hour_24(parts["h"].cast("int"), ampm)
-    built = F.try_make_timestamp_ntz(
-        parts["y"].cast("int"),
-        parts["mo"].cast("int"),
-        parts["d"].cast("int"),
-        hour,
-        parts["mi"].cast("int"),
-        parts.get("s", F.lit("0")).cast("decimal(16,6)"),
-    )
+    built = F.regexp_replace(text, layout.pattern, layout.iso).try_cast("timestamp_ntz")
+    if layout.ampm_group:
+        hour = F.regexp_extract(text, layout.pattern, layout.hour_group).cast("int")
+        pm = F.upper(F.regexp_extract(text, layout.pattern, layout.ampm_group)) == "PM"
+        shift = F.when(pm & (hour != 12), 12).when(~pm & (hour == 12), -12).otherwise(0)
+        built = F.when((hour >= 1) & (hour <= 12), F.timestamp_add("HOUR", shift, built))
     return F.when(matched, built)
 
 
@@ -94,6 +81,18 @@ def parse_timestamp(text: Column, layouts=STATE_LOG_LAYOUTS) -> Column:
     return F.coalesce(*[parse_with_layout(t, lay) for lay in layouts])
 
 
+def _hour_24(hour: Column, ampm: Column) -> Column:
+    """12-hour clock hour to 0-23; null when out of range."""
+    pm = F.upper(ampm) == "PM"
+    return (
+        F.when((hour < 1) | (hour > 12), F.lit(None))
+        .when(pm & (hour == 12), F.lit(12))
+        .when(pm, hour + 12)
+        .when(hour == 12, F.lit(0))
+        .otherwise(hour)
+    )
+
+
 def parse_us_date(text: Column) -> Column:
     """``M/D/YYYY`` to a date, null when the text is not such a date."""
     pat = r"^\s*(\d{1,2})/(\d{1,2})/(\d{4})\s*$"

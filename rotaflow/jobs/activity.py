@@ -138,3 +138,15 @@ def productivity_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
 def approx_active_agents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate distinct agents per site and day."""
     return daily.approx_active_agents(Workforce(spark, tables_dir).states)
+
+
+def non_compliance_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weekly compliance per agent: avoidance, adherence gaps, rest excess and lateness."""
+    w = Workforce(spark, tables_dir)
+    return daily.non_compliance_report(
+        daily.avoidance_episodes(w.states, w.schedule_slots, w.employees),
+        adherence.adherence_gaps(w.schedule_slots, w.activity_slots, w.employees),
+        daily.rest_compliance(w.states),
+        daily.tardiness(w.activities, w.schedule_days, w.activity_days, w.employees),
+        w.employees,
+    )

@@ -287,3 +287,33 @@ def approx_active_agents(states: DataFrame, rsd: float = 0.01) -> DataFrame:
     return states.groupBy("site", F.col("start").cast("date").alias("date")).agg(
         F.approx_count_distinct("email", rsd).alias("agents")
     )
+
+
+def non_compliance_report(avoidance: DataFrame, gaps: DataFrame, rest: DataFrame, tardy: DataFrame, employees: DataFrame) -> DataFrame:
+    """Weekly compliance per agent: avoidance episodes, break/lunch/training gaps, rest excess and lateness."""
+    agents = directory_by_agent(employees).select("agent_id", F.col("email_key").alias("email"))
+    def week(c):
+        return F.trunc(F.col(c).cast("date"), "week").alias("week_start")
+
+    a = avoidance.groupBy("email", week("away_start")).agg(
+        F.count(F.lit(1)).alias("avoidance_episodes"), (F.sum("away_s") / 60.0).alias("avoidance_min"))
+    g = gaps.join(agents, on="agent_id").groupBy("email", week("slot_start")).agg(
+        F.count_if(F.col("label") == "Over").alias("gap_over_slots"),
+        F.count_if(F.col("label") == "Under").alias("gap_under_slots"),
+        F.sum(F.greatest(F.col("gap_min"), F.lit(0.0))).alias("gap_over_min"),
+    )
+    r = rest.groupBy("email", week("date")).agg(
+        F.count_if(F.col("excess_min") > 0).alias("rest_sessions_over"), F.sum("excess_min").alias("rest_excess_min"))
+    t = tardy.join(agents, on="agent_id").groupBy("email", week("date")).agg(
+        F.count_if(F.col("status") == "Tardy").alias("tardy_days"),
+        F.count_if(F.col("status") == "Absent").alias("absent_days"),
+        F.sum(F.when(F.col("status") == "Tardy", F.col("late_min"))).alias("late_min"),
+    )
+    keys = ["email", "week_start"]
+    out = a.join(g, on=keys, how="full").join(r, on=keys, how="full").join(t, on=keys, how="full")
+    counts = ["avoidance_episodes", "gap_over_slots", "gap_under_slots", "rest_sessions_over", "tardy_days", "absent_days"]
+    sums = ["avoidance_min", "gap_over_min", "rest_excess_min", "late_min"]
+    return out.select(
+        *keys, *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in counts],
+        *[F.coalesce(F.col(c), F.lit(0)).cast("double").alias(c) for c in sums],
+    )
