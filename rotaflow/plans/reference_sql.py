@@ -1,7 +1,564 @@
 """DuckDB statements that state independently what some queries return.
 
-They run over views named after the tables and serve as a second
-implementation in the tests: the Spark job and the SQL must agree.
+They run over views named after the tables and serve as a second, plainly
+relational implementation in the tests: the Spark job and the SQL must agree
+row for row. Shared stages are written once as CTE text and composed into one
+statement per query.
 """
 
-ALL_SQL: dict[str, str] = {}
+from __future__ import annotations
+
+
+def _ts(col: str) -> str:
+    """First matching layout of the state log, per row."""
+    t = f"trim({col})"
+    return (
+        "COALESCE("
+        f"CASE WHEN regexp_full_match({t}, '\\d{{4}}-\\d{{2}}-\\d{{2}} \\d{{2}}:\\d{{2}}:\\d{{2}}') THEN try_cast({t} AS TIMESTAMP) END, "
+        f"CASE WHEN regexp_full_match({t}, '\\d{{2}}/\\d{{2}}/\\d{{4}} \\d{{2}}:\\d{{2}}:\\d{{2}} [AaPp][Mm]') "
+        f"THEN try_strptime(upper({t}), '%m/%d/%Y %I:%M:%S %p') END, "
+        f"CASE WHEN regexp_full_match({t}, '\\d{{4}}-\\d{{2}}-\\d{{2}}T\\d{{2}}:\\d{{2}}:\\d{{2}}(\\.\\d{{1,6}})?') THEN try_cast({t} AS TIMESTAMP) END)"
+    )
+
+
+def _clock(col: str) -> str:
+    """Seconds since midnight of an ``h:mm AM`` text."""
+    t = f"upper(trim({col}))"
+    p = "'^(\\d{1,2}):(\\d{2})\\s*([AP]M)$'"
+    h = f"CAST(regexp_extract({t}, {p}, 1) AS INTEGER)"
+    m = f"CAST(regexp_extract({t}, {p}, 2) AS INTEGER)"
+    ap = f"regexp_extract({t}, {p}, 3)"
+    return f"(CASE WHEN regexp_matches({t}, {p}) THEN ((({h}) % 12) + CASE WHEN {ap} = 'PM' THEN 12 ELSE 0 END) * 3600 + ({m}) * 60 END)"
+
+
+CLEAN_STATES = f"""
+typed_states AS (
+  SELECT lower(trim(email)) AS email, trim(queue) AS queue, trim(state) AS state, active_contacts, productive,
+         {_ts('start_text')} AS start, {_ts('end_text')} AS "end", site
+  FROM agent_states
+),
+clean_states AS (
+  SELECT DISTINCT email, queue, state, active_contacts, productive, start, "end",
+         CAST(floor((epoch_us("end") - epoch_us(start)) / 1000000) AS BIGINT) AS seconds, site
+  FROM typed_states
+  WHERE start IS NOT NULL AND "end" IS NOT NULL AND "end" >= start
+    AND epoch_us("end") - epoch_us(start) < CAST(36000000000 AS BIGINT)
+)"""
+
+EMPLOYEE_DIRECTORIES = """
+emp AS (SELECT DISTINCT * FROM employees),
+by_email AS (
+  SELECT * FROM (
+    SELECT lower(trim(email)) AS email_key, employee_id, agent_id, site, lob, status,
+           row_number() OVER (PARTITION BY lower(trim(email))
+             ORDER BY (status = 'Active') DESC NULLS LAST, exported_at DESC NULLS LAST, employee_id DESC NULLS LAST, lob DESC NULLS LAST) AS rn
+    FROM emp WHERE email IS NOT NULL) WHERE rn = 1
+),
+by_agent AS (
+  SELECT * FROM (
+    SELECT agent_id, employee_id, lower(trim(email)) AS email_key, site, lob, status,
+           row_number() OVER (PARTITION BY agent_id
+             ORDER BY (status = 'Active') DESC NULLS LAST, exported_at DESC NULLS LAST, employee_id DESC NULLS LAST, lob DESC NULLS LAST) AS rn
+    FROM emp WHERE agent_id IS NOT NULL) WHERE rn = 1
+),
+current_emp AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY employee_id
+             ORDER BY (status = 'Active') DESC NULLS LAST, exported_at DESC NULLS LAST, lob DESC NULLS LAST, email DESC NULLS LAST) AS rn
+    FROM emp WHERE employee_id IS NOT NULL) WHERE rn = 1
+)"""
+
+SCHEDULE_ACTIVITIES = f"""
+marked AS (
+  SELECT file, row_no,
+         CASE WHEN regexp_matches(trim(agent), '^Agent:\\s*\\d+') THEN CAST(regexp_extract(trim(agent), '^Agent:\\s*(\\d+)', 1) AS BIGINT) END AS band_agent,
+         CAST(try_strptime(trim(date), '%m/%d/%Y') AS DATE) AS band_date,
+         trim(activity) AS activity,
+         CASE WHEN starts_with(trim(agent), 'Generation Date:')
+              THEN try_strptime(upper(trim(substr(trim(agent), 17))), '%m/%d/%Y %I:%M %p') END AS footer,
+         coalesce(trim(agent) = 'Agent' OR trim(activity) = 'Activity', false) AS is_header,
+         coalesce(starts_with(trim(agent), 'Generation Date:'), false) AS is_footer,
+         {_clock('activity_start')} AS start_s, {_clock('activity_end')} AS end_s
+  FROM schedule_report
+),
+filled AS (
+  SELECT *,
+         last_value(band_agent IGNORE NULLS) OVER w AS agent_id,
+         last_value(band_date IGNORE NULLS) OVER w AS day,
+         max(footer) OVER (PARTITION BY file) AS generation_time
+  FROM marked
+  WINDOW w AS (PARTITION BY file ORDER BY row_no ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+),
+parsed AS (
+  SELECT file, row_no, agent_id, day, activity, start_s, end_s, generation_time FROM filled
+  WHERE activity IS NOT NULL AND NOT is_header AND NOT is_footer AND agent_id IS NOT NULL AND day IS NOT NULL
+),
+winning_file AS (
+  SELECT agent_id, day, file FROM (
+    SELECT agent_id, day, file, row_number() OVER (PARTITION BY agent_id, day
+             ORDER BY generation_time IS NULL, generation_time DESC, file DESC) AS rn
+    FROM (SELECT DISTINCT agent_id, day, file, generation_time FROM parsed)) WHERE rn = 1
+),
+newest AS (SELECT p.* FROM parsed p JOIN winning_file w USING (agent_id, day, file)),
+firsts AS (SELECT agent_id, day, arg_min(start_s, row_no) AS first_s FROM newest WHERE start_s IS NOT NULL GROUP BY agent_id, day),
+placed0 AS (
+  SELECT n.*, CASE WHEN n.start_s IS NOT NULL AND n.end_s IS NOT NULL THEN
+           CAST(n.day AS TIMESTAMP) + to_days(CASE WHEN n.start_s < f.first_s THEN 1 ELSE 0 END) + to_seconds(n.start_s) END AS start
+  FROM newest n LEFT JOIN firsts f USING (agent_id, day)
+),
+activities AS (
+  SELECT *, CAST(epoch("end") - epoch(start) AS BIGINT) AS seconds FROM (
+    SELECT *, CASE WHEN start IS NOT NULL THEN
+             CASE WHEN CAST(CAST(start AS DATE) AS TIMESTAMP) + to_seconds(end_s) <= start
+                  THEN CAST(CAST(start AS DATE) AS TIMESTAMP) + to_seconds(end_s) + to_days(1)
+                  ELSE CAST(CAST(start AS DATE) AS TIMESTAMP) + to_seconds(end_s) END END AS "end"
+    FROM placed0)
+)"""
+
+SCHEDULE_DAYS = """
+schedule_days AS (
+  SELECT agent_id, day AS date, min(start) AS shift_start, max("end") AS shift_end,
+         coalesce(sum(seconds) FILTER (WHERE activity = 'Open Time'), 0) / 3600.0 AS open_h,
+         coalesce(sum(seconds) FILTER (WHERE activity = 'Extra Hours'), 0) / 3600.0 AS extra_h,
+         coalesce(sum(seconds) FILTER (WHERE activity = 'Break'), 0) / 3600.0 AS break_h,
+         coalesce(sum(seconds) FILTER (WHERE activity = 'Lunch'), 0) / 3600.0 AS lunch_h,
+         coalesce(sum(seconds) FILTER (WHERE activity IN ('Training', 'Coaching')), 0) / 3600.0 AS training_h,
+         coalesce(sum(seconds) FILTER (WHERE activity IN ('Annual Leave', 'Sick Leave')), 0) / 3600.0 AS leave_h,
+         coalesce(sum(seconds) FILTER (WHERE activity = 'NCNS'), 0) / 3600.0 AS ncns_h,
+         arg_min(activity, row_no) AS first_activity
+  FROM activities GROUP BY agent_id, day
+)"""
+
+SCHEDULE_SLOTS = """
+schedule_slots AS (
+  SELECT agent_id, day AS date, slot_start, activity,
+         (epoch_us(least(slot_start + INTERVAL 30 MINUTE, "end")) - epoch_us(greatest(slot_start, start))) / 60000000.0 AS minutes,
+         activity IN ('Open Time', 'Extra Hours') AS productive
+  FROM (
+    SELECT *, unnest(generate_series(time_bucket(INTERVAL 30 MINUTE, start), time_bucket(INTERVAL 30 MINUTE, "end" - INTERVAL 1 MICROSECOND), INTERVAL 30 MINUTE)) AS slot_start
+    FROM activities WHERE start IS NOT NULL AND activity <> 'Off' AND "end" > start)
+  WHERE least(slot_start + INTERVAL 30 MINUTE, "end") > greatest(slot_start, start)
+)"""
+
+ACTIVITY_SLOTS = """
+activity_pieces AS (
+  SELECT email, slot_start, state, productive, active_contacts, site,
+         CAST(floor((epoch_us(least(slot_start + INTERVAL 30 MINUTE, "end")) - epoch_us(start)) / 1000000)
+            - floor((epoch_us(greatest(slot_start, start)) - epoch_us(start)) / 1000000) AS BIGINT) AS seconds
+  FROM (
+    SELECT *, unnest(generate_series(time_bucket(INTERVAL 30 MINUTE, start), time_bucket(INTERVAL 30 MINUTE, "end" - INTERVAL 1 MICROSECOND), INTERVAL 30 MINUTE)) AS slot_start
+    FROM clean_states WHERE "end" > start)
+  WHERE least(slot_start + INTERVAL 30 MINUTE, "end") > greatest(slot_start, start)
+),
+activity_slots AS (
+  SELECT a.email, a.slot_start, a.state, a.productive, coalesce(e.lob, 'Unknown') AS lob, a.seconds
+  FROM activity_pieces a LEFT JOIN by_email e ON a.email = e.email_key
+)"""
+
+STATE_LOG_INGEST = f"WITH {CLEAN_STATES}\nSELECT * FROM clean_states"
+
+SCHEDULE_DAY_BUILD = (
+    f"WITH {SCHEDULE_ACTIVITIES},\n{SCHEDULE_DAYS}\n"
+    "SELECT agent_id, date, shift_start, shift_end, open_h, extra_h, break_h, lunch_h, training_h, leave_h, ncns_h,"
+    " open_h + extra_h AS target_h FROM schedule_days"
+)
+
+SCHEDULE_SLOTS_SQL = f"WITH {SCHEDULE_ACTIVITIES},\n{SCHEDULE_SLOTS}\nSELECT * FROM schedule_slots"
+
+ACTIVITY_SLOTS_SQL = f"WITH {CLEAN_STATES},\n{EMPLOYEE_DIRECTORIES},\n{ACTIVITY_SLOTS}\nSELECT * FROM activity_slots"
+
+SLOT_ADHERENCE = f"""WITH {CLEAN_STATES},
+{EMPLOYEE_DIRECTORIES},
+{SCHEDULE_ACTIVITIES},
+{SCHEDULE_SLOTS},
+{ACTIVITY_SLOTS},
+sched AS (
+  SELECT agent_id, slot_start, coalesce(sum(minutes) FILTER (WHERE productive), 0) AS sched_min
+  FROM schedule_slots GROUP BY agent_id, slot_start
+),
+actual AS (
+  SELECT email, slot_start, sum(seconds) AS actual_s FROM activity_slots
+  WHERE coalesce(productive, false) AND state NOT IN ('Offline', 'End of Shift')
+  GROUP BY email, slot_start
+)
+SELECT s.agent_id, s.slot_start,
+       least(s.sched_min / 60.0, 0.5) AS scheduled_productive_h,
+       coalesce(a.actual_s, 0) / 3600.0 AS actual_productive_h,
+       least(coalesce(a.actual_s, 0) / 3600.0, least(s.sched_min / 60.0, 0.5)) AS adherent_h
+FROM sched s LEFT JOIN by_agent g ON s.agent_id = g.agent_id
+LEFT JOIN actual a ON a.email = g.email_key AND a.slot_start = s.slot_start"""
+
+SHIFT_TRACKING_CODES = f"""WITH {SCHEDULE_ACTIVITIES},
+{SCHEDULE_DAYS},
+coded AS (
+  SELECT agent_id, date, shift_start, shift_end,
+         CASE WHEN ncns_h > 0 AND (ncns_h <= 5 OR (ncns_h > 3 AND open_h > 0)) THEN 'HDL'
+              WHEN ncns_h > 0 THEN 'NCNS'
+              WHEN open_h > 0 AND extra_h > 0 THEN 'PR-OT'
+              WHEN extra_h > 0 AND open_h = 0 THEN 'PO'
+              WHEN open_h > 0 THEN 'PR'
+              ELSE first_activity END AS code
+  FROM schedule_days
+)
+SELECT agent_id, date, code,
+       coalesce(code IN ('PR', 'PR-OT') AND hour(shift_start) >= 15 AND CAST(shift_end AS DATE) > CAST(shift_start AS DATE), false) AS night
+FROM coded"""
+
+INFER_NIGHT_SHIFT = f"""WITH {CLEAN_STATES},
+daily AS (SELECT email, CAST(start AS DATE) AS date, min(start) AS first_start FROM clean_states GROUP BY 1, 2)
+SELECT email, date, first_start, hour(first_start) < 4 AS night,
+       lag(hour(first_start) < 4) OVER (PARTITION BY email ORDER BY date) AS previous_night
+FROM daily"""
+
+PRODUCTIVITY_MIX = f"""WITH {CLEAN_STATES},
+{EMPLOYEE_DIRECTORIES},
+s AS (
+  SELECT c.*, coalesce(e.lob, 'Unknown') AS lob,
+         state IN ('Handling', 'After Contact Work') AS is_h, state = 'Available' AS is_a, state IN ('Break', 'Lunch') AS is_b,
+         coalesce(productive, false) AND state NOT IN ('Offline', 'End of Shift') AS is_p
+  FROM clean_states c LEFT JOIN by_email e ON c.email = e.email_key
+)
+SELECT CAST(start AS DATE) AS date, site, lob,
+       coalesce(sum(seconds) FILTER (WHERE is_h), 0) / 3600.0 AS handling_h,
+       coalesce(sum(seconds) FILTER (WHERE is_a), 0) / 3600.0 AS available_h,
+       coalesce(sum(seconds) FILTER (WHERE is_b), 0) / 3600.0 AS break_h,
+       coalesce(sum(seconds) FILTER (WHERE NOT is_h AND NOT is_a AND NOT is_b AND is_p), 0) / 3600.0 AS other_productive_h,
+       coalesce(sum(seconds) FILTER (WHERE NOT is_h AND NOT is_a AND NOT is_b AND NOT is_p), 0) / 3600.0 AS non_productive_h,
+       count(DISTINCT email) AS heads
+FROM s GROUP BY 1, 2, 3"""
+
+HEADCOUNT_BASE = f"""{EMPLOYEE_DIRECTORIES},
+spine AS (
+  SELECT c.*, CAST(d AS DATE) AS day
+  FROM current_emp c, unnest(generate_series(CAST(greatest(c.induction, DATE '2026-03-02') AS TIMESTAMP), TIMESTAMP '2026-04-12', INTERVAL 1 DAY)) t(d)
+  WHERE greatest(c.induction, DATE '2026-03-02') <= DATE '2026-04-12'
+),
+chg AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY employee_id, effective_date
+              ORDER BY entered_at DESC NULLS LAST, lob DESC NULLS LAST, role DESC NULLS LAST, designation DESC NULLS LAST, supervisor_email DESC NULLS LAST) AS rn
+    FROM (SELECT DISTINCT * FROM staffing_changes)) WHERE rn = 1
+),
+as_of AS (
+  SELECT s.*, c.effective_date AS change_date, c.lob AS c_lob, c.role AS c_role, c.designation AS c_designation, c.supervisor_email AS c_sup
+  FROM spine s ASOF LEFT JOIN chg c ON s.employee_id = c.employee_id AND s.day >= c.effective_date
+),
+hc AS (
+  SELECT employee_id, day, site, coalesce(c_lob, lob) AS lob, coalesce(c_role, role) AS role,
+         coalesce(c_designation, designation) AS designation, coalesce(c_sup, supervisor_email) AS supervisor_email,
+         CASE WHEN last_working_day IS NULL OR day <= last_working_day THEN 'Active' ELSE exit_type END AS status,
+         change_date, last_working_day, email
+  FROM as_of
+)"""
+
+HEADCOUNT_DAY_BUILD = f"WITH {HEADCOUNT_BASE}\nSELECT employee_id, day, site, lob, role, designation, supervisor_email, status FROM hc"
+
+STAFFING_AS_OF = f"WITH {HEADCOUNT_BASE}\nSELECT employee_id, day, change_date, lob, role, supervisor_email FROM hc"
+
+PRUNE_EXITS = (
+    f"WITH {HEADCOUNT_BASE}\nSELECT employee_id, day, site, lob, role, designation, supervisor_email, status FROM hc "
+    "WHERE last_working_day IS NULL OR (year(day) * 12 + month(day)) - (year(last_working_day) * 12 + month(last_working_day)) <= 3"
+)
+
+GLOBAL_WEEKLY_HEADCOUNT = f"""WITH {HEADCOUNT_BASE}
+SELECT email, week_start, site, lob, status FROM (
+  SELECT lower(trim(email)) AS email, day AS week_start, site, lob, status,
+         row_number() OVER (PARTITION BY lower(trim(email)), day ORDER BY (status = 'Active') DESC NULLS LAST, employee_id DESC) AS rn
+  FROM hc WHERE isodow(day) = 1 AND day BETWEEN DATE '2026-03-02' AND DATE '2026-04-06' AND email IS NOT NULL)
+WHERE rn = 1"""
+
+
+def _stage(prefix: str, induction: bool) -> str:
+    sfx = "2" if prefix else ""
+    expr = (
+        f"CASE WHEN cert{sfx}_actual <= day THEN 'Production' "
+        f"WHEN cert{sfx}_planned <= day THEN 'Extended Nesting' "
+        f"WHEN nesting{sfx}_start <= day THEN 'Nesting' "
+        f"WHEN training{sfx}_start <= day THEN 'Training' "
+    )
+    if induction:
+        expr += "WHEN induction <= day THEN 'Induction' "
+    return expr + "END"
+
+
+LIFECYCLE_STAGE = f"CASE WHEN ({_stage('2', False)}) IS NOT NULL THEN 'Re-' || ({_stage('2', False)}) ELSE ({_stage('', True)}) END"
+
+LIFECYCLE_STATUS = f"""WITH {HEADCOUNT_BASE}
+SELECT employee_id, day, stage FROM (SELECT employee_id, day, {LIFECYCLE_STAGE} AS stage FROM spine) WHERE stage IS NOT NULL"""
+
+TENURE_BANDS = f"""WITH {HEADCOUNT_BASE},
+st AS (SELECT employee_id, day, cert_actual, {LIFECYCLE_STAGE} AS stage FROM spine),
+d AS (SELECT employee_id, day, CASE WHEN stage = 'Production' THEN CAST(day - cert_actual AS INTEGER) END AS days_in_production FROM st WHERE stage IS NOT NULL)
+SELECT employee_id, day, days_in_production,
+       CASE WHEN days_in_production IS NULL THEN 'Nesting' WHEN days_in_production <= 30 THEN '0-30'
+            WHEN days_in_production <= 60 THEN '31-60' WHEN days_in_production <= 90 THEN '61-90' ELSE '90+' END AS band
+FROM d"""
+
+EMPLOYEE_DEDUPE_AUDIT = f"""WITH {EMPLOYEE_DIRECTORIES},
+conf AS (
+  SELECT employee_id, count(*) AS records, string_agg(DISTINCT status, ',' ORDER BY status) AS statuses
+  FROM emp WHERE employee_id IS NOT NULL GROUP BY employee_id HAVING count(*) > 1
+)
+SELECT c.employee_id, c.records, c.statuses, k.lob AS kept_lob, k.status AS kept_status
+FROM conf c LEFT JOIN current_emp k USING (employee_id)"""
+
+ROSTER_DAYS = """
+pubs AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY employee_id, week_start
+              ORDER BY published_at DESC, mon DESC, tue DESC, wed DESC, thu DESC, fri DESC, sat DESC, sun DESC, agent_id DESC) AS rn
+    FROM (SELECT DISTINCT * FROM roster_weeks)) WHERE rn = 1
+),
+cells AS (
+  SELECT employee_id, agent_id, week_start, week_start + i AS day,
+         CASE WHEN nullif(upper(trim(cell)), '') IN ('OFF', 'WO', '-') THEN 'OFF' ELSE nullif(upper(trim(cell)), '') END AS code
+  FROM (
+    SELECT employee_id, agent_id, week_start, unnest([0, 1, 2, 3, 4, 5, 6]) AS i, unnest([mon, tue, wed, thu, fri, sat, sun]) AS cell
+    FROM pubs)
+),
+roster_days AS (
+  SELECT *, CASE WHEN is_shift THEN CAST(day AS TIMESTAMP) + to_seconds(s) END AS shift_start,
+         CASE WHEN is_shift THEN CAST(day AS TIMESTAMP) + to_seconds(CASE WHEN e <= s THEN e + 86400 ELSE e END) END AS shift_end,
+         CASE WHEN is_shift THEN CASE WHEN (CASE WHEN e <= s THEN e + 86400 ELSE e END) - s = 9 * 3600 THEN 8.0
+                                      ELSE ((CASE WHEN e <= s THEN e + 86400 ELSE e END) - s) / 3600.0 END ELSE 0.0 END AS paid_h
+  FROM (
+    SELECT *, coalesce(regexp_full_match(code, '\\d{4}-\\d{4}'), false) AS is_shift,
+           try_cast(substr(code, 1, 2) AS INTEGER) * 3600 + try_cast(substr(code, 3, 2) AS INTEGER) * 60 AS s,
+           try_cast(substr(code, 6, 2) AS INTEGER) * 3600 + try_cast(substr(code, 8, 2) AS INTEGER) * 60 AS e
+    FROM cells)
+)"""
+
+ROSTER_DAY_BUILD = f"WITH {ROSTER_DAYS}\nSELECT employee_id, agent_id, day, code, shift_start, shift_end, paid_h FROM roster_days"
+
+APPROVED_LEAVE = """
+leave AS (
+  SELECT agent_id, day, request_code FROM (
+    SELECT agent_id, request_date AS day, request_code,
+           row_number() OVER (PARTITION BY agent_id, request_date ORDER BY submitted_at DESC, request_code DESC) AS rn
+    FROM (
+      SELECT *, CASE upper(regexp_replace(request_type, '\\s+', '', 'g'))
+                  WHEN 'AL' THEN 'AL' WHEN 'ANNUALLEAVE' THEN 'AL' WHEN 'VACATION' THEN 'AL'
+                  WHEN 'SL' THEN 'SL' WHEN 'SICK' THEN 'SL' WHEN 'SICKLEAVE' THEN 'SL'
+                  WHEN 'CO' THEN 'CO' WHEN 'HAL' THEN 'HAL' WHEN 'HSL' THEN 'HSL' END AS request_code
+      FROM roster_requests WHERE status = 'Approved' AND agent_id IS NOT NULL)
+    WHERE request_code IS NOT NULL) WHERE rn = 1
+)"""
+
+AUDIT_LEAVE = f"""WITH {ROSTER_DAYS},
+{APPROVED_LEAVE},
+j AS (
+  SELECT coalesce(r.agent_id, l.agent_id) AS agent_id, coalesce(r.day, l.day) AS day, r.code AS roster_code, l.request_code
+  FROM (SELECT agent_id, day, code FROM roster_days WHERE agent_id IS NOT NULL) r
+  FULL JOIN leave l ON r.agent_id = l.agent_id AND r.day = l.day
+),
+k AS (SELECT *, coalesce(roster_code IN ('AL', 'SL', 'CO', 'HAL'), false) AS r_leave, request_code IS NOT NULL AS q_leave FROM j)
+SELECT agent_id, day, roster_code, request_code,
+       CASE WHEN r_leave AND NOT q_leave THEN 'not requested' WHEN q_leave AND NOT r_leave THEN 'not rostered' ELSE 'code differs' END AS issue
+FROM k WHERE (r_leave AND NOT q_leave) OR (q_leave AND NOT r_leave) OR (r_leave AND q_leave AND roster_code <> request_code)"""
+
+OVERLAY_LEAVE = f"""WITH {ROSTER_DAYS},
+{APPROVED_LEAVE},
+j AS (
+  SELECT r.agent_id, r.day, r.week_start,
+         CASE WHEN l.request_code IS NOT NULL AND coalesce(r.code <> 'OFF', true) THEN l.request_code ELSE r.code END AS final_code,
+         l.request_code IS NOT NULL AND coalesce(r.code = 'OFF', false) AS conflict
+  FROM roster_days r LEFT JOIN leave l ON r.agent_id = l.agent_id AND r.day = l.day
+  WHERE r.agent_id IS NOT NULL
+)
+SELECT agent_id, day, final_code, conflict,
+       count(*) FILTER (WHERE final_code = 'AL') OVER (PARTITION BY agent_id, week_start) AS al_days,
+       count(*) FILTER (WHERE final_code = 'CO') OVER (PARTITION BY agent_id, week_start) AS co_days
+FROM j"""
+
+RESTORE_BASE_SHIFT = f"""WITH {ROSTER_DAYS},
+base AS (
+  SELECT employee_id, week_start, code AS base_shift FROM (
+    SELECT employee_id, week_start, code, row_number() OVER (PARTITION BY employee_id, week_start ORDER BY count(*) DESC, code) AS rn
+    FROM roster_days WHERE is_shift GROUP BY employee_id, week_start, code) WHERE rn = 1
+)
+SELECT r.employee_id, r.day, r.code AS old_code, coalesce(b.base_shift, '0000-0000') AS new_code
+FROM roster_days r LEFT JOIN base b USING (employee_id, week_start)
+WHERE r.code IN ('AL', 'SL', 'CO', 'HAL')"""
+
+CONTACT_ROWS = """
+crow AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY conversation_id, email, joined
+              ORDER BY queue DESC NULLS LAST, site DESC NULLS LAST, product DESC NULLS LAST, outbound DESC NULLS LAST,
+                       handles DESC NULLS LAST, handle_s DESC NULLS LAST, talk_s DESC NULLS LAST, hold_s DESC NULLS LAST,
+                       wrap_s DESC NULLS LAST, followup_min DESC NULLS LAST, offered DESC NULLS LAST, surveys DESC NULLS LAST,
+                       promoter_rate DESC NULLS LAST, detractor_rate DESC NULLS LAST, idle_s DESC NULLS LAST,
+                       response_s DESC NULLS LAST, disconnect DESC NULLS LAST, ghost DESC NULLS LAST, requeued DESC NULLS LAST,
+                       transfer_queue DESC NULLS LAST) AS rn
+    FROM (SELECT DISTINCT * FROM contacts)) WHERE rn = 1
+)"""
+
+CONTACT_FLAGS = f"""WITH {CONTACT_ROWS}
+SELECT conversation_id, email, joined,
+       coalesce(followup_min <= 4320, false) AS followup, coalesce(handle_s < 240, false) AS short,
+       coalesce(handle_s >= 1500, false) AS long, coalesce(hold_s > 300, false) AS long_hold,
+       transfer_queue IS NOT NULL AS transferred, coalesce(contains(transfer_queue, 'TIER3'), false) AS tier3
+FROM crow"""
+
+NPS_COUNTS = f"""WITH {CONTACT_ROWS},
+n AS (
+  SELECT conversation_id, email, joined, surveys,
+         CAST(round_even(coalesce(promoter_rate, 0) * surveys, 0) AS BIGINT) AS promoters,
+         CAST(round_even(coalesce(detractor_rate, 0) * surveys, 0) AS BIGINT) AS detractors
+  FROM crow WHERE surveys > 0
+)
+SELECT conversation_id, email, joined, promoters, detractors, CAST(surveys - promoters - detractors AS BIGINT) AS neutrals,
+       CASE WHEN promoters >= detractors AND promoters >= surveys - promoters - detractors THEN 'Promoter'
+            WHEN detractors >= surveys - promoters - detractors THEN 'Detractor' ELSE 'Neutral' END AS nps_type
+FROM n"""
+
+APPORTION_OFFERS = f"""WITH {CONTACT_ROWS}
+SELECT conversation_id, email, joined, offered / count(*) OVER (PARTITION BY conversation_id, offered) AS offered_share FROM crow"""
+
+DELAYED_CLOSURE = """WITH c AS (SELECT DISTINCT * FROM contacts),
+d AS (SELECT *, coalesce(idle_s > 240, false) AS delayed, (idle_s - 240) / 60.0 AS m FROM c)
+SELECT email, CAST(joined AS DATE) AS date, count(*) AS contacts, count(*) FILTER (WHERE delayed) AS delayed,
+       count(*) FILTER (WHERE delayed AND m > 0 AND m <= 1) AS b1, count(*) FILTER (WHERE delayed AND m > 1 AND m <= 2) AS b2,
+       count(*) FILTER (WHERE delayed AND m > 2 AND m <= 3) AS b3, count(*) FILTER (WHERE delayed AND m > 3 AND m <= 4) AS b4,
+       count(*) FILTER (WHERE delayed AND m > 4 AND m <= 5) AS b5, count(*) FILTER (WHERE delayed AND m > 5 AND m <= 10) AS b10,
+       count(*) FILTER (WHERE delayed AND m > 10 AND m <= 15) AS b15, count(*) FILTER (WHERE delayed AND m > 15 AND m <= 30) AS b30,
+       count(*) FILTER (WHERE delayed AND m > 30) AS b30plus,
+       count(*) FILTER (WHERE disconnect) AS disconnects, count(*) FILTER (WHERE ghost) AS ghosts, count(*) FILTER (WHERE requeued) AS requeues
+FROM d GROUP BY 1, 2"""
+
+DUET_SCORES = """WITH a AS (
+  SELECT conversation_id, lower(trim(question)) AS q,
+         CASE WHEN try_cast(trim(answer) AS INTEGER) BETWEEN 1 AND 7 THEN try_cast(trim(answer) AS INTEGER) END AS v
+  FROM survey_responses WHERE answer IS NOT NULL
+),
+p AS (
+  SELECT conversation_id, max(v) FILTER (WHERE q = 'happy') AS h, max(v) FILTER (WHERE q = 'surprised') AS s,
+         max(v) FILTER (WHERE q = 'usability') AS u, max(v) FILTER (WHERE q = 'ease') AS e, max(v) FILTER (WHERE q = 'trust') AS t
+  FROM a GROUP BY conversation_id
+)
+SELECT conversation_id,
+       CASE WHEN h IS NULL OR s IS NULL THEN NULL WHEN h >= 4 AND s >= 3 THEN 100 ELSE 0 END AS delight,
+       CAST(round((u - 1) / 6.0 * 100) AS INTEGER) AS usability, CAST(round((e - 1) / 6.0 * 100) AS INTEGER) AS ease,
+       CAST(round((t - 1) / 6.0 * 100) AS INTEGER) AS trust,
+       CASE WHEN h IS NULL OR s IS NULL OR u IS NULL OR e IS NULL OR t IS NULL THEN NULL
+            WHEN h >= 4 AND s >= 3 AND u + e >= 13 AND e >= 6 AND t >= 6 THEN 100 ELSE 0 END AS duet
+FROM p"""
+
+KPI_SUMMARY = f"""WITH {EMPLOYEE_DIRECTORIES},
+c AS (
+  SELECT d.*, coalesce(e.lob, 'Unknown') AS lob, date_trunc('week', CAST(d.joined AS DATE)) AS week_start
+  FROM (SELECT DISTINCT * FROM contacts) d LEFT JOIN by_email e ON lower(trim(d.email)) = e.email_key
+),
+ans AS (
+  SELECT conversation_id, bool_or(lower(regexp_replace(answer, '\\s+', '', 'g')) = 'yes') FILTER (WHERE lower(trim(question)) = 'resolved') AS resolved
+  FROM survey_responses WHERE answer IS NOT NULL GROUP BY conversation_id
+),
+duet AS ({DUET_SCORES.replace('WITH a AS', 'WITH a2 AS').replace('FROM a GROUP', 'FROM a2 GROUP')}),
+base AS (
+  SELECT lob, CAST(week_start AS DATE) AS week_start, count(DISTINCT conversation_id) AS volume,
+         sum(round_even(coalesce(promoter_rate, 0) * surveys, 0)) FILTER (WHERE surveys > 0) AS p,
+         sum(round_even(coalesce(detractor_rate, 0) * surveys, 0)) FILTER (WHERE surveys > 0) AS dd,
+         sum(surveys) FILTER (WHERE surveys > 0) AS s,
+         avg(CASE WHEN coalesce(handle_s >= 1500, false) THEN 1.0 ELSE 0.0 END) AS long_rate,
+         avg(CASE WHEN coalesce(handle_s < 240, false) THEN 1.0 ELSE 0.0 END) AS short_rate,
+         avg(CASE WHEN coalesce(hold_s > 300, false) THEN 1.0 ELSE 0.0 END) AS hold_rate,
+         avg(CASE WHEN transfer_queue IS NOT NULL THEN 1.0 ELSE 0.0 END) AS transfer_rate
+  FROM c GROUP BY 1, 2
+),
+conv AS (
+  SELECT lob, CAST(week_start AS DATE) AS week_start, conversation_id, max(handle_s) AS mh FROM c GROUP BY 1, 2, 3
+),
+convk AS (
+  SELECT v.lob, v.week_start, avg(v.mh) AS aht,
+         count(*) FILTER (WHERE a.resolved) AS ry, count(a.resolved) AS rn, avg(d.duet) AS duet
+  FROM conv v LEFT JOIN ans a USING (conversation_id) LEFT JOIN duet d USING (conversation_id)
+  GROUP BY 1, 2
+)
+SELECT b.lob, b.week_start, b.volume, k.aht,
+       CASE WHEN b.s > 0 THEN (b.p - b.dd) / b.s END AS nps,
+       CASE WHEN k.rn > 0 THEN k.ry / k.rn END AS resolved_rate,
+       b.long_rate, b.short_rate, b.hold_rate, b.transfer_rate, k.duet
+FROM base b LEFT JOIN convk k USING (lob, week_start)"""
+
+SLOT_REQUIREMENTS = """WITH p AS (
+  SELECT lob, site, measure, hours, published_at,
+         CAST(plan_date AS TIMESTAMP) + to_seconds(CASE WHEN contains(trim(slot_time), ':')
+             THEN CAST(split_part(trim(slot_time), ':', 1) AS INTEGER) * 3600 + CAST(split_part(trim(slot_time), ':', 2) AS INTEGER) * 60
+             ELSE CAST(round(CAST(trim(slot_time) AS DOUBLE) * 1440) AS INTEGER) * 60 END) AS slot_start
+  FROM interval_plan
+),
+newest AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY lob, site, slot_start, measure ORDER BY published_at DESC, hours DESC NULLS LAST) AS rn FROM p)
+  WHERE rn = 1
+),
+wide AS (
+  SELECT lob, site, slot_start, max(hours) FILTER (WHERE measure = 'required') AS required_h,
+         max(hours) FILTER (WHERE measure = 'forecast' AND site = 'ALL') AS forecast_h
+  FROM newest GROUP BY 1, 2, 3
+)
+SELECT *, sum(CASE WHEN site <> 'ALL' THEN coalesce(required_h, 0) ELSE 0 END) OVER (PARTITION BY lob, slot_start) AS all_site_required_h
+FROM wide"""
+
+PAYROLL_OVERTIME = """WITH s AS (SELECT DISTINCT * FROM payroll_sheet),
+cells AS (
+  SELECT employee_id, unit, CAST(month AS DATE) + CAST(n - 1 AS INTEGER) AS day, cell
+  FROM (SELECT employee_id, unit, month, unnest(range(1, 32)) AS n,
+               unnest([d01, d02, d03, d04, d05, d06, d07, d08, d09, d10, d11, d12, d13, d14, d15, d16, d17, d18, d19, d20,
+                       d21, d22, d23, d24, d25, d26, d27, d28, d29, d30, d31]) AS cell FROM s)
+  WHERE cell IS NOT NULL AND date_trunc('month', CAST(month AS DATE) + CAST(n - 1 AS INTEGER)) = date_trunc('month', CAST(month AS DATE))
+),
+notes AS (
+  SELECT employee_id, day, unit,
+         try_cast(regexp_extract(cell, '\\(\\s*([0-9]+(?:\\.[0-9]+)?)\\s*hrs?\\s*-\\s*([^)]*?)\\s*\\)', 1) AS DOUBLE) AS h,
+         trim(regexp_extract(cell, '\\(\\s*([0-9]+(?:\\.[0-9]+)?)\\s*hrs?\\s*-\\s*([^)]*?)\\s*\\)', 2)) AS st
+  FROM cells
+)
+SELECT employee_id, day, sum(h) AS paid_h, arg_max(st, (unit, st)) AS pay_status
+FROM notes WHERE h IS NOT NULL GROUP BY 1, 2 HAVING sum(h) > 0"""
+
+QUARTERLY_AHT_TARGETS = f"""WITH {EMPLOYEE_DIRECTORIES},
+q AS (
+  SELECT coalesce(e.lob, 'Unknown') AS lob, CAST(date_trunc('quarter', CAST(joined AS DATE)) AS DATE) AS quarter_start,
+         sum(handle_s) / sum(handles) AS aht
+  FROM (SELECT DISTINCT * FROM contacts) c LEFT JOIN by_email e ON lower(trim(c.email)) = e.email_key GROUP BY 1, 2
+)
+SELECT lob, quarter_start, aht, lag(aht) OVER (PARTITION BY lob ORDER BY quarter_start) * 0.95 AS target FROM q"""
+
+SCHEDULE_FILE_GAPS = """WITH w AS (
+  SELECT DISTINCT try_cast(regexp_extract(file, '(\\d{4}-\\d{2}-\\d{2})', 1) AS DATE) AS week FROM schedule_report
+),
+b AS (SELECT min(week) AS lo, max(week) AS hi FROM w WHERE week IS NOT NULL)
+SELECT CAST(g AS DATE) AS missing_week FROM b, unnest(generate_series(CAST(lo AS TIMESTAMP), CAST(hi AS TIMESTAMP), INTERVAL 7 DAY)) t(g)
+WHERE CAST(g AS DATE) NOT IN (SELECT week FROM w WHERE week IS NOT NULL)"""
+
+ALL_SQL: dict[str, str] = {
+    "state_log_ingest": STATE_LOG_INGEST,
+    "schedule_day_build": SCHEDULE_DAY_BUILD,
+    "schedule_slots": SCHEDULE_SLOTS_SQL,
+    "activity_slots": ACTIVITY_SLOTS_SQL,
+    "slot_adherence": SLOT_ADHERENCE,
+    "shift_tracking_codes": SHIFT_TRACKING_CODES,
+    "infer_night_shift": INFER_NIGHT_SHIFT,
+    "productivity_mix": PRODUCTIVITY_MIX,
+    "headcount_day_build": HEADCOUNT_DAY_BUILD,
+    "staffing_as_of": STAFFING_AS_OF,
+    "prune_exits": PRUNE_EXITS,
+    "global_weekly_headcount": GLOBAL_WEEKLY_HEADCOUNT,
+    "lifecycle_status": LIFECYCLE_STATUS,
+    "tenure_bands": TENURE_BANDS,
+    "employee_dedupe_audit": EMPLOYEE_DEDUPE_AUDIT,
+    "roster_day_build": ROSTER_DAY_BUILD,
+    "audit_leave": AUDIT_LEAVE,
+    "overlay_leave": OVERLAY_LEAVE,
+    "restore_base_shift": RESTORE_BASE_SHIFT,
+    "contact_flags": CONTACT_FLAGS,
+    "nps_counts": NPS_COUNTS,
+    "apportion_offers": APPORTION_OFFERS,
+    "delayed_closure": DELAYED_CLOSURE,
+    "duet_scores": DUET_SCORES,
+    "kpi_summary": KPI_SUMMARY,
+    "slot_requirements": SLOT_REQUIREMENTS,
+    "payroll_overtime": PAYROLL_OVERTIME,
+    "quarterly_aht_targets": QUARTERLY_AHT_TARGETS,
+    "schedule_file_gaps": SCHEDULE_FILE_GAPS,
+}
