@@ -76,11 +76,44 @@ def parse_with_layout(text: Column, layout: TimestampLayout) -> Column:
 
 
 def parse_timestamp(text: Column, layouts=STATE_LOG_LAYOUTS) -> Column:
-    """First layout that parses wins, decided per row; unparseable text is null."""
+    """First layout that parses wins, decided per row; unparseable text is null.
+
+    The state log's own three layouts take a fast path (:func:`parse_state_log_time`).
+    """
+    if tuple(layouts) == STATE_LOG_LAYOUTS:
+        return parse_state_log_time(text)
     t = F.trim(text)
     return F.coalesce(*[parse_with_layout(t, lay) for lay in layouts])
 
 
+def parse_state_log_time(text: Column) -> Column:
+    """The state log layouts, tried in order, with cheap positional guards.
+
+    Each layout is first recognised by its length and separator positions; only
+    then is its full pattern checked (one regex per value at most) and the text
+    assembled into ISO form with substrings and cast. Results equal
+    ``parse_with_layout`` over ``STATE_LOG_LAYOUTS``.
+    """
+    t = F.trim(text)
+    n = F.length(t)
+
+    def at(i: int) -> Column:
+        return F.substring(t, i, 1)
+
+    iso_space = (n == 19) & (at(5) == "-") & (at(8) == "-") & (at(11) == " ") & (at(14) == ":") & t.rlike(ISO_SPACE.pattern)
+    us = (n == 22) & (at(3) == "/") & (at(6) == "/") & (at(11) == " ") & t.rlike(US_12H.pattern)
+    iso_t = (n >= 19) & (n <= 26) & (at(11) == "T") & (at(5) == "-") & t.rlike(ISO_T_FRACTION.pattern)
+    us_iso = F.concat(F.substring(t, 7, 4), F.lit("-"), F.substring(t, 1, 2), F.lit("-"), F.substring(t, 4, 2), F.lit(" "), F.substring(t, 12, 8))
+    hour = F.substring(t, 12, 2).cast("int")
+    pm = F.upper(F.substring(t, 21, 2)) == "PM"
+    shift = F.when(pm & (hour != 12), 12).when(~pm & (hour == 12), -12).otherwise(0)
+    return (
+        F.when(iso_space, t.try_cast("timestamp_ntz"))
+        .when(us, F.when((hour >= 1) & (hour <= 12), F.timestamp_add("HOUR", shift, us_iso.try_cast("timestamp_ntz"))))
+        .when(iso_t, t.try_cast("timestamp_ntz"))
+    )
+
+
 def _hour_24(hour: Column, ampm: Column) -> Column:
     """12-hour clock hour to 0-23; null when out of range."""
     pm = F.upper(ampm) == "PM"

@@ -9,6 +9,8 @@ reason instead of being silently dropped.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,23 +30,26 @@ STATE_COLUMNS = ["email", "queue", "state", "active_contacts", "productive", "st
 
 
 def typed_states(raw: DataFrame) -> DataFrame:
-    """Raw log rows with parsed times, normalised keys and a quarantine ``reason`` (null when clean)."""
-    start = parse_timestamp(F.col("start_text"))
-    end = parse_timestamp(F.col("end_text"))
+    """Raw log rows with parsed times, normalised keys and a quarantine ``reason`` (null when clean).
+
+    The parsing projection sits under an ``observe`` node (row counts of the
+    typing step): filters are not pushed through it, so each timestamp text is
+    parsed exactly once instead of once per reference in the quarantine rules.
+    """
     d = raw.select(
         email_key(F.col("email")).alias("email"),
         F.trim(F.col("queue")).alias("queue"),
         F.trim(F.col("state")).alias("state"),
         F.col("active_contacts").cast("int").alias("active_contacts"),
         F.col("productive").cast("boolean").alias("productive"),
-        start.alias("start"),
-        end.alias("end"),
+        parse_timestamp(F.col("start_text")).alias("start"),
+        parse_timestamp(F.col("end_text")).alias("end"),
         parse_int_text(F.col("seconds")).alias("reported_seconds"),
-        F.col("site"),
-        F.col("start_text"),
-        F.col("end_text"),
-        F.col("exported_at"),
-    )
+        F.col("site").alias("site"),
+        F.col("start_text").alias("start_text"),
+        F.col("end_text").alias("end_text"),
+        F.col("exported_at").alias("exported_at"),
+    ).observe(f"state_log_typing_{uuid.uuid4().hex[:12]}", F.count(F.lit(1)).alias("rows"))
     length_us = F.timestamp_diff("MICROSECOND", F.col("start"), F.col("end"))
     reason = (
         F.when(F.col("start").isNull(), F.lit("unparseable start"))
