@@ -143,25 +143,40 @@ def parse_us_date(text: Column) -> Column:
 
 
 def clock_seconds(text: Column) -> Column:
-    """Seconds since midnight from ``h:mm AM``, ``HH:MM[:SS]`` or ``HHMM``; null otherwise."""
-    t = F.trim(text)
-    p12 = r"^(\d{1,2}):(\d{2})(?::(\d{2}))?\s*([AaPp][Mm])$"
-    p24 = r"^(\d{1,2}):(\d{2})(?::(\d{2}))?$"
-    p4 = r"^(\d{2})(\d{2})$"
-    h12 = _hour_24(F.regexp_extract(t, p12, 1).cast("int"), F.regexp_extract(t, p12, 4))
-    sec12 = F.coalesce(F.nullif(F.regexp_extract(t, p12, 3), F.lit("")).cast("int"), F.lit(0))
-    v12 = h12 * 3600 + F.regexp_extract(t, p12, 2).cast("int") * 60 + sec12
-    h24 = F.regexp_extract(t, p24, 1).cast("int")
-    m24 = F.regexp_extract(t, p24, 2).cast("int")
-    sec24 = F.coalesce(F.nullif(F.regexp_extract(t, p24, 3), F.lit("")).cast("int"), F.lit(0))
-    v24 = h24 * 3600 + m24 * 60 + sec24
-    h4 = F.regexp_extract(t, p4, 1).cast("int")
-    m4 = F.regexp_extract(t, p4, 2).cast("int")
-    v4 = h4 * 3600 + m4 * 60
+    """Seconds since midnight from ``h:mm AM``, ``HH:MM[:SS]`` or ``HHMM``; null otherwise.
+
+    Built from ``split`` and integer casts only (no regular expressions): this
+    runs on every row of every schedule export.
+    """
+    t = F.upper(F.trim(text))
+    suffix = F.substring(t, -2, 2)
+    return _clock_from_parts(t, suffix.isin("AM", "PM"), suffix)
+
+
+def _clock_from_parts(t: Column, has_ampm: Column, suffix: Column) -> Column:
+    body = F.when(has_ampm, F.rtrim(F.substring(t, F.lit(1), F.length(t) - 2))).otherwise(t)
+    parts = F.split(body, ":")
+    n = F.size(parts)
+    h = F.try_element_at(parts, F.lit(1)).try_cast("int")
+    m_txt = F.try_element_at(parts, F.lit(2))
+    m = m_txt.try_cast("int")
+    s_txt = F.when(n == 3, F.try_element_at(parts, F.lit(3)))
+    sec = F.coalesce(s_txt.try_cast("int"), F.lit(0))
+    colon_ok = (
+        ((n == 2) | (n == 3)) & (F.length(F.try_element_at(parts, F.lit(1))) >= 1) & (F.length(F.try_element_at(parts, F.lit(1))) <= 2)
+        & (F.length(m_txt) == 2) & m.between(0, 59) & (F.coalesce(F.length(s_txt), F.lit(2)) == 2) & sec.between(0, 59)
+    )
+    pm = suffix == "PM"
+    h12 = F.when(h.between(1, 12), F.when(pm, F.when(h == 12, 12).otherwise(h + 12)).otherwise(F.when(h == 12, 0).otherwise(h)))
+    v12 = h12 * 3600 + m * 60 + sec
+    v24 = F.when(h.between(0, 23), h * 3600 + m * 60 + sec)
+    hh = F.substring(t, 1, 2).try_cast("int")
+    mm = F.substring(t, 3, 2).try_cast("int")
+    compact_ok = (F.length(t) == 4) & ~t.contains(":") & hh.between(0, 24) & mm.between(0, 59) & ~t.contains("-") & ~t.contains("+")
     return (
-        F.when(t.rlike(p12) & (F.regexp_extract(t, p12, 2).cast("int") < 60), v12)
-        .when(t.rlike(p24) & (h24 < 24) & (m24 < 60), v24)
-        .when(t.rlike(p4) & (h4 <= 24) & (m4 < 60), v4)
+        F.when(has_ampm & colon_ok, v12)
+        .when(~has_ampm & (n > 1) & colon_ok, v24)
+        .when(~has_ampm & compact_ok, hh * 3600 + mm * 60)
     )
 
 

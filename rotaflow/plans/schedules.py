@@ -22,7 +22,6 @@ from rotaflow.functions.timeparse import (
     parse_with_layout,
 )
 from rotaflow.operators.intervals import merge_intervals, split_into_slots
-from rotaflow.operators.ordered import fill_down
 
 ROWS_PER_BLOCK = 4096
 
@@ -44,45 +43,68 @@ def parse_report(raw: DataFrame) -> DataFrame:
     """Activity rows of the export with agent, date and the file's generation time filled in.
 
     Columns: ``file, row_no, agent_id, date, activity, start_s, end_s, generation_time``
-    (``start_s``/``end_s`` are seconds since midnight).
+    (``start_s``/``end_s`` are seconds since midnight). The export is read once:
+    agent and date fill down within blocks of rows, and one summary row per block
+    carries the last agent, last date and footer stamp across block boundaries.
     """
     agent = F.trim(F.col("agent"))
     activity = F.trim(F.col("activity"))
-    d = raw.select(
+    # the fill-down window needs rows hashed by (file, block); doing that exchange
+    # first lets the text parsing below run after it, spread over all partitions
+    blocked = raw.withColumn("blk", F.floor(F.col("row_no") / ROWS_PER_BLOCK)).repartition("file", "blk")
+    d = blocked.select(
         "file",
         "row_no",
-        extract_field(agent, r"^Agent:\s*(\d+)").cast("long").alias("agent_id"),
-        parse_us_date(F.col("date")).alias("date"),
+        extract_field(agent, r"^Agent:\s*(\d+)").cast("long").alias("band_agent"),
+        parse_us_date(F.col("date")).alias("band_date"),
         activity.alias("activity"),
         clock_seconds(F.col("activity_start")).alias("start_s"),
         clock_seconds(F.col("activity_end")).alias("end_s"),
-        parse_with_layout(
+        F.when(agent.startswith("Generation Date:"), parse_with_layout(
             F.trim(F.regexp_extract(agent, r"^Generation Date:\s*(.*)$", 1)), US_SHORT_12H
-        ).alias("footer_time"),
+        )).alias("footer_time"),
         F.coalesce(agent.startswith("Generation Date:"), F.lit(False)).alias("is_footer"),
         F.coalesce((agent == "Agent") | (activity == "Activity"), F.lit(False)).alias("is_header"),
+        "blk",
     )
-    filled = fill_down(
-        d, ["file"], ["row_no"], ["agent_id", "date"], F.floor(F.col("row_no") / ROWS_PER_BLOCK)
+    w_local = Window.partitionBy("file", "blk").orderBy("row_no").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    local = d.select(
+        "*",
+        F.last("band_agent", ignorenulls=True).over(w_local).alias("l_agent"),
+        F.last("band_date", ignorenulls=True).over(w_local).alias("l_date"),
     )
-    gen = d.groupBy("file").agg(F.max("footer_time").alias("generation_time"))
-    rows = filled.filter(
-        F.col("activity").isNotNull() & ~F.col("is_header") & ~F.col("is_footer") & F.col("agent_id").isNotNull()
-        & F.col("date").isNotNull()
+    summary = local.groupBy("file", "blk").agg(
+        F.max_by("l_agent", "row_no").alias("s_agent"),
+        F.max_by("l_date", "row_no").alias("s_date"),
+        F.max("footer_time").alias("s_footer"),
     )
-    return rows.join(gen, on="file", how="left").select(
-        "file", "row_no", "agent_id", "date", "activity", "start_s", "end_s", "generation_time"
+    w_prev = Window.partitionBy("file").orderBy("blk").rowsBetween(Window.unboundedPreceding, -1)
+    w_all = Window.partitionBy("file")
+    carry = summary.select(
+        "file", "blk",
+        F.last("s_agent", ignorenulls=True).over(w_prev).alias("c_agent"),
+        F.last("s_date", ignorenulls=True).over(w_prev).alias("c_date"),
+        F.max("s_footer").over(w_all).alias("generation_time"),
     )
+    rows = local.filter(F.col("activity").isNotNull() & ~F.col("is_header") & ~F.col("is_footer"))
+    j = rows.join(carry, on=["file", "blk"], how="left").select(
+        "file", "row_no",
+        F.coalesce("l_agent", "c_agent").alias("agent_id"),
+        F.coalesce("l_date", "c_date").alias("date"),
+        "activity", "start_s", "end_s", "generation_time",
+    )
+    return j.filter(F.col("agent_id").isNotNull() & F.col("date").isNotNull())
 
 
 def newest_version(parsed: DataFrame) -> DataFrame:
     """Keeps, per ``(agent_id, date)``, only the rows of the file with the newest generation time.
 
     A file without a footer never wins over a stamped one; equal stamps fall to the greater file name.
+    The choice is a window over the agent-day, the same partitioning the day placement uses.
     """
     prio = F.struct(F.col("generation_time").isNotNull(), F.col("generation_time"), F.col("file"))
-    winners = parsed.groupBy("agent_id", "date").agg(F.max(prio).getField("file").alias("file"))
-    return parsed.join(winners, on=["agent_id", "date", "file"], how="left_semi")
+    w = Window.partitionBy("agent_id", "date")
+    return parsed.withColumn("__win", F.max(prio).over(w).getField("file")).filter(F.col("file") == F.col("__win")).drop("__win")
 
 
 def place_activities(rows: DataFrame) -> DataFrame:
