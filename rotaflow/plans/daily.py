@@ -206,7 +206,7 @@ def tardiness(activities: DataFrame, sched_days: DataFrame, act_days: DataFrame,
     agents = directory_by_agent(employees).select("agent_id", F.col("email_key").alias("email"))
     logins = act_days.select("email", F.col("business_date").alias("date"), F.col("first_start").alias("first_login"))
     j = days.join(agents, on="agent_id", how="left").join(logins, on=["email", "date"], how="left")
-    late = F.round(F.timestamp_diff("SECOND", F.col("first_work"), F.col("first_login")) / 60.0).cast("int")
+    late = F.round(F.timestamp_diff("MICROSECOND", F.col("first_work"), F.col("first_login")) / 60_000_000.0).cast("int")
     j = j.withColumn("late_min", late)
     status = F.when(F.col("first_login").isNull(), "Absent").when(F.col("late_min") <= 0, "On Time").otherwise("Tardy")
     band = None

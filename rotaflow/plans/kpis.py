@@ -79,7 +79,8 @@ def settings_in_force(values: DataFrame, settings: DataFrame) -> DataFrame:
 def attainment(value: Column, target: Column, metric: Column) -> Column:
     lower = metric.isin(*LOWER_IS_BETTER)
     ratio = F.when(lower, F.when(value != 0, target / value)).otherwise(F.when(target != 0, value / target))
-    return F.when(value.isNull() | target.isNull(), F.lit(None)).otherwise(F.least(F.lit(1.0), ratio))
+    # least() skips nulls, so a zero divisor must stay null explicitly
+    return F.when(value.isNull() | target.isNull() | ratio.isNull(), F.lit(None)).otherwise(F.least(F.lit(1.0), ratio))
 
 
 def target_attainment(summary: DataFrame, settings: DataFrame) -> DataFrame:

@@ -487,14 +487,14 @@ SLOT_REQUIREMENTS = """WITH p AS (
              ELSE CAST(round(CAST(trim(slot_time) AS DOUBLE) * 1440) AS INTEGER) * 60 END) AS slot_start
   FROM interval_plan
 ),
-newest AS (
+plan_newest AS (
   SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY lob, site, slot_start, measure ORDER BY published_at DESC, hours DESC NULLS LAST) AS rn FROM p)
   WHERE rn = 1
 ),
 wide AS (
   SELECT lob, site, slot_start, max(hours) FILTER (WHERE measure = 'required') AS required_h,
          max(hours) FILTER (WHERE measure = 'forecast' AND site = 'ALL') AS forecast_h
-  FROM newest GROUP BY 1, 2, 3
+  FROM plan_newest GROUP BY 1, 2, 3
 )
 SELECT *, sum(CASE WHEN site <> 'ALL' THEN coalesce(required_h, 0) ELSE 0 END) OVER (PARTITION BY lob, slot_start) AS all_site_required_h
 FROM wide"""
@@ -562,3 +562,416 @@ ALL_SQL: dict[str, str] = {
     "quarterly_aht_targets": QUARTERLY_AHT_TARGETS,
     "schedule_file_gaps": SCHEDULE_FILE_GAPS,
 }
+
+
+SCHED_BY_EMAIL = """
+sched_email AS (SELECT d.*, a.email_key AS email FROM schedule_days d JOIN by_agent a ON d.agent_id = a.agent_id)"""
+
+DATED_STATES = """
+daily_first AS (
+  SELECT email, CAST(start AS DATE) AS date, hour(min(start)) < 4 AS night,
+         lag(hour(min(start)) < 4) OVER (PARTITION BY email ORDER BY CAST(start AS DATE)) AS previous_night
+  FROM clean_states GROUP BY 1, 2
+),
+prev_sched AS (
+  SELECT email, date + 1 AS cal_date,
+         bool_or(coalesce((hour(shift_start) >= 15 AND CAST(shift_end AS DATE) > CAST(shift_start AS DATE))
+                 OR (CAST(shift_end AS DATE) = date + 1 AND shift_end <= CAST(date + 1 AS TIMESTAMP) + INTERVAL 10 HOUR), false)) AS night
+  FROM sched_email GROUP BY 1, 2
+),
+dated AS (
+  SELECT c.*, CASE WHEN (CASE WHEN p.email IS NOT NULL THEN p.night ELSE coalesce(f.previous_night, false) END)
+                        AND hour(c.start) < 15 THEN CAST(c.start AS DATE) - 1 ELSE CAST(c.start AS DATE) END AS business_date
+  FROM clean_states c
+  LEFT JOIN prev_sched p ON p.email = c.email AND p.cal_date = CAST(c.start AS DATE)
+  LEFT JOIN daily_first f ON f.email = c.email AND f.date = CAST(c.start AS DATE)
+)"""
+
+ACTIVITY_DAYS = """
+act_agg AS (
+  SELECT email, business_date, min(start) AS first_start, max("end") AS last_end,
+         coalesce(sum(seconds) FILTER (WHERE state IN ('Handling', 'After Contact Work')), 0) AS handling_s,
+         coalesce(sum(seconds) FILTER (WHERE state = 'Available'), 0) AS available_s,
+         coalesce(sum(seconds) FILTER (WHERE state IN ('Away', 'Not Responding')), 0) AS away_s,
+         coalesce(sum(seconds) FILTER (WHERE state = 'Break'), 0) AS break_s,
+         coalesce(sum(seconds) FILTER (WHERE state = 'Lunch'), 0) AS lunch_s,
+         coalesce(sum(seconds) FILTER (WHERE state IN ('Training', 'Coaching', 'Meeting')), 0) AS training_s,
+         coalesce(sum(seconds) FILTER (WHERE coalesce(productive, false) AND state NOT IN ('Offline', 'End of Shift')), 0) AS productive_s,
+         count(*) FILTER (WHERE state = 'Break' AND seconds > 60) AS breaks
+  FROM dated GROUP BY 1, 2
+),
+activity_days AS (
+  SELECT coalesce(a.email, s.email) AS email, coalesce(a.business_date, s.date) AS business_date, a.first_start, a.last_end,
+         coalesce(handling_s, 0) AS handling_s, coalesce(available_s, 0) AS available_s, coalesce(away_s, 0) AS away_s,
+         coalesce(break_s, 0) AS break_s, coalesce(lunch_s, 0) AS lunch_s, coalesce(training_s, 0) AS training_s,
+         coalesce(productive_s, 0) AS productive_s, coalesce(breaks, 0) AS breaks
+  FROM act_agg a FULL JOIN (SELECT DISTINCT email, date FROM sched_email) s ON a.email = s.email AND a.business_date = s.date
+)"""
+
+_DAILY_PRELUDE = f"WITH {CLEAN_STATES},\n{EMPLOYEE_DIRECTORIES},\n{SCHEDULE_ACTIVITIES},\n{SCHEDULE_DAYS},\n{SCHED_BY_EMAIL},\n{DATED_STATES}"
+
+BUSINESS_DATE_ASSIGNMENT = f"{_DAILY_PRELUDE}\nSELECT email, state, start, \"end\", business_date FROM dated"
+
+ACTIVITY_DAY_BUILD = f"""{_DAILY_PRELUDE},
+{ACTIVITY_DAYS}
+SELECT email, business_date, first_start, last_end, handling_s / 3600.0 AS handling_h, available_s / 3600.0 AS available_h,
+       away_s / 3600.0 AS away_h, break_s / 3600.0 AS break_h, lunch_s / 3600.0 AS lunch_h, training_s / 3600.0 AS training_h,
+       productive_s / 3600.0 AS productive_h, breaks
+FROM activity_days"""
+
+EXCEPTIONS = f"""{_DAILY_PRELUDE},
+{ACTIVITY_DAYS},
+stage_spine AS (
+  SELECT employee_id, CAST(d AS DATE) AS day, c.*
+  FROM current_emp c, unnest(generate_series(CAST(greatest(c.induction, DATE '2026-03-02') AS TIMESTAMP), TIMESTAMP '2026-04-12', INTERVAL 1 DAY)) t(d)
+),
+stages AS (SELECT employee_id, day, {LIFECYCLE_STAGE} AS stage FROM stage_spine),
+ex0 AS (
+  SELECT s.email, s.date AS business_date, s.target_h, s.training_h AS sched_training_h, s.shift_start, s.shift_end,
+         a.first_start, a.last_end, coalesce(a.break_s, 0) AS break_s, coalesce(a.lunch_s, 0) AS lunch_s,
+         coalesce(a.breaks, 0) AS breaks, coalesce(a.productive_s, 0) / 3600.0 AS productive_h,
+         coalesce(a.training_s, 0) / 3600.0 AS training_h, coalesce(contains(st.stage, 'Nesting'), false) AS nesting
+  FROM (SELECT *, open_h + extra_h AS target_h FROM sched_email) s
+  LEFT JOIN activity_days a ON a.email = s.email AND a.business_date = s.date
+  LEFT JOIN by_email e ON e.email_key = s.email
+  LEFT JOIN stages st ON st.employee_id = e.employee_id AND st.day = s.date
+  WHERE s.target_h > 0
+),
+ex AS (
+  SELECT *,
+         CAST(greatest(break_s - CASE WHEN nesting THEN 900 ELSE 1800 END, 0) AS BIGINT) AS excess_break_s,
+         CAST(greatest(breaks - CASE WHEN nesting THEN 1 ELSE 2 END, 0) AS BIGINT) AS extra_breaks,
+         CAST(greatest(lunch_s - 3600, 0) AS BIGINT) AS excess_lunch_s,
+         CAST(CASE WHEN trunc((epoch_us(first_start) - epoch_us(shift_start)) / 1000000) > 180
+                   THEN trunc((epoch_us(first_start) - epoch_us(shift_start)) / 1000000) ELSE 0 END AS BIGINT) AS late_s,
+         CAST(coalesce(greatest(trunc((epoch_us(shift_end) - epoch_us(last_end)) / 1000000), 0), 0) AS BIGINT) AS early_s,
+         CASE WHEN productive_h >= CASE WHEN nesting THEN 3 ELSE 7 END THEN 1.0
+              WHEN productive_h >= CASE WHEN nesting THEN 2 ELSE 3 END THEN 0.5 ELSE 0.0 END AS worked_head
+  FROM ex0
+)"""
+
+DAILY_EXCEPTIONS = f"""{EXCEPTIONS}
+SELECT email, business_date, excess_break_s, extra_breaks, excess_lunch_s, late_s, early_s, worked_head,
+       greatest(target_h - (late_s + excess_break_s + excess_lunch_s) / 3600.0, 0) AS adherent_h
+FROM ex"""
+
+DAILY_CONFORMANCE = f"""{EXCEPTIONS}
+SELECT email, business_date, late_s AS late_over_s,
+       CASE WHEN target_h <> 0 THEN (productive_h + training_h) / target_h END AS conformance,
+       greatest(target_h - productive_h - training_h, 0) AS missed_h
+FROM ex"""
+
+SHIFT_DISCREPANCIES = f"""{EXCEPTIONS},
+d AS (SELECT *, CASE WHEN target_h >= 6 THEN 1.0 WHEN target_h > 0 THEN 0.5 ELSE 0.0 END AS expected_head FROM ex
+      WHERE NOT (sched_training_h >= target_h))
+SELECT email, business_date, expected_head, worked_head,
+       CASE WHEN worked_head <> expected_head THEN 'head' ELSE 'low productive' END AS reason
+FROM d WHERE worked_head <> expected_head OR (target_h > 3.75 AND productive_h <= 3)"""
+
+TARDINESS = f"""{_DAILY_PRELUDE},
+{ACTIVITY_DAYS},
+work AS (SELECT agent_id, day AS date, min(start) AS first_work FROM activities
+         WHERE activity IN ('Open Time', 'Extra Hours') AND start IS NOT NULL GROUP BY 1, 2),
+t AS (
+  SELECT d.agent_id, d.date, w.first_work, a.first_start AS first_login,
+         CAST(round((epoch_us(a.first_start) - epoch_us(w.first_work)) / 60000000.0) AS INTEGER) AS late_min
+  FROM schedule_days d LEFT JOIN work w USING (agent_id, date)
+  LEFT JOIN by_agent g ON g.agent_id = d.agent_id
+  LEFT JOIN activity_days a ON a.email = g.email_key AND a.business_date = d.date
+  WHERE d.open_h + d.extra_h > 0
+)
+SELECT agent_id, date, first_work, first_login, late_min,
+       CASE WHEN first_login IS NULL THEN 'Absent' WHEN late_min <= 0 THEN 'On Time' ELSE 'Tardy' END AS status,
+       CASE WHEN first_login IS NOT NULL AND late_min > 0 THEN
+         CASE WHEN late_min <= 3 THEN '1-3' WHEN late_min <= 5 THEN '4-5' WHEN late_min <= 10 THEN '6-10'
+              WHEN late_min <= 30 THEN '11-30' WHEN late_min <= 60 THEN '31-60' ELSE '>60' END END AS band
+FROM t"""
+
+_SLOT_PRELUDE = f"WITH {CLEAN_STATES},\n{EMPLOYEE_DIRECTORIES},\n{SCHEDULE_ACTIVITIES},\n{SCHEDULE_SLOTS},\n{ACTIVITY_SLOTS}"
+
+CONFIRMED_PRODUCTION = f"""{_SLOT_PRELUDE},
+s AS (SELECT s.agent_id, g.email_key AS email, s.slot_start, coalesce(sum(minutes) FILTER (WHERE productive), 0) AS scheduled_min
+      FROM schedule_slots s LEFT JOIN by_agent g ON g.agent_id = s.agent_id GROUP BY 1, 2, 3),
+a AS (SELECT g.agent_id, a.email, a.slot_start, sum(a.seconds) AS actual_s FROM activity_slots a JOIN by_agent g ON g.email_key = a.email
+      WHERE coalesce(a.productive, false) AND a.state NOT IN ('Offline', 'End of Shift') GROUP BY 1, 2, 3),
+j AS (SELECT coalesce(s.agent_id, a.agent_id) AS agent_id, coalesce(s.slot_start, a.slot_start) AS slot_start,
+             coalesce(s.scheduled_min, 0) AS scheduled_min, coalesce(a.actual_s, 0) / 60.0 AS actual_min
+      FROM s FULL JOIN a ON s.agent_id = a.agent_id AND s.email IS NOT DISTINCT FROM a.email AND s.slot_start = a.slot_start)
+SELECT agent_id, slot_start, scheduled_min, actual_min, actual_min - scheduled_min AS gap_min, least(scheduled_min, actual_min) AS confirmed_min
+FROM j WHERE scheduled_min > 0 OR actual_min > 0"""
+
+ADHERENCE_GAPS = f"""{_SLOT_PRELUDE},
+s AS (SELECT agent_id, slot_start, CASE WHEN activity = 'Break' THEN 'break' WHEN activity = 'Lunch' THEN 'lunch' ELSE 'training' END AS class,
+             sum(minutes) AS scheduled_min
+      FROM schedule_slots WHERE activity IN ('Break', 'Lunch', 'Training', 'Coaching') GROUP BY 1, 2, 3),
+a AS (SELECT g.agent_id, a.slot_start, CASE WHEN state = 'Break' THEN 'break' WHEN state = 'Lunch' THEN 'lunch' ELSE 'training' END AS class,
+             sum(a.seconds) / 60.0 AS actual_min
+      FROM activity_slots a JOIN by_agent g ON g.email_key = a.email
+      WHERE state IN ('Break', 'Lunch', 'Training', 'Coaching', 'Meeting') GROUP BY 1, 2, 3),
+j AS (SELECT coalesce(s.agent_id, a.agent_id) AS agent_id, coalesce(s.slot_start, a.slot_start) AS slot_start, coalesce(s.class, a.class) AS class,
+             coalesce(s.scheduled_min, 0) AS scheduled_min, coalesce(a.actual_min, 0) AS actual_min
+      FROM s FULL JOIN a ON s.agent_id = a.agent_id AND s.slot_start = a.slot_start AND s.class = a.class)
+SELECT agent_id, slot_start, class, scheduled_min, actual_min, actual_min - scheduled_min AS gap_min,
+       CASE WHEN actual_min - scheduled_min > 2 THEN 'Over' WHEN actual_min - scheduled_min < -2 THEN 'Under' ELSE 'Matched' END AS label
+FROM j WHERE scheduled_min > 0 OR actual_min > 0"""
+
+_REQS = SLOT_REQUIREMENTS.replace("WITH p AS (", "p AS (", 1).replace(
+    "\nSELECT *, sum(", ",\nreqs AS (SELECT *, sum(", 1) + ")"
+
+INTERVAL_COMPLIANCE_BODY = f"""{_SLOT_PRELUDE},
+{_REQS},
+produced AS (
+  SELECT e.lob, e.site, a.slot_start,
+         coalesce(sum(a.seconds) FILTER (WHERE coalesce(a.productive, false) AND a.state NOT IN ('Offline', 'End of Shift')), 0) / 3600.0 AS productive_h,
+         coalesce(sum(a.seconds) FILTER (WHERE a.state = 'Available'), 0) / 3600.0 AS idle_h
+  FROM activity_slots a JOIN by_email e ON e.email_key = a.email GROUP BY 1, 2, 3
+),
+ic AS (
+  SELECT r.lob, r.site, r.slot_start, r.required_h, coalesce(p.productive_h, 0) AS productive_h, coalesce(p.idle_h, 0) AS idle_h
+  FROM reqs r LEFT JOIN produced p ON p.lob = r.lob AND p.site = r.site AND p.slot_start = r.slot_start
+  WHERE r.site <> 'ALL'
+)"""
+
+INTERVAL_COMPLIANCE = f"""{INTERVAL_COMPLIANCE_BODY}
+SELECT lob, site, slot_start, required_h, productive_h, idle_h,
+       CASE WHEN productive_h <> 0 THEN (productive_h - idle_h) / productive_h END AS occupancy,
+       CASE WHEN required_h <> 0 THEN productive_h / required_h END AS attainment,
+       CASE WHEN required_h <> 0 THEN productive_h / required_h END >= 1 AS met,
+       productive_h * 2 AS heads
+FROM ic"""
+
+BILLABLE_HOURS_DAILY = f"""{INTERVAL_COMPLIANCE_BODY},
+fc AS (SELECT lob, slot_start, forecast_h FROM reqs WHERE site = 'ALL'),
+al0 AS (
+  SELECT i.lob, i.site, i.slot_start, coalesce(i.required_h, 0) AS plan_h, i.productive_h,
+         coalesce(f.forecast_h, sum(coalesce(i.required_h, 0)) OVER w) AS forecast,
+         sum(coalesce(i.required_h, 0)) OVER w AS total_plan,
+         sum(CASE WHEN i.site <> 'Home' THEN coalesce(i.required_h, 0) ELSE 0 END) OVER w AS other_plan
+  FROM ic i LEFT JOIN fc f ON f.lob = i.lob AND f.slot_start = i.slot_start
+  WINDOW w AS (PARTITION BY i.lob, i.slot_start)
+),
+al AS (
+  SELECT *, CASE
+      WHEN forecast - total_plan >= 0 THEN CASE WHEN total_plan > 0 THEN plan_h + (forecast - total_plan) * plan_h / total_plan ELSE plan_h END
+      WHEN site = 'Home' THEN greatest(plan_h - greatest((total_plan - forecast) - other_plan, 0), 0)
+      WHEN (total_plan - forecast) <= other_plan THEN greatest(plan_h - CASE WHEN other_plan > 0 THEN (total_plan - forecast) * plan_h / other_plan ELSE 0 END, 0)
+      ELSE 0 END AS allocated_h
+  FROM al0
+),
+b AS (
+  SELECT *, least(allocated_h, productive_h) AS base_h, greatest(productive_h - allocated_h, 0) AS excess_h FROM al
+),
+b2 AS (
+  SELECT *, sum(allocated_h - base_h) OVER w AS shortfall, sum(excess_h) OVER w AS total_excess FROM b
+  WINDOW w AS (PARTITION BY lob, slot_start)
+)
+SELECT CAST(slot_start AS DATE) AS date, lob, site, sum(allocated_h) AS allocated_h, sum(productive_h) AS produced_h,
+       sum(base_h + CASE WHEN total_excess > 0 THEN least(shortfall * excess_h / total_excess, excess_h) ELSE 0 END) AS billable_h
+FROM b2 GROUP BY 1, 2, 3"""
+
+_KPI_LONG = KPI_SUMMARY.replace("WITH ", "", 1)
+TARGET_ATTAINMENT = f"""WITH {_KPI_LONG.replace("\nSELECT b.lob, b.week_start, b.volume, k.aht,", ",\nsummary AS (SELECT b.lob, b.week_start, b.volume, k.aht,", 1)}),
+lng AS (
+  SELECT lob, week_start, 'AHT' AS metric, aht AS value FROM summary UNION ALL
+  SELECT lob, week_start, 'NPS', nps FROM summary UNION ALL
+  SELECT lob, week_start, 'DUET', duet FROM summary UNION ALL
+  SELECT lob, week_start, 'LC', long_rate FROM summary
+),
+st AS (SELECT DISTINCT * FROM kpi_settings),
+pick AS (
+  SELECT lob, week_start, metric, value, target, weight, band_lower, band_score FROM (
+    SELECT l.lob, l.week_start, l.metric, l.value, s.target, s.weight, s.band_lower, s.band_score,
+           row_number() OVER (PARTITION BY l.lob, l.week_start, l.metric ORDER BY s.effective_date DESC NULLS LAST) AS rn
+    FROM lng l LEFT JOIN st s ON s.lob = l.lob AND s.metric = l.metric AND s.effective_date <= l.week_start + 6)
+  WHERE rn = 1
+),
+att AS (
+  SELECT *, CASE WHEN value IS NULL OR target IS NULL THEN NULL
+                 WHEN metric IN ('AHT', 'LC') THEN CASE WHEN value <> 0 THEN least(1, target / value) END
+                 ELSE CASE WHEN target <> 0 THEN least(1, value / target) END END AS attainment
+  FROM pick
+)
+SELECT lob, week_start, metric, value, target, weight, attainment, attainment >= 1 AS met FROM att"""
+
+SCORE_BANDS = TARGET_ATTAINMENT.replace(
+    "SELECT lob, week_start, metric, value, target, weight, attainment, attainment >= 1 AS met FROM att",
+    """SELECT lob, week_start, metric, value,
+       CASE WHEN value IS NULL OR band_lower IS NULL OR band_score IS NULL THEN NULL ELSE
+         (SELECT arg_max(p.sc, p.lo) FROM (SELECT unnest(band_lower) AS lo, unnest(band_score) AS sc) p WHERE p.lo <= value) END AS score
+FROM att""",
+)
+
+NPS_TIERS = f"""WITH {CONTACT_ROWS},
+g AS (
+  SELECT email, CAST(date_trunc('month', CAST(joined AS DATE)) AS DATE) AS month,
+         sum(round_even(coalesce(promoter_rate, 0) * surveys, 0)) FILTER (WHERE surveys > 0) AS p,
+         sum(round_even(coalesce(detractor_rate, 0) * surveys, 0)) FILTER (WHERE surveys > 0) AS d,
+         sum(surveys) FILTER (WHERE surveys > 0) AS s
+  FROM crow GROUP BY 1, 2
+)
+SELECT email, month, CASE WHEN s > 0 THEN 100.0 * (p - d) / s END AS nps,
+       CASE WHEN s > 0 THEN CASE WHEN 100.0 * (p - d) / s >= 75 THEN 'Q1' WHEN 100.0 * (p - d) / s >= 50 THEN 'Q2'
+                                 WHEN 100.0 * (p - d) / s >= 25 THEN 'Q3' ELSE 'Q4' END END AS tier
+FROM g"""
+
+STATE_ALERTS_BATCH = f"""WITH {CLEAN_STATES}
+SELECT email, state, start, seconds, rule FROM (
+  SELECT *, CASE
+      WHEN state = 'Break' AND coalesce(active_contacts, 0) = 0 AND seconds > 900 THEN 'long break'
+      WHEN state = 'Lunch' AND coalesce(active_contacts, 0) = 0 AND seconds > 3600 THEN 'long lunch'
+      WHEN state = 'Available' AND coalesce(active_contacts, 0) = 0 AND seconds > 1800 THEN 'long available'
+      WHEN state = 'Offline' AND coalesce(active_contacts, 0) > 0 AND seconds > 600 THEN 'offline with work'
+      WHEN state IN ('Coaching', 'Training') THEN 'coaching or training' END AS rule
+  FROM clean_states) WHERE rule IS NOT NULL"""
+
+LIVE_STATE_COUNTS_BATCH = f"""WITH {CLEAN_STATES},
+{EMPLOYEE_DIRECTORIES},
+{ACTIVITY_SLOTS}
+SELECT slot_start AS window_start, p.site, coalesce(e.lob, 'Unknown') AS lob,
+       CASE WHEN coalesce(active_contacts, 0) > 0 THEN 'Available' ELSE state END AS state,
+       count(DISTINCT email) AS agents
+FROM activity_pieces p LEFT JOIN by_email e ON e.email_key = p.email
+GROUP BY 1, 2, 3, 4"""
+
+ROSTER_FRACTIONS = f"""WITH {SCHEDULE_ACTIVITIES},
+{SCHEDULE_DAYS},
+d AS (
+  SELECT *, open_h + extra_h + training_h AS work,
+         CASE WHEN coalesce(first_activity = 'Off', false) AND open_h + extra_h + training_h + leave_h + ncns_h = 0 THEN 0.0
+              WHEN open_h + extra_h + training_h + leave_h + ncns_h < 6 THEN 0.5 ELSE 1.0 END AS scheduled
+  FROM schedule_days
+),
+e AS (
+  SELECT *, CASE WHEN leave_h > 0 AND work = 0 THEN scheduled WHEN leave_h > 0 THEN 0.5 ELSE 0.0 END AS planned,
+            CASE WHEN ncns_h > 0 AND work = 0 THEN scheduled WHEN ncns_h > 0 THEN 0.5 ELSE 0.0 END AS unplanned
+  FROM d
+)
+SELECT agent_id, date, scheduled, greatest(scheduled - planned - unplanned, 0) AS presented, planned, unplanned FROM e"""
+
+SCHEDULE_VERSION_AUDIT = f"""WITH {SCHEDULE_ACTIVITIES},
+cover AS (SELECT DISTINCT file, agent_id, day, generation_time FROM parsed),
+gens AS (SELECT file, max(footer) AS generation_time FROM marked GROUP BY file)
+SELECT g.file, g.generation_time, count(c.file) AS agent_days,
+       count(c.file) FILTER (WHERE w.file = c.file) AS winning_agent_days
+FROM gens g LEFT JOIN cover c ON c.file = g.file LEFT JOIN winning_file w ON w.agent_id = c.agent_id AND w.day = c.day
+GROUP BY 1, 2"""
+
+PAYROLL_MARKS = f"""WITH {EMPLOYEE_DIRECTORIES},
+s AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY employee_id, month ORDER BY unit DESC, d01 DESC, d02 DESC, d03 DESC, d04 DESC, d05 DESC,
+             d06 DESC, d07 DESC, d08 DESC, d09 DESC, d10 DESC, d11 DESC, d12 DESC, d13 DESC, d14 DESC, d15 DESC, d16 DESC, d17 DESC,
+             d18 DESC, d19 DESC, d20 DESC, d21 DESC, d22 DESC, d23 DESC, d24 DESC, d25 DESC, d26 DESC, d27 DESC, d28 DESC, d29 DESC,
+             d30 DESC, d31 DESC, full_name DESC, employee_type DESC, ot_type DESC) AS rn
+    FROM (SELECT DISTINCT * FROM payroll_sheet)) WHERE rn = 1
+),
+cells AS (
+  SELECT employee_id, month, CAST(month AS DATE) + CAST(n - 1 AS INTEGER) AS day, cell
+  FROM (SELECT employee_id, month, unnest(range(1, 32)) AS n,
+               unnest([d01, d02, d03, d04, d05, d06, d07, d08, d09, d10, d11, d12, d13, d14, d15, d16, d17, d18, d19, d20,
+                       d21, d22, d23, d24, d25, d26, d27, d28, d29, d30, d31]) AS cell FROM s)
+  WHERE cell IS NOT NULL AND date_trunc('month', CAST(month AS DATE) + CAST(n - 1 AS INTEGER)) = date_trunc('month', CAST(month AS DATE))
+    AND employee_id IN (SELECT employee_id FROM emp)
+),
+m AS (SELECT employee_id, month, day, regexp_extract(upper(trim(cell)), '^([A-Z]+)', 1) AS mark FROM cells)
+SELECT employee_id, day, mark, count(*) FILTER (WHERE mark IN ('PR', 'NM', 'PH', 'HO')) OVER (PARTITION BY employee_id, month) AS working_days FROM m"""
+
+OT_DAYS = f"""{ROSTER_DAYS},
+reg AS (SELECT DISTINCT * FROM ot_register WHERE "end" IS NOT NULL AND start IS NOT NULL),
+prev AS (SELECT employee_id, day + 1 AS cal_day, bool_or(CAST(shift_end AS DATE) > day) AS overnight FROM roster_days GROUP BY 1, 2),
+r AS (
+  SELECT g.*, CASE WHEN coalesce(p.overnight, false) AND hour(g.start) < 14 THEN CAST(g.start AS DATE) - 1 ELSE CAST(g.start AS DATE) END AS business_day
+  FROM reg g LEFT JOIN prev p ON p.employee_id = g.employee_id AND p.cal_day = CAST(g.start AS DATE)
+),
+worked AS (SELECT employee_id, day AS business_day, bool_or(is_shift) AS rostered FROM roster_days GROUP BY 1, 2),
+ot_days AS (
+  SELECT r.employee_id, r.business_day, CASE WHEN coalesce(w.rostered, false) THEN 'Regular' ELSE 'PO' END AS ot_type,
+         sum(date_diff('second', r.start, r."end")) / 3600.0 AS registered_h,
+         string_agg(strftime(r.start, '%H:%M') || '-' || strftime(r."end", '%H:%M'), ', ' ORDER BY r.start, r."end") AS ranges,
+         bool_or(coalesce(lower(regexp_replace(r.confirmation, '\\s+', '', 'g')) IN ('yes', 'y'), false)) AS confirmed
+  FROM r LEFT JOIN worked w ON w.employee_id = r.employee_id AND w.business_day = r.business_day
+  GROUP BY r.employee_id, r.business_day, w.rostered
+)"""
+
+OVERTIME_REGISTER_DAYS = f"WITH {OT_DAYS}\nSELECT * FROM ot_days"
+
+HOLIDAY_OVERTIME = f"""WITH {OT_DAYS}
+SELECT employee_id, day, 'Holiday' AS ot_type, max(paid_h) AS registered_h
+FROM roster_days rd
+WHERE day IN (DATE '2026-03-20', DATE '2026-04-03') AND is_shift
+  AND NOT EXISTS (SELECT 1 FROM r WHERE r.employee_id = rd.employee_id AND r.business_day = rd.day)
+GROUP BY employee_id, day"""
+
+RECONCILE_OVERTIME = f"""WITH {OT_DAYS},
+paid AS ({PAYROLL_OVERTIME.replace("WITH s AS", "WITH s2 AS").replace("FROM s)", "FROM s2)")})
+SELECT coalesce(o.employee_id, p.employee_id) AS employee_id, coalesce(o.business_day, p.day) AS day, o.registered_h, p.paid_h, p.pay_status,
+       CASE WHEN o.employee_id IS NOT NULL AND p.employee_id IS NOT NULL THEN 'both' WHEN o.employee_id IS NOT NULL THEN 'register only' ELSE 'payroll only' END AS side
+FROM ot_days o FULL JOIN paid p ON o.employee_id = p.employee_id AND o.business_day = p.day"""
+
+INFER_SWAPS = """WITH p AS (
+  SELECT *, row_number() OVER (PARTITION BY employee_id, week_start
+           ORDER BY published_at DESC, mon DESC, tue DESC, wed DESC, thu DESC, fri DESC, sat DESC, sun DESC) AS rn
+  FROM (SELECT DISTINCT * FROM roster_weeks)
+),
+j AS (
+  SELECT a.employee_id, a.week_start,
+         list_filter([
+           CASE WHEN nullif(upper(trim(a.mon)), '') IS DISTINCT FROM nullif(upper(trim(b.mon)), '') THEN 'mon' END,
+           CASE WHEN nullif(upper(trim(a.tue)), '') IS DISTINCT FROM nullif(upper(trim(b.tue)), '') THEN 'tue' END,
+           CASE WHEN nullif(upper(trim(a.wed)), '') IS DISTINCT FROM nullif(upper(trim(b.wed)), '') THEN 'wed' END,
+           CASE WHEN nullif(upper(trim(a.thu)), '') IS DISTINCT FROM nullif(upper(trim(b.thu)), '') THEN 'thu' END,
+           CASE WHEN nullif(upper(trim(a.fri)), '') IS DISTINCT FROM nullif(upper(trim(b.fri)), '') THEN 'fri' END,
+           CASE WHEN nullif(upper(trim(a.sat)), '') IS DISTINCT FROM nullif(upper(trim(b.sat)), '') THEN 'sat' END,
+           CASE WHEN nullif(upper(trim(a.sun)), '') IS DISTINCT FROM nullif(upper(trim(b.sun)), '') THEN 'sun' END], lambda x: x IS NOT NULL) AS days
+  FROM p a JOIN p b ON a.employee_id = b.employee_id AND a.week_start = b.week_start AND a.rn = 1 AND b.rn = 2
+)
+SELECT employee_id, week_start, array_to_string(days, ',') AS changed_days,
+       CASE WHEN len(days) = 7 THEN 'Full' WHEN len(days) = 0 THEN 'None' ELSE 'Days' END AS kind
+FROM j"""
+
+SWAP_CHAINS = """WITH RECURSIVE e AS (
+  SELECT DISTINCT request_date AS d, agent_id AS a, partner_agent_id AS b FROM roster_requests
+  WHERE status = 'Approved' AND upper(trim(request_type)) = 'SWAP' AND agent_id IS NOT NULL AND partner_agent_id IS NOT NULL
+),
+u AS (SELECT d, a, b FROM e UNION SELECT d, b, a FROM e),
+reach(d, src, dst) AS (
+  SELECT d, a, a FROM u
+  UNION
+  SELECT r.d, r.src, u.b FROM reach r JOIN u ON u.d = r.d AND u.a = r.dst
+),
+comp AS (SELECT d, src AS agent_id, min(dst) AS component_id FROM reach GROUP BY 1, 2),
+sizes AS (SELECT d, component_id, count(*) AS size FROM comp GROUP BY 1, 2),
+steps AS (
+  SELECT d, x AS agent_id, count(*) AS steps FROM (
+    SELECT request_date AS d, unnest(list_distinct([agent_id, partner_agent_id])) AS x FROM roster_requests
+    WHERE status = 'Approved' AND upper(trim(request_type)) = 'SWAP' AND agent_id IS NOT NULL AND partner_agent_id IS NOT NULL)
+  GROUP BY 1, 2
+)
+SELECT c.d AS request_date, c.agent_id, c.component_id, s.size, coalesce(t.steps, 0) AS steps
+FROM comp c JOIN sizes s USING (d, component_id) LEFT JOIN steps t ON t.d = c.d AND t.agent_id = c.agent_id"""
+
+ALL_SQL.update({
+    "business_date_assignment": BUSINESS_DATE_ASSIGNMENT,
+    "activity_day_build": ACTIVITY_DAY_BUILD,
+    "daily_exceptions": DAILY_EXCEPTIONS,
+    "daily_conformance": DAILY_CONFORMANCE,
+    "shift_discrepancies": SHIFT_DISCREPANCIES,
+    "tardiness": TARDINESS,
+    "confirmed_production": CONFIRMED_PRODUCTION,
+    "adherence_gaps": ADHERENCE_GAPS,
+    "interval_compliance": INTERVAL_COMPLIANCE,
+    "billable_hours_daily": BILLABLE_HOURS_DAILY,
+    "target_attainment": TARGET_ATTAINMENT,
+    "score_bands": SCORE_BANDS,
+    "nps_tiers": NPS_TIERS,
+    "state_alerts": STATE_ALERTS_BATCH,
+    "live_state_counts": LIVE_STATE_COUNTS_BATCH,
+    "roster_fractions": ROSTER_FRACTIONS,
+    "schedule_version_audit": SCHEDULE_VERSION_AUDIT,
+    "payroll_marks": PAYROLL_MARKS,
+    "overtime_register_days": OVERTIME_REGISTER_DAYS,
+    "holiday_overtime": HOLIDAY_OVERTIME,
+    "reconcile_overtime": RECONCILE_OVERTIME,
+    "infer_swaps": INFER_SWAPS,
+    "swap_chains": SWAP_CHAINS,
+})
