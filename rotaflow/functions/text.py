@@ -62,3 +62,25 @@ def extract_email(col: Column, preferred_domain: str | None = None) -> Column:
         pref = extract_field(col, r"([A-Za-z0-9._%+\-]+@" + preferred_domain.replace(".", r"\.") + ")")
         return F.coalesce(pref, first, col)
     return F.coalesce(first, col)
+
+
+def composite_key(cols: list[Column], sep: str = "|", blank_nulls: bool = True) -> Column:
+    """Joins key parts with ``sep``; nulls become blanks, or make the key null with ``blank_nulls=False``."""
+    parts = [c.cast("string") for c in cols]
+    if blank_nulls:
+        return F.concat_ws(sep, *[F.coalesce(p, F.lit("")) for p in parts])
+    out = parts[0]
+    for p in parts[1:]:
+        out = F.concat(out, F.lit(sep), p)
+    return out
+
+
+def fill_missing(sources: list[Column], sentinels: tuple = ("", "0"), default=None) -> Column:
+    """First usable value across columns (blank, ``"0"`` and NaN count as missing), then a constant."""
+    usable = []
+    for c in sources:
+        s = c.cast("string")
+        usable.append(F.when(~F.trim(s).isin(*sentinels) & ~F.isnan(F.coalesce(s.try_cast("double"), F.lit(0.0))), c))
+    if default is not None:
+        usable.append(F.lit(default))
+    return F.coalesce(*usable)

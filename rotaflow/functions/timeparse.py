@@ -240,3 +240,63 @@ def month_index(d: Column) -> Column:
 
 def format_hhmm(ts: Column) -> Column:
     return F.date_format(ts, "HHmm")
+
+
+def parse_duration(text: Column) -> Column:
+    """``H:M:S``, ``M:S`` or plain seconds text to seconds (double); null when not a duration."""
+    t = F.trim(text)
+    parts = F.split(t, ":")
+    n = F.size(parts)
+    nums = F.transform(parts, lambda p: p.try_cast("double"))
+    ok = F.forall(nums, lambda x: x.isNotNull() & (x >= 0))
+    secs = F.aggregate(nums, F.lit(0.0), lambda acc, x: acc * 60 + x)
+    return F.when((n >= 1) & (n <= 3) & ok & (F.length(t) > 0), secs)
+
+
+def hours_from_text(text: Column) -> Column:
+    """Decimal hours (``2.5``) or clock text (``2:30``) to hours."""
+    t = F.trim(text)
+    return F.when(t.contains(":"), parse_duration(t) / 60.0).otherwise(t.try_cast("double"))
+
+
+def convert_zone(ts: Column, src: str, dst: str) -> Column:
+    """Wall-clock conversion between zones.
+
+    An ambiguous source time takes the earlier instant; a source time that does
+    not exist (skipped by a daylight-saving change) is null, found by converting
+    back and comparing.
+    """
+    out = F.convert_timezone(F.lit(src), F.lit(dst), ts.cast("timestamp_ntz"))
+    back = F.convert_timezone(F.lit(dst), F.lit(src), out)
+    return F.when(back == ts.cast("timestamp_ntz"), out)
+
+
+def from_serial(serial: Column) -> Column:
+    """Spreadsheet serial day number (days since 1899-12-30, fraction = time of day) to a timestamp."""
+    us = F.round(serial.cast("double") * 86_400_000_000).cast("long")
+    return F.timestamp_add("MICROSECOND", us, F.lit("1899-12-30 00:00:00").cast("timestamp_ntz"))
+
+
+def calendar_parts(d: Column) -> dict[str, Column]:
+    """Calendar labels of a date: year, quarter and month labels, ISO year and week, week's Monday,
+    month start and next Monday."""
+    d = d.cast("date")
+    return {
+        "year": F.year(d),
+        "quarter": F.concat(F.year(d).cast("string"), F.lit("-Q"), F.quarter(d).cast("string")),
+        "month_label": F.date_format(d, "yyyy-MM"),
+        "iso_year": F.year(F.date_add(F.trunc(d, "week"), 3)),
+        "iso_week": F.weekofyear(d),
+        "week_start": F.trunc(d, "week"),
+        "month_start": F.trunc(d, "month"),
+        "next_monday": F.next_day(d, "Mon"),
+    }
+
+
+def day_part(ts: Column, scheme: str = "contact") -> Column:
+    """Morning, Mid (from 12:00), Night (from 18:00); the roster scheme adds Other before 05:00."""
+    h = F.hour(ts)
+    base = F.when(h >= 18, "Night").when(h >= 12, "Mid").otherwise("Morning")
+    if scheme == "roster":
+        return F.when(h < 5, "Other").otherwise(base)
+    return base

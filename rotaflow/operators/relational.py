@@ -267,3 +267,54 @@ def top_k(df: DataFrame, order: Sequence[Column], k: int, by: Sequence[str] = ()
         return df.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k).join(counts, on=list(by))
     total = df.agg(F.count(F.lit(1))).scalar()
     return df.orderBy(*order).limit(k).withColumn("total_count", total)
+
+
+def previous_day(df: DataFrame, key: Sequence[str], date: str, cols: Sequence[str], prefix: str = "prev_") -> DataFrame:
+    """Values from exactly one calendar day earlier (null across a gap, unlike ``lag``)."""
+    prev = df.select(*key, F.date_add(F.col(date), 1).alias(date), *[F.col(c).alias(f"{prefix}{c}") for c in cols])
+    return df.join(prev, on=[*key, date], how="left")
+
+
+def evolve_dataset(df: DataFrame, add: Mapping[str, str] | None = None, drop: Sequence[str] = (), after: str | None = None) -> DataFrame:
+    """Drops columns and adds typed null columns, placed after ``after`` (or at the end)."""
+    kept = [c for c in df.columns if c not in set(drop)]
+    new = [F.lit(None).cast(t).alias(n) for n, t in (add or {}).items()]
+    if after and after in kept:
+        i = kept.index(after) + 1
+        cols = [F.col(f"`{c}`") for c in kept[:i]] + new + [F.col(f"`{c}`") for c in kept[i:]]
+    else:
+        cols = [F.col(f"`{c}`") for c in kept] + new
+    return df.select(*cols)
+
+
+def audit_and_patch(df: DataFrame, corrections: DataFrame, key: str, column: str, file_col: str = "source_file") -> tuple[DataFrame, DataFrame]:
+    """Counts, per file, rows whose ``column`` disagrees with a known value, and returns the patched rows.
+
+    ``corrections`` has ``key`` and ``column``. Returns ``(patched, audit)``.
+    """
+    fix = corrections.select(key, F.col(column).alias("__known"))
+    j = df.join(fix, on=key, how="left")
+    differs = F.col("__known").isNotNull() & ~F.col(column).eqNullSafe(F.col("__known"))
+    audit = j.groupBy(file_col).agg(F.count_if(differs).alias("mismatched_rows"), F.count(F.lit(1)).alias("rows"))
+    patched = j.withColumn(column, F.coalesce(F.col("__known"), F.col(column))).drop("__known")
+    return patched, audit
+
+
+def asof_join(left: DataFrame, right: DataFrame, by: Sequence[str], left_on: str, right_on: str, value_cols: Sequence[str], block: Column | None = None) -> DataFrame:
+    """For each left row, the latest right row at or before ``left_on`` within ``by``.
+
+    Both sides are stacked and the right values filled down in time order per
+    ``by`` with the skew-safe block scan (default block: the calendar day), so no
+    key's whole history meets in one task. The left row count is kept.
+    """
+    from rotaflow.operators.ordered import fill_down
+
+    by = list(by)
+    l2 = left.withColumn("__side", F.lit(1)).withColumn("__t", F.col(left_on)).withColumn("__lid", F.monotonically_increasing_id())
+    r2 = right.select(*by, F.col(right_on).alias("__t"), *[F.col(c).alias(f"__r_{c}") for c in value_cols]).withColumn(
+        "__side", F.lit(0)).withColumn("__present", F.lit(True))
+    u = l2.unionByName(r2, allowMissingColumns=True)
+    blk = block if block is not None else F.col("__t").cast("date")
+    filled = fill_down(u, by, ["__t", "__side", "__lid"], [f"__r_{c}" for c in value_cols], blk)
+    out = filled.filter(F.col("__side") == 1)
+    return out.select(*left.columns, *[F.col(f"__r_{c}").alias(c) for c in value_cols])

@@ -72,3 +72,27 @@ def scan_csv_typed(spark: SparkSession, path: str, types: dict[str, str]) -> Dat
 def scan_parquet_folder(spark: SparkSession, path: str) -> DataFrame:
     """Stacks a folder of Parquet files, padding columns that some files lack."""
     return spark.read.option("mergeSchema", True).parquet(path)
+
+
+def scan_csv_tolerant(spark: SparkSession, path: str, encodings: Sequence[str] = ("UTF-8", "ISO-8859-1")) -> DataFrame:
+    """Reads CSV files as text, choosing per file the first encoding in which it is valid.
+
+    Files are classified by a ``binaryFile`` scan (``is_valid_utf8``) and each group
+    is read with its encoding; ragged rows are kept (missing cells null) and
+    placeholder tokens become null.
+    """
+    files = spark.read.format("binaryFile").load(path).select("path", F.is_valid_utf8(F.col("content").cast("string")).alias("utf8"))
+    groups = {True: [r.path for r in files.filter("utf8").select("path").collect()],
+              False: [r.path for r in files.filter("not utf8").select("path").collect()]}
+    frames = []
+    for valid, enc in ((True, encodings[0]), (False, encodings[-1])):
+        if groups[valid]:
+            frames.append(
+                spark.read.option("header", True).option("encoding", enc).option("mode", "PERMISSIVE").csv(groups[valid])
+            )
+    if not frames:
+        return spark.createDataFrame([], "value string")
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f, allowMissingColumns=True)
+    return null_tokens(out)
