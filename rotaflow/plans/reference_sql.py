@@ -975,3 +975,236 @@ ALL_SQL.update({
     "infer_swaps": INFER_SWAPS,
     "swap_chains": SWAP_CHAINS,
 })
+
+
+SLOT_HEADS_BODY = f"""{_SLOT_PRELUDE},
+sh AS (
+  SELECT coalesce(g.lob, 'Unknown') AS lob, s.slot_start,
+         CASE WHEN activity IN ('Open Time', 'Extra Hours') THEN 'open' WHEN activity = 'Break' THEN 'break' WHEN activity = 'Lunch' THEN 'lunch'
+              WHEN activity IN ('Training', 'Coaching') THEN 'training' WHEN activity IN ('Annual Leave', 'Sick Leave') THEN 'leave'
+              WHEN activity = 'NCNS' THEN 'ncns' END AS class,
+         sum(minutes) / 60.0 * 2 AS scheduled_heads
+  FROM schedule_slots s LEFT JOIN by_agent g ON g.agent_id = s.agent_id GROUP BY 1, 2, 3
+),
+ah AS (
+  SELECT lob, slot_start,
+         CASE WHEN coalesce(productive, false) AND state NOT IN ('Offline', 'End of Shift') THEN 'open' WHEN state = 'Break' THEN 'break'
+              WHEN state = 'Lunch' THEN 'lunch' WHEN state IN ('Training', 'Coaching', 'Meeting') THEN 'training' END AS class,
+         sum(seconds) / 3600.0 * 2 AS actual_heads
+  FROM activity_slots GROUP BY 1, 2, 3
+),
+lobs AS (SELECT lob FROM sh WHERE class IS NOT NULL UNION SELECT lob FROM ah WHERE class IS NOT NULL),
+grid AS (
+  SELECT lob, class, slot_start FROM lobs,
+    (SELECT unnest(['open', 'break', 'lunch', 'training', 'leave', 'ncns']) AS class),
+    (SELECT unnest(generate_series(TIMESTAMP '2026-03-02 00:00:00', TIMESTAMP '2026-04-12 23:30:00', INTERVAL 30 MINUTE)) AS slot_start)
+),
+heads AS (
+  SELECT g.lob, g.slot_start, g.class, coalesce(sh.scheduled_heads, 0) AS scheduled_heads, coalesce(ah.actual_heads, 0) AS actual_heads
+  FROM grid g LEFT JOIN sh USING (lob, slot_start, class) LEFT JOIN ah USING (lob, slot_start, class)
+)"""
+
+SLOT_HEADS = f"{SLOT_HEADS_BODY}\nSELECT * FROM heads"
+
+COVERAGE_FORECAST = f"""{SLOT_HEADS_BODY},
+{_REQS},
+rq AS (SELECT lob, slot_start, max(all_site_required_h) * 2 AS required_heads FROM reqs GROUP BY 1, 2),
+c AS (SELECT r.lob, r.slot_start, r.required_heads, coalesce(h.scheduled_heads, 0) AS s
+      FROM rq r LEFT JOIN heads h ON h.lob = r.lob AND h.slot_start = r.slot_start AND h.class = 'open')
+SELECT lob, slot_start, required_heads, s AS scheduled_heads,
+       CASE WHEN required_heads <> 0 THEN s / required_heads END AS coverage,
+       CASE WHEN required_heads <> 0 THEN s * 0.9 / required_heads END AS coverage_after,
+       ceil(round(s * 0.1 / 0.5, 9)) * 0.5 AS lost_heads,
+       ceil(round((s * 0.9 - required_heads) / 0.5, 9)) * 0.5 AS surplus
+FROM c"""
+
+LIVE_STAFFING_GAP = f"""WITH {CLEAN_STATES},
+{EMPLOYEE_DIRECTORIES},
+{ACTIVITY_SLOTS},
+{_REQS},
+pres AS (
+  SELECT p.slot_start, p.site, coalesce(e.lob, 'Unknown') AS lob, p.email,
+         coalesce(p.productive, false) AND p.state NOT IN ('Offline', 'End of Shift', 'Break', 'Lunch') AS active
+  FROM activity_pieces p LEFT JOIN by_email e ON e.email_key = p.email
+),
+per AS (SELECT slot_start, site, lob, count(DISTINCT email) FILTER (WHERE active) AS a, count(DISTINCT email) AS seen FROM pres GROUP BY 1, 2, 3)
+SELECT r.lob, r.site, r.slot_start, coalesce(p.a, 0) AS active_heads, coalesce(p.seen - p.a, 0) AS inactive_heads,
+       r.required_h * 2 AS required_heads, coalesce(p.a, 0) - r.required_h * 2 AS gap,
+       CASE WHEN r.required_h * 2 <> 0 THEN coalesce(p.a, 0) / (r.required_h * 2) END AS coverage
+FROM reqs r LEFT JOIN per p ON p.lob = r.lob AND p.site = r.site AND p.slot_start = r.slot_start
+WHERE r.site <> 'ALL'"""
+
+REST_COMPLIANCE = f"""WITH {CLEAN_STATES},
+r AS (
+  SELECT *, lag(state) OVER w AS pstate, lag("end") OVER w AS pend FROM clean_states WHERE state IN ('Break', 'Lunch')
+  WINDOW w AS (PARTITION BY email ORDER BY start NULLS FIRST, "end" NULLS FIRST, state NULLS FIRST, queue NULLS FIRST,
+               active_contacts NULLS FIRST, productive NULLS FIRST, site NULLS FIRST)
+),
+m AS (
+  SELECT *, sum(CASE WHEN pend IS NULL OR pstate <> state OR epoch_us(start) - epoch_us(pend) > 60000000 THEN 1 ELSE 0 END)
+              OVER (PARTITION BY email ORDER BY start NULLS FIRST, "end" NULLS FIRST, state NULLS FIRST, queue NULLS FIRST,
+                    active_contacts NULLS FIRST, productive NULLS FIRST, site NULLS FIRST ROWS UNBOUNDED PRECEDING) AS sid
+  FROM r
+),
+s AS (SELECT email, sid, min(start) AS s0, any_value(state) AS state, sum(seconds) AS secs FROM m GROUP BY email, sid HAVING sum(seconds) >= 60),
+x AS (SELECT *, greatest(secs / 60.0 - CASE WHEN state = 'Break' THEN 15 ELSE 60 END, 0) AS excess FROM s)
+SELECT email, CAST(s0 AS DATE) AS date, state,
+       CAST(row_number() OVER (PARTITION BY email, CAST(s0 AS DATE), state ORDER BY s0) AS INTEGER) AS session_no,
+       secs / 60.0 AS minutes, excess AS excess_min,
+       CASE WHEN excess = 0 THEN 'none' WHEN excess <= 1 THEN '<=1' WHEN excess <= 5 THEN '<=5' WHEN excess <= 10 THEN '<=10' ELSE '>10' END AS band
+FROM x"""
+
+AVOIDANCE_EPISODES = f"""{_SLOT_PRELUDE},
+n AS (
+  SELECT *, lead(state) OVER w AS nstate, lead(start) OVER w AS nstart, lead(productive) OVER w AS nprod FROM clean_states
+  WINDOW w AS (PARTITION BY email ORDER BY start NULLS FIRST, "end" NULLS FIRST, state NULLS FIRST, queue NULLS FIRST,
+               active_contacts NULLS FIRST, productive NULLS FIRST, site NULLS FIRST)
+),
+ex AS (SELECT DISTINCT g.email_key AS email, s.slot_start FROM schedule_slots s JOIN by_agent g ON g.agent_id = s.agent_id
+       WHERE s.activity IN ('Break', 'Lunch', 'Training', 'Coaching'))
+SELECT n.email, n.start AS away_start, n.seconds AS away_s FROM n
+WHERE n.state IN ('Away', 'Not Responding') AND n.nstate = 'Available' AND n.nstart = n."end"
+  AND coalesce(n.productive, false) AND coalesce(n.nprod, false) AND n.seconds >= 60
+  AND NOT EXISTS (SELECT 1 FROM ex WHERE ex.email = n.email AND ex.slot_start = time_bucket(INTERVAL 30 MINUTE, n.start))"""
+
+EFFECTIVE_SHIFT = f"""WITH {ROSTER_DAYS},
+ch AS (
+  SELECT agent_id, day, new_code, submitted_at FROM (
+    SELECT agent_id, request_date AS day,
+           CASE WHEN nullif(upper(trim(requested_shift)), '') IN ('OFF', 'WO', '-') THEN 'OFF' ELSE nullif(upper(trim(requested_shift)), '') END AS new_code,
+           submitted_at,
+           row_number() OVER (PARTITION BY agent_id, request_date ORDER BY submitted_at DESC,
+             (CASE WHEN nullif(upper(trim(requested_shift)), '') IN ('OFF', 'WO', '-') THEN 'OFF' ELSE nullif(upper(trim(requested_shift)), '') END) DESC NULLS LAST) AS rn
+    FROM roster_requests WHERE status = 'Approved' AND upper(trim(request_type)) = 'SHIFT CHANGE' AND agent_id IS NOT NULL)
+  WHERE rn = 1
+),
+moved AS (
+  SELECT c.agent_id,
+         CASE WHEN regexp_full_match(c.new_code, '\\d{{4}}-\\d{{4}}')
+                   AND CAST(c.day AS TIMESTAMP) + to_seconds(CAST(substr(c.new_code, 1, 2) AS INTEGER) * 3600 + CAST(substr(c.new_code, 3, 2) AS INTEGER) * 60) < p.prev_end
+              THEN c.day + 1 ELSE c.day END AS day,
+         c.new_code, c.submitted_at
+  FROM ch c LEFT JOIN (SELECT agent_id, day + 1 AS day, shift_end AS prev_end FROM roster_days WHERE agent_id IS NOT NULL) p
+    ON p.agent_id = c.agent_id AND p.day = c.day
+),
+pick AS (SELECT agent_id, day, new_code FROM (SELECT *, row_number() OVER (PARTITION BY agent_id, day ORDER BY submitted_at DESC, new_code DESC NULLS LAST) AS rn FROM moved) WHERE rn = 1),
+e AS (SELECT r.agent_id, r.day, coalesce(p.new_code, r.code) AS code FROM roster_days r LEFT JOIN pick p ON p.agent_id = r.agent_id AND p.day = r.day
+      WHERE r.agent_id IS NOT NULL),
+b AS (SELECT *, coalesce(regexp_full_match(code, '\\d{{4}}-\\d{{4}}'), false) AS sh,
+             try_cast(substr(code, 1, 2) AS INTEGER) * 3600 + try_cast(substr(code, 3, 2) AS INTEGER) * 60 AS s,
+             try_cast(substr(code, 6, 2) AS INTEGER) * 3600 + try_cast(substr(code, 8, 2) AS INTEGER) * 60 AS e2 FROM e)
+SELECT agent_id, day, code,
+       CASE WHEN sh THEN CAST(day AS TIMESTAMP) + to_seconds(s) END AS shift_start,
+       CASE WHEN sh THEN CAST(day AS TIMESTAMP) + to_seconds(CASE WHEN e2 <= s THEN e2 + 86400 ELSE e2 END) END AS shift_end,
+       CASE WHEN sh THEN CASE WHEN (CASE WHEN e2 <= s THEN e2 + 86400 ELSE e2 END) - s = 32400 THEN 8.0
+                              ELSE ((CASE WHEN e2 <= s THEN e2 + 86400 ELSE e2 END) - s) / 3600.0 END ELSE 0.0 END AS paid_h
+FROM b"""
+
+HEADCOUNT_FLOWS = f"""WITH {HEADCOUNT_BASE},
+wk AS (SELECT *, CAST(date_trunc('week', day) AS DATE) AS week_start FROM hc WHERE CAST(date_trunc('week', day) AS DATE) BETWEEN DATE '2026-03-02' AND DATE '2026-04-06'),
+g AS (
+  SELECT week_start, site, lob,
+         count(DISTINCT employee_id) FILTER (WHERE isodow(day) = 1 AND status = 'Active') AS opening,
+         count(DISTINCT employee_id) FILTER (WHERE isodow(day) = 7 AND status = 'Active') AS closing
+  FROM wk GROUP BY 1, 2, 3
+),
+leavers AS (
+  SELECT c.employee_id, c.last_working_day AS day, c.site, c.lob, c.exit_type FROM current_emp c
+  WHERE c.last_working_day IS NOT NULL AND c.last_working_day + 1 BETWEEN DATE '2026-03-02' AND DATE '2026-04-12'
+),
+lv AS (
+  SELECT l.employee_id, CAST(date_trunc('week', l.day + 1) AS DATE) AS week_start, l.site, coalesce(ch.lob, l.lob) AS lob, l.exit_type
+  FROM leavers l ASOF LEFT JOIN chg ch ON l.employee_id = ch.employee_id AND l.day >= ch.effective_date
+),
+x AS (
+  SELECT week_start, site, lob,
+         count(DISTINCT employee_id) FILTER (WHERE exit_type = 'Voluntary') AS voluntary,
+         count(DISTINCT employee_id) FILTER (WHERE exit_type = 'Involuntary') AS involuntary,
+         count(DISTINCT employee_id) FILTER (WHERE exit_type = 'Transfer') AS transfers
+  FROM lv GROUP BY 1, 2, 3
+)
+SELECT g.week_start, g.site, g.lob, g.opening, g.closing, coalesce(x.voluntary, 0) AS voluntary,
+       coalesce(x.involuntary, 0) AS involuntary, coalesce(x.transfers, 0) AS transfers
+FROM g LEFT JOIN x USING (week_start, site, lob)"""
+
+ATTENDANCE_CODE = f"""{_DAILY_PRELUDE},
+{ACTIVITY_DAYS},
+{ROSTER_DAYS},
+{APPROVED_LEAVE},
+ov AS (
+  SELECT r.agent_id, r.day,
+         CASE WHEN l.request_code IS NOT NULL AND coalesce(r.code <> 'OFF', true) THEN l.request_code ELSE r.code END AS final_code
+  FROM roster_days r LEFT JOIN leave l ON r.agent_id = l.agent_id AND r.day = l.day WHERE r.agent_id IS NOT NULL
+),
+{HEADCOUNT_BASE.replace(EMPLOYEE_DIRECTORIES + ",", "", 1)},
+a AS (
+  SELECT h.employee_id, h.day, o.final_code, d.first_start, coalesce(d.productive_s, 0) / 3600.0 AS productive_h
+  FROM hc h JOIN current_emp c ON c.employee_id = h.employee_id
+  LEFT JOIN ov o ON o.agent_id = c.agent_id AND o.day = h.day
+  LEFT JOIN activity_days d ON d.email = lower(trim(c.email)) AND d.business_date = h.day
+  WHERE h.status = 'Active'
+)
+SELECT employee_id, day,
+       CASE WHEN final_code IN ('AL', 'SL', 'CO', 'HAL', 'HSL') THEN final_code WHEN final_code = 'OFF' THEN 'WO'
+            WHEN productive_h > 0 THEN 'PR' WHEN coalesce(regexp_full_match(final_code, '\\d{{4}}-\\d{{4}}'), false) AND first_start IS NULL THEN 'NCNS' END AS code
+FROM a"""
+
+PAYABLE_OVERTIME = f"""WITH {CLEAN_STATES},
+{EMPLOYEE_DIRECTORIES},
+{OT_DAYS},
+prod AS (SELECT * FROM clean_states WHERE coalesce(productive, false) AND state NOT IN ('Offline', 'End of Shift') AND "end" > start),
+ov AS (
+  SELECT r.employee_id, r.business_day,
+         sum(greatest(epoch_us(least(r."end", p."end")) - epoch_us(greatest(r.start, p.start)), 0)) / 3.6e9 AS productive_h
+  FROM r JOIN current_emp c ON c.employee_id = r.employee_id
+  JOIN prod p ON p.email = lower(trim(c.email)) AND p.start < r."end" AND p."end" > r.start
+  GROUP BY 1, 2
+),
+o AS (
+  SELECT d.*, coalesce(ov.productive_h, 0) AS ph FROM ot_days d LEFT JOIN ov USING (employee_id, business_day)
+),
+p1 AS (
+  SELECT *, round((round(ph / 0.25) * 0.25 + 0.25 * floor(ph / 4)) / 0.5) * 0.5 AS step1 FROM o
+),
+p2 AS (
+  SELECT *, CASE WHEN confirmed THEN greatest(least(step1, registered_h, CASE WHEN registered_h >= 9 THEN registered_h - 1 ELSE registered_h END), 0) ELSE 0 END AS payable_h
+  FROM p1
+)
+SELECT employee_id, business_day, ph AS productive_h, payable_h,
+       least(payable_h, CASE WHEN ot_type = 'PO' THEN 12 ELSE 4 END) AS payroll_h,
+       payable_h - least(payable_h, CASE WHEN ot_type = 'PO' THEN 12 ELSE 4 END) AS remainder_h
+FROM p2"""
+
+SCHEDULED_OVERTIME_RANGES = f"""WITH {SCHEDULE_ACTIVITIES},
+t AS (SELECT * FROM activities WHERE start IS NOT NULL),
+base AS (SELECT agent_id, day, min(start) AS os, max("end") AS oe FROM t WHERE activity <> 'Extra Hours' GROUP BY 1, 2),
+hasopen AS (SELECT agent_id, day, bool_or(activity = 'Open Time') AS has_open FROM t GROUP BY 1, 2),
+x AS (SELECT t.*, b.os, b.oe FROM t LEFT JOIN base b USING (agent_id, day) WHERE t.activity = 'Extra Hours'),
+sums AS (
+  SELECT agent_id, day, coalesce(sum(seconds) FILTER (WHERE "end" <= os), 0) / 3600.0 AS pre_ot_h,
+         coalesce(sum(seconds) FILTER (WHERE start >= oe), 0) / 3600.0 AS post_ot_h
+  FROM x GROUP BY 1, 2
+),
+isl AS (
+  SELECT *, sum(CASE WHEN pm IS NULL OR date_diff('second', pm, start) > 4800 THEN 1 ELSE 0 END)
+              OVER (PARTITION BY agent_id, day ORDER BY start, "end" ROWS UNBOUNDED PRECEDING) AS island
+  FROM (SELECT *, max("end") OVER (PARTITION BY agent_id, day ORDER BY start, "end" ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS pm FROM x)
+),
+merged AS (SELECT agent_id, day, min(start) AS s, max("end") AS e FROM isl GROUP BY agent_id, day, island),
+rng AS (SELECT agent_id, day, string_agg(strftime(s, '%H%M') || '-' || strftime(e, '%H%M'), ', ' ORDER BY s, e) AS ranges FROM merged GROUP BY 1, 2)
+SELECT s.agent_id, s.day AS date, s.pre_ot_h, s.post_ot_h, r.ranges,
+       CASE WHEN coalesce(h.has_open, false) THEN 'Regular' ELSE 'PO' END AS ot_type
+FROM sums s LEFT JOIN rng r USING (agent_id, day) LEFT JOIN hasopen h USING (agent_id, day)"""
+
+ALL_SQL.update({
+    "slot_heads": SLOT_HEADS,
+    "coverage_forecast": COVERAGE_FORECAST,
+    "live_staffing_gap": LIVE_STAFFING_GAP,
+    "rest_compliance": REST_COMPLIANCE,
+    "avoidance_episodes": AVOIDANCE_EPISODES,
+    "effective_shift": EFFECTIVE_SHIFT,
+    "headcount_flows": HEADCOUNT_FLOWS,
+    "attendance_code": ATTENDANCE_CODE,
+    "payable_overtime": PAYABLE_OVERTIME,
+    "scheduled_overtime_ranges": SCHEDULED_OVERTIME_RANGES,
+})

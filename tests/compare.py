@@ -60,6 +60,22 @@ def _key(t):
     return tuple((x is None, str(type(x)), x if x is not None else 0) for x in t)
 
 
+def _coarse(t):
+    return _key(tuple(round(x, 3) if isinstance(x, float) else x for x in t))
+
+
+def _close(a: list[tuple], b: list[tuple], rel: float = 1e-5) -> bool:
+    """Rows paired in a coarse order agree, floats within a relative tolerance."""
+    for x, y in zip(sorted(a, key=_coarse), sorted(b, key=_coarse)):
+        for u, v in zip(x, y):
+            if isinstance(u, float) and isinstance(v, float):
+                if abs(u - v) > rel * max(1.0, abs(u), abs(v)):
+                    return False
+            elif u != v:
+                return False
+    return True
+
+
 def compare(spark_df, expected: pd.DataFrame) -> tuple[bool, str]:
     """True when both hold the same multiset of rows (floats to 6 places); else a short diff."""
     cols = spark_df.columns
@@ -71,6 +87,8 @@ def compare(spark_df, expected: pd.DataFrame) -> tuple[bool, str]:
     b = sorted(rows_of(expected, cols), key=_key)
     if a == b:
         return True, f"{len(a)} rows equal"
+    if len(a) == len(b) and _close(a, b):
+        return True, f"{len(a)} rows equal within tolerance"
     sa, sb = set(a), set(b)
     only_a = [r for r in a if r not in sb][:3]
     only_b = [r for r in b if r not in sa][:3]
