@@ -9,6 +9,7 @@ from rotaflow.jobs.common import Workforce
 from rotaflow.plans import adherence, daily, schedules, states
 from rotaflow.sources.tables import Tables
 from rotaflow.plans.schedules import DAY_COLUMNS
+from rotaflow.sources.sinks import write_periods
 
 
 def state_log_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -150,3 +151,31 @@ def non_compliance_report(spark: SparkSession, tables_dir: str) -> DataFrame:
         daily.tardiness(w.activities, w.schedule_days, w.activity_days, w.employees),
         w.employees,
     )
+
+
+def write_state_log(spark: SparkSession, tables_dir: str, out_path: str) -> None:
+    """Writes typed state intervals partitioned by start date, and the quarantined rows beside them.
+
+    Only the dates present in the input are replaced.
+    """
+    import os
+
+    w = Workforce(spark, tables_dir)
+    write_periods(w.states, os.path.join(out_path, "intervals"), "start", period="day", partition_col="start_date")
+    quarantine = states.quarantine_states(w.raw_states)
+    write_periods(quarantine, os.path.join(out_path, "quarantine"), "exported_at", period="day", partition_col="export_date")
+
+
+def write_schedule_days(spark: SparkSession, tables_dir: str, out_path: str) -> None:
+    """Writes scheduled days by week, replacing only the weeks present in the input."""
+    write_periods(schedule_day_build(spark, tables_dir), out_path, "date", period="week")
+
+
+def write_slot_adherence(spark: SparkSession, tables_dir: str, out_path: str) -> None:
+    """Writes slot adherence by week, replacing only the weeks present in the input."""
+    write_periods(slot_adherence(spark, tables_dir), out_path, "slot_start", period="week")
+
+
+def write_activity_days(spark: SparkSession, tables_dir: str, out_path: str) -> None:
+    """Writes the daily activity report by week, replacing only the weeks present in the input."""
+    write_periods(activity_day_build(spark, tables_dir), out_path, "business_date", period="week")

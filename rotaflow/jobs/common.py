@@ -12,7 +12,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from rotaflow.plans import adherence, daily, headcount, schedules, states
-from rotaflow.sources.tables import Tables
+from rotaflow.sources.tables import Tables, read_state_log, table_path
 
 
 class Workforce:
@@ -20,15 +20,20 @@ class Workforce:
 
     def __init__(self, spark: SparkSession, tables_dir: str):
         self.spark = spark
+        self.tables_dir = tables_dir
         self.t = Tables(spark, tables_dir)
 
     @cached_property
     def employees(self) -> DataFrame:
         return self.t.employees
 
+    @cached_property
+    def raw_states(self) -> DataFrame:
+        return read_state_log(self.spark, table_path(self.tables_dir, "agent_states"))
+
     @cached_property
     def states(self) -> DataFrame:
-        return states.clean_states(self.t.agent_states)
+        return states.clean_states(self.raw_states)
 
     @cached_property
     def activities(self) -> DataFrame:

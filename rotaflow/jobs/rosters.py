@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from rotaflow.plans import rosters as R
+from rotaflow.sources.sinks import write_periods
 from rotaflow.sources.tables import Tables
 
 
@@ -61,3 +62,8 @@ def master_roster(spark: SparkSession, tables_dir: str) -> DataFrame:
 def roster_trace(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Code of every agent-day after each roster stage."""
     return R.roster_trace(_days(spark, tables_dir), Tables(spark, tables_dir).roster_requests)
+
+
+def write_roster_days(spark: SparkSession, tables_dir: str, out_path: str) -> None:
+    """Writes roster days partitioned by week, replacing only the weeks present in the input."""
+    write_periods(roster_day_build(spark, tables_dir), out_path, "day", period="week")

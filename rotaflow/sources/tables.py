@@ -49,3 +49,10 @@ class Tables:
         if name.startswith("_"):
             raise AttributeError(name)
         return read_table(self.spark, self.base, name)
+
+
+def read_state_log(spark: SparkSession, path: str) -> DataFrame:
+    """The agent state log read with its fixed text schema (no inference; every export binds by name)."""
+    from rotaflow.streaming.live import STATE_LOG_SCHEMA
+
+    return spark.read.schema(STATE_LOG_SCHEMA).parquet(path)

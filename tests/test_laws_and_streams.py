@@ -131,3 +131,23 @@ def test_no_plan_uses_cartesian_products(spark, sf001):
         plan = _plan(fn(spark, sf001))
         assert "CartesianProduct" not in plan, name
         assert "BroadcastNestedLoopJoin" not in plan, name
+
+
+def test_job_writers_round_trip(spark, sf001):
+    import datetime as dt
+
+    from rotaflow.jobs import activity, headcount, rosters
+
+    base = tempfile.mkdtemp(prefix="rotaflow-writers-")
+    activity.write_state_log(spark, sf001, os.path.join(base, "states"))
+    got = spark.read.parquet(os.path.join(base, "states", "intervals"))
+    assert got.count() == jobs()["state_log_ingest"](spark, sf001).count()
+    assert spark.read.parquet(os.path.join(base, "states", "quarantine")).filter("reason is null").count() == 0
+    activity.write_schedule_days(spark, sf001, os.path.join(base, "sched"))
+    days = spark.read.parquet(os.path.join(base, "sched"))
+    assert days.select("week_start").distinct().count() >= 6
+    assert days.filter(F.trunc("date", "week") != F.col("week_start")).count() == 0
+    headcount.write_headcount_days(spark, sf001, os.path.join(base, "hc"))
+    assert spark.read.parquet(os.path.join(base, "hc")).select("month_start").distinct().count() == 2
+    rosters.write_roster_days(spark, sf001, os.path.join(base, "roster"))
+    assert spark.read.parquet(os.path.join(base, "roster")).filter(F.col("day") < dt.date(2026, 1, 1)).count() == 0
