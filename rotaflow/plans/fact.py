@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rotaflow.functions.timeparse import slot_floor, slot_label
+from rotaflow.functions.timeparse import day_part, slot_floor, slot_label
 from rotaflow.plans import contacts as C
 from rotaflow.plans.daily import scheduled_days_by_email
 from rotaflow.plans.headcount import Span, lifecycle_stage
@@ -19,12 +19,6 @@ from rotaflow.plans.people import directory_by_email
 from rotaflow.plans.schedules import is_night, shift_tracking
 
 
-def day_part(ts) -> F.Column:
-    """Morning before 12:00, Mid from 12:00, Night from 18:00."""
-    h = F.hour(ts)
-    return F.when(h >= 18, "Night").when(h >= 12, "Mid").otherwise("Morning")
-
-
 def contact_business_date(rows: DataFrame, sched_days: DataFrame, employees: DataFrame, before_hour: int = 12) -> DataFrame:
     """A contact before noon belongs to the previous day when yesterday's or today's shift is a night shift."""
     sched = scheduled_days_by_email(sched_days, employees).select(

@@ -1208,3 +1208,17 @@ ALL_SQL.update({
     "payable_overtime": PAYABLE_OVERTIME,
     "scheduled_overtime_ranges": SCHEDULED_OVERTIME_RANGES,
 })
+
+
+SURVEY_ANSWERS = """WITH a AS (SELECT * FROM survey_responses WHERE answer IS NOT NULL),
+r AS (
+  SELECT conversation_id,
+         bool_or(lower(regexp_replace(answer, '\\s+', '', 'g')) = 'yes') FILTER (WHERE lower(trim(question)) = 'resolved') AS resolved,
+         arg_max(answer, (answered_at, answer)) FILTER (WHERE lower(trim(question)) = 'comment') AS raw_comment
+  FROM a GROUP BY conversation_id
+)
+SELECT conversation_id, resolved,
+       nullif(trim(regexp_replace(regexp_replace(regexp_replace(raw_comment, '(?m)^[ \\t]*[•\\-]+[ \\t]*', '', 'g'), '[\\r\\n]+', ' ', 'g'), '\\s+', ' ', 'g')), '') AS comment
+FROM r"""
+
+ALL_SQL["survey_answers"] = SURVEY_ANSWERS
