@@ -16,11 +16,18 @@ from rotaflow.sources.tables import Tables, read_state_log, table_path
 
 
 class Workforce:
-    """The derived tables of one tables folder."""
+    """The derived tables of one tables folder.
 
-    def __init__(self, spark: SparkSession, tables_dir: str):
+    ``typed_states`` may name the folder written by ``write_state_log``
+    (``<out>/intervals``): reports then read the typed intervals instead of
+    parsing the raw state log again, which is the intended production flow
+    (ingest once, report many times).
+    """
+
+    def __init__(self, spark: SparkSession, tables_dir: str, typed_states: str | None = None):
         self.spark = spark
         self.tables_dir = tables_dir
+        self.typed_states = typed_states
         self.t = Tables(spark, tables_dir)
 
     @cached_property
@@ -33,6 +40,8 @@ class Workforce:
 
     @cached_property
     def states(self) -> DataFrame:
+        if self.typed_states:
+            return self.spark.read.parquet(self.typed_states).select(*states.STATE_COLUMNS)
         return states.clean_states(self.raw_states)
 
     @cached_property

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from rotaflow.functions.timeparse import day_part, slot_floor, slot_label
 from rotaflow.plans import contacts as C
 from rotaflow.plans.daily import scheduled_days_by_email
-from rotaflow.plans.headcount import Span, lifecycle_stage
+from rotaflow.plans.headcount import lifecycle_stage
 from rotaflow.plans.people import directory_by_email
 from rotaflow.plans.schedules import is_night, shift_tracking
 
@@ -45,7 +45,7 @@ def contact_fact(contacts: DataFrame, survey: DataFrame, employees: DataFrame, h
         F.when(lifecycle_stage() == "Production", F.datediff(F.col("day"), F.col("cert_actual"))).alias("days_in_production"),
     )
     rows = rows.join(hc, on=["employee_id", "business_date"], how="left")
-    codes = shift_tracking(sched_days.withColumn("first_activity", F.lit(None).cast("string")) if "first_activity" not in sched_days.columns else sched_days)
+    codes = shift_tracking(sched_days)
     codes = scheduled_days_by_email(codes, employees).select(
         F.col("email").alias("__ek"), F.col("date").alias("business_date"), F.col("code").alias("shift_code"), F.col("night").alias("night_shift")
     ).dropDuplicates(["__ek", "business_date"])

@@ -151,3 +151,16 @@ def test_job_writers_round_trip(spark, sf001):
     assert spark.read.parquet(os.path.join(base, "hc")).select("month_start").distinct().count() == 2
     rosters.write_roster_days(spark, sf001, os.path.join(base, "roster"))
     assert spark.read.parquet(os.path.join(base, "roster")).filter(F.col("day") < dt.date(2026, 1, 1)).count() == 0
+
+
+def test_reports_from_written_typed_states_match(spark, sf001):
+    from rotaflow.jobs import activity
+    from rotaflow.plans import adherence
+
+    out = tempfile.mkdtemp(prefix="rotaflow-typed-")
+    activity.write_state_log(spark, sf001, out)
+    typed = Workforce(spark, sf001, typed_states=os.path.join(out, "intervals"))
+    raw = Workforce(spark, sf001)
+    a = adherence.slot_adherence(typed.schedule_slots, typed.activity_slots, typed.employees)
+    b = adherence.slot_adherence(raw.schedule_slots, raw.activity_slots, raw.employees)
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
