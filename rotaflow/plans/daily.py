@@ -144,7 +144,7 @@ def daily_exceptions(act_days: DataFrame, sched_days: DataFrame, employees: Data
     j = sched.join(act_days, on=["email", "business_date"], how="left").join(who, on="email", how="left").join(
         st, on=["employee_id", "business_date"], how="left"
     )
-    nesting = F.coalesce(F.col("stage").contains("Nesting"), F.lit(False))
+    nesting = F.coalesce(F.col("stage") == "Nesting", F.lit(False))
     r = rules
     brk_allow = F.when(nesting, r.nesting_break_allowance_s).otherwise(r.break_allowance_s)
     brk_n = F.when(nesting, r.nesting_breaks_allowed).otherwise(r.breaks_allowed)

@@ -26,16 +26,14 @@ def kpi_summary(contacts: DataFrame, survey: DataFrame, employees: DataFrame, pe
     keys = ["lob", "week_start"]
     base = flags.groupBy(*keys).agg(
         F.count_distinct("conversation_id").alias("volume"),
-        F.sum(F.when(F.col("surveys") > 0, F.col("promoters"))).alias("__p"),
-        F.sum(F.when(F.col("surveys") > 0, F.col("detractors"))).alias("__d"),
-        F.sum(F.when(F.col("surveys") > 0, F.col("surveys"))).alias("__s"),
         F.avg(F.col("long").cast("double")).alias("long_rate"),
         F.avg(F.col("short").cast("double")).alias("short_rate"),
         F.avg(F.col("long_hold").cast("double")).alias("hold_rate"),
         F.avg(F.col("transferred").cast("double")).alias("transfer_rate"),
     )
     per_conv = rows.groupBy(*keys, "conversation_id").agg(F.max("handle_s").alias("conv_handle_s"))
-    per_conv = per_conv.join(C.survey_answers(survey).select("conversation_id", "resolved"), on="conversation_id", how="left")
+    answers = C.survey_answers(survey).select("conversation_id", F.coalesce("resolved", F.lit(False)).alias("resolved"))
+    per_conv = per_conv.join(answers, on="conversation_id", how="left")
     per_conv = per_conv.join(C.duet_scores(survey).select("conversation_id", "duet"), on="conversation_id", how="left")
     conv = per_conv.groupBy(*keys).agg(
         F.avg("conv_handle_s").alias("aht"),
@@ -43,7 +41,12 @@ def kpi_summary(contacts: DataFrame, survey: DataFrame, employees: DataFrame, pe
         F.count(F.col("resolved")).alias("__res_n"),
         F.avg("duet").alias("duet"),
     )
-    j = base.join(conv, on=keys, how="left")
+    # NPS sums come from the per-contact counts (one row per contact key)
+    surveyed = C.with_lob(C.keyed_contacts(contacts), employees).filter(F.col("surveys") > 0)
+    nps = surveyed.withColumn("week_start", F.trunc(F.col("joined").cast("date"), period)).select(
+        *keys, "surveys", *C.nps_columns()).groupBy(*keys).agg(
+        F.sum("promoters").alias("__p"), F.sum("detractors").alias("__d"), F.sum("surveys").alias("__s"))
+    j = base.join(conv, on=keys, how="left").join(nps, on=keys, how="left")
     return j.select(
         "lob", "week_start", "volume", "aht",
         F.when(F.col("__s") > 0, (F.col("__p") - F.col("__d")) / F.col("__s")).alias("nps"),

@@ -449,16 +449,21 @@ c AS (
   SELECT d.*, coalesce(e.lob, 'Unknown') AS lob, date_trunc('week', CAST(d.joined AS DATE)) AS week_start
   FROM (SELECT DISTINCT * FROM contacts) d LEFT JOIN by_email e ON lower(trim(d.email)) = e.email_key
 ),
+{CONTACT_ROWS.strip()},
+kn AS (
+  SELECT coalesce(e.lob, 'Unknown') AS lob, CAST(date_trunc('week', CAST(k.joined AS DATE)) AS DATE) AS week_start,
+         sum(round_even(coalesce(promoter_rate, 0) * surveys, 0)) AS p, sum(round_even(coalesce(detractor_rate, 0) * surveys, 0)) AS dd,
+         sum(surveys) AS s
+  FROM crow k LEFT JOIN by_email e ON lower(trim(k.email)) = e.email_key WHERE k.surveys > 0 GROUP BY 1, 2
+),
 ans AS (
-  SELECT conversation_id, bool_or(lower(regexp_replace(answer, '\\s+', '', 'g')) = 'yes') FILTER (WHERE lower(trim(question)) = 'resolved') AS resolved
+  SELECT conversation_id, coalesce(bool_or(lower(regexp_replace(answer, '\\s+', '', 'g')) = 'yes') FILTER (WHERE lower(trim(question)) = 'resolved'), false) AS resolved,
+         true AS surveyed
   FROM survey_responses WHERE answer IS NOT NULL GROUP BY conversation_id
 ),
 duet AS ({DUET_SCORES.replace('WITH a AS', 'WITH a2 AS').replace('FROM a GROUP', 'FROM a2 GROUP')}),
 base AS (
   SELECT lob, CAST(week_start AS DATE) AS week_start, count(DISTINCT conversation_id) AS volume,
-         sum(round_even(coalesce(promoter_rate, 0) * surveys, 0)) FILTER (WHERE surveys > 0) AS p,
-         sum(round_even(coalesce(detractor_rate, 0) * surveys, 0)) FILTER (WHERE surveys > 0) AS dd,
-         sum(surveys) FILTER (WHERE surveys > 0) AS s,
          avg(CASE WHEN coalesce(handle_s >= 1500, false) THEN 1.0 ELSE 0.0 END) AS long_rate,
          avg(CASE WHEN coalesce(handle_s < 240, false) THEN 1.0 ELSE 0.0 END) AS short_rate,
          avg(CASE WHEN coalesce(hold_s > 300, false) THEN 1.0 ELSE 0.0 END) AS hold_rate,
@@ -470,15 +475,15 @@ conv AS (
 ),
 convk AS (
   SELECT v.lob, v.week_start, avg(v.mh) AS aht,
-         count(*) FILTER (WHERE a.resolved) AS ry, count(a.resolved) AS rn, avg(d.duet) AS duet
+         count(*) FILTER (WHERE a.resolved) AS ry, count(a.surveyed) AS rn, avg(d.duet) AS duet
   FROM conv v LEFT JOIN ans a USING (conversation_id) LEFT JOIN duet d USING (conversation_id)
   GROUP BY 1, 2
 )
 SELECT b.lob, b.week_start, b.volume, k.aht,
-       CASE WHEN b.s > 0 THEN (b.p - b.dd) / b.s END AS nps,
+       CASE WHEN n.s > 0 THEN (n.p - n.dd) / n.s END AS nps,
        CASE WHEN k.rn > 0 THEN k.ry / k.rn END AS resolved_rate,
        b.long_rate, b.short_rate, b.hold_rate, b.transfer_rate, k.duet
-FROM base b LEFT JOIN convk k USING (lob, week_start)"""
+FROM base b LEFT JOIN convk k USING (lob, week_start) LEFT JOIN kn n USING (lob, week_start)"""
 
 SLOT_REQUIREMENTS = """WITH p AS (
   SELECT lob, site, measure, hours, published_at,
@@ -630,7 +635,7 @@ ex0 AS (
   SELECT s.email, s.date AS business_date, s.target_h, s.training_h AS sched_training_h, s.shift_start, s.shift_end,
          a.first_start, a.last_end, coalesce(a.break_s, 0) AS break_s, coalesce(a.lunch_s, 0) AS lunch_s,
          coalesce(a.breaks, 0) AS breaks, coalesce(a.productive_s, 0) / 3600.0 AS productive_h,
-         coalesce(a.training_s, 0) / 3600.0 AS training_h, coalesce(contains(st.stage, 'Nesting'), false) AS nesting
+         coalesce(a.training_s, 0) / 3600.0 AS training_h, coalesce(st.stage = 'Nesting', false) AS nesting
   FROM (SELECT *, open_h + extra_h AS target_h FROM sched_email) s
   LEFT JOIN activity_days a ON a.email = s.email AND a.business_date = s.date
   LEFT JOIN by_email e ON e.email_key = s.email
