@@ -1,4 +1,4 @@
-"""Laws the contracts state, stream/batch equivalence with restarts, sinks and plan shapes."""
+"""Stated laws of the reports, stream/batch equivalence with restarts, sinks and plan shapes."""
 
 import glob
 import os
