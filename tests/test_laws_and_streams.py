@@ -164,3 +164,11 @@ def test_reports_from_written_typed_states_match(spark, sf001):
     a = adherence.slot_adherence(typed.schedule_slots, typed.activity_slots, typed.employees)
     b = adherence.slot_adherence(raw.schedule_slots, raw.activity_slots, raw.employees)
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_filters_reach_the_scan(spark, sf001):
+    hc = jobs()["headcount_day_build"](spark, sf001).filter(F.col("employee_id") == 40000002)
+    plan = _plan(hc)
+    assert "PushedFilters: [IsNotNull(employee_id), EqualTo(employee_id,40000002)]" in plan
+    flags = jobs()["contact_flags"](spark, sf001).filter(F.col("email") == "someone@example.test")
+    assert "EqualTo(email,someone@example.test)" in _plan(flags)
