@@ -96,3 +96,46 @@ def scan_csv_tolerant(spark: SparkSession, path: str, encodings: Sequence[str] =
     for f in frames[1:]:
         out = out.unionByName(f, allowMissingColumns=True)
     return null_tokens(out)
+
+
+def promote_header(raw: DataFrame, keywords: Sequence[str], marker: str | None = None, scan_rows: int = 20) -> DataFrame:
+    """Finds each sheet's header row and turns the rows below it into records.
+
+    ``raw`` holds raw sheet rows ``(file, sheet, row_no, cells array<string>)``.
+    Among a sheet's first ``scan_rows`` rows the header is the first row holding
+    ``marker``, else the row with most keyword hits (at least 2; ties: earliest).
+    Blank header cells are named ``col_<n>`` and repeated names get ``_2``, ``_3``...
+    Returns ``file, sheet, row_no, record map<string,string>`` for rows after the header.
+    """
+    kw = [k.strip().lower() for k in keywords]
+    first = raw.groupBy("file", "sheet").agg(F.min("row_no").alias("__first"))
+    cand = raw.join(first, on=["file", "sheet"]).filter(F.col("row_no") < F.col("__first") + scan_rows)
+    hits = F.size(F.filter(F.col("cells"), lambda c: F.lower(F.trim(c)).isin(*kw)))
+    has_marker = F.exists(F.col("cells"), lambda c: F.trim(c) == marker) if marker else F.lit(False)
+    scored = cand.select("file", "sheet", "row_no", "cells", hits.alias("hits"), has_marker.alias("mark"))
+    eligible = scored.filter(F.col("mark") | (F.col("hits") >= 2))
+    prio = F.struct(F.col("mark"), F.col("hits"), -F.col("row_no"))
+    header = eligible.groupBy("file", "sheet").agg(F.max_by(F.struct("row_no", "cells"), prio).alias("h"))
+
+    def name_at(c, i):
+        base = F.when(F.trim(c).isNull() | (F.trim(c) == ""), F.concat(F.lit("col_"), (i + 1).cast("string"))).otherwise(F.trim(c))
+        return base
+
+    named = header.select(
+        "file", "sheet", F.col("h.row_no").alias("__hrow"),
+        F.transform(F.col("h.cells"), name_at).alias("__base"),
+    )
+    names = F.transform(
+        F.col("__base"),
+        lambda c, i: F.when(
+            F.size(F.filter(F.slice(F.col("__base"), 1, i), lambda x: x == c)) > 0,
+            F.concat(c, F.lit("_"), (F.size(F.filter(F.slice(F.col("__base"), 1, i), lambda x: x == c)) + 1).cast("string")),
+        ).otherwise(c),
+    )
+    named = named.select("file", "sheet", "__hrow", names.alias("__names"))
+    body = raw.join(named, on=["file", "sheet"]).filter(F.col("row_no") > F.col("__hrow"))
+    n = F.least(F.size("__names"), F.size("cells"))
+    return body.select(
+        "file", "sheet", "row_no",
+        F.map_from_arrays(F.slice("__names", 1, n), F.slice("cells", 1, n)).alias("record"),
+    )

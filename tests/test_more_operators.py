@@ -10,7 +10,7 @@ from rotaflow.functions.text import composite_key, fill_missing
 from rotaflow.functions.timeparse import calendar_parts, convert_zone, day_part, from_serial, hours_from_text, parse_duration
 from rotaflow.operators.aggregates import first_last, group_mode, latest_snapshots, string_agg, summarize_where, two_level_agg
 from rotaflow.operators.relational import asof_join, audit_and_patch, evolve_dataset, previous_day
-from rotaflow.sources.files import scan_csv_tolerant
+from rotaflow.sources.files import promote_header, scan_csv_tolerant
 
 T = dt.datetime
 D = dt.date
@@ -97,3 +97,19 @@ def test_tolerant_csv_reads_both_encodings(spark):
         f.write("name,seconds\nJosé,12\n")
     got = sorted((r.name, r.seconds) for r in scan_csv_tolerant(spark, folder).collect())
     assert got == [("José", "12"), ("René", None)]
+
+
+def test_promote_header(spark):
+    # made-up sheet rows: a title row, a header with a blank and a repeated name, then data
+    rows = [
+        ("f.xlsx", "S1", 0, ["Site report", None, None, None]),
+        ("f.xlsx", "S1", 1, ["Employee ID", "Name", "", "Name"]),
+        ("f.xlsx", "S1", 2, ["1", "Ann", "x", "A2"]),
+        ("f.xlsx", "S2", 5, ["junk"]),
+        ("f.xlsx", "S2", 6, ["Name", "Employee ID"]),
+        ("f.xlsx", "S2", 7, ["Bo", "2"]),
+    ]
+    raw = spark.createDataFrame(rows, "file string, sheet string, row_no bigint, cells array<string>")
+    out = {(r.sheet, r.row_no): dict(r.record) for r in promote_header(raw, ["employee id", "name"]).collect()}
+    assert out == {("S1", 2): {"Employee ID": "1", "Name": "Ann", "col_3": "x", "Name_2": "A2"},
+                   ("S2", 7): {"Name": "Bo", "Employee ID": "2"}}
