@@ -162,3 +162,17 @@ def test_top_k_counts_before_cut(spark):
 def test_slot_floor(spark):
     df = spark.createDataFrame([(T(2026, 3, 2, 10, 29, 59, 999999),), (T(2026, 3, 2, 10, 30),)], "t timestamp_ntz")
     assert [r.s for r in df.select(slot_floor(F.col("t")).alias("s")).collect()] == [T(2026, 3, 2, 10, 0), T(2026, 3, 2, 10, 30)]
+
+
+@pytest.mark.parametrize("seed", [7, 8])
+def test_fill_up_matches_backward_fill(spark, seed):
+    from rotaflow.operators.ordered import fill_up
+
+    rows = _random_series(seed)
+    df = spark.createDataFrame(rows, "k int, o int, v int")
+    got = {(r.k, r.o): r.v for r in fill_up(df, ["k"], ["o"], ["v"], F.floor(F.col("o") / 41)).collect()}
+    nxt = {}
+    for k, o, v in sorted(rows, key=lambda r: (r[0], -r[1])):
+        if v is not None:
+            nxt[k] = v
+        assert got[(k, o)] == nxt.get(k)
