@@ -83,3 +83,19 @@ def test_csv_report_and_compaction_round_trip(spark):
     assert (back.k, back.t) == ("1", "2026-03-02 09:05:00")
     compact_parquet(df, os.path.join(base, "pq"))
     assert spark.read.parquet(os.path.join(base, "pq")).collect()[0].t == dt.datetime(2026, 3, 2, 9, 5)
+
+
+def test_csv_folder_scan_keeps_lineage(spark):
+    from rotaflow.sources.files import scan_csv_folder
+
+    base = tempfile.mkdtemp(prefix="rotaflow-csvdir-")
+    os.makedirs(os.path.join(base, "week1"))
+    # made-up export files with padded headers and blank cells
+    with open(os.path.join(base, "week1", "a.csv"), "w") as f:
+        f.write(" Agent ,Date\n 101 ,3/2/2026\n102,\n")
+    with open(os.path.join(base, "notes.txt"), "w") as f:
+        f.write("not a table\n")
+    df = scan_csv_folder(spark, base)
+    rows = sorted((r.Agent, r.Date, r.source_file) for r in df.collect())
+    assert rows == [("101", "3/2/2026", "a.csv"), ("102", None, "a.csv")]
+    assert "exported_at" in df.columns
