@@ -102,9 +102,8 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     heads = sets.where("size(heads) > 0").select("doc_id", *same, "heads").join(alike, same).where("doc_id = same_id").select("doc_id", F.explode("heads").alias("head"))
     pivots = heads.groupBy("head").agg(F.min("doc_id").alias("pivot"), F.count("*").alias("size")).where("size > 1")
     regions = connected_components(heads.join(pivots, "head").select("doc_id", "pivot").distinct(), [], "doc_id", "pivot")
-    regions = regions.select(F.col("node").alias("doc_id"), F.col("component").alias("region"))
-    joined = stored(sets.select("doc_id", "n", "heads", "shingles").join(regions, "doc_id"))
-    joined, links = _thinned(joined, percent)
+    regions = stored(regions.select(F.col("node").alias("doc_id"), F.col("component").alias("region")))
+    joined, links = _thinned(sets.select("doc_id", "n", "heads", "shingles").join(regions, "doc_id"), percent)
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in whole_keys(batches, "region", "shingles", 1 << 20):

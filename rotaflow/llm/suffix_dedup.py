@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from rotaflow.llm import windows
 from rotaflow.llm.repeats import byte_units, covered, ranges, repeated_segments, whole_keys, with_spans
+from rotaflow.sources.scratch import stored
 
 #: Bytes that one suffix array is built over, as far as segments with one anchor fit into it.
 COLLECTION = 1 << 20
@@ -29,15 +30,16 @@ def equal_windows(data: np.ndarray, bounds: np.ndarray, window: int) -> np.ndarr
     Bytes nearer than ``window`` to their text's end get classes of their own.
     """
     lengths, ends, texts = np.diff(bounds), bounds[1:], len(bounds) - 1
+    small = np.min_scalar_type(window)
     symbols = np.concatenate([[0], data.astype(np.uint8) + 1]).astype(np.uint8)  # UTF-8 has no byte 255; 0 ends a text
     before = lambda own, k: np.where(lengths[own] > k, symbols[ends[own] - k], 0).astype(np.uint8)
     with tempfile.TemporaryDirectory() as folder:
         files = [os.path.join(folder, name) for name in ("transform", "prefixes")]
         own, at = np.arange(texts), np.arange(texts)
         before(own, 0).tofile(files[0])
-        np.zeros(texts, np.uint16).tofile(files[1])
+        np.zeros(texts, small).tofile(files[1])
         for k in range(1, int(lengths.max(initial=0)) + 1):
-            transform, prefixes = np.fromfile(files[0], np.uint8), np.fromfile(files[1], np.uint16)
+            transform, prefixes = np.fromfile(files[0], np.uint8), np.fromfile(files[1], small)
             own, at = own[live := transform[at] > 0], at[live]
             order, rank = _ranked(transform)
             mine = rank[at]
@@ -48,8 +50,8 @@ def equal_windows(data: np.ndarray, bounds: np.ndarray, window: int) -> np.ndarr
                 near = order[other]
                 same = (other != mine) & (transform[near] == transform[at])
                 low, high = np.where(same, np.minimum(near, at), at - 1) + 1, np.where(same, np.maximum(near, at), at) + 1
-                least = np.minimum.reduceat(np.append(prefixes, 0), np.stack([low, high], 1).ravel())[::2]
-                common.append(np.where(same, np.minimum(least + 1, window), 0))
+                least = np.minimum.reduceat(np.append(prefixes, small.type(0)), np.stack([low, high], 1).ravel())[::2]
+                common.append(np.where(same, np.minimum(least.astype(np.int64) + 1, window), 0))
             old = np.ones(len(transform) + len(new), bool)
             old[new] = False
             for path, values, added in ((files[0], transform, before(own, k)), (files[1], prefixes, common[0])):
@@ -61,7 +63,7 @@ def equal_windows(data: np.ndarray, bounds: np.ndarray, window: int) -> np.ndarr
                 grown.tofile(path)
             sort = np.argsort(new)
             own, at = own[sort], new[sort]
-        transform, prefixes = np.fromfile(files[0], np.uint8), np.fromfile(files[1], np.uint16)
+        transform, prefixes = np.fromfile(files[0], np.uint8), np.fromfile(files[1], small)
     classes = np.cumsum(prefixes < window)
     _, rank = _ranked(transform)
     place = rank + (texts - (len(transform) - np.count_nonzero(transform)))
@@ -75,8 +77,8 @@ def equal_windows(data: np.ndarray, bounds: np.ndarray, window: int) -> np.ndarr
 
 def _ranked(transform: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     order = np.argsort(transform, kind="stable")
-    rank = np.empty(len(order), np.int64)
-    rank[order] = np.arange(len(order))
+    rank = np.empty(len(order), np.int32)
+    rank[order] = np.arange(len(order), dtype=np.int32)
     return order, rank
 
 
@@ -89,7 +91,8 @@ def remove_repeated_bytes(docs: DataFrame, window: int = 100) -> DataFrame:
 
     Column-wise construction takes as many rounds as the longest text has bytes, so it runs over short segments: runs of
     windows that share an anchor, chosen by content, so that equal windows are always in segments of one anchor. Segments
-    equal as a whole are settled by grouping; suffix arrays are built where different segments share an anchor. An
+    equal as a whole are settled by grouping; suffix arrays are built where different segments share an anchor, over the
+    part of each between its first and last window whose hash is not unique there. An
     anchor with more than ``CROWD`` different segments would fill a task; its windows are grouped by a 128-bit digest.
 
     Null texts count as empty. Ids are integers, and unique. An empty table gives no rows; other columns are ignored.
@@ -102,17 +105,23 @@ def remove_repeated_bytes(docs: DataFrame, window: int = 100) -> DataFrame:
 
     whole, varied = repeated_segments(docs, byte_units, window, window // 3, content, "binary")
     again = whole.where("first.doc_id <> doc_id or first.start <> start").select("doc_id", "start", "n")
-    varied = varied.select("anchor", "segments", "first.doc_id", "first.start", "content")
+    varied = stored(varied.select("anchor", "segments", "first.doc_id", "first.start", "content"))
     kind = docs.schema["doc_id"].dataType.simpleString()
     spans = f"doc_id {kind}, start int, n int"
 
     def later(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in whole_keys(batches, "anchor", "content", COLLECTION):
             data, bounds = _joined(rows.column("content"))
-            classes = equal_windows(data, bounds, window)
-            at, row_bounds = ranges(bounds[:-1], np.diff(bounds) - window + 1)
-            row = np.repeat(np.arange(len(rows)), np.diff(row_bounds))
-            doc, start = rows.column("doc_id").to_numpy()[row], rows.column("start").to_numpy()[row] + at - bounds[row]
+            first, last = _perhaps_repeated(data, bounds, window)
+            some = np.flatnonzero(last >= first)
+            if not len(some):
+                continue
+            first, size = first[some], (last - first)[some] + window
+            at, cut = ranges(bounds[some] + first, size)
+            classes = equal_windows(data[at], cut, window)
+            at, row_bounds = ranges(cut[:-1], size - window + 1)
+            row = np.repeat(np.arange(len(some)), np.diff(row_bounds))
+            doc, start = rows.column("doc_id").to_numpy()[some][row], (rows.column("start").to_numpy()[some] + first)[row] + at - cut[row]
             order = np.lexsort((start, doc, classes[at]))
             repeated = order[1:][classes[at][order[1:]] == classes[at][order[:-1]]]
             yield pa.RecordBatch.from_pydict({"doc_id": doc[repeated], "start": start[repeated].astype(np.int32), "n": np.ones(len(repeated), np.int32)})
@@ -143,6 +152,18 @@ def remove_repeated_bytes(docs: DataFrame, window: int = 100) -> DataFrame:
     return with_spans(docs, again.unionByName(few).unionByName(crowd)).mapInArrow(cut, f"doc_id {kind}, kept binary, n_bytes long, n_removed long, n_spans long")
 
 
+def _perhaps_repeated(data: np.ndarray, bounds: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first and last window of each text whose hash another window shares; the last is before the first if none is."""
+    at, windows_of = ranges(bounds[:-1], np.diff(bounds) - window + 1)
+    hashes = windows.window_hashes(windows.BYTE_CODES[data], window)[at]
+    order = np.argsort(hashes)
+    same = hashes[order[1:]] == hashes[order[:-1]]
+    shared = np.zeros(len(at), bool)
+    shared[order[1:][same]] = shared[order[:-1][same]] = True
+    place = at - np.repeat(bounds[:-1], np.diff(windows_of))
+    return np.minimum.reduceat(np.where(shared, place, len(data)), windows_of[:-1]), np.maximum.reduceat(np.where(shared, place, -1), windows_of[:-1])
+
+
 def _joined(content: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     if isinstance(content, pa.ChunkedArray):
         content = content.combine_chunks()
