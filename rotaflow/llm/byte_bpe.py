@@ -21,11 +21,28 @@ from rotaflow.llm import windows
 #: Splits a text into words before merging; the rank files are made for it.
 PATTERN = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 RANKS = "byte_bpe_multi_50k.tiktoken"
-#: Words whose tokens a Python process keeps, the rounds of one recursive query, and the tokens decoded at once.
-KNOWN_WORDS, ROUNDS, DECODED = 400_000, 40, 2_000_000
+#: Words whose tokens a Python process keeps, words merged at once, and the bytes of ids decoded at once.
+KNOWN_WORDS, NEW_WORDS, DECODED = 400_000, 20_000, 4 << 20
+#: Bytes beyond which a word is long, and the rounds of one query over long words.
+LONG, ROUNDS = 64, 40
 
-#: One round contracts every word's pairs of the lowest rank, from the left where they overlap; a word without one is done.
+#: Each round contracts every word's leftmost pair of the lowest rank; a word without one is done.
 MERGE = """
+WITH RECURSIVE state(word, pos, token, next, round) AS (
+    SELECT word, pos, token, pos + 1, 0 FROM words
+    UNION ALL (
+        WITH best AS (
+            SELECT a.word, min({'merged': merged, 'pos': a.pos, 'taken': b.pos, 'next': b.next}) AS pair
+            FROM state a JOIN state b ON a.next = b.pos AND a.word = b.word JOIN merges ON a.token = first AND b.token = second GROUP BY a.word
+        )
+        SELECT word, pos, CASE WHEN pos = pair.pos THEN pair.merged ELSE token END, CASE WHEN pos = pair.pos THEN pair.next ELSE state.next END, round + 1
+        FROM state JOIN best USING (word) WHERE pos <> pair.taken
+    )
+)
+SELECT word, pos, token, 0 AS round FROM state JOIN (SELECT word, max(round) AS round FROM state GROUP BY word) USING (word, round) ORDER BY pos
+"""
+#: The same for long words, with all pairs of the lowest rank in one round, from the left where they overlap.
+MERGE_LONG = """
 WITH RECURSIVE state(word, pos, token, round) AS (
     SELECT word, pos, token, 0 FROM words
     UNION ALL (
@@ -67,14 +84,14 @@ class Codec:
     _open: tuple[str, Codec] | None = None
 
     def __init__(self, vocabulary: Vocabulary) -> None:
-        self.db = duckdb.connect(config={"threads": 1, "memory_limit": "400MB", "temp_directory": tempfile.gettempdir()})
+        self.db = duckdb.connect(config={"threads": 1, "memory_limit": "250MB", "temp_directory": tempfile.gettempdir()})
         self.single = np.zeros(256, np.int32)
         for token, text in enumerate(vocabulary.tokens):
             if len(text) == 1:
                 self.single[text[0]] = token
         # bytes as the characters of the same numbers, since strings can be aggregated in order
         self._table("vocabulary", token=np.arange(len(vocabulary.tokens), dtype=np.int32), bytes=[t.decode("latin-1") for t in vocabulary.tokens])
-        self._table("merges", **dict(zip(("first", "second", "merged"), vocabulary.merges.T.copy(), strict=True)))
+        self.merges: np.ndarray | None = vocabulary.merges
         self.known: dict[str, bytes] = {}
 
     @classmethod
@@ -89,16 +106,25 @@ class Codec:
         self.db.unregister("given")
 
     def learn(self, words: list[str]) -> None:
-        """Merges new words; those that need more rounds than one query has go into the next."""
+        """Merges new words, long ones apart."""
+        if self.merges is not None:
+            self._table("merges", **dict(zip(("first", "second", "merged"), self.merges.T.copy(), strict=True)))
+            self.merges = None
         if len(self.known) > KNOWN_WORDS:
             self.known.clear()
+        short, long = ([w for w in words if (len(w.encode()) > LONG) == x] for x in (False, True))
+        for at in range(0, len(short), NEW_WORDS):
+            self._merge(short[at : at + NEW_WORDS], MERGE, {})
+        for word in long:
+            self._merge([word], MERGE_LONG, {"rounds": ROUNDS})
+
+    def _merge(self, words: list[str], query: str, given: dict[str, int]) -> None:
         data = [w.encode() for w in words]
-        size = np.array([len(d) for d in data])
-        word = np.repeat(np.arange(len(words), dtype=np.int32), size)
-        self._table("words", word=word, pos=np.arange(len(word), dtype=np.int64), token=self.single[np.frombuffer(b"".join(data), np.uint8)])
+        word = np.repeat(np.arange(len(words), dtype=np.int32), [len(d) for d in data])
+        self._table("words", word=word, pos=np.arange(len(word), dtype=np.int32), token=self.single[np.frombuffer(b"".join(data), np.uint8)])
         while True:
-            out = self.db.execute(MERGE, {"rounds": ROUNDS}).fetchnumpy()
-            done = out["round"] < ROUNDS
+            out = self.db.execute(query, given).fetchnumpy()
+            done = out["round"] < ROUNDS  # else the next query goes on
             own, tokens = out["word"][done], out["token"][done].astype("<u4")
             cuts = np.flatnonzero(np.diff(own, prepend=-1))
             for k, a, b in zip(own[cuts].tolist(), cuts.tolist(), [*cuts[1:].tolist(), len(own)], strict=True):
@@ -116,20 +142,21 @@ class Codec:
                 self.learn(missing)
         return [b"".join([self.known[w] for w in words]) for words in split]
 
-    def decode(self, ids: np.ndarray, bounds: np.ndarray) -> list[bytes]:
-        out = [b""] * (len(bounds) - 1)
-        self._table("ids", text=np.repeat(np.arange(len(out), dtype=np.int32), np.diff(bounds)), pos=np.arange(len(ids), dtype=np.int32), token=ids)
+    def decode(self, ids: list[bytes]) -> list[bytes]:
+        """The bytes that each list of ids stands for."""
+        out, size = [b""] * len(ids), [len(x) // 4 for x in ids]
+        self._table("ids", text=np.repeat(np.arange(len(out), dtype=np.int32), size), pos=np.arange(sum(size), dtype=np.int32), token=np.frombuffer(b"".join(ids), "<i4"))
         for text, data in self.db.execute(DECODE).fetchall():
             out[text] = data.encode("latin-1")
         return out
 
 
 def encode_texts(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """``docs`` with the token ids of ``text`` in a column ``ids``, without special tokens.
+    """``docs`` with the token ids of ``text`` in a binary column ``ids``: little-endian, 32 bits each, no special tokens.
 
     Each match of the split pattern is merged by itself. The distinct new words of a few megabytes of text are rows of
     (word, position, token) in DuckDB; a recursive query joins neighbours with the merge table and contracts each word's
-    pairs of the lowest rank until no word has one. Equal pairs are contracted in one round, which gives the same tokens.
+    leftmost pair of the lowest rank until no word has one.
 
     Null and empty texts have no ids. A column ``ids`` is replaced, all others are kept; repeated rows are encoded each.
     """
@@ -140,17 +167,15 @@ def encode_texts(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
         codec = Codec.of(shared.value)
         for t in windows.texts(batches):
             ids = codec.encode([x or "" for x in t.rows.column("text").to_pylist()])
-            bounds = np.concatenate([[0], np.cumsum([len(x) // 4 for x in ids])])
-            lists = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), np.frombuffer(b"".join(ids), np.int32))
-            yield pa.RecordBatch.from_arrays([*t.rows.columns, lists], names=[*t.rows.schema.names, "ids"])
+            yield pa.RecordBatch.from_arrays([*t.rows.columns, pa.array(ids, pa.binary())], names=[*t.rows.schema.names, "ids"])
 
-    return docs.mapInArrow(run, docs.withColumn("ids", F.array().cast("array<int>")).schema)
+    return docs.mapInArrow(run, docs.withColumn("ids", F.lit(b"")).schema)
 
 
 def decode_ids(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """``encoded`` with the bytes that ``ids`` stand for in a binary column ``decoded``: an ordered aggregate of the tokens.
 
-    Null and empty lists give no bytes. A column ``decoded`` is replaced, all others are kept.
+    Null and empty ids give no bytes. A column ``decoded`` is replaced, all others are kept.
     """
     shared = encoded.sparkSession.sparkContext.broadcast(vocabulary)
     encoded = encoded.drop("decoded")
@@ -158,31 +183,20 @@ def decode_ids(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = Codec.of(shared.value)
         for batch in batches:
-            ends, at = np.cumsum(batch.column("ids").value_lengths().fill_null(0).to_numpy()), 0
-            while at < len(batch):
+            ids, at = [x or b"" for x in batch.column("ids").to_pylist()], 0
+            ends = np.cumsum([len(x) for x in ids])
+            while at < len(ids):
                 stop = max(at + 1, int(np.searchsorted(ends, (ends[at - 1] if at else 0) + DECODED, "right")))
                 part = batch.slice(at, stop - at)
-                ids = part.column("ids")
-                bounds = np.concatenate([[0], np.cumsum(ids.value_lengths().fill_null(0).to_numpy())])
-                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(codec.decode(ids.flatten().to_numpy(), bounds), pa.binary())], names=[*part.schema.names, "decoded"])
+                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(codec.decode(ids[at:stop]), pa.binary())], names=[*part.schema.names, "decoded"])
                 at = stop
 
     return encoded.mapInArrow(run, encoded.withColumn("decoded", F.lit(b"")).schema)
 
 
 def token_digests(encoded: DataFrame) -> DataFrame:
-    """``doc_id``, the number of ids, and digests of the ids (little-endian, 32 bits) and of the decoded bytes."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids = batch.column("ids")
-            bounds = np.concatenate([[0], np.cumsum(ids.value_lengths().to_numpy())])
-            data = memoryview(ids.flatten().to_numpy().astype("<u4").tobytes())
-            digests = [sha256(data[4 * a : 4 * b]).hexdigest() for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist(), strict=True)]
-            decoded = [sha256(x.as_buffer()).hexdigest() for x in batch.column("decoded")]
-            yield pa.RecordBatch.from_pydict({"doc_id": batch.column("doc_id"), "n_tokens": pa.array(np.diff(bounds), pa.int64()), "ids_sha256": digests, "decoded_sha256": decoded})
-
-    kind = encoded.schema["doc_id"].dataType.simpleString()
-    return encoded.select("doc_id", "ids", "decoded").mapInArrow(run, f"doc_id {kind}, n_tokens long, ids_sha256 string, decoded_sha256 string")
+    """``doc_id``, the number of ids, and digests of the ids and of the decoded bytes."""
+    return encoded.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
 def tokenize_documents(spark: SparkSession, tables: str, tokenizers: str | None = None) -> DataFrame:

@@ -113,7 +113,7 @@ def _learn_text(s: _Sample, rows: np.ndarray, bad: np.ndarray) -> tuple[np.ndarr
     return s.weigh(rows, bad), _fit(x, bad)
 
 
-def train(docs: DataFrame, labels: DataFrame, most_labelled: int = 8000, most_unlabelled: int = 8000, rounds: int = 3) -> Model | None:
+def train(docs: DataFrame, labels: DataFrame, most_labelled: int = 6000, most_unlabelled: int = 4000, rounds: int = 3) -> Model | None:
     """Fits both views on documents with labels (``doc_id, quality, toxic``), then lets each teach the other.
 
     A document is good with quality 1 and without toxicity. At most ``most_labelled`` labelled and ``most_unlabelled`` other
