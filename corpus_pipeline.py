@@ -46,7 +46,7 @@ def tokenized_documents(spark: SparkSession, docs: DataFrame, tables: str) -> Da
     vocabulary = byte_bpe.read_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], byte_bpe.RANKS))
     decoded = byte_bpe.decode_ids(byte_bpe.encode_texts(docs, vocabulary), vocabulary)
     intact = F.col("decoded") == F.coalesce("text", F.lit("")).cast("binary")
-    return decoded.select("doc_id", "lang", "source", "ids", F.size("ids").alias("n_tokens"), intact.alias("intact"))
+    return decoded.select("doc_id", "lang", "source", "ids", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), intact.alias("intact"))
 
 
 STAGES = [
