@@ -22,7 +22,7 @@ from rotaflow.llm import windows
 PATTERN = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 RANKS = "byte_bpe_multi_50k.tiktoken"
 #: Words whose tokens a Python process keeps, words merged at once, and the bytes of ids decoded at once.
-KNOWN_WORDS, NEW_WORDS, DECODED = 400_000, 20_000, 4 << 20
+KNOWN_WORDS, NEW_WORDS, DECODED = 200_000, 20_000, 1 << 20
 #: Bytes beyond which a word is long, and the rounds of one query over long words.
 LONG, ROUNDS = 64, 40
 
@@ -84,7 +84,7 @@ class Codec:
     _open: tuple[str, Codec] | None = None
 
     def __init__(self, vocabulary: Vocabulary) -> None:
-        self.db = duckdb.connect(config={"threads": 1, "memory_limit": "250MB", "temp_directory": tempfile.gettempdir()})
+        self.db = duckdb.connect(config={"threads": 1, "memory_limit": "160MB", "temp_directory": tempfile.gettempdir()})
         self.single = np.zeros(256, np.int32)
         for token, text in enumerate(vocabulary.tokens):
             if len(text) == 1:
@@ -93,6 +93,7 @@ class Codec:
         self._table("vocabulary", token=np.arange(len(vocabulary.tokens), dtype=np.int32), bytes=[t.decode("latin-1") for t in vocabulary.tokens])
         self.merges: np.ndarray | None = vocabulary.merges
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
     @classmethod
     def of(cls, vocabulary: Vocabulary) -> Codec:
@@ -110,8 +111,6 @@ class Codec:
         if self.merges is not None:
             self._table("merges", **dict(zip(("first", "second", "merged"), self.merges.T.copy(), strict=True)))
             self.merges = None
-        if len(self.known) > KNOWN_WORDS:
-            self.known.clear()
         short, long = ([w for w in words if (len(w.encode()) > LONG) == x] for x in (False, True))
         for at in range(0, len(short), NEW_WORDS):
             self._merge(short[at : at + NEW_WORDS], MERGE, {})
@@ -136,10 +135,12 @@ class Codec:
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian 32-bit integers."""
         split = [PATTERN.findall(t) for t in texts]
-        if new := list(set().union(*split) - self.known.keys()):
+        if len(self.known) > KNOWN_WORDS:  # words that are still in use move on, the others go with the next change
+            self.known, self.older = {}, self.known
+        missing = set().union(*split) - self.known.keys()
+        self.known |= {w: self.older[w] for w in missing & self.older.keys()}
+        if new := list(missing - self.known.keys()):
             self.learn(new)
-            if missing := list(set().union(*split) - self.known.keys()):
-                self.learn(missing)
         return [b"".join([self.known[w] for w in words]) for words in split]
 
     def decode(self, ids: list[bytes]) -> list[bytes]:

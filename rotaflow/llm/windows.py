@@ -15,7 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Bytes of text handled at once; a longer text is handled alone.
-PIECE = 2 << 20
+PIECE = 1 << 20
 #: Low bits of an anchor's order that hold its position.
 PLACE = 28
 SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
