@@ -72,6 +72,11 @@ def scheduled_overtime_ranges(spark: SparkSession, tables_dir: str) -> DataFrame
     return schedules.scheduled_overtime(Workforce(spark, tables_dir).activities)
 
 
+def shift_envelopes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Spans of every scheduled day: all activities, the original shift, and the shift with extra hours."""
+    return schedules.shift_envelopes(Workforce(spark, tables_dir).activities)
+
+
 def schedule_version_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which export version wins each agent-day, per file."""
     raw = Tables(spark, tables_dir).schedule_report
@@ -161,7 +166,7 @@ def write_state_log(spark: SparkSession, tables_dir: str, out_path: str) -> None
     import os
 
     w = Workforce(spark, tables_dir)
-    write_periods(w.states, os.path.join(out_path, "intervals"), "start", period="day", partition_col="start_date")
+    write_periods(w.states, os.path.join(out_path, "intervals"), "start", period="day", partition_col="start_date", keys=states.STATE_COLUMNS)
     quarantine = states.quarantine_states(w.raw_states)
     write_periods(quarantine, os.path.join(out_path, "quarantine"), "exported_at", period="day", partition_col="export_date")
 
@@ -173,9 +178,9 @@ def write_schedule_days(spark: SparkSession, tables_dir: str, out_path: str) ->
 
 def write_slot_adherence(spark: SparkSession, tables_dir: str, out_path: str) -> None:
     """Writes slot adherence by week, replacing only the weeks present in the input."""
-    write_periods(slot_adherence(spark, tables_dir), out_path, "slot_start", period="week")
+    write_periods(slot_adherence(spark, tables_dir), out_path, "slot_start", period="week", keys=["agent_id", "slot_start"])
 
 
 def write_activity_days(spark: SparkSession, tables_dir: str, out_path: str) -> None:
     """Writes the daily activity report by week, replacing only the weeks present in the input."""
-    write_periods(activity_day_build(spark, tables_dir), out_path, "business_date", period="week")
+    write_periods(activity_day_build(spark, tables_dir), out_path, "business_date", period="week", keys=["email", "business_date"])

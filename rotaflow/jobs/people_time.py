@@ -48,6 +48,12 @@ def payable_overtime(spark: SparkSession, tables_dir: str) -> DataFrame:
     return O.payable_overtime(_register_days(w), w.t.ot_register, _roster(w), w.states, w.employees)
 
 
+def approval_aging(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Unmarked payroll days and pending overtime notes by age."""
+    w = Workforce(spark, tables_dir)
+    return O.approval_aging(O.payroll_marks(w.t.payroll_sheet, w.employees), O.payroll_overtime(w.t.payroll_sheet))
+
+
 def reconcile_overtime(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Registered OT against payroll OT notes."""
     w = Workforce(spark, tables_dir)

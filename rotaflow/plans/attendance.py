@@ -70,12 +70,12 @@ def attendance_day(hc_days: DataFrame, overlay: DataFrame, roster_days: DataFram
     j = j.withColumn("unplanned", F.greatest(F.col("scheduled") - F.col("present") - F.col("planned"), F.lit(0.0)))
     m = marks.select("employee_id", "day", F.col("mark").alias("payroll_mark"))
     j = j.join(m, on=["employee_id", "day"], how="left")
-    head = F.when(prod >= final_head_h, 1.0).otherwise(0.0)
+    head = F.when(prod >= final_head_h, F.col("scheduled")).otherwise(0.0)
     agrees = F.when(F.col("payroll_mark").isNull() | (F.col("payroll_mark") == ""), F.lit(None)).otherwise(
-        (F.col("payroll_mark") == "PR") == (head == 1.0)
+        (F.col("payroll_mark") == "PR") == (head > 0)
     )
     return j.select(
         "employee_id", "day", "code", "scheduled", "present", "planned", "unplanned",
-        (F.col("scheduled") + F.col("present") + F.col("planned") + F.col("unplanned")).alias("day_total"),
+        (F.col("present") + F.col("planned") + F.col("unplanned")).alias("day_total"),
         prod.alias("productive_h"), "payroll_mark", head.alias("final_head"), agrees.alias("payroll_agrees"),
     )

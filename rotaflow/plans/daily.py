@@ -282,7 +282,7 @@ def productivity_mix(states: DataFrame, employees: DataFrame) -> DataFrame:
     )
 
 
-def approx_active_agents(states: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_active_agents(states: DataFrame, rsd: float = 0.005) -> DataFrame:
     """Approximate distinct agents per site and day (HyperLogLog++, relative error ``rsd``)."""
     return states.groupBy("site", F.col("start").cast("date").alias("date")).agg(
         F.approx_count_distinct("email", rsd).alias("agents")

@@ -66,7 +66,7 @@ def settings_in_force(values: DataFrame, settings: DataFrame) -> DataFrame:
     s = settings.distinct().select(
         "lob", "metric", "effective_date", "target", "weight", "band_lower", "band_score"
     )
-    j = values.join(F.broadcast(s), on=["lob", "metric"], how="left").filter(
+    j = values.join(s, on=["lob", "metric"], how="left").filter(
         F.col("effective_date").isNull() | (F.col("effective_date") <= F.date_add("week_start", 6))
     )
     keys = ["lob", "week_start", "metric"]

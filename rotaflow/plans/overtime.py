@@ -152,9 +152,14 @@ def round_to(col: Column, step: float) -> Column:
 
 
 def payable(productive_h: Column, registered_h: Column, confirmed: Column, ot_type: Column, rules: OvertimeRules = DEFAULT_RULES) -> tuple[Column, Column, Column]:
-    """Payable, payroll and remainder hours of one OT day."""
+    """Payable, payroll and remainder hours of one OT day.
+
+    Breaks are credited for the registered hours; where fewer were worked, for what remains of those without the breaks.
+    """
     p = F.coalesce(productive_h, F.lit(0.0))
-    step1 = round_to(round_to(p, 0.25) + rules.break_credit_h * F.floor(p / rules.break_credit_every_h), 0.5)
+    breaks = lambda hours: rules.break_credit_h * F.floor(hours / rules.break_credit_every_h)
+    credit = F.when(p < registered_h, breaks(F.greatest(p - breaks(registered_h), F.lit(0.0)))).otherwise(breaks(registered_h))
+    step1 = F.when(p > 0, round_to(round_to(p, 0.25) + credit, 0.5)).otherwise(0.0)
     cap = F.when(registered_h >= rules.long_registration_h, registered_h - 1).otherwise(registered_h)
     pay = F.when(F.coalesce(confirmed, F.lit(False)), F.greatest(F.least(step1, registered_h, cap), F.lit(0.0))).otherwise(0.0)
     payroll = F.least(pay, F.when(ot_type == "PO", rules.payroll_cap_po_h).otherwise(rules.payroll_cap_h))
@@ -173,6 +178,24 @@ def payable_overtime(days: DataFrame, register: DataFrame, roster_days: DataFram
     )
 
 
+AGE_GROUPS = ((2, "00-02 Days"), (5, "03-05 Days"), (10, "06-10 Days"), (30, ">10 Days"))
+
+
+def approval_aging(marks: DataFrame, overtime: DataFrame, as_of: str = "2026-04-12") -> DataFrame:
+    """Age in days and groups of every unmarked payroll day and every pending overtime note up to ``as_of``."""
+    unmarked = marks.where("mark = 'NM'").select("employee_id", "day", F.lit(True).alias("unmarked")).distinct()
+    pending = overtime.where("pay_status = 'Pending'").select("employee_id", "day", F.col("paid_h").alias("pending_h"))
+    age = F.date_diff(F.lit(as_of).cast("date"), F.col("day"))
+    group = F.lit(">30 Days Unapproved")
+    for days, name in reversed(AGE_GROUPS):
+        group = F.when(age <= days, name).otherwise(group)
+    both = unmarked.join(pending, ["employee_id", "day"], "full").where(age >= 0)
+    return both.select(
+        "employee_id", "day", age.alias("days_open"), F.when(F.col("unmarked"), group).alias("mark_group"),
+        F.when(F.col("pending_h").isNotNull(), group).alias("overtime_group"), "pending_h",
+    )
+
+
 def reconcile_overtime(days: DataFrame, paid: DataFrame) -> DataFrame:
     reg = days.select("employee_id", F.col("business_day").alias("day"), "registered_h", F.lit(True).alias("__r"))
     pay = paid.select("employee_id", "day", "paid_h", "pay_status", F.lit(True).alias("__p"))

@@ -1169,7 +1169,8 @@ o AS (
   SELECT d.*, coalesce(ov.productive_h, 0) AS ph FROM ot_days d LEFT JOIN ov USING (employee_id, business_day)
 ),
 p1 AS (
-  SELECT *, round((round(ph / 0.25) * 0.25 + 0.25 * floor(ph / 4)) / 0.5) * 0.5 AS step1 FROM o
+  SELECT *, CASE WHEN ph = 0 THEN 0 ELSE round((round(ph / 0.25) * 0.25 + 0.25 * floor(
+    CASE WHEN ph < registered_h THEN greatest(ph - 0.25 * floor(registered_h / 4), 0) ELSE registered_h END / 4)) / 0.5) * 0.5 END AS step1 FROM o
 ),
 p2 AS (
   SELECT *, CASE WHEN confirmed THEN greatest(least(step1, registered_h, CASE WHEN registered_h >= 9 THEN registered_h - 1 ELSE registered_h END), 0) ELSE 0 END AS payable_h

@@ -10,14 +10,13 @@ group small and independent of the others.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rotaflow.functions.timeparse import at_seconds
+from rotaflow.operators.graph import connected_components
 from rotaflow.operators.relational import dedupe_by
 
 WEEKDAYS = ("mon", "tue", "wed", "thu", "fri", "sat", "sun")
@@ -204,38 +203,6 @@ def swap_requests(requests: DataFrame) -> DataFrame:
     )
 
 
-def connected_components(edges: DataFrame, group: Sequence[str], src: str, dst: str, max_rounds: int = 1000) -> DataFrame:
-    """Connected components per ``group`` by iterative min-label propagation.
-
-    Returns ``(*group, node, component)`` where ``component`` is the smallest node
-    id in the node's component. Runs until no label changes (checked each round);
-    lineage is cut with ``checkpoint()`` when the session names a checkpoint folder.
-    """
-    group = list(group)
-    e = edges.select(*group, F.col(src).alias("a"), F.col(dst).alias("b")).filter(F.col("a").isNotNull() & F.col("b").isNotNull())
-    both = e.unionByName(e.select(*group, F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
-    labels = both.select(*group, F.col("a").alias("node")).distinct().withColumn("component", F.col("node"))
-    spark = edges.sparkSession
-    can_checkpoint = bool(spark.sparkContext.getCheckpointDir())
-    previous = None
-    for _ in range(max_rounds):
-        nb = both.join(labels.select(*group, F.col("node").alias("b"), F.col("component").alias("nb_comp")), on=[*group, "b"])
-        cand = nb.groupBy(*group, F.col("a").alias("node")).agg(F.min("nb_comp").alias("cand"))
-        new = labels.join(cand, on=[*group, "node"], how="left").select(
-            *group, "node", F.least(F.col("component"), F.coalesce(F.col("cand"), F.col("component"))).alias("component"),
-            (F.coalesce(F.col("cand"), F.col("component")) < F.col("component")).alias("changed"),
-        )
-        new = new.checkpoint() if can_checkpoint else new.cache()
-        changed = new.filter("changed").limit(1).count()
-        if previous is not None and not can_checkpoint:
-            previous.unpersist()
-        previous = new
-        labels = new.drop("changed")
-        if changed == 0:
-            return labels
-    raise RuntimeError("connected components did not converge")
-
-
 def swap_chains(requests: DataFrame) -> DataFrame:
     swaps = swap_requests(requests).filter((F.col("kind") == "SWAP") & F.col("partner_agent_id").isNotNull())
     comps = connected_components(swaps, ["day"], "agent_id", "partner_agent_id")
@@ -296,9 +263,8 @@ def apply_swaps(days: DataFrame, requests: DataFrame) -> DataFrame:
     edges = reqs.select("day", "agent_id", F.coalesce(F.col("partner_agent_id"), F.col("agent_id")).alias("partner"))
     comps = connected_components(edges, ["day"], "agent_id", "partner")
     r = reqs.join(comps.withColumnRenamed("node", "agent_id"), on=["day", "agent_id"])
-    roster = days.filter(F.col("agent_id").isNotNull()).select("agent_id", "day", "code").join(
-        comps.withColumnRenamed("node", "agent_id"), on=["day", "agent_id"]
-    )
+    own = comps.select(F.col("day").alias("day"), F.col("node").alias("agent_id"), F.col("component").alias("component"))  # cogroup needs columns of its own
+    roster = days.filter(F.col("agent_id").isNotNull()).select("agent_id", "day", "code").join(own, on=["day", "agent_id"])
     return (
         r.groupBy("day", "component")
         .cogroup(roster.groupBy("day", "component"))

@@ -243,15 +243,31 @@ def scheduled_overtime(activities: DataFrame, merge_gap_minutes: int = 80) -> Da
     )
 
 
+def shift_envelopes(activities: DataFrame) -> DataFrame:
+    """Per scheduled day the spans of all activities, of the original shift and of the shift with extra hours."""
+    a = F.col("activity")
+    original = (a == OPEN) | a.contains("Training")
+    spans = {"first": a != "Off", "original": original, "worked": original | (a == EXTRA)}
+    days = activities.groupBy("agent_id", "date").agg(*(
+        f(F.when(own, F.col(side))).alias(f"{name}_{side}") for name, own in spans.items() for side, f in (("start", F.min), ("end", F.max))
+    ))
+    clock = lambda c: F.date_format(c, "HHmm")
+    shifts = {f"{n}_shift": F.concat(clock(f"{n}_start"), F.lit("-"), clock(f"{n}_end")) for n in spans}
+    night = (F.hour("first_start") >= 15) & (F.col("first_end").cast("date") > F.col("first_start").cast("date"))
+    return days.withColumns(shifts).select(
+        "agent_id", "date", *(f"{n}_{part}" for n in spans for part in ("start", "end", "shift")), F.coalesce(night, F.lit(False)).alias("night"),
+    )
+
+
 def version_audit(parsed: DataFrame, raw: DataFrame) -> DataFrame:
     """Per export file: its generation time, agent-days covered and agent-days it wins."""
     cover = parsed.select("file", "agent_id", "date", "generation_time").distinct()
-    prio = F.struct(F.col("generation_time").isNotNull(), F.col("generation_time"), F.col("file"))
-    winners = cover.groupBy("agent_id", "date").agg(F.max(prio).getField("file").alias("win_file"))
+    winners = cover.groupBy("agent_id", "date").agg(F.max("generation_time").alias("newest"), F.count("*").alias("files"))
+    wins = F.coalesce(F.col("generation_time") == F.col("newest"), F.col("files") == 1)
     j = cover.join(winners, on=["agent_id", "date"], how="left")
     per_file = j.groupBy("file").agg(
         F.count(F.lit(1)).alias("agent_days"),
-        F.count_if(F.col("file") == F.col("win_file")).alias("winning_agent_days"),
+        F.count_if(wins).alias("winning_agent_days"),
     )
     gens = raw.select("file", parse_with_layout(
         F.trim(F.regexp_extract(F.trim(F.col("agent")), r"^Generation Date:\s*(.*)$", 1)), US_SHORT_12H

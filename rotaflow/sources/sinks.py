@@ -8,9 +8,14 @@ rest of the history.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rotaflow.sources.scratch import stored
+
 
 def period_column(d: Column, period: str) -> Column:
     d = d.cast("date")
@@ -30,15 +35,22 @@ def write_periods(
     period: str = "week",
     fmt: str = "parquet",
     partition_col: str | None = None,
+    keys: Sequence[str] = (),
 ) -> None:
     """Writes ``df`` partitioned by the ``period`` of ``date_col``, replacing only the periods it holds.
 
-    Rows with a null date land in the ``__HIVE_DEFAULT_PARTITION__`` partition.
+    With ``keys``, stored rows of these periods stay unless ``df`` has their key: a week's export also reaches into the
+    next week, by night shifts for one, and must not take that week's other rows away. Rows with a null date land in the ``__HIVE_DEFAULT_PARTITION__`` partition.
     """
     pcol = partition_col or f"{period}_start"
     out = df.withColumn(pcol, period_column(F.col(date_col), period))
+    if keys and (old := _existing(df.sparkSession, path, fmt)) is not None:
+        new = out.select(*(F.col(k).alias(f"new_{k}") for k in keys)).distinct()
+        same = reduce(Column.__and__, (F.col(k).eqNullSafe(F.col(f"new_{k}")) for k in keys))
+        held = old.join(out.select(pcol).distinct(), pcol, "left_semi").join(new, same, "left_anti")
+        out = stored(out.unionByName(held.select(out.columns)))  # Spark can't read what it replaces
     (
-        out.repartition(pcol)
+        out.hint("rebalance", pcol)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(pcol)
@@ -47,6 +59,12 @@ def write_periods(
     )
 
 
+def _existing(spark: SparkSession, path: str, fmt: str) -> DataFrame | None:
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    exists = folder.getFileSystem(spark._jsc.hadoopConfiguration()).exists(folder)
+    return spark.read.format(fmt).load(path) if exists else None
+
+
 def write_csv_report(df: DataFrame, path: str, ts_format: str = "yyyy-MM-dd HH:mm:ss") -> None:
     (
         df.write.mode("overwrite")

@@ -219,13 +219,13 @@ def start_state_alerts(spark: SparkSession, source: str, out_path: str, checkpoi
 
 def start_live_state_counts(spark: SparkSession, source: str, employees: DataFrame, presence_path: str,
                             live_path: str, checkpoint: str, every: str = "1 minute"):
-    """Production form: keeps presence rows and rewrites the live counts of the windows each batch touched."""
+    """Production form: keeps presence rows and rewrites the live counts of every day that a batch touched."""
 
     def batch(df: DataFrame, batch_id: int) -> None:
         df.write.mode("overwrite").parquet(os.path.join(presence_path, f"batch_id={batch_id}"))
-        touched = df.select("window_start").distinct()
-        all_presence = read_presence(df.sparkSession, presence_path)
-        counts = state_counts(all_presence.join(touched, on="window_start", how="left_semi"))
+        touched = df.select(F.col("window_start").cast("date").alias("day")).distinct()
+        all_presence = read_presence(df.sparkSession, presence_path).withColumn("day", F.col("window_start").cast("date"))
+        counts = state_counts(all_presence.join(touched, on="day", how="left_semi").drop("day"))
         (counts.withColumn("day", F.col("window_start").cast("date")).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(live_path))
 
