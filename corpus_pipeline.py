@@ -44,7 +44,8 @@ def unseen_documents(spark: SparkSession, docs: DataFrame, tables: str) -> DataF
 def tokenized_documents(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Token ids of every document, and whether they decode to its text."""
     vocabulary = byte_bpe.read_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], byte_bpe.RANKS))
-    decoded = byte_bpe.decode_ids(byte_bpe.encode_texts(docs, vocabulary), vocabulary)
+    encoded = stored(byte_bpe.encode_texts(docs, vocabulary))  # else a task would hold two databases at once
+    decoded = byte_bpe.decode_ids(encoded, vocabulary)
     intact = F.col("decoded") == F.coalesce("text", F.lit("")).cast("binary")
     return decoded.select("doc_id", "lang", "source", "ids", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), intact.alias("intact"))
 
