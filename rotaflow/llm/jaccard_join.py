@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -42,12 +43,12 @@ def _commonness(docs: DataFrame, words: int) -> Broadcast:
             np.add.at(counts, (np.concatenate(shingle_sets(t, words)) & np.uint64(COUNTERS - 1)).astype(np.int64), 1)
         if counts.any():
             small = counts.astype(np.min_scalar_type(counts.max())).reshape(rows, -1)
-            yield pa.RecordBatch.from_pydict({"slice": pa.array(range(rows), pa.int32()), "counts": [x.tobytes() for x in small]})
+            yield pa.RecordBatch.from_pydict({"slice": pa.array(range(rows), pa.int32()), "counts": [zlib.compress(x.tobytes(), 1) for x in small]})
 
     def add(parts: pa.Table) -> pa.Table:
         sums = np.zeros(1 << 14, np.uint64)
         for b in parts.column("counts"):
-            own = b.as_py()
+            own = zlib.decompress(b.as_py())
             sums += np.frombuffer(own, f"u{len(own) >> 14}")
         return pa.table({"slice": parts.column("slice")[:1], "level": [np.round(2 * np.log2(sums + np.uint64(1))).astype(np.uint8).tobytes()]})
 
@@ -133,10 +134,11 @@ def _thinned(joined: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
     """Settles documents of large regions by one pivot at a time; returns what is left to join, and the links found."""
     links = joined.select("doc_id", F.col("doc_id").alias("pivot")).where("false")
     while True:
-        large = joined.groupBy("region").agg(F.sum("n").alias("weight"), F.min(F.struct(F.xxhash64("doc_id"), "doc_id"))["doc_id"].alias("pivot")).where(F.col("weight") > REGION)
-        pivots = stored(joined.join(large, "region").where("doc_id = pivot").select("region", "pivot", F.col("shingles").alias("pivot_set"), F.col("n").alias("pivot_n")))
-        if pivots.isEmpty():
+        weights = joined.groupBy("region").agg(F.sum("n").alias("weight"), F.min(F.struct(F.xxhash64("doc_id"), "doc_id"))["doc_id"].alias("pivot"))
+        large = stored(weights.where(F.col("weight") > REGION))
+        if large.isEmpty():  # found without moving the shingles
             return joined, links
+        pivots = stored(joined.join(large, "region").where("doc_id = pivot").select("region", "pivot", F.col("shingles").alias("pivot_set"), F.col("n").alias("pivot_n")))
         shared = F.size(F.array_intersect("shingles", "pivot_set"))
         near = stored(joined.join(pivots, "region").withColumn("shared", shared).withColumn("distance", 1 - F.col("shared") / (F.col("n") + F.col("pivot_n") - F.col("shared"))).select("region", "doc_id", "pivot", "distance"))
         linked = F.col("distance") <= 1 - percent / 100 + 1e-12
