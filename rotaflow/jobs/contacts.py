@@ -67,6 +67,11 @@ def weighted_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
     return kpis.weighted_scorecard(_summary(spark, tables_dir), Tables(spark, tables_dir).kpi_settings)
 
 
+def weighted_scorecard_levels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weighted scorecard per LOB and week with the bonus for beaten targets and the level reached."""
+    return kpis.scorecard_levels(_summary(spark, tables_dir), Tables(spark, tables_dir).kpi_settings)
+
+
 def quarterly_aht_targets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """AHT per LOB and quarter and the next quarter's target."""
     t = Tables(spark, tables_dir)

@@ -66,7 +66,9 @@ def overtime_day_build(spark: SparkSession, tables_dir: str) -> DataFrame:
     roster = _roster(w)
     days = _register_days(w)
     pay = O.payable_overtime(days, w.t.ot_register, roster, w.states, w.employees)
-    return O.overtime_day(days, O.holiday_overtime(roster, w.t.ot_register), pay, O.payroll_overtime(w.t.payroll_sheet))
+    holiday = O.holiday_overtime(roster, w.t.ot_register)
+    worked = O.productive_inside(O.holiday_shifts(holiday, roster), w.states, w.employees)
+    return O.overtime_day(days, holiday, pay, worked, O.payroll_overtime(w.t.payroll_sheet))
 
 
 def _attendance_inputs(w: Workforce):
@@ -83,6 +85,14 @@ def attendance_code(spark: SparkSession, tables_dir: str) -> DataFrame:
     return T.attendance_code(hc, overlay, roster, w.activity_days, w.employees)
 
 
+def attendance_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Attendance codes against worked heads and payroll marks, and the head that counts."""
+    w = Workforce(spark, tables_dir)
+    shifts = R.effective_shift(_roster(w), w.t.roster_requests)
+    marks = O.payroll_marks(w.t.payroll_sheet, w.employees)
+    return T.attendance_checks(attendance_code(spark, tables_dir), shifts, w.exceptions, w.activity_days, marks, w.employees)
+
+
 def attendance_day_build(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Attendance code, day fractions and a payroll-checked final head per employee-day."""
     w = Workforce(spark, tables_dir)

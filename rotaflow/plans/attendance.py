@@ -79,3 +79,29 @@ def attendance_day(hc_days: DataFrame, overlay: DataFrame, roster_days: DataFram
         (F.col("present") + F.col("planned") + F.col("unplanned")).alias("day_total"),
         prod.alias("productive_h"), "payroll_mark", head.alias("final_head"), agrees.alias("payroll_agrees"),
     )
+
+
+#: Codes of a day that is half worked and half leave.
+HALF_LEAVE = ("HAL", "HAB", "HSL", "HLWP")
+
+
+def attendance_checks(codes: DataFrame, shifts: DataFrame, exceptions: DataFrame, act_days: DataFrame, marks: DataFrame, employees: DataFrame,
+                      full_day_h: float = 6.0, least_h: float = 3.0) -> DataFrame:
+    """Each attendance code against the worked head and the payroll mark, and the head that counts."""
+    ids = current_records(employees).select("employee_id", "agent_id", F.lower(F.trim("email")).alias("email"))
+    span = F.timestamp_diff("SECOND", F.col("shift_start"), F.col("shift_end")) / 3600
+    spans = shifts.groupBy("agent_id", "day").agg(F.min(span).alias("span_h"))
+    heads = exceptions.groupBy("email", F.col("business_date").alias("day")).agg(F.max("worked_head").alias("worked_head"))
+    hours = act_days.select("email", F.col("business_date").alias("day"), "productive_h")
+    paid = marks.select("employee_id", "day", F.nullif("mark", F.lit("")).alias("mark"))
+    j = codes.join(ids, "employee_id", "left").join(spans, ["agent_id", "day"], "left").join(heads, ["email", "day"], "left")
+    j = j.join(hours, ["email", "day"], "left").join(paid, ["employee_id", "day"], "left")
+    code, mark, worked, present = (F.col(c) for c in ("code", "mark", "worked_head", "present"))
+    j = j.withColumn("present", F.when(code == "PR", F.when(F.col("span_h") < full_day_h, 0.5).otherwise(1.0)).when(code.isin(*HALF_LEAVE), 0.5).otherwise(0.0))
+    mark_agrees = (mark == code) | (code == "PR") & mark.isin("PO", "PH") | code.isNull() & (mark == "HO") | mark.isNotNull() & ~code.isin("PR", "NCNS", *HALF_LEAVE)
+    above = F.when(F.coalesce("productive_h", F.lit(0.0)) < least_h, 0.0).when(present == 0.5, present).otherwise(worked)
+    return j.select(
+        "employee_id", "day", "code", "present", "worked_head", "mark",
+        F.coalesce(worked == present, present == 0).alias("head_agrees"), F.coalesce(mark_agrees, F.lit(False)).alias("mark_agrees"),
+        F.when(worked == 0, 0.0).when(worked <= present, present).when(worked > present, above).alias("final_head"),
+    )

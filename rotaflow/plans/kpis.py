@@ -144,6 +144,32 @@ def weighted_scorecard(summary: DataFrame, settings: DataFrame, grid: LevelGrid
     )
 
 
+#: Least weighted attainment of each scorecard level.
+LEVELS = ((0.0, "Starter"), (0.25, "Bronze"), (0.4, "Silver"), (0.5, "Gold"), (0.6, "Platinum"))
+
+
+def scorecard_levels(summary: DataFrame, settings: DataFrame, levels=LEVELS) -> DataFrame:
+    """Weighted attainment and score per LOB and week, the score with a bonus for beating targets, and the level reached.
+
+    The bonus is the share of the target by which it was beaten. Metrics without a value, score or weight add nothing;
+    a sum without any term is null.
+    """
+    d = settings_in_force(kpi_long(summary), settings)
+    value, target, weight, metric = (F.col(c) for c in ("value", "target", "weight", "metric"))
+    beaten = F.when(metric.isin(*LOWER_IS_BETTER), target - value).otherwise(value - target) / target
+    bonus = F.when(target > 0, F.greatest(beaten, F.lit(0.0))).otherwise(0.0)
+    score = band_score(value, F.col("band_lower"), F.col("band_score"))
+    per = d.groupBy("lob", "week_start").agg(
+        F.sum(attainment(value, target, metric) * weight).alias("weighted_attainment"),
+        F.sum(score * weight).alias("weighted_score"),
+        F.sum(F.when(value.isNotNull(), (F.coalesce(score, F.lit(0)) + bonus) * F.coalesce(weight, F.lit(0.0)))).alias("bonus_score"),
+    )
+    level = F.lit(None).cast("string")
+    for least, name in sorted(levels):
+        level = F.when(F.round("weighted_attainment", 9) >= round(least, 9), name).otherwise(level)
+    return per.withColumn("level", level)
+
+
 def quarterly_targets(contacts: DataFrame, employees: DataFrame, factor: float = 0.95) -> DataFrame:
     rows = C.with_lob(C.distinct_contacts(contacts), employees)
     q = rows.groupBy("lob", F.trunc(F.col("joined").cast("date"), "quarter").alias("quarter_start")).agg(

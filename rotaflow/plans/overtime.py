@@ -204,19 +204,30 @@ def reconcile_overtime(days: DataFrame, paid: DataFrame) -> DataFrame:
     return j.select("employee_id", "day", "registered_h", "paid_h", "pay_status", side.alias("side"))
 
 
-def overtime_day(days: DataFrame, holiday: DataFrame, payable_days: DataFrame, paid: DataFrame) -> DataFrame:
-    """Registered, holiday, worked, payable and paid OT per employee and business day."""
+def holiday_shifts(holiday: DataFrame, roster_days: DataFrame) -> DataFrame:
+    """The rostered shift of every holiday OT row."""
+    shifts = roster_days.select("employee_id", "day", F.col("shift_start").alias("start"), F.col("shift_end").alias("end"))
+    return holiday.select("employee_id", "day").join(shifts, ["employee_id", "day"]).withColumnRenamed("day", "business_day")
+
+
+def overtime_day(days: DataFrame, holiday: DataFrame, payable_days: DataFrame, holiday_worked: DataFrame, paid: DataFrame) -> DataFrame:
+    """Registered, holiday, worked, payable and paid OT per employee and business day.
+
+    A holiday pays 8 hours from 7 productive ones within the shift, else the productive hours to the half hour.
+    """
     hol = holiday.select("employee_id", F.col("day").alias("business_day"), "ot_type", "registered_h",
                          F.lit(None).cast("string").alias("ranges"), F.lit(True).alias("confirmed"))
     allrows = days.unionByName(hol)
-    worked = payable_days.select("employee_id", "business_day", "productive_h")
+    worked = payable_days.select("employee_id", "business_day", "productive_h").unionByName(holiday_worked)
     j = allrows.join(worked, on=["employee_id", "business_day"], how="left")
     pay, payroll, rem = payable(F.col("productive_h"), F.col("registered_h"), F.col("confirmed"), F.col("ot_type"))
+    productive = F.coalesce("productive_h", F.lit(0.0))
+    holiday_pay = F.when(productive >= 7, 8.0).otherwise(round_to(productive, 0.5))
     j = j.select(
         "employee_id", "business_day", "ot_type", "registered_h", "ranges", "confirmed",
         F.coalesce(F.col("productive_h"), F.lit(0.0)).alias("productive_h"),
-        F.when(F.col("ot_type") == "Holiday", F.col("registered_h")).otherwise(pay).alias("payable_h"),
-        F.when(F.col("ot_type") == "Holiday", F.least(F.col("registered_h"), F.lit(DEFAULT_RULES.payroll_cap_po_h))).otherwise(payroll).alias("payroll_h"),
+        F.when(F.col("ot_type") == "Holiday", holiday_pay).otherwise(pay).alias("payable_h"),
+        F.when(F.col("ot_type") == "Holiday", holiday_pay).otherwise(payroll).alias("payroll_h"),
     )
     j = j.withColumn("remainder_h", F.col("payable_h") - F.col("payroll_h"))
     p = paid.select("employee_id", F.col("day").alias("business_day"), "paid_h", "pay_status")

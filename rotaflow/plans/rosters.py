@@ -303,7 +303,8 @@ def roster_trace(days: DataFrame, requests: DataFrame) -> DataFrame:
     leave overlaid, and the final code."""
     raw = days.filter(F.col("agent_id").isNotNull()).select("employee_id", "agent_id", "day", F.col("code").alias("raw_code"))
     restored = restore_base_shift(days).select("employee_id", "day", F.col("new_code").alias("restored_code"))
-    swapped = apply_swaps(days, requests).select("agent_id", "day", F.col("code_after").alias("swapped_code"))
+    base = days.join(restored, ["employee_id", "day"], "left").withColumn("code", F.coalesce("restored_code", "code"))
+    swapped = apply_swaps(base, requests).select("agent_id", "day", F.col("code_after").alias("swapped_code"))
     leave = approved_leave(requests)
     j = raw.join(restored, on=["employee_id", "day"], how="left").join(swapped, on=["agent_id", "day"], how="left").join(
         leave, on=["agent_id", "day"], how="left"

@@ -23,6 +23,10 @@ TABLES = (
     "survey_responses",
     "interval_plan",
     "kpi_settings",
+    "agent_polls",
+    "open_contacts",
+    "adjustments",
+    "hr_sheets",
 )
 
 
