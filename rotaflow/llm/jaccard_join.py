@@ -73,7 +73,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     Documents with equal sets are joined once. Those without words (null, empty or white space) are linked with nothing.
     Ids are integers; repeated rows are copies. An empty table gives no rows, and other columns are ignored.
     """
-    docs = docs.select("doc_id", "text")
+    docs = windows.in_small_batches(docs.select("doc_id", "text"))
     levels = _commonness(docs, words)
 
     def first(own: np.ndarray) -> np.ndarray:

@@ -131,7 +131,7 @@ def train(docs: DataFrame, labels: DataFrame, most_labelled: int = 6000, most_un
             yield pa.RecordBatch.from_pydict({"doc_id": t.rows.column("doc_id"), "bad": t.rows.column("bad"), "words": pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), buckets), "page": pa.array(list(_page_features(t)), pa.list_(pa.float64()))})
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    chosen = docs.select("doc_id", "text", "source", "lang").join(F.broadcast(some), "doc_id")
+    chosen = windows.in_small_batches(docs).select("doc_id", "text", "source", "lang").join(F.broadcast(some), "doc_id")
     rows = chosen.mapInArrow(describe, f"doc_id {kind}, bad int, words array<int>, page array<double>").toArrow().sort_by("doc_id").combine_chunks()
     bad = rows.column("bad").to_numpy()
     rated_rows, others = np.flatnonzero(bad >= 0), np.flatnonzero(bad < 0)

@@ -13,9 +13,12 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 
 #: Bytes of text handled at once; a longer text is handled alone.
 PIECE = 1 << 20
+#: Most rows that Spark hands to Python at once.
+BATCH = 2000
 #: Low bits of an anchor's order that hold its position.
 PLACE = 28
 SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
@@ -39,6 +42,14 @@ class Segments(NamedTuple):
     anchor: np.ndarray
 
 
+def in_small_batches(docs: DataFrame) -> DataFrame:
+    """``docs``; its session hands at most ``BATCH`` rows to Python at once from now on, as whole texts soon fill a task's memory."""
+    conf, rows = docs.sparkSession.conf, "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(conf.get(rows)) <= BATCH:
+        conf.set(rows, str(BATCH))
+    return docs
+
+
 def texts(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[Texts]:
     """The batches in pieces of about ``PIECE`` bytes; null counts as empty."""
     for batch in batches:
