@@ -22,6 +22,8 @@ COUNTERS = 1 << 22
 REGION = 4_000_000
 #: Pivots of a region whose distances are kept.
 PIVOTS = 8
+#: Shingles looked up at once.
+LOOKUP = 1 << 19
 
 
 def shingle_sets(t: windows.Texts, words: int) -> list[np.ndarray]:
@@ -157,7 +159,9 @@ class Region:
 
     def __init__(self, heads: np.ndarray, head_bounds: np.ndarray, shingles: np.ndarray, bounds: np.ndarray, percent: int) -> None:
         self.percent, self.bounds, self.size = percent, bounds, np.diff(bounds)
-        values, self.shingles = np.unique(shingles, return_inverse=True)
+        values, self.shingles = np.unique(shingles), np.empty(len(shingles), np.int32)
+        for at in range(0, len(shingles), LOOKUP):
+            self.shingles[at : at + LOOKUP] = np.searchsorted(values, shingles[at : at + LOOKUP])
         self.marked = np.zeros(len(values), bool)
         order = np.argsort(heads, kind="stable")
         members = np.repeat(np.arange(len(self.size)), np.diff(head_bounds))[order]
@@ -178,10 +182,12 @@ class Region:
     def _shared(self, pivot: int, others: np.ndarray) -> np.ndarray:
         own = self.shingles[self.bounds[pivot] : self.bounds[pivot + 1]]
         self.marked[own] = True
-        at, bounds = ranges(self.bounds[others], self.size[others])
-        shared = np.add.reduceat(self.marked[self.shingles[at]].astype(np.int64), bounds[:-1])
+        shared = []
+        for part in np.array_split(others, min(len(others), int(self.size[others].sum()) // LOOKUP + 1)):
+            at, bounds = ranges(self.bounds[part], self.size[part])
+            shared.append(np.add.reduceat(self.marked[self.shingles[at]], bounds[:-1], dtype=np.int64))
         self.marked[own] = False
-        return shared
+        return np.concatenate(shared)
 
     def _join(self, left: np.ndarray) -> None:
         """Links the documents of a group: each in turn is a pivot for those that may still join its component."""

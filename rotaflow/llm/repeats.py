@@ -150,9 +150,16 @@ def whole_keys(batches: Iterator[pa.RecordBatch], key: str, measured: str, size:
         starts = np.concatenate([[0], np.flatnonzero(np.diff(keys)) + 1, [len(keys)]])
         for a, b in zip(starts[:-1].tolist(), starts[1:].tolist(), strict=True):
             if held >= size and keys[a] != last:
-                yield pa.Table.from_batches(waiting)
-                waiting, held = [], 0
+                yield _joined(waiting)
+                held = 0
             waiting.append(batch.slice(a, b - a))
             held, last = held + waiting[-1].column(measured).nbytes, keys[a]
     if waiting:
-        yield pa.Table.from_batches(waiting)
+        yield _joined(waiting)
+
+
+def _joined(batches: list[pa.RecordBatch]) -> pa.Table:
+    """One table of all batches; the list is emptied, so that the rows aren't held twice."""
+    table = pa.Table.from_batches(batches).combine_chunks()
+    batches.clear()
+    return table
