@@ -106,7 +106,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     pivots = heads.groupBy("head").agg(F.min("doc_id").alias("pivot"), F.count("*").alias("size")).where("size > 1")
     regions = connected_components(heads.join(pivots, "head").select("doc_id", "pivot").distinct(), [], "doc_id", "pivot")
     regions = stored(regions.select(F.col("node").alias("doc_id"), F.col("component").alias("region")))
-    joined, links = _thinned(sets.select("doc_id", "n", "heads", "shingles").join(regions, "doc_id"), percent)
+    joined, links = _thinned(sets.select("doc_id", "n", "heads", "shingles"), regions, percent)
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in whole_keys(batches, "region", "shingles", 1 << 20):
@@ -132,26 +132,31 @@ def _flat(lists: pa.ChunkedArray | pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return lists.flatten().to_numpy(), np.concatenate([[0], np.cumsum(lists.value_lengths().to_numpy())])
 
 
-def _thinned(joined: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
-    """Settles documents of large regions by one pivot at a time; returns what is left to join, and the links found."""
-    links = joined.select("doc_id", F.col("doc_id").alias("pivot")).where("false")
+def _thinned(sets: DataFrame, regions: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
+    """Settles documents of large regions by one pivot at a time; returns what is left to join, and the links found.
+
+    Only ids and sizes are kept from round to round; the shingles stay in ``sets`` until the end.
+    """
+    links = sets.select("doc_id", F.col("doc_id").alias("pivot")).where("false")
+    members = regions.join(sets.groupBy("doc_id").agg(F.sum("n").alias("n")), "doc_id")
+    left = lambda: sets.join(members.select("doc_id", "region"), "doc_id")  # of the members at the time
     while True:
-        weights = joined.groupBy("region").agg(F.sum("n").alias("weight"), F.min(F.struct(F.xxhash64("doc_id"), "doc_id"))["doc_id"].alias("pivot"))
+        weights = members.groupBy("region").agg(F.sum("n").alias("weight"), F.min(F.struct(F.xxhash64("doc_id"), "doc_id"))["doc_id"].alias("pivot"))
         large = stored(weights.where(F.col("weight") > REGION))
-        if large.isEmpty():  # found without moving the shingles
-            return joined, links
-        pivots = stored(joined.join(large, "region").where("doc_id = pivot").select("region", "pivot", F.col("shingles").alias("pivot_set"), F.col("n").alias("pivot_n")))
+        if large.isEmpty():
+            return left(), links
+        pivots = stored(sets.join(large, F.col("doc_id") == F.col("pivot")).select("region", "pivot", F.col("shingles").alias("pivot_set"), F.col("n").alias("pivot_n")))
         shared = F.size(F.array_intersect("shingles", "pivot_set"))
-        near = stored(joined.join(pivots, "region").withColumn("shared", shared).withColumn("distance", 1 - F.col("shared") / (F.col("n") + F.col("pivot_n") - F.col("shared"))).select("region", "doc_id", "pivot", "distance"))
+        near = stored(left().join(pivots, "region").withColumn("shared", shared).withColumn("distance", 1 - F.col("shared") / (F.col("n") + F.col("pivot_n") - F.col("shared"))).select("region", "doc_id", "pivot", "distance"))
         linked = F.col("distance") <= 1 - percent / 100 + 1e-12
         outside = near.where(~linked).groupBy("region").agg(F.min("distance").alias("outside"))
         settled = near.join(outside, "region", "left").where((F.col("doc_id") == F.col("pivot")) | linked & F.coalesce(F.col("distance") < F.col("outside") - (1 - percent / 100) - 1e-9, F.lit(True)))
         before = near.count()
         gone = stored(settled.select("doc_id"))
         links = links.unionByName(near.where(linked).select("doc_id", "pivot"))
-        joined = stored(joined.join(gone, "doc_id", "left_anti"))
+        members = stored(members.join(gone, "doc_id", "left_anti"))
         if gone.count() * 10 < before:
-            return joined, links
+            return left(), links
 
 
 class Region:
