@@ -138,7 +138,7 @@ def _thinned(sets: DataFrame, regions: DataFrame, percent: int) -> tuple[DataFra
     Only ids and sizes are kept from round to round; the shingles stay in ``sets`` until the end.
     """
     links = sets.select("doc_id", F.col("doc_id").alias("pivot")).where("false")
-    members = regions.join(sets.groupBy("doc_id").agg(F.sum("n").alias("n")), "doc_id")
+    members = stored(regions.join(sets.groupBy("doc_id").agg(F.sum("n").alias("n")), "doc_id"))
     left = lambda: sets.join(members.select("doc_id", "region"), "doc_id")  # of the members at the time
     while True:
         weights = members.groupBy("region").agg(F.sum("n").alias("weight"), F.min(F.struct(F.xxhash64("doc_id"), "doc_id"))["doc_id"].alias("pivot"))
@@ -146,8 +146,9 @@ def _thinned(sets: DataFrame, regions: DataFrame, percent: int) -> tuple[DataFra
         if large.isEmpty():
             return left(), links
         pivots = stored(sets.join(large, F.col("doc_id") == F.col("pivot")).select("region", "pivot", F.col("shingles").alias("pivot_set"), F.col("n").alias("pivot_n")))
+        own = members.join(large, "region", "left_semi").select("doc_id", "region")
         shared = F.size(F.array_intersect("shingles", "pivot_set"))
-        near = stored(left().join(pivots, "region").withColumn("shared", shared).withColumn("distance", 1 - F.col("shared") / (F.col("n") + F.col("pivot_n") - F.col("shared"))).select("region", "doc_id", "pivot", "distance"))
+        near = stored(sets.join(own, "doc_id").join(pivots, "region").withColumn("shared", shared).withColumn("distance", 1 - F.col("shared") / (F.col("n") + F.col("pivot_n") - F.col("shared"))).select("region", "doc_id", "pivot", "distance"))
         linked = F.col("distance") <= 1 - percent / 100 + 1e-12
         outside = near.where(~linked).groupBy("region").agg(F.min("distance").alias("outside"))
         settled = near.join(outside, "region", "left").where((F.col("doc_id") == F.col("pivot")) | linked & F.coalesce(F.col("distance") < F.col("outside") - (1 - percent / 100) - 1e-9, F.lit(True)))
