@@ -20,6 +20,8 @@ from rotaflow.sources.scratch import stored
 COUNTERS = 1 << 22
 #: Shingles of one region that a task joins in memory; larger regions are first thinned out over the cluster.
 REGION = 4_000_000
+#: Documents, and shingles in them, of a group that a task compares by outlines.
+GROUP, GROUP_SHINGLES = 20_000, 1 << 26
 #: Pivots of a region whose distances are kept.
 PIVOTS = 8
 #: Shingles looked up at once.
@@ -35,6 +37,33 @@ def shingle_sets(t: windows.Texts, words: int) -> list[np.ndarray]:
     return [np.array([next(single)]) if s else np.unique(hashes[a : max(a, b - words + 1)]) for a, b, s in zip(bounds[:-1], bounds[1:], short, strict=True)]
 
 
+def outline(shingles: np.ndarray) -> bytes:
+    """Whether an odd number of shingles fall on each bit; there are at least as many bits as shingles, a power of two."""
+    bits = max(64, 1 << (len(shingles) - 1).bit_length())
+    return np.packbits(np.bincount((shingles & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1, bitorder="little").tobytes()
+
+
+def may_link(n: np.ndarray, outlines: list[bytes], percent: int) -> np.ndarray:
+    """Components of documents with ``n`` shingles each, as the position of one member, where outlines don't rule a link out.
+
+    Two outlines differ in no more bits than their sets do in shingles. The longer one is folded to the length of the other.
+    """
+    component, length = np.arange(len(n)), np.array([len(x) for x in outlines])
+    for size in np.unique(length).tolist():
+        at = np.flatnonzero((length >= size) & (n * percent <= 100 * n[length == size].max()))
+        at = at[np.argsort(n[at], kind="stable")]
+        bits = np.stack([np.bitwise_xor.reduce(np.frombuffer(outlines[i], np.uint64).reshape(-1, size // 8)) for i in at.tolist()])
+        last = np.searchsorted(n[at], n[at] * 100 // percent, "right")
+        for k in range(min(int((length == size).sum()), len(at) - 1)):
+            left = k + 1 + np.flatnonzero(component[at[k + 1 : last[k]]] != component[at[k]])
+            if len(left):
+                apart = np.bitwise_count(bits[left] ^ bits[k]).sum(axis=1, dtype=np.int64)
+                linked = at[left[apart * (100 + percent) <= (n[at[left]] + n[at[k]]) * (100 - percent)]]
+                if len(linked):
+                    component[np.isin(component, component[linked])] = component[at[k]]
+    return component
+
+
 def _commonness(docs: DataFrame, words: int) -> Broadcast:
     """How often shingles occur, on a logarithmic scale and summed over those that share a counter."""
     rows = COUNTERS >> 14
@@ -67,9 +96,10 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
 
     Most texts lie at distance 1 from all others, so pivots among the documents would leave nearly all of them in one
     region. The first pivots are therefore single shingles. In an order from rare to common, two linked sets must share one
-    of their first ``(100 - percent)`` percent; a document belongs to the region of each such shingle that occurs again,
-    and regions with a document in common are joined. Inside, documents are pivots: what is linked with a pivot is
-    settled, and by the triangle inequality two others can only link when their distances from it differ by no more than
+    of their first ``(100 - percent)`` percent, so documents are grouped by each such shingle that occurs again. Most of a
+    group share a passage and no more. Outlines of one or two bits a shingle give a lower bound of their distance, and
+    only documents that may link by it form a region; regions with a document in common are joined. Groups too large to
+    compare in a task become regions whole. Inside, documents are pivots: what is linked with a pivot is settled, and by the triangle inequality two others can only link when their distances from it differ by no more than
     the radius. Regions too large for a task are thinned out that way over the cluster before tasks join them.
 
     Documents with equal sets are joined once. Those without words (null, empty or white space) are linked with nothing.
@@ -86,40 +116,56 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     length = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     again = repeated_keys(docs, lambda t: np.concatenate([first(s) for s in shingle_sets(t, words)]), length * (100 - percent) // 600)
 
+    def shared(own: np.ndarray) -> np.ndarray:
+        rarest = first(own)
+        return rarest[may_repeat(again.value, rarest)]
+
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for t in windows.texts(batches):
             sets = shingle_sets(t, words)
-            shared = [own[may_repeat(again.value, own)] for own in map(first, sets)]
-            kept = [s if len(h) else s[:0] for s, h in zip(sets, shared, strict=True)]
-            longs = lambda xs: pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum([len(x) for x in xs])]), pa.int32()), np.concatenate(xs).view(np.int64))
             yield pa.RecordBatch.from_pydict({
                 "doc_id": t.rows.column("doc_id"), "n": pa.array([len(s) for s in sets], pa.int64()),
                 "a": np.array([s.sum(dtype=np.uint64) for s in sets], np.uint64).view(np.int64), "b": np.array([windows.mix(s.copy()).sum(dtype=np.uint64) for s in sets], np.uint64).view(np.int64),
-                "heads": longs(shared), "shingles": longs(kept),
+                "heads": _lists([shared(s) for s in sets]), "outline": [outline(s) for s in sets],
             })
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    sets = stored(docs.mapInArrow(describe, f"doc_id {kind}, n long, a long, b long, heads array<long>, shingles array<long>"))
+    sets = stored(docs.mapInArrow(describe, f"doc_id {kind}, n long, a long, b long, heads array<long>, outline binary"))
     same = ["n", "a", "b"]
     alike = stored(sets.where("n > 0").groupBy(*same).agg(F.min("doc_id").alias("same_id")))
-    heads = sets.where("size(heads) > 0").select("doc_id", *same, "heads").join(alike, same).where("doc_id = same_id").select("doc_id", F.explode("heads").alias("head"))
-    pivots = heads.groupBy("head").agg(F.min("doc_id").alias("pivot"), F.count("*").alias("size")).where("size > 1")
-    regions = connected_components(heads.join(pivots, "head").select("doc_id", "pivot").distinct(), [], "doc_id", "pivot")
+    heads = sets.where("size(heads) > 0").select("doc_id", *same, "heads").join(alike, same).where("doc_id = same_id").select("doc_id", "n", F.explode("heads").alias("head"))
+    hashed = F.xxhash64("doc_id")
+    groups = heads.groupBy("head").agg(F.min("doc_id").alias("pivot"), F.count("*").alias("size"), F.sum("n").alias("weight"), F.bit_xor(hashed).alias("x"), F.sum(F.shiftright(hashed, 32)).alias("y")).where("size > 1")
+    groups = stored(groups.groupBy("pivot", "size", "weight", "x", "y").agg(F.min("head").alias("head")))  # one for each set of members
+    small = F.expr(f"size <= {GROUP} and weight <= {GROUP_SHINGLES}")
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in whole_keys(batches, "head", "outline", 1 << 20):
+            head, ids, n = (rows.column(c).to_numpy() for c in ("head", "doc_id", "n"))
+            outlines = rows.column("outline").to_pylist()
+            cuts = np.concatenate([[0], np.flatnonzero(np.diff(head)) + 1, [len(head)]]).tolist()
+            found = np.concatenate([a + may_link(n[a:b], outlines[a:b], percent) for a, b in zip(cuts[:-1], cuts[1:], strict=True)])
+            moved = found != np.arange(len(found))
+            yield pa.RecordBatch.from_pydict({"doc_id": ids[moved], "pivot": ids[found[moved]]})
+
+    members = heads.select("doc_id", "head").join(groups.where(small).select("head"), "head").join(sets.select("doc_id", "n", "outline"), "doc_id")
+    near = members.repartition("head").sortWithinPartitions("head").select("head", "doc_id", "n", "outline").mapInArrow(compare, f"doc_id {kind}, pivot {kind}")
+    hot = heads.join(groups.where(~small).select("head", "pivot"), "head").select("doc_id", "pivot")
+    regions = connected_components(near.unionByName(hot), [], "doc_id", "pivot")
     regions = stored(regions.select(F.col("node").alias("doc_id"), F.col("component").alias("region")))
-    joined, links = _thinned(sets.select("doc_id", "n", "heads", "shingles"), regions, percent)
+    joined, links = _thinned(docs, sets.select("doc_id", "n"), regions, words, percent)
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in whole_keys(batches, "region", "shingles", 1 << 20):
-            own = rows.combine_chunks()
-            region = own.column("region").to_numpy()
+        for rows in whole_keys(batches, "region", "text", 1 << 20):
+            region, ids = (rows.column(c).to_numpy() for c in ("region", "doc_id"))
+            sets = [s for t in windows.texts(iter(rows.to_batches())) for s in shingle_sets(t, words)]
             cuts = np.concatenate([[0], np.flatnonzero(np.diff(region)) + 1, [len(region)]])
             for a, b in zip(cuts[:-1].tolist(), cuts[1:].tolist(), strict=True):
-                ids = own.column("doc_id").to_numpy()[a:b]
-                group = Region(*_flat(own.column("heads").slice(a, b - a)), *_flat(own.column("shingles").slice(a, b - a)), percent)
+                group = Region([shared(s) for s in sets[a:b]], sets[a:b], percent)
                 found = group.components()
                 moved = found != np.arange(b - a)
                 if moved.any():
-                    yield pa.RecordBatch.from_pydict({"doc_id": ids[moved], "pivot": ids[found[moved]]})
+                    yield pa.RecordBatch.from_pydict({"doc_id": ids[a:b][moved], "pivot": ids[a:b][found[moved]]})
 
     local = joined.repartition("region").sortWithinPartitions("region").mapInArrow(link, f"doc_id {kind}, pivot {kind}")
     components = connected_components(links.unionByName(local), [], "doc_id", "pivot").withColumnRenamed("node", "same_id")
@@ -127,24 +173,37 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     return named.select("doc_id", F.col("n").alias("n_shingles"), F.coalesce("component", "same_id", "doc_id").alias("component_id"))
 
 
-def _flat(lists: pa.ChunkedArray | pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    lists = lists.combine_chunks() if isinstance(lists, pa.ChunkedArray) else lists
-    return lists.flatten().to_numpy(), np.concatenate([[0], np.cumsum(lists.value_lengths().to_numpy())])
+def _lists(xs: list[np.ndarray]) -> pa.ListArray:
+    return pa.ListArray.from_arrays(pa.array(_bounds(xs), pa.int32()), np.concatenate(xs).view(np.int64))
+
+
+def _bounds(xs: list[np.ndarray]) -> np.ndarray:
+    return np.concatenate([[0], np.cumsum([len(x) for x in xs])])
 
 
-def _thinned(sets: DataFrame, regions: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
+def _thinned(docs: DataFrame, sizes: DataFrame, regions: DataFrame, words: int, percent: int) -> tuple[DataFrame, DataFrame]:
     """Settles documents of large regions by one pivot at a time; returns what is left to join, and the links found.
 
-    Only ids and sizes are kept from round to round; the shingles stay in ``sets`` until the end.
+    Only ids and sizes are kept from round to round. Shingles are stored for the documents of large regions alone.
     """
-    links = sets.select("doc_id", F.col("doc_id").alias("pivot")).where("false")
-    members = stored(regions.join(sets.groupBy("doc_id").agg(F.sum("n").alias("n")), "doc_id"))
-    left = lambda: sets.join(members.select("doc_id", "region"), "doc_id")  # of the members at the time
+
+    def shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for t in windows.texts(batches):
+            own = shingle_sets(t, words)
+            yield pa.RecordBatch.from_pydict({"doc_id": t.rows.column("doc_id"), "n": pa.array([len(s) for s in own], pa.int64()), "shingles": _lists(own)})
+
+    sets, kind = None, docs.schema["doc_id"].dataType.simpleString()
+    links = docs.select("doc_id", F.col("doc_id").alias("pivot")).where("false")
+    members = stored(regions.join(sizes.groupBy("doc_id").agg(F.sum("n").alias("n")), "doc_id"))
+    left = lambda: docs.join(members.select("doc_id", "region"), "doc_id")  # of the members at the time
     while True:
         weights = members.groupBy("region").agg(F.sum("n").alias("weight"), F.min(F.struct(F.xxhash64("doc_id"), "doc_id"))["doc_id"].alias("pivot"))
         large = stored(weights.where(F.col("weight") > REGION))
         if large.isEmpty():
             return left(), links
+        if sets is None:
+            held = members.join(large, "region", "left_semi").select("doc_id")
+            sets = stored(docs.join(held, "doc_id", "left_semi").mapInArrow(shingles, f"doc_id {kind}, n long, shingles array<long>"))
         pivots = stored(sets.join(large, F.col("doc_id") == F.col("pivot")).select("region", "pivot", F.col("shingles").alias("pivot_set"), F.col("n").alias("pivot_n")))
         own = members.join(large, "region", "left_semi").select("doc_id", "region")
         shared = F.size(F.array_intersect("shingles", "pivot_set"))
@@ -161,16 +220,17 @@ def _thinned(sets: DataFrame, regions: DataFrame, percent: int) -> tuple[DataFra
 
 
 class Region:
-    """The documents of one region: their rarest shared shingles and all their shingles, end to end with the bounds of each."""
+    """The documents of one region, by the rarest shared shingles and all shingles of each."""
 
-    def __init__(self, heads: np.ndarray, head_bounds: np.ndarray, shingles: np.ndarray, bounds: np.ndarray, percent: int) -> None:
-        self.percent, self.bounds, self.size = percent, bounds, np.diff(bounds)
+    def __init__(self, rarest: list[np.ndarray], sets: list[np.ndarray], percent: int) -> None:
+        self.percent, self.bounds = percent, _bounds(sets)
+        self.size, shingles, heads = np.diff(self.bounds), np.concatenate(sets), np.concatenate(rarest)
         values, self.shingles = np.unique(shingles), np.empty(len(shingles), np.int32)
         for at in range(0, len(shingles), LOOKUP):
             self.shingles[at : at + LOOKUP] = np.searchsorted(values, shingles[at : at + LOOKUP])
         self.marked = np.zeros(len(values), bool)
         order = np.argsort(heads, kind="stable")
-        members = np.repeat(np.arange(len(self.size)), np.diff(head_bounds))[order]
+        members = np.repeat(np.arange(len(self.size)), [len(x) for x in rarest])[order]
         self.groups = np.split(members, np.flatnonzero(np.diff(heads[order])) + 1)
         self.component = np.arange(len(self.size))
         self.tested: dict[int, list[np.ndarray]] = {}

@@ -1,10 +1,11 @@
 import random
 import re
 
+import numpy as np
 import pytest
 
 from rotaflow.llm import jaccard_join
-from rotaflow.llm.jaccard_join import near_duplicates
+from rotaflow.llm.jaccard_join import may_link, near_duplicates, outline
 
 
 def plain(texts):
@@ -37,9 +38,10 @@ def edited(odd_texts):
     return [*odd_texts, *chain, *versions]
 
 
-@pytest.mark.parametrize("region", [jaccard_join.REGION, 500])
-def test_components_match_a_plain_join(spark, edited, region, monkeypatch):
+@pytest.mark.parametrize(("region", "group"), [(jaccard_join.REGION, jaccard_join.GROUP), (500, 3)])
+def test_components_match_a_plain_join(spark, edited, region, group, monkeypatch):
     monkeypatch.setattr(jaccard_join, "REGION", region)
+    monkeypatch.setattr(jaccard_join, "GROUP", group)
     docs = spark.createDataFrame(edited, "doc_id long, text string").selectExpr("*", "1 n", "'x' region").repartition(3)
     expected = plain(edited)
     got = {r.doc_id: tuple(r)[1:] for r in near_duplicates(docs).collect()}
@@ -49,3 +51,14 @@ def test_components_match_a_plain_join(spark, edited, region, monkeypatch):
 
 def test_no_rows(no_docs):
     assert near_duplicates(no_docs).count() == 0
+
+
+def test_outlines_rule_out_no_link():
+    rng = np.random.default_rng(3)
+    for size in (1, 5, 60, 64, 65, 300, 1000):
+        base = rng.integers(0, 2**63, size, np.uint64)
+        for own in (base, base[: -(-size * 4 // 5)], np.concatenate([base, rng.integers(0, 2**63, size // 4, np.uint64)])):
+            found = may_link(np.array([len(own), size]), [outline(own), outline(base)], 80)
+            assert found[0] == found[1]
+    others = [rng.integers(0, 2**63, 200 + k, np.uint64) for k in range(60)]
+    assert len(set(may_link(np.array([len(x) for x in others]), [outline(x) for x in others], 80))) == 60
