@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rotaflow.llm import windows
@@ -18,7 +18,7 @@ from rotaflow.sources.scratch import stored
 
 #: Counters that order shingles by how common they are.
 COUNTERS = 1 << 22
-#: Shingles of one region that a task joins in memory; larger regions are first thinned out over the cluster.
+#: Shingles that a task joins in memory; larger regions are first thinned out over the cluster, then joined in blocks.
 REGION = 4_000_000
 #: Documents, and shingles in them, of a group that a task compares by outlines.
 GROUP, GROUP_SHINGLES = 20_000, 1 << 26
@@ -99,8 +99,12 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     of their first ``(100 - percent)`` percent, so documents are grouped by each such shingle that occurs again. Most of a
     group share a passage and no more. Outlines of one or two bits a shingle give a lower bound of their distance, and
     only documents that may link by it form a region; regions with a document in common are joined. Groups too large to
-    compare in a task become regions whole. Inside, documents are pivots: what is linked with a pivot is settled, and by the triangle inequality two others can only link when their distances from it differ by no more than
-    the radius. Regions too large for a task are thinned out that way over the cluster before tasks join them.
+    compare in a task are split by set size, keep only documents whose rarest shared shingle still allows a link between
+    sets of these sizes, and are compared in pairs of blocks.
+
+    Inside a region, documents are pivots: what is linked with a pivot is settled, and by the triangle inequality two others
+    can only link when their distances from it differ by no more than the radius. Regions too large for a task are thinned
+    out that way over the cluster; what is left of them is joined in pairs of blocks too.
 
     Documents with equal sets are joined once. Those without words (null, empty or white space) are linked with nothing.
     Ids are integers; repeated rows are copies. An empty table gives no rows, and other columns are ignored.
@@ -116,73 +120,103 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     length = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     again = repeated_keys(docs, lambda t: np.concatenate([first(s) for s in shingle_sets(t, words)]), length * (100 - percent) // 600)
 
-    def shared(own: np.ndarray) -> np.ndarray:
+    def shared(own: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Those of the rarest shingles that may occur again, and their places from rare to common."""
         rarest = first(own)
-        return rarest[may_repeat(again.value, rarest)]
+        places = np.flatnonzero(may_repeat(again.value, rarest))
+        return rarest[places], places
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for t in windows.texts(batches):
             sets = shingle_sets(t, words)
+            heads, places = zip(*map(shared, sets), strict=True)
             yield pa.RecordBatch.from_pydict({
                 "doc_id": t.rows.column("doc_id"), "n": pa.array([len(s) for s in sets], pa.int64()),
                 "a": np.array([s.sum(dtype=np.uint64) for s in sets], np.uint64).view(np.int64), "b": np.array([windows.mix(s.copy()).sum(dtype=np.uint64) for s in sets], np.uint64).view(np.int64),
-                "heads": _lists([shared(s) for s in sets]), "outline": [outline(s) for s in sets],
+                "heads": _lists(heads), "places": _lists(places), "outline": [outline(s) for s in sets],
             })
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    sets = stored(docs.mapInArrow(describe, f"doc_id {kind}, n long, a long, b long, heads array<long>, outline binary"))
+    sets = stored(docs.mapInArrow(describe, f"doc_id {kind}, n long, a long, b long, heads array<long>, places array<long>, outline binary"))
     same = ["n", "a", "b"]
     alike = stored(sets.where("n > 0").groupBy(*same).agg(F.min("doc_id").alias("same_id")))
-    heads = sets.where("size(heads) > 0").select("doc_id", *same, "heads").join(alike, same).where("doc_id = same_id").select("doc_id", "n", F.explode("heads").alias("head"))
+    heads = sets.where("size(heads) > 0").select("doc_id", *same, "heads", "places").join(alike, same).where("doc_id = same_id").select("doc_id", "n", F.inline(F.arrays_zip("heads", "places")).alias("head", "place"))
     hashed = F.xxhash64("doc_id")
-    groups = heads.groupBy("head").agg(F.min("doc_id").alias("pivot"), F.count("*").alias("size"), F.sum("n").alias("weight"), F.bit_xor(hashed).alias("x"), F.sum(F.shiftright(hashed, 32)).alias("y")).where("size > 1")
-    groups = stored(groups.groupBy("pivot", "size", "weight", "x", "y").agg(F.min("head").alias("head")))  # one for each set of members
+    groups = heads.groupBy("head").agg(F.count("*").alias("size"), F.sum("n").alias("weight"), F.sum("place").alias("place"), F.bit_xor(hashed).alias("x"), F.sum(F.shiftright(hashed, 32)).alias("y")).where("size > 1")
+    groups = stored(groups.groupBy("size", "weight", "x", "y").agg(F.min_by("head", "place").alias("head")))  # the rarest for each set of members
     small = F.expr(f"size <= {GROUP} and weight <= {GROUP_SHINGLES}")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in whole_keys(batches, "head", "outline", 1 << 20):
-            head, ids, n = (rows.column(c).to_numpy() for c in ("head", "doc_id", "n"))
+        for rows in whole_keys(batches, "part", "outline", 1 << 20):
+            part, ids, n = (rows.column(c).to_numpy() for c in ("part", "doc_id", "n"))
             outlines = rows.column("outline").to_pylist()
-            cuts = np.concatenate([[0], np.flatnonzero(np.diff(head)) + 1, [len(head)]]).tolist()
+            cuts = np.concatenate([[0], np.flatnonzero(np.diff(part)) + 1, [len(part)]]).tolist()
             found = np.concatenate([a + may_link(n[a:b], outlines[a:b], percent) for a, b in zip(cuts[:-1], cuts[1:], strict=True)])
             moved = found != np.arange(len(found))
             yield pa.RecordBatch.from_pydict({"doc_id": ids[moved], "pivot": ids[found[moved]]})
 
-    members = heads.select("doc_id", "head").join(groups.where(small).select("head"), "head").join(sets.select("doc_id", "n", "outline"), "doc_id")
-    near = members.repartition("head").sortWithinPartitions("head").select("head", "doc_id", "n", "outline").mapInArrow(compare, f"doc_id {kind}, pivot {kind}")
-    hot = heads.join(groups.where(~small).select("head", "pivot"), "head").select("doc_id", "pivot")
-    regions = connected_components(near.unionByName(hot), [], "doc_id", "pivot")
+    members = heads.join(groups.where(small).select("head"), "head").select("doc_id", F.col("head").alias("part"))
+    members = members.unionByName(_crowded(heads.join(groups.where(~small).select("head"), "head"), percent))
+    members = members.join(sets.select("doc_id", "n", "outline"), "doc_id")
+    near = members.repartition("part").sortWithinPartitions("part").select("part", "doc_id", "n", "outline").mapInArrow(compare, f"doc_id {kind}, pivot {kind}")
+    regions = connected_components(near, [], "doc_id", "pivot")
     regions = stored(regions.select(F.col("node").alias("doc_id"), F.col("component").alias("region")))
     joined, links = _thinned(docs, sets.select("doc_id", "n"), regions, words, percent)
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in whole_keys(batches, "region", "text", 1 << 20):
-            region, ids = (rows.column(c).to_numpy() for c in ("region", "doc_id"))
+        for rows in whole_keys(batches, "part", "text", 1 << 20):
+            part, ids = (rows.column(c).to_numpy() for c in ("part", "doc_id"))
             sets = [s for t in windows.texts(iter(rows.to_batches())) for s in shingle_sets(t, words)]
-            cuts = np.concatenate([[0], np.flatnonzero(np.diff(region)) + 1, [len(region)]])
+            cuts = np.concatenate([[0], np.flatnonzero(np.diff(part)) + 1, [len(part)]])
             for a, b in zip(cuts[:-1].tolist(), cuts[1:].tolist(), strict=True):
-                group = Region([shared(s) for s in sets[a:b]], sets[a:b], percent)
+                group = Region([shared(s)[0] for s in sets[a:b]], sets[a:b], percent)
                 found = group.components()
                 moved = found != np.arange(b - a)
                 if moved.any():
                     yield pa.RecordBatch.from_pydict({"doc_id": ids[a:b][moved], "pivot": ids[a:b][found[moved]]})
 
-    local = joined.repartition("region").sortWithinPartitions("region").mapInArrow(link, f"doc_id {kind}, pivot {kind}")
+    local = joined.repartition("part").sortWithinPartitions("part").mapInArrow(link, f"doc_id {kind}, pivot {kind}")
     components = connected_components(links.unionByName(local), [], "doc_id", "pivot").withColumnRenamed("node", "same_id")
     named = sets.select("doc_id", *same).join(alike, same, "left").join(components, "same_id", "left")
     return named.select("doc_id", F.col("n").alias("n_shingles"), F.coalesce("component", "same_id", "doc_id").alias("component_id"))
 
 
-def _lists(xs: list[np.ndarray]) -> pa.ListArray:
+def _crowded(heads: DataFrame, percent: int) -> DataFrame:
+    """``(doc_id, part)`` for large groups: any two documents that may link by the places of their rarest shared shingle meet in a part.
+
+    What two sets share comes no earlier than that shingle in either, so its place limits how large a linked set can be. The
+    smaller of the two must allow one of at least its own size, and is dealt to all size classes within its limit.
+    """
+    heads = heads.withColumn("most", F.expr(f"(n - place) * {100 + percent} div {percent} - n"))
+    size_class = lambda n: F.floor(4 * F.log2(n))
+    dealt = heads.withColumn("class", F.explode(F.sequence(size_class("n"), size_class(F.greatest("n", "most")))))
+    classes = dealt.groupBy("head", "class").agg(F.count("*").alias("size"), F.sum("n").alias("weight"), F.min(F.when(F.col("most") >= F.col("n"), F.col("n"))).alias("least"))
+    classes = classes.where("size > 1 and least is not null").select("head", "class", "least", _blocks(F.greatest(F.col("size") / GROUP, F.col("weight") / GROUP_SHINGLES)))
+    return _in_blocks(dealt.join(classes, ["head", "class"]).where("most >= least"), "head", "class")
+
+
+def _blocks(tasks: Column) -> Column:
+    """Blocks of which two fit in a task, for rows that would fill so many tasks."""
+    return F.when(tasks > 1, F.ceil(2 * tasks)).otherwise(1).cast("long").alias("blocks")
+
+
+def _in_blocks(rows: DataFrame, *key: str) -> DataFrame:
+    """``(doc_id, part)``: any two documents of a key meet in a part, which has two of the key's ``blocks`` or its only one."""
+    own, other = F.pmod(F.xxhash64("doc_id"), F.col("blocks")), F.col("other")
+    pairs = rows.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))).where((F.col("blocks") == 1) | (own != other))
+    return pairs.select("doc_id", F.xxhash64(*key, F.least(own, other), F.greatest(own, other)).alias("part"))
+
+
+def _lists(xs: Sequence[np.ndarray]) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(_bounds(xs), pa.int32()), np.concatenate(xs).view(np.int64))
 
 
-def _bounds(xs: list[np.ndarray]) -> np.ndarray:
+def _bounds(xs: Sequence[np.ndarray]) -> np.ndarray:
     return np.concatenate([[0], np.cumsum([len(x) for x in xs])])
 
 
 def _thinned(docs: DataFrame, sizes: DataFrame, regions: DataFrame, words: int, percent: int) -> tuple[DataFrame, DataFrame]:
-    """Settles documents of large regions by one pivot at a time; returns what is left to join, and the links found.
+    """Settles documents of large regions by one pivot at a time; returns what is left to join by ``part``, and the links found.
 
     Only ids and sizes are kept from round to round. Shingles are stored for the documents of large regions alone.
     """
@@ -195,7 +229,13 @@ def _thinned(docs: DataFrame, sizes: DataFrame, regions: DataFrame, words: int,
     sets, kind = None, docs.schema["doc_id"].dataType.simpleString()
     links = docs.select("doc_id", F.col("doc_id").alias("pivot")).where("false")
     members = stored(regions.join(sizes.groupBy("doc_id").agg(F.sum("n").alias("n")), "doc_id"))
-    left = lambda: docs.join(members.select("doc_id", "region"), "doc_id")  # of the members at the time
+
+    def left() -> DataFrame:
+        """The members at the time; those of regions that are still large in pairs of blocks."""
+        blocks = large.select("region", _blocks(F.col("weight") / REGION))
+        dealt = members.select("doc_id", "region").join(blocks, "region", "left").withColumn("blocks", F.coalesce("blocks", F.lit(1)))
+        return docs.join(_in_blocks(dealt, "region"), "doc_id")
+
     while True:
         weights = members.groupBy("region").agg(F.sum("n").alias("weight"), F.min(F.struct(F.xxhash64("doc_id"), "doc_id"))["doc_id"].alias("pivot"))
         large = stored(weights.where(F.col("weight") > REGION))

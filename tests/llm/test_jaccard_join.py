@@ -62,3 +62,31 @@ def test_outlines_rule_out_no_link():
             assert found[0] == found[1]
     others = [rng.integers(0, 2**63, 200 + k, np.uint64) for k in range(60)]
     assert len(set(may_link(np.array([len(x) for x in others]), [outline(x) for x in others], 80))) == 60
+
+
+def test_large_groups_are_split(spark, monkeypatch):
+    """Made-up pages of one template with 15 % of their own text don't link; versions that all lie apart are joined in parts."""
+    monkeypatch.setattr(jaccard_join, "GROUP", 20)
+    monkeypatch.setattr(jaccard_join, "REGION", 2000)
+    thinned, seen = jaccard_join._thinned, {}
+
+    def watched(docs, sizes, regions, *rest):
+        joined, links = thinned(docs, sizes, regions, *rest)
+        seen.update(regions=regions, joined=joined)
+        return joined, links
+
+    monkeypatch.setattr(jaccard_join, "_thinned", watched)
+    rng = random.Random(5)
+    word = lambda: "".join(rng.choices("abcdefg", k=8))
+    template = [word() for _ in range(200)]
+    pages = [(k, " ".join(template[:170] + [word() for _ in range(30)])) for k in range(60)]
+    assert len({r.component_id for r in near_duplicates(spark.createDataFrame(pages, "doc_id long, text string")).collect()}) == 60
+    assert seen["regions"].isEmpty()
+
+    chain = []
+    for k in range(80):
+        template[k * 2 : k * 2 + 2] = word(), word()
+        chain.append((k, " ".join(template)))
+    got = {r.doc_id: tuple(r)[1:] for r in near_duplicates(spark.createDataFrame(chain, "doc_id long, text string")).collect()}
+    assert got == plain(chain)
+    assert max(r["count"] for r in seen["joined"].groupBy("part").count().collect()) < 30
