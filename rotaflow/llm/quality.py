@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rotaflow.llm import windows
+from rotaflow.llm.repeats import ranges
+from rotaflow.sources.scratch import stored
 
 #: Buckets that words are hashed into, and of a page's source and language.
 WORDS, SOURCES, LANGUAGES = 1 << 18, 64, 16
@@ -19,6 +21,10 @@ SYMBOLS = ~LETTERS & ~windows.SPACE
 UPPER = windows.LOWER != np.arange(256)
 #: Standard errors by which a word must be more common among good or bad documents to count.
 EVIDENCE = 5.0
+#: Steps of a score in which documents are counted, and the log-odds from which a view is sure.
+STEPS, SURE = np.arange(-15, 15, 0.01), 2
+#: Numbers in one row when sums are added up.
+SLICE = 1 << 14
 
 
 class Model(NamedTuple):
@@ -68,94 +74,183 @@ def _text_features(buckets: np.ndarray, bounds: np.ndarray, weights: np.ndarray)
     return np.stack([pick(np.maximum), pick(np.minimum), 5 * pick(np.add) / np.maximum(np.diff(bounds), 1), np.log1p(against)], 1)
 
 
-def _fit(x: np.ndarray, bad: np.ndarray, penalty: float = 1.0) -> np.ndarray:
-    """Logistic regression by Newton's method; the last weight is the constant."""
+def _slopes(x: np.ndarray, bad: np.ndarray, w: np.ndarray) -> np.ndarray:
+    """What these rows add to Newton's equations: a square matrix and, as its last row, the right side."""
     x = np.concatenate([x, np.ones((len(x), 1))], 1)
-    w, ridge = np.zeros(x.shape[1]), np.diag([penalty] * (x.shape[1] - 1) + [1e-3])
+    p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
+    return np.concatenate([(x * (p * (1 - p) + 1e-6)[:, None]).T @ x, [x.T @ (bad - p)]])
+
+
+def _fit(known: list[tuple[np.ndarray, np.ndarray]], penalty: float = 1.0, taught: DataFrame | None = None) -> list[np.ndarray]:
+    """Logistic regressions by Newton's method, one for each pair of features and labels; the last weight is the constant.
+
+    ``taught`` has more rows for them (``view, bad, x``), of which only sums leave the tasks.
+    """
+    fits = [np.zeros(x.shape[1] + 1) for x, _ in known]
     for _ in range(25):
-        p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
-        step = np.linalg.solve((x * (p * (1 - p) + 1e-6)[:, None]).T @ x + ridge, x.T @ (bad - p) - ridge @ w)
-        w += step
-        if np.abs(step).max() < 1e-6:
+        sums = [_slopes(x, bad, w) for (x, bad), w in zip(known, fits, strict=True)]
+        if taught is not None:
+
+            def add(rows: pa.RecordBatch, fits: list[np.ndarray] = fits) -> np.ndarray:
+                view, bad = (rows.column(c).to_numpy() for c in ("view", "bad"))
+                xs = [_numbers(rows.column("x").filter(pa.array(view == k)), np.float32).reshape(-1, len(w) - 1) for k, w in enumerate(fits)]
+                return np.concatenate([_slopes(x, bad[view == k], fits[k]).ravel() for k, x in enumerate(xs)])
+
+            more = np.split(_total(taught, add, sum(x.size for x in sums)), np.cumsum([x.size for x in sums])[:-1])
+            sums = [x + m.reshape(x.shape) for x, m in zip(sums, more, strict=True)]
+        ridges = [np.diag([penalty] * (len(w) - 1) + [1e-3]) for w in fits]
+        steps = [np.linalg.solve(x[:-1] + ridge, x[-1] - ridge @ w) for x, ridge, w in zip(sums, ridges, fits, strict=True)]
+        fits = [w + step for w, step in zip(fits, steps, strict=True)]
+        if max(np.abs(step).max() for step in steps) < 1e-6:
             break
-    return w
+    return [np.round(w, 9) for w in fits]  # the order in which tasks are added up leaves no trace
 
 
-def _logit(x: np.ndarray, w: np.ndarray) -> np.ndarray:
-    return np.clip(x @ w[:-1] + w[-1], -15, 15)
+def _total(rows: DataFrame, add: Callable[[pa.RecordBatch], np.ndarray], size: int) -> np.ndarray:
+    """The sum over all batches of the ``size`` numbers that ``add`` makes of each."""
 
+    def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(size)
+        for batch in batches:
+            if len(batch):
+                total += add(batch)
+        for k in range(0, size, SLICE):
+            if total[k : k + SLICE].any():
+                yield pa.RecordBatch.from_pydict({"slice": pa.array([k], pa.int32()), "sums": [total[k : k + SLICE].tobytes()]})
 
-class _Sample(NamedTuple):
-    buckets: np.ndarray
-    bounds: np.ndarray
-    page: np.ndarray
+    def merge(parts: pa.Table) -> pa.Table:
+        return pa.table({"slice": parts.column("slice")[:1], "sums": [sum(np.frombuffer(x.as_py()) for x in parts.column("sums")).tobytes()]})
 
-    def text(self, rows: np.ndarray, weights: np.ndarray) -> np.ndarray:
-        return _text_features(self.buckets, self.bounds, weights)[rows]
+    total = np.zeros(size)
+    for r in rows.mapInArrow(fill, "slice int, sums binary").groupBy("slice").applyInArrow(merge, "slice int, sums binary").collect():
+        total[r["slice"] : r["slice"] + SLICE] = np.frombuffer(r["sums"])
+    return total
 
-    def weigh(self, rows: np.ndarray, bad: np.ndarray) -> np.ndarray:
-        """Log-odds of each bucket's presence in bad against good texts, where the difference is beyond chance."""
-        counts = np.zeros((2, WORDS))
-        for r, b in zip(rows, bad.astype(int), strict=True):
-            counts[b, np.unique(self.buckets[self.bounds[r] : self.bounds[r + 1]])] += 1
-        n = np.array([[np.sum(bad == 0)], [np.sum(bad == 1)]]) + 1.0
-        share, overall = (counts + 0.5) / n, (counts.sum(0) + 0.5) / n.sum()
-        error = np.sqrt(overall * (1 - np.minimum(overall, 0.999)) * (1 / n).sum())
-        return np.where(np.abs(share[1] - share[0]) > EVIDENCE * error, np.log(share[1] / share[0]), 0.0).astype(np.float32)
 
+def _numbers(column: pa.Array, kind: type) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), kind)
 
-def _learn_text(s: _Sample, rows: np.ndarray, bad: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Word weights from all rows; the logistic weights come from halves that the words were not weighed on."""
-    half = np.arange(len(rows)) % 2 == 0
-    x = np.zeros((len(rows), 4))
-    for own in (half, ~half):
-        x[~own] = s.text(rows[~own], s.weigh(rows[own], bad[own]))
-    return s.weigh(rows, bad), _fit(x, bad)
 
+def _logit(x: np.ndarray, w: np.ndarray) -> np.ndarray:
+    return np.clip(x @ w[:-1] + w[-1], -15, 15)
+
+
+class _Sample(NamedTuple):
+    """Word buckets, page features and half of some documents."""
 
-def train(docs: DataFrame, labels: DataFrame, most_labelled: int = 6000, most_unlabelled: int = 4000, rounds: int = 3) -> Model | None:
+    buckets: np.ndarray
+    bounds: np.ndarray
+    page: np.ndarray
+    half: np.ndarray
+
+    @classmethod
+    def of(cls, rows: pa.RecordBatch | pa.Table) -> _Sample:
+        words = rows.column("words").to_pylist()
+        page = _numbers(rows.column("page"), np.float32).reshape(len(words), -1)
+        return cls(np.frombuffer(b"".join(words), np.int32), np.concatenate([[0], np.cumsum([len(w) // 4 for w in words])]).astype(np.int64), page, rows.column("half").to_numpy())
+
+    def take(self, rows: np.ndarray) -> _Sample:
+        at, bounds = ranges(self.bounds[rows], np.diff(self.bounds)[rows])
+        return _Sample(self.buckets[at], bounds, self.page[rows], self.half[rows])
+
+    def text(self, weights: np.ndarray) -> np.ndarray:
+        return _text_features(self.buckets, self.bounds, weights)
+
+    def crossed(self, halves: list[np.ndarray]) -> np.ndarray:
+        """Text features by the words weighed on the other half."""
+        return np.where(self.half[:, None] == 0, self.text(halves[1]), self.text(halves[0]))
+
+    def counts(self, bad: np.ndarray) -> np.ndarray:
+        """Documents with each bucket, and all of them at the end, by half and label."""
+        group = (2 * self.half + bad).astype(np.int64)
+        row = np.repeat(np.arange(len(group)), np.diff(self.bounds))
+        row, bucket = np.divmod(np.unique(row * WORDS + self.buckets), WORDS)
+        cells = np.concatenate([group[row] * (WORDS + 1) + bucket, group * (WORDS + 1) + WORDS])
+        return np.bincount(cells, minlength=4 * (WORDS + 1)).reshape(2, 2, WORDS + 1)
+
+    def scores(self, weights: np.ndarray, text: np.ndarray, page: np.ndarray) -> list[np.ndarray]:
+        """For the text and the page view what the other one, which teaches it, finds."""
+        return [_logit(self.page, page), _logit(self.text(weights), text)]
+
+
+def _weigh(counts: np.ndarray) -> np.ndarray:
+    """Log-odds of each bucket's presence in bad against good texts, where the difference is beyond chance."""
+    counts, n = counts[:, :-1], counts[:, -1:] + 1.0
+    share, overall = (counts + 0.5) / n, (counts.sum(0) + 0.5) / n.sum()
+    error = np.sqrt(overall * (1 - np.minimum(overall, 0.999)) * (1 / n).sum())
+    return np.where(np.abs(share[1] - share[0]) > EVIDENCE * error, np.log(share[1] / share[0]), 0.0).astype(np.float32)
+
+
+def _limits(others: DataFrame, views: tuple[np.ndarray, ...], part: float, share: float) -> list[tuple[float, float]]:
+    """For each view the scores up to which documents are taught as good and from which as bad: the surest ``part`` of all."""
+    size = len(STEPS) + 1
+    step = lambda score: np.bincount(np.searchsorted(STEPS, score, "right"), minlength=size)
+    found = _total(others, lambda rows: np.concatenate([step(x) for x in _Sample.of(rows).scores(*views)]), 2 * size).reshape(2, -1)
+    limits = []
+    for n in found:
+        best = np.searchsorted(np.cumsum(n), n.sum() * part * (1 - share))
+        worst = size - 1 - np.searchsorted(np.cumsum(n[::-1]), n.sum() * part * share)
+        limits.append((min(STEPS[min(best, size - 2)], -SURE), max(STEPS[max(worst - 1, 0)], SURE)))
+    return limits
+
+
+def _teach(others: DataFrame, views: tuple[np.ndarray, ...], limits: list[tuple[float, float]], own: _Sample, bad: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Both views, fitted on the labelled documents and on all others that the view before was sure of."""
+
+    def sure(rows: pa.RecordBatch) -> Iterator[tuple[_Sample, np.ndarray]]:
+        s = _Sample.of(rows)
+        for score, (best, worst) in zip(s.scores(*views), limits, strict=True):
+            at = np.flatnonzero((score < best) | (score >= worst))
+            yield s.take(at), (score[at] > 0).astype(np.int64)
+
+    def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in batches:
+            if len(rows):
+                (text, text_bad), (page, page_bad) = sure(rows)
+                for view, x, labels in ((0, text.crossed(halves), text_bad), (1, page.page, page_bad)):
+                    yield pa.RecordBatch.from_pydict({"view": pa.array([view] * len(x), pa.int32()), "bad": pa.array(labels, pa.int64()), "x": pa.array([v.tobytes() for v in x.astype(np.float32)], pa.binary())})
+
+    counts = own.counts(bad) + _total(others, lambda rows: (lambda s, b: s.counts(b).ravel())(*next(sure(rows))), 4 * (WORDS + 1)).reshape(2, 2, -1)
+    halves = [_weigh(c) for c in counts]
+    taught = stored(others.mapInArrow(features, "view int, bad long, x binary"))
+    return _weigh(counts.sum(0)), *_fit([(own.crossed(halves), bad), (own.page, bad)], taught=taught)
+
+
+def train(docs: DataFrame, labels: DataFrame, most_labelled: int = 6000, rounds: int = 3) -> Model | None:
     """Fits both views on documents with labels (``doc_id, quality, toxic``), then lets each teach the other.
 
-    A document is good with quality 1 and without toxicity. At most ``most_labelled`` labelled and ``most_unlabelled`` other
-    documents, chosen by a hash of their id, come to the driver as numbers. In every round each view labels the others it
-    is surest of, a tenth of them in all, for the other view's next fit. A third of the labelled documents is held back to
-    calibrate both scores and combine them. None without examples of both kinds.
+    A document is good with quality 1 and without toxicity. At most ``most_labelled`` labelled documents, chosen by a hash of
+    their id, come to the driver as numbers. In every round each view scores all documents without a label and labels those
+    it is surest of, about a tenth of all in the last round, for the other view's next fit; only sums over them leave the
+    tasks. A third of the labelled documents is held back to calibrate both scores and combine them. None without examples
+    of both kinds.
     """
     rated = labels.where("doc_id is not null and quality is not null").groupBy("doc_id").agg(F.max(((F.col("quality") == 0) | (F.coalesce("toxic", F.lit(0)) == 1)).cast("int")).alias("bad"))
-    by_hash = lambda df, n: df.orderBy(F.xxhash64("doc_id"), "doc_id").limit(n)
-    some = by_hash(docs.select("doc_id").join(rated, "doc_id"), most_labelled).unionByName(by_hash(docs.select("doc_id").join(rated, "doc_id", "left_anti"), most_unlabelled).withColumn("bad", F.lit(-1)))
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for t in windows.texts(batches):
             buckets, bounds = _word_buckets(t)
-            yield pa.RecordBatch.from_pydict({"doc_id": t.rows.column("doc_id"), "bad": t.rows.column("bad"), "words": pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), buckets), "page": pa.array(list(_page_features(t)), pa.list_(pa.float64()))})
+            words = [np.sort(buckets[a:b]).tobytes() for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
+            yield pa.RecordBatch.from_pydict({"doc_id": t.rows.column("doc_id"), "words": pa.array(words, pa.binary()), "page": [x.tobytes() for x in _page_features(t).astype(np.float32)]})
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    chosen = windows.in_small_batches(docs).select("doc_id", "text", "source", "lang").join(F.broadcast(some), "doc_id")
-    rows = chosen.mapInArrow(describe, f"doc_id {kind}, bad int, words array<int>, page array<double>").toArrow().sort_by("doc_id").combine_chunks()
-    bad = rows.column("bad").to_numpy()
-    rated_rows, others = np.flatnonzero(bad >= 0), np.flatnonzero(bad < 0)
-    held = np.arange(len(rated_rows)) % 3 == 0
-    fit, check = rated_rows[~held], rated_rows[held]
-    if min(np.bincount(bad[fit], minlength=2)[:2].min(), np.bincount(bad[check], minlength=2)[:2].min()) < 2:
+    described = windows.in_small_batches(docs).select("doc_id", "text", "source", "lang").mapInArrow(describe, f"doc_id {kind}, words binary, page binary")
+    table = stored(described.join(rated, "doc_id", "left").withColumn("half", F.pmod(F.xxhash64("doc_id"), F.lit(2)).cast("int")))
+    others = table.where("bad is null").select("words", "page", "half")
+    some = table.where("bad is not null").select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_labelled)
+    rows = table.join(F.broadcast(some), "doc_id").toArrow().sort_by("doc_id").combine_chunks()
+    bad = rows.column("bad").to_numpy().astype(np.int64)
+    held = np.arange(len(bad)) % 3 == 0
+    if min(np.bincount(bad[~held], minlength=2).min(), np.bincount(bad[held], minlength=2).min()) < 2:
         return None
-    words = rows.column("words").combine_chunks()
-    sample = _Sample(words.flatten().to_numpy(), np.concatenate([[0], np.cumsum(words.value_lengths().to_numpy())]), np.array(rows.column("page").to_pylist()))
-    taught = {"text": (fit, bad[fit]), "page": (fit, bad[fit])}
-    for k in range(rounds + 1):
-        weights, text = _learn_text(sample, *taught["text"])
-        page = _fit(sample.page[taught["page"][0]], taught["page"][1])
-        if k == rounds or not len(others):
-            break
-        scores = {"page": _logit(sample.text(others, weights), text), "text": _logit(sample.page[others], page)}  # by the view that learns
-        for view, score in scores.items():
-            order, share = np.argsort(score), bad[fit].mean()
-            most = len(others) * (k + 1) // (10 * rounds)
-            worst, best = order[len(order) - int(most * share) :], order[: int(most * (1 - share))]
-            worst, best = worst[score[worst] > 2], best[score[best] < -2]
-            taught[view] = np.concatenate([fit, others[worst], others[best]]), np.concatenate([bad[fit], np.ones(len(worst)), np.zeros(len(best))])
-    both = _fit(np.stack([_logit(sample.text(check, weights), text), _logit(sample.page[check], page)], 1), bad[check], 0.1)
-    return Model(weights, text, page, both)
+    sample = _Sample.of(rows)
+    fit, check, bad, known = sample.take(np.flatnonzero(~held)), sample.take(np.flatnonzero(held)), bad[~held], bad[held]
+    counts = fit.counts(bad)
+    views = _weigh(counts.sum(0)), *_fit([(fit.crossed([_weigh(c) for c in counts]), bad), (fit.page, bad)])
+    for k in range(0 if others.isEmpty() else rounds):
+        views = _teach(others, views, _limits(others, views, (k + 1) / (10 * rounds), bad.mean()), fit, bad)
+    both = _fit([(np.stack(check.scores(*views)[::-1], 1), known)], 0.1)[0]
+    return Model(*views, both)
 
 
 def score(docs: DataFrame, model: Model | None) -> DataFrame:

@@ -1,8 +1,10 @@
 import random
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from rotaflow.llm import quality
 from rotaflow.llm.quality import score, train
 
 
@@ -40,3 +42,19 @@ def test_odd_rows_and_no_labels(rated, odd_docs, no_docs):
     assert train(docs, labels.where("false")) is None
     assert train(no_docs, labels) is None
     assert score(odd_docs, None).where("accepted").count() == odd_docs.count()
+
+
+def test_words_of_documents_without_labels_are_learnt(spark, monkeypatch):
+    """Made-up pages of which only 600 have labels: the bad ones come from one source, and those without a label share a word."""
+    rng = random.Random(7)
+    words = ["".join(rng.choices("abcdefghij", k=6)) for _ in range(300)]
+    rows = [(i, " ".join(rng.choices(words, k=40) + ["gadzooks"] * (i % 4 == 0 and i >= 600) + ["zounds"] * (i % 4 == 0)), "en", "spam" if i % 4 == 0 else "news") for i in range(9000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    labels = docs.where("doc_id < 600").selectExpr("doc_id", "cast(doc_id % 4 > 0 as int) quality", "0 toxic")
+    seen = []
+    plain = quality._teach
+    monkeypatch.setattr(quality, "_teach", lambda others, *rest: seen.append(others.count()) or plain(others, *rest))
+    model = train(docs, labels)
+    assert seen == [8400] * 3
+    word = quality._word_buckets(next(quality.windows.texts(iter([pa.RecordBatch.from_pydict({"text": ["gadzooks"]})]))))[0]
+    assert model.words[word] > 1
