@@ -98,5 +98,5 @@ def contact_fact_build(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def write_contact_fact(spark: SparkSession, tables_dir: str, out_path: str) -> None:
-    """Writes the contact fact by month, replacing only the months present."""
-    write_periods(contact_fact_build(spark, tables_dir), out_path, "business_date", period="month")
+    """Writes the contact fact by month; stored contacts that the input doesn't have stay."""
+    write_periods(contact_fact_build(spark, tables_dir), out_path, "business_date", period="month", keys=C.CONTACT_KEY)

@@ -1,8 +1,10 @@
 import datetime as dt
+import os
 import tempfile
 
 from pyspark.sql import functions as F
 
+from rotaflow.jobs import contacts
 from rotaflow.operators.graph import connected_components
 from rotaflow.plans import overtime, schedules
 from rotaflow.sources.sinks import write_periods
@@ -44,3 +46,24 @@ def test_spans_of_a_scheduled_night(spark):
     days = spark.createDataFrame([(1, dt.date(2026, 3, 2), *r) for r in rows] + [(2, dt.date(2026, 3, 2), "Off", None, None)], "agent_id long, date date, activity string, start timestamp_ntz, end timestamp_ntz")
     got = {r.agent_id: (r.first_shift, r.original_shift, r.worked_shift, r.night) for r in schedules.shift_envelopes(days).collect()}
     assert got == {1: ("2000-0700", "2200-0700", "2000-0700", True), 2: (None, None, None, False)}
+
+
+def with_contacts(tables, rows):
+    """A folder with the same tables but other contacts."""
+    folder = tempfile.mkdtemp(prefix="rotaflow-test-")
+    for name in os.listdir(tables):
+        if name != "contacts.parquet":
+            os.symlink(os.path.join(tables, name), os.path.join(folder, name))
+    rows.write.parquet(os.path.join(folder, "contacts.parquet"))
+    return folder
+
+
+def test_a_night_shift_on_the_first_leaves_the_month_before(spark, sf001):
+    out = tempfile.mkdtemp(prefix="rotaflow-test-") + "/facts"
+    contacts.write_contact_fact(spark, sf001, out)
+    before = spark.read.parquet(out).groupBy("month_start").count().collect()
+    night = spark.read.parquet(out).where("business_date = '2026-03-31' and date(joined) = '2026-04-01'").select(*contacts.C.CONTACT_KEY).limit(1)
+    export = spark.read.parquet(f"{sf001}/contacts.parquet").join(night, contacts.C.CONTACT_KEY, "left_semi")
+    assert not export.isEmpty()
+    contacts.write_contact_fact(spark, with_contacts(sf001, export), out)
+    assert sorted(spark.read.parquet(out).groupBy("month_start").count().collect()) == sorted(before)
