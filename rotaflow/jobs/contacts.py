@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rotaflow.jobs.common import Workforce
 from rotaflow.plans import contacts as C
 from rotaflow.plans import fact, kpis
-from rotaflow.plans.headcount import headcount_days
+from rotaflow.plans.headcount import DEFAULT_SPAN, Span, headcount_days
 from rotaflow.sources.sinks import write_periods
 from rotaflow.sources.tables import Tables
 
@@ -89,11 +90,17 @@ def handle_time_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return kpis.handle_time_quantiles(t.contacts, t.employees)
 
 
+def _span(contacts: DataFrame) -> Span:
+    """All business dates of the contacts; those of a night shift lie a day before."""
+    first, last = contacts.agg(F.date_sub(F.min("joined").cast("date"), 1), F.max("joined").cast("date")).first()
+    return Span(first, last) if first else DEFAULT_SPAN
+
+
 def contact_fact_build(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Wide contact fact with headcount, lifecycle, shift, survey and flag columns."""
     w = Workforce(spark, tables_dir)
     t = w.t
-    hc = headcount_days(t.employees, t.staffing_changes)
+    hc = headcount_days(t.employees, t.staffing_changes, _span(t.contacts))
     return fact.contact_fact(t.contacts, t.survey_responses, t.employees, hc, w.schedule_days)
 
 

@@ -67,3 +67,10 @@ def test_a_night_shift_on_the_first_leaves_the_month_before(spark, sf001):
     assert not export.isEmpty()
     contacts.write_contact_fact(spark, with_contacts(sf001, export), out)
     assert sorted(spark.read.parquet(out).groupBy("month_start").count().collect()) == sorted(before)
+
+
+def test_later_contacts_have_their_headcount(spark, sf001):
+    """Made-up dates: the contacts of one day, a year later."""
+    rows = spark.read.parquet(f"{sf001}/contacts.parquet").where("date(joined) = '2026-03-10'").withColumn("joined", F.expr("joined + interval 1 year"))
+    facts = contacts.contact_fact_build(spark, with_contacts(sf001, rows))
+    assert facts.where("employee_id is not null and employment_status is not null and lob <> 'Unknown'").count() > 0
