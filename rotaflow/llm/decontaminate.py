@@ -25,10 +25,11 @@ def phrase_matches(docs: DataFrame, items: DataFrame, window: int = 10, near: in
 
     A document and an item match where ``window`` consecutive words agree; an item of fewer words must agree as a
     whole. With ``near``, places count too (``exact`` false) where at least so many different words of an item's
-    window occur, in any order, within as many words to either side.
+    window occur, in any order, less than ``window`` words to either side of one of its rarest; none within ``window``
+    consecutive words is missed.
 
-    The terms of the items are counted over all documents. Each window is represented by its rarest term, and postings
-    (document, position) are kept for these terms only. Every posting lines the document up with an item at one offset;
+    The terms of the items are counted over all documents. Each window is represented by its rarest term, with ``near`` by
+    as many of the rarest as can't all be missing from a match, and postings (document, position) are kept for these only. Every posting lines the document up with an item at one offset;
     the neighbouring terms are then intersected outwards from it, so a match is exact and none is missed.
 
     Null or wordless texts and items match nothing; repeated items with the same id count once per place. Extra columns
@@ -39,8 +40,11 @@ def phrase_matches(docs: DataFrame, items: DataFrame, window: int = 10, near: in
     terms = tests.select("item_id", "item", F.posexplode("item").alias("at", "term"))
     counts = texts.select(F.explode("words").alias("term")).groupBy("term").agg(F.count("*").alias("n"))
     ahead = Window.partitionBy("item_id", "item").orderBy("at").rowsBetween(0, window - 1)
-    rarest = terms.join(counts, "term", "left").withColumn("rarest", F.min(F.struct(F.coalesce("n", F.lit(0)).alias("n"), "at", "term")).over(ahead))
-    seeds = rarest.where((F.col("at") <= F.greatest(F.size("item") - window, F.lit(0))) & (F.col("rarest.n") > 0))
+    ranked = terms.join(counts, "term", "left").withColumn("ranked", F.array_sort(F.collect_list(F.struct(F.coalesce("n", F.lit(0)).alias("n"), "term", "at")).over(ahead)))
+    different = F.filter("ranked", lambda x, i: (i == 0) | (x["term"] != F.get(F.col("ranked"), i - 1)["term"]))
+    needed = F.lit(1) if near is None else F.greatest(F.size("different") - near + 1, F.lit(1))
+    windows = ranked.where(F.col("at") <= F.greatest(F.size("item") - window, F.lit(0))).withColumn("different", different)
+    seeds = windows.select("item_id", "item", F.explode(F.slice("different", F.lit(1), needed)).alias("rarest")).where("rarest.n > 0")
     seeds = stored(seeds.select("item_id", "item", "rarest.at", "rarest.term").distinct())
     postings = texts.select("doc_id", F.posexplode("words").alias("pos", "term")).join(stored(seeds.select("term").distinct()), "term", "left_semi")
     aligned = postings.join(seeds, "term").groupBy("doc_id").agg(F.collect_list(F.struct("item_id", "item", "at", "pos")).alias("aligned"))
@@ -59,16 +63,24 @@ def phrase_matches(docs: DataFrame, items: DataFrame, window: int = 10, near: in
         parts = [a["item_id"].alias("item_id"), (pos - before).alias("first"), (pos + after).alias("last"), exact.alias("exact")]
         if near is None:
             return F.struct(*parts)
-        around = lambda xs, i: F.slice(xs, F.greatest(i - window + 2, F.lit(1)), F.lit(2 * window - 1))
-        return F.struct(*parts, (F.size(F.array_intersect(around(text, pos), around(item, at))) >= near).alias("near"))
+        around = lambda xs, i: F.slice(xs, F.greatest(i - window + 2, F.lit(1)), F.least(i, F.lit(window - 1)) + window)
+        common = F.array_intersect(around(text, pos), around(item, at))
+        first, last = F.greatest(at - window + 1, F.lit(0)), F.greatest(F.least(at, F.size(item) - window), F.lit(0))
+        in_window = F.exists(F.sequence(F.least(first, last), last), lambda k: F.size(F.array_intersect(F.slice(item, k + 1, F.lit(window)), common)) >= near)
+        return F.struct(*parts, ((F.size(common) >= near) & in_window).alias("near"))
 
     matches = F.filter(F.transform("aligned", compare), lambda m: m["exact"] if near is None else m["exact"] | m["near"])
     return found.select("doc_id", F.size("words").cast("long").alias("n_words"), F.coalesce(matches, F.array()).alias("matches"))
 
 
-def contamination(docs: DataFrame, items: DataFrame, window: int = 10) -> DataFrame:
-    """Per document: its words, those inside a benchmark passage, and the items they come from."""
-    found = phrase_matches(docs, items, window)
+def contamination(docs: DataFrame, items: DataFrame, window: int = 10, near: int | None = None) -> DataFrame:
+    """Per document: its words, those inside a benchmark passage, and the items they come from.
+
+    With ``near``, ``n_near_items`` counts the items of which so many words of a window stand close together, in any order.
+    """
+    found = phrase_matches(docs, items, window, near)
+    close = [] if near is None else [F.size(F.array_distinct(F.transform(F.filter("matches", lambda m: m["near"]), lambda m: m["item_id"]))).cast("long").alias("n_near_items")]
+    found = found.select("doc_id", "n_words", F.filter("matches", lambda m: m["exact"]).alias("matches"), *close)
     spans = F.array_sort(F.transform("matches", lambda m: F.struct(m["first"].alias("first"), m["last"].alias("last"))))
     none = F.struct(F.lit(0).alias("hit"), F.lit(-1).alias("end"))
     covered = F.aggregate(spans, none, lambda s, m: F.struct(
@@ -77,9 +89,10 @@ def contamination(docs: DataFrame, items: DataFrame, window: int = 10) -> DataFr
     found = found.withColumns({"n_hit": covered.cast("long"), "items": F.array_sort(F.array_distinct(F.transform("matches", lambda m: m["item_id"].cast("string"))))})
     return found.select(
         "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"), F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"),
+        *(["n_near_items"] if close else []),
     )
 
 
 def document_contamination(spark: SparkSession, tables: str) -> DataFrame:
-    """Benchmark passages in all documents."""
-    return contamination(spark.read.parquet(f"{tables}/documents.parquet"), spark.read.parquet(f"{tables}/benchmark.parquet"))
+    """Benchmark passages in all documents, and those with one word in ten changed."""
+    return contamination(spark.read.parquet(f"{tables}/documents.parquet"), spark.read.parquet(f"{tables}/benchmark.parquet"), near=9)

@@ -49,3 +49,12 @@ def test_contamination_of_empty_tables(spark, odd_docs, no_docs):
     none = spark.createDataFrame([], "item_id long, text string")
     assert contamination(odd_docs, none).where("not contaminated and n_items = 0").count() == odd_docs.count()
     assert contamination(no_docs, none).count() == 0
+
+
+def test_a_passage_without_its_rarest_word_is_near(spark):
+    """Made-up passage of which one word, the rarest or one that no document has, is changed."""
+    passage = "one two three four five six seven eight nine ten"
+    rows = [(1, passage.replace("seven", "other")), (2, "seven " + "x " * 30), (3, passage.replace("seven", "a").replace("two", "b")), (4, passage)]
+    items = spark.createDataFrame([(9, passage), (8, passage.replace("three", "absent"))], "item_id long, text string")
+    got = contamination(spark.createDataFrame(rows, "doc_id long, text string"), items, near=9).collect()
+    assert {r.doc_id: (r.n_near_items, r.n_items) for r in got} == {1: (1, 0), 2: (0, 0), 3: (0, 0), 4: (2, 1)}
