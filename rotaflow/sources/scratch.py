@@ -26,6 +26,11 @@ def shared_folder(spark: SparkSession) -> str:
     return _local[0]
 
 
+def new_folder(spark: SparkSession) -> str:
+    """A path in the shared folder that nothing else uses."""
+    return f"{shared_folder(spark)}/run-{uuid.uuid4().hex}"
+
+
 def stored(df: DataFrame) -> DataFrame:
     """``df`` written once as Parquet in the shared folder and read back: its lineage ends there, and a lost executor costs nothing."""
     path = f"{shared_folder(df.sparkSession)}/table-{uuid.uuid4().hex}"
