@@ -8,10 +8,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
+from rotaflow.llm.ids import perhaps_in
 from rotaflow.sources.scratch import stored
 
 #: What stands between words, once A-Z are lower-cased: all of ASCII but letters and digits.
 GAP = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+#: Rare terms of a window that must meet before words are compared.
+LISTS = 2
+#: Windows of an item that share one set of bits, and words of a document in which terms meet.
+PART, STRETCH = 32, 20
 
 
 def words(text: Column) -> Column:
@@ -20,57 +25,83 @@ def words(text: Column) -> Column:
     return F.array_remove(F.split(lowered, GAP), "")
 
 
+def _rarest(tests: DataFrame, texts: DataFrame, window: int, near: int | None) -> DataFrame:
+    """Every window of the items with the places of its rarest terms and how many of them a match must hold.
+
+    One row per item, ``part`` and ``start``: a part is ``PART`` windows in a row, so that a place in it is a bit of ``mask``.
+    """
+    terms = tests.select("item_no", F.size("item").alias("length"), F.posexplode("item").alias("at", "term"))
+    counts = texts.select(F.explode("words").alias("term")).join(terms.select("term").distinct(), "term", "left_semi").groupBy("term").agg(F.count("*").alias("n"))
+    ahead = Window.partitionBy("item_no").orderBy("at").rowsBetween(0, window - 1)
+    ranked = terms.join(counts, "term", "left").withColumn("ranked", F.array_sort(F.collect_list(F.struct(F.coalesce("n", F.lit(0)).alias("n"), "term", "at")).over(ahead)))
+    windows = ranked.where(F.col("at") <= F.greatest(F.col("length") - window, F.lit(0))).withColumn("different", F.array_distinct(F.transform("ranked", lambda x: x["term"])))
+    missing = F.lit(0) if near is None else F.greatest(F.size("different") - near, F.lit(0))
+    windows = windows.withColumn("rare", F.slice("different", F.lit(1), missing + LISTS)).withColumn("part", F.floor(F.col("at") / PART).cast("int"))
+    return windows.select(
+        "item_no", "part", F.col("at").alias("start"), F.least(F.lit(LISTS), F.size("different") - missing).alias("least"),
+        F.filter("ranked", lambda x: F.array_contains("rare", x["term"])).alias("rare"),
+    )
+
+
+def _bit(place: Column) -> Column:
+    return F.call_function("shiftleft", F.lit(1).cast("long"), place - F.col("part") * PART)
+
+
+def _meetings(texts: DataFrame, windows: DataFrame, window: int) -> DataFrame:
+    """Stretches of documents in which enough of a window's rarest terms stand together: ``(doc_id, item_no, stretch, starts)``.
+
+    A stretch ``s`` has the words from ``s * STRETCH`` on and ``window - 1`` more, so any ``window`` words in a row lie in the one where they begin.
+    """
+    places = windows.select("item_no", "part", F.explode("rare").alias("rare")).select("item_no", "part", "rare.term", _bit(F.col("rare.at")).alias("place"))
+    lists = stored(places.groupBy("term", "item_no", "part").agg(F.bit_or("place").alias("places")))
+    mask = F.aggregate("rare", F.lit(0).cast("long"), lambda m, x: m.bitwiseOR(_bit(x["at"])))
+    parts = stored(windows.groupBy("item_no", "part").agg(F.collect_list(F.struct("start", "least", mask.alias("mask"))).alias("windows")))
+    postings = texts.select("doc_id", F.posexplode("words").alias("pos", "term")).join(lists, "term")
+    stretch = F.floor(F.col("pos") / STRETCH).cast("int")
+    both = F.when(F.col("pos") % STRETCH < window - 1, F.array(stretch - 1, stretch)).otherwise(F.array(stretch))
+    together = postings.select("doc_id", "item_no", "part", "places", F.explode(both).alias("stretch")).groupBy("doc_id", "item_no", "part", "stretch").agg(F.bit_or("places").alias("places"))
+    enough = F.filter("windows", lambda w: F.bit_count(w["mask"].bitwiseAND(F.col("places"))) >= w["least"])
+    return together.join(parts, ["item_no", "part"]).select("doc_id", "item_no", "stretch", F.transform(enough, lambda w: w["start"]).alias("starts")).where("size(starts) > 0 and stretch >= 0")
+
+
 def phrase_matches(docs: DataFrame, items: DataFrame, window: int = 10, near: int | None = None) -> DataFrame:
-    """``(doc_id, n_words, matches)`` for every document; ``matches`` lists ``(item_id, first, last, exact)`` in word positions from 0.
+    """``(doc_id, item_id, first, last, exact)`` for every passage of an item in a document, in word positions from 0.
 
     A document and an item match where ``window`` consecutive words agree; an item of fewer words must agree as a
     whole. With ``near``, places count too (``exact`` false) where at least so many different words of an item's
-    window occur, in any order, less than ``window`` words to either side of one of its rarest; none within ``window``
-    consecutive words is missed.
+    window stand within ``window`` consecutive words, in any order.
 
-    The terms of the items are counted over all documents. Each window is represented by its rarest term, with ``near`` by
-    as many of the rarest as can't all be missing from a match, and postings (document, position) are kept for these only. Every posting lines the document up with an item at one offset;
-    the neighbouring terms are then intersected outwards from it, so a match is exact and none is missed.
+    The terms of the items are counted over all documents, and documents' postings are kept for the rarest terms of each
+    window only: ``LISTS``, and with ``near`` as many more as a match may lack. These lists are intersected by document and place.
+    Only where enough terms of one window meet, the words themselves are compared, so matches are exact and none is missed.
 
     Null or wordless texts and items match nothing; repeated items with the same id count once per place. Extra columns
-    are ignored. Empty tables on either side are no error. Document ids are taken to be unique.
+    are ignored. Empty tables on either side are no error. Documents that share an id share their matches.
     """
+    if window > 65 - PART:
+        raise ValueError(f"a window has at most {65 - PART} words")
     texts = docs.select("doc_id", words(F.col("text")).alias("words"))
     tests = items.select("item_id", words(F.col("text")).alias("item")).where("size(item) > 0").distinct()
-    terms = tests.select("item_id", "item", F.posexplode("item").alias("at", "term"))
-    counts = texts.select(F.explode("words").alias("term")).groupBy("term").agg(F.count("*").alias("n"))
-    ahead = Window.partitionBy("item_id", "item").orderBy("at").rowsBetween(0, window - 1)
-    ranked = terms.join(counts, "term", "left").withColumn("ranked", F.array_sort(F.collect_list(F.struct(F.coalesce("n", F.lit(0)).alias("n"), "term", "at")).over(ahead)))
-    different = F.filter("ranked", lambda x, i: (i == 0) | (x["term"] != F.get(F.col("ranked"), i - 1)["term"]))
-    needed = F.lit(1) if near is None else F.greatest(F.size("different") - near + 1, F.lit(1))
-    windows = ranked.where(F.col("at") <= F.greatest(F.size("item") - window, F.lit(0))).withColumn("different", different)
-    seeds = windows.select("item_id", "item", F.explode(F.slice("different", F.lit(1), needed)).alias("rarest")).where("rarest.n > 0")
-    seeds = stored(seeds.select("item_id", "item", "rarest.at", "rarest.term").distinct())
-    postings = texts.select("doc_id", F.posexplode("words").alias("pos", "term")).join(stored(seeds.select("term").distinct()), "term", "left_semi")
-    aligned = postings.join(seeds, "term").groupBy("doc_id").agg(F.collect_list(F.struct("item_id", "item", "at", "pos")).alias("aligned"))
-    found = texts.join(stored(aligned), "doc_id", "left")
-
-    def compare(a: Column) -> Column:
-        text, item, pos, at = F.col("words"), a["item"], a["pos"], a["at"]
-
-        def reach(most: Column, way: int) -> Column:
-            agrees = lambda n, i: F.when((n == i - 1) & (F.get(text, pos + way * i) == F.get(item, at + way * i)), i).otherwise(n)
-            return F.aggregate(F.sequence(F.lit(1), F.greatest(most, F.lit(1))), F.lit(0), agrees)
-
-        before = reach(F.least(F.lit(window - 1), pos, at), -1)
-        after = reach(F.least(F.lit(window - 1), F.size(text) - pos - 1, F.size(item) - at - 1), 1)
-        exact = before + after + 1 >= F.least(F.lit(window), F.size(item))
-        parts = [a["item_id"].alias("item_id"), (pos - before).alias("first"), (pos + after).alias("last"), exact.alias("exact")]
-        if near is None:
-            return F.struct(*parts)
-        around = lambda xs, i: F.slice(xs, F.greatest(i - window + 2, F.lit(1)), F.least(i, F.lit(window - 1)) + window)
-        common = F.array_intersect(around(text, pos), around(item, at))
-        first, last = F.greatest(at - window + 1, F.lit(0)), F.greatest(F.least(at, F.size(item) - window), F.lit(0))
-        in_window = F.exists(F.sequence(F.least(first, last), last), lambda k: F.size(F.array_intersect(F.slice(item, k + 1, F.lit(window)), common)) >= near)
-        return F.struct(*parts, ((F.size(common) >= near) & in_window).alias("near"))
-
-    matches = F.filter(F.transform("aligned", compare), lambda m: m["exact"] if near is None else m["exact"] | m["near"])
-    return found.select("doc_id", F.size("words").cast("long").alias("n_words"), F.coalesce(matches, F.array()).alias("matches"))
+    tests = stored(tests.withColumn("item_no", F.monotonically_increasing_id()))
+    met = stored(_meetings(texts, stored(_rarest(tests, texts, window, near)), window))
+    stretch = F.slice(words(F.col("text")), F.col("stretch") * STRETCH + 1, F.lit(STRETCH + window - 1))
+    rows = perhaps_in(docs.select("doc_id", "text"), met).join(met, "doc_id").select("doc_id", "item_no", "stretch", "starts", stretch.alias("words")).join(tests, "item_no")
+    size = F.least(F.lit(window), F.size("item"))
+    begins = F.sequence(F.lit(0), F.least(F.lit(STRETCH), F.size("words")) - 1)
+    run = lambda source, at, n: F.slice(source, at + 1, n)
+    phrases = F.transform("starts", lambda s: F.array_join(run("item", s, size), " "))
+    exact = F.filter(begins, lambda t: F.array_contains(phrases, F.array_join(run("words", t, size), " ")))
+    found = F.transform(exact, lambda t: F.struct(t.alias("at"), size.alias("length"), F.lit(True).alias("exact")))
+    if near is not None:
+        common = lambda s, part: F.size(F.array_intersect(run("item", s, F.lit(window)), part)) >= near
+        likely = F.filter("starts", lambda s: common(s, F.col("words")))
+        close = F.filter(begins, lambda t: F.exists(likely, lambda s: common(s, run("words", t, F.lit(window)))))
+        first = F.slice(F.when(F.size(exact) == 0, close).otherwise(F.array().cast("array<int>")), 1, 1)
+        found = F.concat(found, F.transform(first, lambda t: F.struct(t.alias("at"), F.lit(window).alias("length"), F.lit(False).alias("exact"))))
+    begin = F.col("stretch") * STRETCH + F.col("found.at")
+    return rows.where("size(words) > 0").select("doc_id", "item_id", "stretch", F.explode(found).alias("found")).select(
+        "doc_id", "item_id", begin.alias("first"), (begin + F.col("found.length") - 1).alias("last"), "found.exact",
+    )
 
 
 def contamination(docs: DataFrame, items: DataFrame, window: int = 10, near: int | None = None) -> DataFrame:
@@ -78,18 +109,20 @@ def contamination(docs: DataFrame, items: DataFrame, window: int = 10, near: int
 
     With ``near``, ``n_near_items`` counts the items of which so many words of a window stand close together, in any order.
     """
-    found = phrase_matches(docs, items, window, near)
-    close = [] if near is None else [F.size(F.array_distinct(F.transform(F.filter("matches", lambda m: m["near"]), lambda m: m["item_id"]))).cast("long").alias("n_near_items")]
-    found = found.select("doc_id", "n_words", F.filter("matches", lambda m: m["exact"]).alias("matches"), *close)
-    spans = F.array_sort(F.transform("matches", lambda m: F.struct(m["first"].alias("first"), m["last"].alias("last"))))
-    none = F.struct(F.lit(0).alias("hit"), F.lit(-1).alias("end"))
-    covered = F.aggregate(spans, none, lambda s, m: F.struct(
+    exact, none = F.col("exact"), F.struct(F.lit(0).alias("hit"), F.lit(-1).alias("end"))
+    found = phrase_matches(docs, items, window, near).groupBy("doc_id").agg(
+        F.array_sort(F.collect_set(F.when(exact, F.struct("first", "last")))).alias("spans"),
+        F.array_sort(F.collect_set(F.when(exact, F.col("item_id").cast("string")))).alias("items"),
+        F.count_distinct("item_id").alias("near_items"),
+    )
+    covered = F.aggregate("spans", none, lambda s, m: F.struct(
         (s["hit"] + F.greatest(m["last"] - F.greatest(m["first"] - 1, s["end"]), F.lit(0))).alias("hit"), F.greatest(s["end"], m["last"]).alias("end"),
     ))["hit"]
-    found = found.withColumns({"n_hit": covered.cast("long"), "items": F.array_sort(F.array_distinct(F.transform("matches", lambda m: m["item_id"].cast("string"))))})
-    return found.select(
-        "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"), F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"),
-        *(["n_near_items"] if close else []),
+    every = docs.select("doc_id", F.size(words(F.col("text"))).cast("long").alias("n_words")).join(found, "doc_id", "left")
+    count = lambda c: F.coalesce(c.cast("long"), F.lit(0).cast("long"))
+    return every.select(
+        "doc_id", "n_words", count(covered).alias("n_hit"), count(F.size("items")).alias("n_items"), F.sha2(F.coalesce(F.array_join("items", ","), F.lit("")), 256).alias("items_sha256"),
+        F.coalesce(covered > 0, F.lit(False)).alias("contaminated"), *([] if near is None else [count(F.col("near_items")).alias("n_near_items")]),
     )
 
 

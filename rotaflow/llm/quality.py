@@ -220,7 +220,7 @@ def train(docs: DataFrame, labels: DataFrame, most_labelled: int = 6000, rounds:
     """Fits both views on documents with labels (``doc_id, quality, toxic``), then lets each teach the other.
 
     A document is good with quality 1 and without toxicity. At most ``most_labelled`` labelled documents, chosen by a hash of
-    their id, come to the driver as numbers. In every round each view scores all documents without a label and labels those
+    their id, come to the driver as numbers. In every round each view scores all other documents and labels those
     it is surest of, about a tenth of all in the last round, for the other view's next fit; only sums over them leave the
     tasks. A third of the labelled documents is held back to calibrate both scores and combine them. None without examples
     of both kinds.
@@ -235,10 +235,10 @@ def train(docs: DataFrame, labels: DataFrame, most_labelled: int = 6000, rounds:
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     described = windows.in_small_batches(docs).select("doc_id", "text", "source", "lang").mapInArrow(describe, f"doc_id {kind}, words binary, page binary")
-    table = stored(described.join(rated, "doc_id", "left").withColumn("half", F.pmod(F.xxhash64("doc_id"), F.lit(2)).cast("int")))
-    others = table.where("bad is null").select("words", "page", "half")
-    some = table.where("bad is not null").select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_labelled)
-    rows = table.join(F.broadcast(some), "doc_id").toArrow().sort_by("doc_id").combine_chunks()
+    table = stored(described.withColumn("half", F.pmod(F.xxhash64("doc_id"), F.lit(2)).cast("int")))
+    some = F.broadcast(stored(table.select("doc_id").distinct().join(rated, "doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_labelled)))
+    others = table.join(some, "doc_id", "left_anti").select("words", "page", "half")
+    rows = table.join(some, "doc_id").toArrow().sort_by("doc_id").combine_chunks()
     bad = rows.column("bad").to_numpy().astype(np.int64)
     held = np.arange(len(bad)) % 3 == 0
     if min(np.bincount(bad[~held], minlength=2).min(), np.bincount(bad[held], minlength=2).min()) < 2:
@@ -253,6 +253,12 @@ def train(docs: DataFrame, labels: DataFrame, most_labelled: int = 6000, rounds:
     return Model(*views, both)
 
 
+def _judge(t: windows.Texts, m: Model) -> list[np.ndarray]:
+    """The chance of a good document by its text, by its page and by both."""
+    views = np.stack([_logit(_text_features(*_word_buckets(t), m.words), m.text), _logit(_page_features(t), m.page)], 1)
+    return [1 / (1 + np.exp(x)) for x in (views[:, 0], views[:, 1], _logit(views, m.both))]
+
+
 def score(docs: DataFrame, model: Model | None) -> DataFrame:
     """``(doc_id, text_score, page_score, quality, accepted)`` for every row; ``quality`` is the chance of a good document.
 
@@ -265,15 +271,26 @@ def score(docs: DataFrame, model: Model | None) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        m = shared.value
         for t in windows.texts(batches):
-            views = np.stack([_logit(_text_features(*_word_buckets(t), m.words), m.text), _logit(_page_features(t), m.page)], 1)
-            good = [1 / (1 + np.exp(x)) for x in (views[:, 0], views[:, 1], _logit(views, m.both))]
+            good = _judge(t, shared.value)
             yield pa.RecordBatch.from_pydict({"doc_id": t.rows.column("doc_id"), "text_score": good[0], "page_score": good[1], "quality": good[2], "accepted": good[2] >= 0.5})
 
     return docs.select("doc_id", "text", "source", "lang").mapInArrow(run, f"doc_id {kind}, text_score double, page_score double, quality double, accepted boolean")
 
 
+def good_documents(docs: DataFrame, model: Model | None) -> DataFrame:
+    """The rows of ``docs`` that ``score`` accepts, with all their columns."""
+    if model is None:
+        return docs
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for t in windows.texts(batches):
+            yield t.rows.filter(pa.array(_judge(t, shared.value)[2] >= 0.5))
+
+    return docs.mapInArrow(run, docs.schema)
+
+
 def document_quality(spark: SparkSession, tables: str) -> DataFrame:
     """Quality of all documents, learnt from the labelled ones."""
     docs = spark.read.parquet(f"{tables}/documents.parquet")

@@ -40,9 +40,9 @@ def test_contamination_matches_a_plain_search(spark, odd_docs, odd_texts):
 def test_near_matches_ignore_the_order(spark):
     docs = spark.createDataFrame([(1, "x one two four three five six seven eight nine ten y"), (2, "one x x x x two")], "doc_id long, text string")
     items = spark.createDataFrame([(9, "one two three four five six seven eight nine ten")], "item_id long, text string")
-    assert phrase_matches(docs, items).where("size(matches) > 0").count() == 0
-    near = phrase_matches(docs, items, near=9).where("exists(matches, m -> not m.exact)").collect()
-    assert [r.doc_id for r in near] == [1]
+    assert phrase_matches(docs, items).count() == 0
+    near = phrase_matches(docs, items, near=9).collect()
+    assert {(r.doc_id, r.exact) for r in near} == {(1, False)}
 
 
 def test_contamination_of_empty_tables(spark, odd_docs, no_docs):
@@ -58,3 +58,35 @@ def test_a_passage_without_its_rarest_word_is_near(spark):
     items = spark.createDataFrame([(9, passage), (8, passage.replace("three", "absent"))], "item_id long, text string")
     got = contamination(spark.createDataFrame(rows, "doc_id long, text string"), items, near=9).collect()
     assert {r.doc_id: (r.n_near_items, r.n_items) for r in got} == {1: (1, 0), 2: (0, 0), 3: (0, 0), 4: (2, 1)}
+
+
+def test_near_matches_are_those_of_a_plain_search(spark):
+    """Made-up texts of few words, so that many windows nearly agree."""
+    import random
+
+    rng = random.Random(3)
+    word = lambda: rng.choice("a b c d e f g h i j k l m n o p q r s t".split())
+    items = [(k, " ".join(word() for _ in range(n))) for k, n in enumerate([3, 10, 12, 40, 90])]
+    docs = [(i, " ".join(word() for _ in range(60))) for i in range(40)]
+    for i in range(40, 120):  # a passage with one or two words changed, or none
+        own = items[i % 5][1].split()
+        at = rng.randrange(max(len(own) - 9, 1))
+        part = own[at : at + 10]
+        for _ in range(i % 3):
+            part[rng.randrange(len(part))] = "x"
+        docs.append((i, " ".join([*(word() for _ in range(i)), *part, *(word() for _ in range(9))])))
+    expected = {}
+    for i, text in docs:
+        w = text.split()
+        close = set()
+        for k, item in items:
+            t = item.split()
+            windows = [t[a : a + 10] for a in range(max(len(t) - 9, 1))]
+            if any(len(set(x) & set(w[b : b + 10])) >= 9 or x == w[b : b + len(x)] for x in windows for b in range(len(w))):
+                close.add(k)
+        expected[i] = len(close)
+    schema = "long, text string"
+    got = contamination(spark.createDataFrame(docs, f"doc_id {schema}"), spark.createDataFrame(items, f"item_id {schema}"), near=9).collect()
+    assert {r.doc_id: r.n_near_items for r in got} == expected
+    assert 20 < sum(n > 0 for n in expected.values()) < 120
+    assert {r.doc_id: tuple(r)[1:6] for r in got} == plain(docs, items)
