@@ -11,18 +11,27 @@ from pyspark.sql import Window
 from rotaflow.llm.ids import perhaps_in
 from rotaflow.sources.scratch import stored
 
-#: What stands between words, once A-Z are lower-cased: all of ASCII but letters and digits.
-GAP = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+#: What stands between words: all of ASCII but letters and digits.
+GAP = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 #: Rare terms of a window that must meet before words are compared.
 LISTS = 2
 #: Windows of an item that share one set of bits, and words of a document in which terms meet.
 PART, STRETCH = 32, 20
 
 
+def written_words(text: Column) -> Column:
+    """The words of a text as they are written; none for null."""
+    return F.array_remove(F.split(F.coalesce(text, F.lit("")), GAP), "")
+
+
+def lowered(word: Column) -> Column:
+    """A word with A-Z lower-cased and all other letters as they are. Most words need no change, which is cheap to see."""
+    return F.when(F.lower(word) == word, word).otherwise(F.translate(word, string.ascii_uppercase, string.ascii_lowercase))
+
+
 def words(text: Column) -> Column:
-    """The words of a text; none for null."""
-    lowered = F.translate(F.coalesce(text, F.lit("")), string.ascii_uppercase, string.ascii_lowercase)
-    return F.array_remove(F.split(lowered, GAP), "")
+    """The words of a text as they are compared."""
+    return F.transform(written_words(text), lowered)
 
 
 def _rarest(tests: DataFrame, texts: DataFrame, window: int, near: int | None) -> DataFrame:
@@ -31,7 +40,7 @@ def _rarest(tests: DataFrame, texts: DataFrame, window: int, near: int | None) -
     One row per item, ``part`` and ``start``: a part is ``PART`` windows in a row, so that a place in it is a bit of ``mask``.
     """
     terms = tests.select("item_no", F.size("item").alias("length"), F.posexplode("item").alias("at", "term"))
-    counts = texts.select(F.explode("words").alias("term")).join(terms.select("term").distinct(), "term", "left_semi").groupBy("term").agg(F.count("*").alias("n"))
+    counts = texts.select(F.explode("words").alias("term")).select(lowered(F.col("term")).alias("term")).join(terms.select("term").distinct(), "term", "left_semi").groupBy("term").agg(F.count("*").alias("n"))
     ahead = Window.partitionBy("item_no").orderBy("at").rowsBetween(0, window - 1)
     ranked = terms.join(counts, "term", "left").withColumn("ranked", F.array_sort(F.collect_list(F.struct(F.coalesce("n", F.lit(0)).alias("n"), "term", "at")).over(ahead)))
     windows = ranked.where(F.col("at") <= F.greatest(F.col("length") - window, F.lit(0))).withColumn("different", F.array_distinct(F.transform("ranked", lambda x: x["term"])))
@@ -56,7 +65,7 @@ def _meetings(texts: DataFrame, windows: DataFrame, window: int) -> DataFrame:
     lists = stored(places.groupBy("term", "item_no", "part").agg(F.bit_or("place").alias("places")))
     mask = F.aggregate("rare", F.lit(0).cast("long"), lambda m, x: m.bitwiseOR(_bit(x["at"])))
     parts = stored(windows.groupBy("item_no", "part").agg(F.collect_list(F.struct("start", "least", mask.alias("mask"))).alias("windows")))
-    postings = texts.select("doc_id", F.posexplode("words").alias("pos", "term")).join(lists, "term")
+    postings = texts.select("doc_id", F.posexplode("words").alias("pos", "term")).withColumn("term", lowered(F.col("term"))).join(lists, "term")
     stretch = F.floor(F.col("pos") / STRETCH).cast("int")
     both = F.when(F.col("pos") % STRETCH < window - 1, F.array(stretch - 1, stretch)).otherwise(F.array(stretch))
     together = postings.select("doc_id", "item_no", "part", "places", F.explode(both).alias("stretch")).groupBy("doc_id", "item_no", "part", "stretch").agg(F.bit_or("places").alias("places"))
@@ -80,11 +89,11 @@ def phrase_matches(docs: DataFrame, items: DataFrame, window: int = 10, near: in
     """
     if window > 65 - PART:
         raise ValueError(f"a window has at most {65 - PART} words")
-    texts = docs.select("doc_id", words(F.col("text")).alias("words"))
+    texts = docs.select("doc_id", written_words(F.col("text")).alias("words"))
     tests = items.select("item_id", words(F.col("text")).alias("item")).where("size(item) > 0").distinct()
     tests = stored(tests.withColumn("item_no", F.monotonically_increasing_id()))
     met = stored(_meetings(texts, stored(_rarest(tests, texts, window, near)), window))
-    stretch = F.slice(words(F.col("text")), F.col("stretch") * STRETCH + 1, F.lit(STRETCH + window - 1))
+    stretch = F.transform(F.slice(written_words(F.col("text")), F.col("stretch") * STRETCH + 1, F.lit(STRETCH + window - 1)), lowered)
     rows = perhaps_in(docs.select("doc_id", "text"), met).join(met, "doc_id").select("doc_id", "item_no", "stretch", "starts", stretch.alias("words")).join(tests, "item_no")
     size = F.least(F.lit(window), F.size("item"))
     begins = F.sequence(F.lit(0), F.least(F.lit(STRETCH), F.size("words")) - 1)
@@ -118,7 +127,7 @@ def contamination(docs: DataFrame, items: DataFrame, window: int = 10, near: int
     covered = F.aggregate("spans", none, lambda s, m: F.struct(
         (s["hit"] + F.greatest(m["last"] - F.greatest(m["first"] - 1, s["end"]), F.lit(0))).alias("hit"), F.greatest(s["end"], m["last"]).alias("end"),
     ))["hit"]
-    every = docs.select("doc_id", F.size(words(F.col("text"))).cast("long").alias("n_words")).join(found, "doc_id", "left")
+    every = docs.select("doc_id", F.size(written_words(F.col("text"))).cast("long").alias("n_words")).join(found, "doc_id", "left")
     count = lambda c: F.coalesce(c.cast("long"), F.lit(0).cast("long"))
     return every.select(
         "doc_id", "n_words", count(covered).alias("n_hit"), count(F.size("items")).alias("n_items"), F.sha2(F.coalesce(F.array_join("items", ","), F.lit("")), 256).alias("items_sha256"),
