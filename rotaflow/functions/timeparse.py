@@ -264,11 +264,12 @@ def convert_zone(ts: Column, src: str, dst: str) -> Column:
 
     An ambiguous source time takes the earlier instant; a source time that does
     not exist (skipped by a daylight-saving change) is null, found by converting
-    back and comparing.
+    to universal time and back. Two instants may share a target time, where its clock goes back.
     """
-    out = F.convert_timezone(F.lit(src), F.lit(dst), ts.cast("timestamp_ntz"))
-    back = F.convert_timezone(F.lit(dst), F.lit(src), out)
-    return F.when(back == ts.cast("timestamp_ntz"), out)
+    local = ts.cast("timestamp_ntz")
+    instant = F.convert_timezone(F.lit(src), F.lit("UTC"), local)
+    back = F.convert_timezone(F.lit("UTC"), F.lit(src), instant)
+    return F.when(back == local, F.convert_timezone(F.lit("UTC"), F.lit(dst), instant))
 
 
 def from_serial(serial: Column) -> Column:

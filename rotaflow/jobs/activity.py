@@ -9,6 +9,8 @@ from rotaflow.jobs.common import Workforce
 from rotaflow.plans import adherence, daily, schedules, states
 from rotaflow.sources.tables import Tables
 from rotaflow.plans.schedules import DAY_COLUMNS
+from rotaflow.sources.loads import Loads
+from rotaflow.sources.scratch import new_folder
 from rotaflow.sources.sinks import write_periods
 
 
@@ -173,7 +175,7 @@ def write_state_log(spark: SparkSession, tables_dir: str, out_path: str) -> None
 
 def write_schedule_days(spark: SparkSession, tables_dir: str, out_path: str) -> None:
     """Writes scheduled days by week, replacing only the weeks present in the input."""
-    write_periods(schedule_day_build(spark, tables_dir), out_path, "date", period="week")
+    write_periods(schedule_day_build(spark, tables_dir), out_path, "date", period="week", keys=["agent_id", "date"])
 
 
 def write_slot_adherence(spark: SparkSession, tables_dir: str, out_path: str) -> None:
@@ -184,3 +186,21 @@ def write_slot_adherence(spark: SparkSession, tables_dir: str, out_path: str) ->
 def write_activity_days(spark: SparkSession, tables_dir: str, out_path: str) -> None:
     """Writes the daily activity report by week, replacing only the weeks present in the input."""
     write_periods(activity_day_build(spark, tables_dir), out_path, "business_date", period="week", keys=["email", "business_date"])
+
+
+def load_state_log(spark: SparkSession, tables_dir: str, folder: str) -> DataFrame:
+    """Adds new exports of the state log to the table in ``folder``; counts of all loaded exports.
+
+    Exports that are loaded already are skipped, and a load that stops midway leaves the table as it was.
+    """
+    return states.load_exports(Workforce(spark, tables_dir).raw_states, Loads(spark, folder))
+
+
+def state_log_increments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each export of the state log adds, loaded into a table of its own."""
+    return load_state_log(spark, tables_dir, new_folder(spark))
+
+
+def client_clock_adherence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Adherence per LOB and half hour, on the local and on the client's clock."""
+    return adherence.client_clock(slot_adherence(spark, tables_dir), Tables(spark, tables_dir).employees)

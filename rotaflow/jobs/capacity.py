@@ -47,4 +47,4 @@ def billable_hours_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def write_billable_hours(spark: SparkSession, tables_dir: str, out_path: str) -> None:
     """Writes daily billing partitioned by month, replacing only the months present."""
-    write_periods(billable_hours_daily(spark, tables_dir), out_path, "date", period="month")
+    write_periods(billable_hours_daily(spark, tables_dir), out_path, "date", period="month", keys=["date", "lob", "site"])

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from rotaflow.jobs.common import Workforce
 from rotaflow.plans import contacts as C
-from rotaflow.plans import fact, kpis
+from rotaflow.plans import adherence, fact, groupings, kpis
 from rotaflow.plans.headcount import DEFAULT_SPAN, Span, headcount_days
+from rotaflow.sources.scratch import new_folder
 from rotaflow.sources.sinks import write_periods
 from rotaflow.sources.tables import Tables
 
@@ -107,3 +108,30 @@ def contact_fact_build(spark: SparkSession, tables_dir: str) -> DataFrame:
 def write_contact_fact(spark: SparkSession, tables_dir: str, out_path: str) -> None:
     """Writes the contact fact by month; stored contacts that the input doesn't have stay."""
     write_periods(contact_fact_build(spark, tables_dir), out_path, "business_date", period="month", keys=C.CONTACT_KEY)
+
+
+def contact_arrival_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each agent was doing when a contact reached them."""
+    w = Workforce(spark, tables_dir)
+    return C.arrival_states(w.t.contacts, w.states)
+
+
+def write_kpi_partials(spark: SparkSession, tables_dir: str, out_path: str) -> None:
+    """Writes the table from which ``groupings.kpis_by`` answers any grouping, by month."""
+    t = Tables(spark, tables_dir)
+    rows = groupings.kpi_partials(t.contacts, t.employees)
+    write_periods(rows, out_path, "month", period="month", partition_col="stored_month", keys=["conversation_id", *groupings.DIMENSIONS])
+
+
+def kpi_by_grouping(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The contact KPIs from the whole centre to one agent's month, all from one stored table."""
+    folder = new_folder(spark)
+    write_kpi_partials(spark, tables_dir, folder)
+    return groupings.kpis_by(spark.read.parquet(folder))
+
+
+def team_month_review(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly review of every team lead's team."""
+    w = Workforce(spark, tables_dir)
+    slots = adherence.slot_adherence(w.schedule_slots, w.activity_slots, w.employees)
+    return groupings.team_month_review(slots, w.t.contacts, w.employees, headcount_days(w.employees, w.t.staffing_changes))

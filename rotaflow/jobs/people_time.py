@@ -103,4 +103,4 @@ def attendance_day_build(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def write_attendance(spark: SparkSession, tables_dir: str, out_path: str) -> None:
     """Writes daily attendance partitioned by month, replacing only the months present."""
-    write_periods(attendance_code(spark, tables_dir), out_path, "day", period="month")
+    write_periods(attendance_code(spark, tables_dir), out_path, "day", period="month", keys=["employee_id", "day"])

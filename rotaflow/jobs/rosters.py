@@ -66,4 +66,9 @@ def roster_trace(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def write_roster_days(spark: SparkSession, tables_dir: str, out_path: str) -> None:
     """Writes roster days partitioned by week, replacing only the weeks present in the input."""
-    write_periods(roster_day_build(spark, tables_dir), out_path, "day", period="week")
+    write_periods(roster_day_build(spark, tables_dir), out_path, "day", period="week", keys=["employee_id", "day"])
+
+
+def swap_steps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every agent's shift before and after each applied swap and shift change."""
+    return R.swap_steps(_days(spark, tables_dir), Tables(spark, tables_dir).roster_requests)

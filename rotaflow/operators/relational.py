@@ -201,16 +201,6 @@ def asof_by_day(
     return days.join(expanded, on=[key, day], how="left")
 
 
-def band_lookup(values: DataFrame, bands: DataFrame, on: Sequence[str], value: str, lower: str, score: str, out: str) -> DataFrame:
-    """Score of the band with the greatest lower bound ``<= value`` (theta join on a small band table)."""
-    keyed = values.withColumn("__rid", F.monotonically_increasing_id())
-    j = keyed.join(bands.select(*on, lower, score), on=list(on), how="left").filter(
-        F.col(lower).isNull() | (F.col(lower) <= F.col(value))
-    )
-    best = j.groupBy("__rid").agg(F.max_by(F.col(score), F.col(lower)).alias(out))
-    return keyed.join(best, on="__rid", how="left").drop("__rid")
-
-
 # --------------------------------------------------------------------- unions
 
 def union_tagged(frames: Mapping[str, DataFrame], tag: str = "source") -> DataFrame:
@@ -301,20 +291,17 @@ def audit_and_patch(df: DataFrame, corrections: DataFrame, key: str, column: str
 
 
 def asof_join(left: DataFrame, right: DataFrame, by: Sequence[str], left_on: str, right_on: str, value_cols: Sequence[str], block: Column | None = None) -> DataFrame:
-    """For each left row, the latest right row at or before ``left_on`` within ``by``.
+    """For each left row, ``value_cols`` of the latest right row at or before ``left_on`` within ``by``.
 
-    Both sides are stacked and the right values filled down in time order per
-    ``by`` with the skew-safe block scan (default block: the calendar day), so no
+    The values come from that one row, its nulls included. ``right`` has one row per ``by`` and time. Both sides are
+    stacked and the right rows carried forward with the block scan (default block: the calendar day), so no
     key's whole history meets in one task. The left row count is kept.
     """
     from rotaflow.operators.ordered import fill_down
 
     by = list(by)
-    l2 = left.withColumn("__side", F.lit(1)).withColumn("__t", F.col(left_on)).withColumn("__lid", F.monotonically_increasing_id())
-    r2 = right.select(*by, F.col(right_on).alias("__t"), *[F.col(c).alias(f"__r_{c}") for c in value_cols]).withColumn(
-        "__side", F.lit(0)).withColumn("__present", F.lit(True))
-    u = l2.unionByName(r2, allowMissingColumns=True)
-    blk = block if block is not None else F.col("__t").cast("date")
-    filled = fill_down(u, by, ["__t", "__side", "__lid"], [f"__r_{c}" for c in value_cols], blk)
-    out = filled.filter(F.col("__side") == 1)
-    return out.select(*left.columns, *[F.col(f"__r_{c}").alias(c) for c in value_cols])
+    asked = left.select(*by, F.col(left_on).alias("__t"), F.struct(*left.columns).alias("__left"), F.lit(1).alias("__side"))
+    known = right.select(*by, F.col(right_on).alias("__t"), F.struct(*value_cols).alias("__right"), F.lit(0).alias("__side"))
+    both = asked.unionByName(known, allowMissingColumns=True)
+    filled = fill_down(both, by, ["__t", "__side"], ["__right"], F.col("__t").cast("date") if block is None else block)
+    return filled.where("__side = 1").select("__left.*", *[F.col("__right").getField(c).alias(c) for c in value_cols])

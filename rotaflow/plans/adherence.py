@@ -10,8 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rotaflow.functions.timeparse import convert_zone, slot_label
 from rotaflow.operators.intervals import split_into_slots
-from rotaflow.plans.people import directory_by_agent, directory_by_email
+from rotaflow.plans.people import directory_by_agent, directory_by_email, lob_by
 from rotaflow.plans.states import counts_productive
 
 SLOT_HOURS = 0.5
@@ -117,3 +118,20 @@ def adherence_gaps(sched_slots: DataFrame, act_slots: DataFrame, employees: Data
         "agent_id", "slot_start", "class", s.alias("scheduled_min"), a.alias("actual_min"), gap.alias("gap_min"),
         F.when(gap > tolerance_min, "Over").when(gap < -tolerance_min, "Under").otherwise("Matched").alias("label"),
     ).filter((F.col("scheduled_min") > 0) | (F.col("actual_min") > 0))
+
+
+def client_clock(slots: DataFrame, employees: DataFrame, local: str = "Asia/Ho_Chi_Minh", client: str = "America/Los_Angeles") -> DataFrame:
+    """Adherence per LOB and half hour, with the time on the client's clock beside the local one.
+
+    A client's day has 46 or 50 half hours when its clock changes; two rows share a client time when it goes back.
+    """
+    per = slots.join(lob_by(employees, "agent_id"), "agent_id", "left").groupBy(F.coalesce("lob", F.lit("Unknown")).alias("lob"), "slot_start").agg(
+        F.count_distinct("agent_id").alias("agents"),
+        *(F.sum(f"{kind}_h").alias(name) for kind, name in (("scheduled_productive", "scheduled_h"), ("actual_productive", "actual_h"), ("adherent", "adherent_h"))),
+    )
+    start = convert_zone(F.col("slot_start"), local, client)
+    return per.withColumn("client_start", start).select(
+        "lob", "slot_start", "client_start", F.to_date("client_start").alias("client_date"),
+        slot_label(F.col("slot_start")).alias("local_label"), slot_label(F.col("client_start")).alias("client_label"),
+        "agents", "scheduled_h", "actual_h", "adherent_h",
+    )

@@ -13,7 +13,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rotaflow.operators.relational import dedupe_by
+from rotaflow.functions.text import email_key
+from rotaflow.functions.timeparse import exact_seconds, micros_since_epoch
+from rotaflow.operators.relational import asof_join, dedupe_by
 from rotaflow.plans.people import directory_by_email
 
 CONTACT_KEY = ["conversation_id", "email", "joined"]
@@ -158,3 +160,18 @@ def survey_answers(survey: DataFrame) -> DataFrame:
         F.max_by(F.col("answer"), F.when(q == "comment", F.struct("answered_at", "answer"))).alias("raw_comment"),
     )
     return per.select("conversation_id", "resolved", clean_comment(F.col("raw_comment")).alias("comment"))
+
+
+def arrival_states(contacts: DataFrame, states: DataFrame) -> DataFrame:
+    """What each agent was doing when a contact reached them: the last state they had begun by then, however long ago.
+
+    Of states that begin together the longest counts, then the first by name of state and queue.
+    """
+    asked = contacts.select("conversation_id", email_key(F.col("email")).alias("email"), "joined").distinct()
+    order = F.struct((-micros_since_epoch(F.col("end"))).alias("e"), F.col("state").alias("state"), F.col("queue").isNull().alias("n"), F.col("queue").alias("queue"), F.col("end").alias("end"))
+    begun = states.groupBy("email", F.col("start").alias("state_start")).agg(F.min(order).alias("s")).select("email", "state_start", "s.state", "s.queue", "s.end")
+    found = asof_join(asked, begun, ["email"], "joined", "state_start", ["state", "queue", "state_start", "end"])
+    return found.select(
+        *CONTACT_KEY, "state", "queue", "state_start", (F.col("joined") < F.col("end")).alias("in_force"),
+        exact_seconds(F.col("state_start"), F.col("joined")).alias("since_s"),
+    )

@@ -236,3 +236,63 @@ def weekly_role_forecast(days: DataFrame, span: Span = DEFAULT_SPAN) -> DataFram
     long = d.select("employee_id", "site", F.date_format("day", "'w'yyyy_MM_dd").alias("week"), label.alias("label"))
     names = [m.strftime("w%Y_%m_%d") for m in mondays]
     return long.groupBy("employee_id", "site").pivot("week", names).agg(F.first("label"))
+
+
+ASSOCIATES = ["Associate I", "Associate II", "Senior Associate"]
+#: Role rules in order: designations (null: any), whether the status must be Active, its exact text, LOB, part of the stage, and the
+#: label, in which {lob} and {designation} stand for the employee's own.
+ROLE_RULES = [
+    (1, None, None, "Transfer", None, None, "Transferred"),
+    (2, ASSOCIATES, False, None, None, None, "{lob} Termed"),
+    (3, None, False, None, None, None, "Termed"),
+    (4, ASSOCIATES, None, None, "Escalations", "Production", "Escalation Task"),
+    (5, ASSOCIATES, None, None, None, "Training", "{lob} Training"),
+    (6, ASSOCIATES, None, None, None, "Extended Nesting", "{lob} Renesting"),
+    (7, ASSOCIATES, None, None, None, "Nesting", "{lob} Nesting"),
+    (8, ASSOCIATES, None, None, None, None, "{lob}"),
+    (9, None, None, None, None, None, "{designation}"),
+]
+RULE_COLUMNS = "rule_no int, designations array<string>, active boolean, status string, lob string, stage string, label string"
+
+
+def coming_mondays(employees: DataFrame, days: int = 45) -> Span:
+    """From the first Monday after the latest export to the last one within ``days`` days."""
+    exported = employees.agg(F.to_date(F.max("exported_at"))).first()[0] or DEFAULT_SPAN.end
+    first = exported + timedelta(days=7 - exported.weekday())
+    return Span(first, first + timedelta(days=(exported + timedelta(days=days) - first).days // 7 * 7))
+
+
+def role_forecast(employees: DataFrame, changes: DataFrame, rules: DataFrame | None = None, span: Span | None = None) -> DataFrame:
+    """``(employee_id, week_start, rule_no, role)``: each employee's role label on every coming Monday.
+
+    ``rules`` is a table like ``ROLE_RULES``; the first rule that fits gives the label. Employees share few combinations of designation, LOB,
+    status and stage, so the rules are tried on each combination once and the labels joined back. Without a rule that fits the role is null.
+    """
+    span = span or coming_mondays(employees)
+    rules = employees.sparkSession.createDataFrame(ROLE_RULES, RULE_COLUMNS) if rules is None else rules
+    days = headcount_days(employees, changes, span).where(F.col("day").isin(span.mondays()))
+    traits = ["designation", "lob", "status", "stage"]
+    days = days.select("employee_id", F.col("day").alias("week_start"), "designation", "lob", "status", lifecycle_stage().alias("stage"))
+    r = lambda c: F.col(f"rule.{c}")
+    fits = [
+        r("designations").isNull() | F.array_contains(r("designations"), F.col("designation")),
+        r("active").isNull() | (r("active") == F.coalesce(F.col("status") == "Active", F.lit(False))),
+        *(r(c).isNull() | F.coalesce(F.col(c) == r(c), F.lit(False)) for c in ("status", "lob")),
+        r("stage").isNull() | F.coalesce(F.contains(F.col("stage"), r("stage")), F.lit(False)),
+    ]
+    kinds = days.select(*traits).distinct().withColumn("all", F.lit(1))
+    listed = rules.groupBy(F.lit(1).alias("all")).agg(F.collect_list(F.struct(*rules.columns)).alias("rules"))
+    tried = kinds.join(listed, "all").select(*traits, F.explode("rules").alias("rule"))
+    for fit in fits:
+        tried = tried.where(fit)
+    first = tried.groupBy(*traits).agg(F.min(F.struct("rule.rule_no", "rule.label")).alias("rule"))
+    role = F.replace(F.replace(F.col("rule.label"), F.lit("{lob}"), F.coalesce("k_lob", F.lit(""))), F.lit("{designation}"), F.coalesce("k_designation", F.lit("")))
+    labels = first.select(*(F.col(c).alias(f"k_{c}") for c in traits), "rule").select("*", F.col("rule.rule_no").alias("rule_no"), role.alias("role"))
+    same = [F.col(c).eqNullSafe(F.col(f"k_{c}")) for c in traits]
+    return days.join(labels, same, "left").select("employee_id", "week_start", "rule_no", "role")
+
+
+def role_matrix(forecast: DataFrame, span: Span) -> DataFrame:
+    """One row per employee with a column for every Monday."""
+    weeks = [m.isoformat() for m in span.mondays()]
+    return forecast.groupBy("employee_id").pivot("week_start", weeks).agg(F.first("role"))

@@ -30,7 +30,7 @@ def current_records(employees: DataFrame) -> DataFrame:
     return dedupe_by(
         recs,
         ["employee_id"],
-        [_active_rank(), F.col("exported_at"), F.col("lob"), F.col("email"), F.col("agent_id")],
+        [_active_rank(), F.col("exported_at"), F.col("last_working_day"), F.col("lob"), F.col("email"), F.col("agent_id")],
     )
 
 
@@ -62,3 +62,10 @@ def directory_by_agent(employees: DataFrame) -> DataFrame:
         [_active_rank(), F.col("exported_at"), F.col("employee_id"), F.col("lob")],
     )
     return picked.drop("exported_at")
+
+
+def lob_by(employees: DataFrame, key: str) -> DataFrame:
+    """The LOB of each ``email`` or ``agent_id``: an Active record first, then the latest last working day, then the smallest LOB."""
+    value = email_key(F.col("email")) if key == "email" else F.col(key)
+    order = F.struct(-_active_rank(), -F.unix_date(F.coalesce("last_working_day", F.lit("0001-01-01").cast("date"))), F.col("lob").alias("lob"))
+    return employees.select(value.alias(key), order.alias("o")).where(F.col(key).isNotNull()).groupBy(key).agg(F.min("o")["lob"].alias("lob"))

@@ -64,7 +64,7 @@ by_agent AS (
 current_emp AS (
   SELECT * EXCLUDE (rn) FROM (
     SELECT *, row_number() OVER (PARTITION BY employee_id
-             ORDER BY (status = 'Active') DESC NULLS LAST, exported_at DESC NULLS LAST, lob DESC NULLS LAST, email DESC NULLS LAST) AS rn
+             ORDER BY (status = 'Active') DESC NULLS LAST, exported_at DESC NULLS LAST, last_working_day DESC NULLS LAST, lob DESC NULLS LAST, email DESC NULLS LAST) AS rn
     FROM emp WHERE employee_id IS NOT NULL) WHERE rn = 1
 )"""
 
@@ -635,7 +635,7 @@ ex0 AS (
   SELECT s.email, s.date AS business_date, s.target_h, s.training_h AS sched_training_h, s.shift_start, s.shift_end,
          a.first_start, a.last_end, coalesce(a.break_s, 0) AS break_s, coalesce(a.lunch_s, 0) AS lunch_s,
          coalesce(a.breaks, 0) AS breaks, coalesce(a.productive_s, 0) / 3600.0 AS productive_h,
-         coalesce(a.training_s, 0) / 3600.0 AS training_h, coalesce(st.stage = 'Nesting', false) AS nesting
+         coalesce(a.training_s, 0) / 3600.0 AS training_h, coalesce(contains(st.stage, 'Nesting'), false) AS nesting
   FROM (SELECT *, open_h + extra_h AS target_h FROM sched_email) s
   LEFT JOIN activity_days a ON a.email = s.email AND a.business_date = s.date
   LEFT JOIN by_email e ON e.email_key = s.email

@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 from rotaflow.functions.timeparse import at_seconds
 from rotaflow.operators.graph import connected_components
 from rotaflow.operators.relational import dedupe_by
+from rotaflow.sources.scratch import stored
 
 WEEKDAYS = ("mon", "tue", "wed", "thu", "fri", "sat", "sun")
 OFF_CODES = ("OFF", "WO", "-")
@@ -216,6 +217,9 @@ def swap_chains(requests: DataFrame) -> DataFrame:
     )
 
 
+#: The order in which one day's requests apply.
+REQUEST_ORDER = ["submitted_at", "agent_id", "kind", "partner_agent_id", "requested_code"]
+
 _APPLY_SCHEMA = T.StructType([
     T.StructField("agent_id", T.LongType()),
     T.StructField("day", T.DateType()),
@@ -232,7 +236,7 @@ def _apply_group(reqs: pd.DataFrame, roster: pd.DataFrame) -> pd.DataFrame:
     before = dict(zip(roster["agent_id"].astype("int64"), roster["code"]))
     cur = dict(before)
     touched = set()
-    reqs = reqs.sort_values(["submitted_at", "agent_id"], kind="mergesort")
+    reqs = reqs.sort_values(REQUEST_ORDER, kind="mergesort")
     for r in reqs.itertuples(index=False):
         a = int(r.agent_id)
         if r.kind == "SWAP":
@@ -272,6 +276,42 @@ def apply_swaps(days: DataFrame, requests: DataFrame) -> DataFrame:
     )
 
 
+def _replay(steps: pd.DataFrame, roster: pd.DataFrame) -> pd.DataFrame:
+    """Every agent's code before and after each step of one connected group on one day."""
+    out = []
+    held = dict(zip(roster["agent_id"], roster["code"]))
+    for r in steps.sort_values("step").itertuples(index=False):
+        if r.kind == "SWAP":
+            a, b = int(r.agent_id), int(r.partner_agent_id)
+            out += [(r.day, r.step, x, r.kind, y, held[x], held[y]) for x, y in dict([(a, b), (b, a)]).items()]
+            held[a], held[b] = held[b], held[a]
+        else:
+            new = None if pd.isna(r.requested_code) else r.requested_code
+            out.append((r.day, r.step, int(r.agent_id), r.kind, None, held[r.agent_id], new))
+            held[r.agent_id] = new
+    return pd.DataFrame(out, columns=["day", "step", "agent_id", "request_type", "other_agent_id", "code_before", "code_after"]).astype({"other_agent_id": "Int64"})
+
+
+def swap_steps(days: DataFrame, requests: DataFrame) -> DataFrame:
+    """Every applied swap and shift change in order, with each agent's code before and after it.
+
+    Steps number the day's applied requests. A request that names an agent without a roster row that day is skipped. As
+    in ``apply_swaps``, only agents who trade with one another that day share a task.
+    """
+    roster = dedupe_by(days.where("agent_id is not null").select("agent_id", "day", "code", "employee_id"), ["agent_id", "day"], [F.col("employee_id"), F.col("code")]).drop("employee_id")
+    asked = swap_requests(requests).where("kind != 'SWAP' or partner_agent_id is not null")
+    asked = asked.withColumn("partner", F.when(F.col("kind") == "SWAP", F.col("partner_agent_id")).otherwise(F.col("agent_id")))
+    on_roster = roster.select("day", "agent_id")
+    applied = asked.join(on_roster, ["day", "agent_id"], "left_semi").join(on_roster.withColumnRenamed("agent_id", "partner"), ["day", "partner"], "left_semi")
+    applied = stored(applied.withColumn("step", F.row_number().over(Window.partitionBy("day").orderBy(*REQUEST_ORDER))))
+    groups = stored(connected_components(applied, ["day"], "agent_id", "partner").withColumnRenamed("node", "agent_id"))
+    steps = applied.join(groups, ["day", "agent_id"])
+    own = groups.select(*(F.col(c).alias(c) for c in groups.columns))  # cogroup needs columns of its own
+    held = roster.join(own, ["day", "agent_id"])
+    schema = "day date, step int, agent_id long, request_type string, other_agent_id long, code_before string, code_after string"
+    return steps.groupBy("day", "component").cogroup(held.groupBy("day", "component")).applyInPandas(_replay, schema)
+
+
 def master_roster(days: DataFrame, employees: DataFrame, gap_days: int = 7) -> DataFrame:
     """One continuous roster per agent: blanks inside become OFF, a trailing run of at least
     ``gap_days`` blanks marks a termination (TERM from its first day), leading blanks stay,

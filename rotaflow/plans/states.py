@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 from rotaflow.functions.numbers import parse_int_text
 from rotaflow.functions.text import email_key
 from rotaflow.functions.timeparse import parse_timestamp, seconds_between
+from rotaflow.sources.loads import Loads
+from rotaflow.sources.scratch import stored
 
 MAX_STATE_SECONDS = 36_000  # a state of 10 h or more is an export fault
 
@@ -78,3 +80,34 @@ def counts_productive(state: Column | None = None, productive: Column | None = N
     state = F.col("state") if state is None else state
     productive = F.col("productive") if productive is None else productive
     return F.coalesce(productive, F.lit(False)) & ~state.isin(*NEVER_PRODUCTIVE)
+
+
+EXPORT_COUNTS = ["row_count", "quarantined", "new_intervals", "known_intervals"]
+
+
+def load_exports(raw: DataFrame, loads: Loads) -> DataFrame:
+    """Adds the state log's exports that ``loads`` doesn't have yet, and returns the counts of all loaded ones by date.
+
+    An export is what was exported on one date. All new exports are loaded at once: an interval belongs to the first
+    of them that holds it, unless it is stored already. Only stored months that the new exports reach into are read.
+    """
+    typed = typed_states(raw).withColumn("export", F.col("exported_at").cast("date"))
+    done = loads.record()
+    if done is not None:
+        typed = typed.join(done.select("export"), "export", "left_anti")
+    rows = stored(typed.select("export", "reason", *STATE_COLUMNS))
+    if not rows.isEmpty():
+        clean = rows.where("reason is null").select("export", *STATE_COLUMNS).distinct()
+        seen = clean.withColumn("held", F.lit(False))
+        if (old := loads.rows()) is not None:
+            months = clean.select(F.trunc("start", "month").alias("month")).distinct()
+            old = old.join(months, "month", "left_semi").select(*STATE_COLUMNS, F.lit(None).cast("date").alias("export"), F.lit(True).alias("held"))
+            seen = seen.unionByName(old)
+        new = seen.groupBy(*STATE_COLUMNS).agg(F.min("export").alias("export"), F.bool_or("held").alias("held")).where("not held").drop("held")
+        new = stored(new)
+        counts = rows.groupBy("export").agg(F.count("*").alias("row_count"), F.count("reason").alias("quarantined"))
+        for part, name in ((clean, "intervals"), (new, "new_intervals")):
+            counts = counts.join(part.groupBy("export").agg(F.count("*").alias(name)), "export", "left")
+        counts = counts.na.fill(0).withColumn("known_intervals", F.col("intervals") - F.col("new_intervals"))
+        loads.add(new.drop("export"), "start", counts.select("export", *EXPORT_COUNTS))
+    return loads.record().select(F.col("export").alias("export_date"), *EXPORT_COUNTS)

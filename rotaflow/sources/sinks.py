@@ -44,10 +44,11 @@ def write_periods(
     """
     pcol = partition_col or f"{period}_start"
     out = df.withColumn(pcol, period_column(F.col(date_col), period))
-    if keys and (old := _existing(df.sparkSession, path, fmt)) is not None:
+    if keys and (old := stored_table(df.sparkSession, path, fmt)) is not None:
         new = out.select(*(F.col(k).alias(f"new_{k}") for k in keys)).distinct()
         same = reduce(Column.__and__, (F.col(k).eqNullSafe(F.col(f"new_{k}")) for k in keys))
-        held = old.join(out.select(pcol).distinct(), pcol, "left_semi").join(new, same, "left_anti")
+        periods = out.select(F.col(pcol).alias("new_period")).distinct()
+        held = old.join(periods, F.col(pcol).eqNullSafe(F.col("new_period")), "left_semi").join(new, same, "left_anti")
         out = stored(out.unionByName(held.select(out.columns)))  # Spark can't read what it replaces
     (
         out.hint("rebalance", pcol)
@@ -59,7 +60,8 @@ def write_periods(
     )
 
 
-def _existing(spark: SparkSession, path: str, fmt: str) -> DataFrame | None:
+def stored_table(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame | None:
+    """The table in ``path``, or None where nothing was written yet."""
     folder = spark._jvm.org.apache.hadoop.fs.Path(path)
     exists = folder.getFileSystem(spark._jsc.hadoopConfiguration()).exists(folder)
     return spark.read.format(fmt).load(path) if exists else None
