@@ -16,8 +16,8 @@ from rotaflow.llm.repeats import may_repeat, ranges, repeated_keys, whole_keys
 from rotaflow.operators.graph import connected_components
 from rotaflow.sources.scratch import stored
 
-#: Counters that order shingles by how common they are.
-COUNTERS = 1 << 22
+#: Counters that order shingles by how common they are: the fewest, and the most that a task holds.
+COUNTERS, MOST_COUNTERS = 1 << 22, 1 << 24
 #: Shingles that a task joins in memory; larger regions are first thinned out over the cluster, then joined in blocks.
 REGION = 4_000_000
 #: Documents, and shingles in them, of a group that a task compares by outlines.
@@ -64,14 +64,15 @@ def may_link(n: np.ndarray, outlines: list[bytes], percent: int) -> np.ndarray:
     return component
 
 
-def _commonness(docs: DataFrame, words: int) -> Broadcast:
-    """How often shingles occur, on a logarithmic scale and summed over those that share a counter."""
-    rows = COUNTERS >> 14
+def _commonness(docs: DataFrame, words: int, expected: int) -> Broadcast:
+    """How often shingles occur, on a logarithmic scale and summed over those that share a counter: up to four of ``expected`` ones while ``MOST_COUNTERS`` allow it."""
+    counters = min(MOST_COUNTERS, max(COUNTERS, 1 << (expected // 4).bit_length()))
+    rows = counters >> 14
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(COUNTERS, np.uint32)
+        counts = np.zeros(counters, np.uint32)
         for t in windows.texts(batches):
-            np.add.at(counts, (np.concatenate(shingle_sets(t, words)) & np.uint64(COUNTERS - 1)).astype(np.int64), 1)
+            np.add.at(counts, (np.concatenate(shingle_sets(t, words)) & np.uint64(counters - 1)).astype(np.int64), 1)
         if counts.any():
             small = counts.astype(np.min_scalar_type(counts.max())).reshape(rows, -1)
             yield pa.RecordBatch.from_pydict({"slice": pa.array(range(rows), pa.int32()), "counts": [zlib.compress(x.tobytes(), 1) for x in small]})
@@ -110,14 +111,14 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     Ids are integers; repeated rows are copies. An empty table gives no rows, and other columns are ignored.
     """
     docs = windows.in_small_batches(docs.select("doc_id", "text"))
-    levels = _commonness(docs, words)
+    length = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    levels = _commonness(docs, words, length // 6)
 
     def first(own: np.ndarray) -> np.ndarray:
         """The rarest shingles, of which a linked set must share one."""
-        level = levels.value[(own & np.uint64(COUNTERS - 1)).astype(np.int64)]
+        level = levels.value[(own & np.uint64(len(levels.value) - 1)).astype(np.int64)]
         return own[np.lexsort((own, level))[: len(own) - -(-len(own) * percent // 100) + 1]]
 
-    length = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     again = repeated_keys(docs, lambda t: np.concatenate([first(s) for s in shingle_sets(t, words)]), length * (100 - percent) // 600)
 
     def shared(own: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
