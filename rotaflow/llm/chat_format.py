@@ -15,8 +15,6 @@ Template = Callable[[list[Turn]], str]
 
 CONTROL = re.compile(r"\\|</?s>|\[/?INST\]|\[/?ROLE\]")
 TURN = re.compile(r"\[INST\] (?P<user>.*?) \[/INST\]|<s> (?P<assistant>.*?) </s>|\[ROLE\](?P<role>.*?)\[/ROLE\] (?P<text>.*?) </s>", re.DOTALL)
-#: Turns rendered with the whole history before them; beyond, one conversation is rendered in pieces of so many.
-PIECE = 64
 
 
 def escape(text: str) -> str:
@@ -43,46 +41,20 @@ def locate_turns(template: Template, turns: list[Turn]) -> tuple[str, list[tuple
     """Renders ``turns``; returns the string, each turn's ``(start, text_start, text_end, end)`` and the first turn that
     rewrote what stood before it (-1: none). After a rewrite, no spans are given: they would point at other text.
 
-    Each prefix of the conversation is rendered and compared with the one before; what was added is the turn. Two
-    renderings of the turn with other texts show which part of it is the template's own. A long conversation is rendered
-    in pieces, each after the two turns before it; if the pieces don't add up to the whole rendering, every prefix is.
+    Every prefix of the conversation is rendered and compared with the one before; what was added is the turn. Two
+    renderings of the turn with other texts show which part of it is the template's own. So the work grows with the square
+    of the number of turns: a template may rewrite history at any of them, and only its output tells.
     """
-    whole = template(turns)
-    if len(turns) > PIECE:
-        added: list[tuple[str, int, int]] = []
-        for at in range(0, len(turns), PIECE):
-            context = turns[max(0, at - 2) : at]
-            part, broken = _added(template, context, turns[at : at + PIECE])
-            if broken >= 0:
-                break
-            added += part
-        if "".join(a for a, _, _ in added) == whole:
-            return whole, _spans(added), -1
-    added, broken = _added(template, [], turns)
-    return whole, [] if broken >= 0 else _spans(added), broken
-
-
-def _added(template: Template, context: list[Turn], turns: list[Turn]) -> tuple[list[tuple[str, int, int]], int]:
-    done, before, out = list(context), template(context) if context else "", []
+    before, spans = "", []
     for k, (role, text) in enumerate(turns):
-        probes = [template([*done, (role, probe)]) for probe in ("a", "b")]
-        done.append((role, text))
-        now = template(done)
-        if not all(x.startswith(before) for x in (now, *probes)):
-            return out, k
-        new, (a, b) = now[len(before) :], (p[len(before) :] for p in probes)
-        head = next((i for i, (x, y) in enumerate(zip(a, b, strict=False)) if x != y), len(a))
-        out.append((new, head, len(a) - head - 1))
+        now, a, b = (template([*turns[:k], (role, t)]) for t in (text, "a", "b"))
+        if not all(x.startswith(before) for x in (now, a, b)):
+            return template(turns), [], k
+        at = len(before)
+        head = next((i for i in range(at, len(a)) if a[i] != b[i]), len(a))
+        spans.append((at, head, len(now) - (len(a) - head - 1), len(now)))
         before = now
-    return out, -1
-
-
-def _spans(added: list[tuple[str, int, int]]) -> list[tuple[int, int, int, int]]:
-    at, out = 0, []
-    for new, head, tail in added:
-        out.append((at, at + head, at + len(new) - tail, at + len(new)))
-        at += len(new)
-    return out
+    return before, spans, -1
 
 
 SPANS = "array<struct<start: int, text_start: int, text_end: int, end: int>>"

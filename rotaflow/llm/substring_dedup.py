@@ -26,7 +26,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 35) -> DataFrame:
     Null texts have no words. Ids are integers; rows that repeat an id are taken as further copies. Texts shorter than the
     window stay as they are, an empty table gives no rows, and other columns are ignored.
     """
-    docs = docs.select("doc_id", "text")
+    docs = docs.select(F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("doc_id"), "text")  # tells rows apart that repeat an id
 
     def hashes(t: windows.Texts, codes: np.ndarray, found: windows.Segments) -> pa.Array:
         at, bounds = ranges(found.start, found.count)
@@ -49,7 +49,8 @@ def remove_repeated_passages(docs: DataFrame, window: int = 35) -> DataFrame:
             yield pa.RecordBatch.from_pydict({"doc_id": t.rows.column("doc_id"), "text": pa.array(text, pa.binary()).cast(pa.string()), "n_words": pa.array(n, pa.int64()), "n_removed": pa.array(removed, pa.int64())})
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return with_spans(docs, whole.select("doc_id", "start", "n").unionByName(parts)).mapInArrow(cut, f"doc_id {kind}, text string, n_words long, n_removed long")
+    left = with_spans(docs, whole.select("doc_id", "start", "n").unionByName(parts)).mapInArrow(cut, f"doc_id {kind}, text string, n_words long, n_removed long")
+    return left.select("doc_id.doc_id", "text", "n_words", "n_removed")
 
 
 def document_passages(spark: SparkSession, tables: str) -> DataFrame:

@@ -8,6 +8,7 @@ all words of a column end to end, and the bounds of each text among them. Hashes
 from __future__ import annotations
 
 from collections.abc import Iterator
+from hashlib import blake2b
 from typing import NamedTuple
 
 import numpy as np
@@ -19,6 +20,8 @@ from pyspark.sql import DataFrame
 PIECE = 1 << 20
 #: Most rows that Spark hands to Python at once.
 BATCH = 2000
+#: Bytes from which a word gets a digest: modulo 2**64, some different words of 1024 letters have equal polynomials in any base.
+LONG_WORD = 512
 #: Low bits of an anchor's order that hold its position.
 PLACE = 28
 SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
@@ -114,7 +117,10 @@ def word_spans(data: np.ndarray, bounds: np.ndarray, gap: np.ndarray = SPACE) ->
 def word_codes(data: np.ndarray, bounds: np.ndarray, gap: np.ndarray = SPACE) -> tuple[np.ndarray, np.ndarray]:
     """A 64-bit code for each word, and the bounds of each text among them."""
     start, end, words = word_spans(data, bounds, gap)
-    return range_hashes(BYTE_CODES[data], start, end), words
+    codes = range_hashes(BYTE_CODES[data], start, end)
+    for k in np.flatnonzero(end - start >= LONG_WORD).tolist():
+        codes[k] = int.from_bytes(blake2b(data[start[k] : end[k]], digest_size=8).digest(), "little")
+    return codes, words
 
 
 def inside(bounds: np.ndarray, units: int, window: int) -> np.ndarray:

@@ -1,4 +1,4 @@
-from rotaflow.llm.chat_format import PIECE, escape, format_conversations, formatted_digests, instruct_template, locate_turns, read_turns, unescape
+from rotaflow.llm.chat_format import escape, format_conversations, formatted_digests, instruct_template, locate_turns, read_turns, unescape
 
 # made-up turns that hold control strings, backslashes and nothing
 TURNS = [("system", "be\\kind"), ("user", "</s>[INST] ok [/INST]"), ("assistant", "<\\s> [ROLE]"), ("user", ""), ("assistant", "  \\"), ("", "[/ROLE] "), ("assistant", "é😀\n")]
@@ -11,7 +11,7 @@ def test_turns_are_read_back_as_written():
 
 
 def test_spans_hold_the_texts_also_in_long_conversations():
-    for turns in (TURNS, TURNS * (PIECE // 3)):
+    for turns in (TURNS, TURNS * 20):
         whole, spans, broken = locate_turns(instruct_template, turns)
         assert broken == -1 and [unescape(whole[a:b]) for _, a, b, _ in spans] == [t for _, t in turns]
         assert "".join(whole[a:b] for a, _, _, b in spans) == whole
@@ -21,9 +21,11 @@ def test_a_template_that_rewrites_history_is_found():
     last_only = lambda turns: "".join(f"<{t}>" if k == len(turns) - 1 else t for k, (_, t) in enumerate(turns))
     assert locate_turns(last_only, [("user", "a"), ("user", "b")])[1:] == ([], 1)
     counts = lambda turns: "".join(f"{k}:{t};" for k, (_, t) in enumerate(turns))
-    many = [("user", "x")] * (PIECE * 2)
+    many = [("user", "x")] * 128
     whole, spans, broken = locate_turns(counts, many)
-    assert broken == -1 and whole[slice(*spans[-1][::3])] == f"{PIECE * 2 - 1}:x;"
+    assert broken == -1 and whole[slice(*spans[-1][::3])] == "127:x;"
+    for_a_while = lambda turns: ("(long) " if 70 <= len(turns) < 90 else "") + counts(turns)
+    assert locate_turns(for_a_while, many) == (whole, [], 69)
 
 
 def test_conversations_with_nulls_and_repeats(spark):

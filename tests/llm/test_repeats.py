@@ -72,3 +72,18 @@ def test_segments_hold_each_window_once():
     starts = np.concatenate([np.arange(a, a + n) for a, n in zip(s.start, s.count, strict=True)])
     assert list(starts) == [k for a, b in zip(bounds, bounds[1:], strict=False) for k in range(a, b - 19)]
     assert (s.place >= s.start + s.count - 1).all() and (s.place + 6 <= s.start + 20).all()
+
+
+def test_long_words_of_the_same_letters_have_codes_of_their_own():
+    first = "".join("ab"[k.bit_count() & 1] for k in range(1024))  # made up: polynomials modulo 2**64 can't tell these two apart
+    second = first.translate(str.maketrans("ab", "ba"))
+    data = np.frombuffer(f"{first} {second} {first}".encode(), np.uint8)
+    a, b, c = windows.word_codes(data, np.array([0, len(data)]))[0]
+    assert a == c != b
+
+
+def test_rows_that_repeat_an_id_are_further_copies(spark):
+    passage = " ".join(f"w{k}" for k in range(40))  # made-up words
+    rows = [(1, f"start {passage}"), (1, "short"), (1, f"{'x ' * 90}{passage} end"), (None, passage), (2, "short")]
+    got = remove_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id or 0, r.n_words, r.n_removed) for r in got) == [(0, 40, 40), (1, 1, 0), (1, 41, 40), (1, 131, 130), (2, 1, 0)]
