@@ -9,10 +9,10 @@ dropped). Distinct-agent counts are made exact and restart-safe this way:
    one per 30-minute window it overlaps;
 2. ``dropDuplicatesWithinWatermark`` keeps each presence once, with state
    bounded by the watermark;
-3. ``foreachBatch`` appends each micro-batch's presence rows under its batch
-   id (an idempotent overwrite, so a replayed batch after a restart replaces
-   its own output instead of adding to it) and refreshes the live counts of
-   the windows the batch touched;
+3. ``foreachBatch`` appends each micro-batch's presence rows by day under its
+   batch id (an idempotent overwrite, so a replayed batch after a restart
+   replaces its own output instead of adding to it) and refreshes the live
+   counts of the days the batch touched, reading no other day;
 4. the counts are a plain ``count(DISTINCT email)`` over the presence table.
 
 ``run_available_now`` drives a query over everything currently in the source
@@ -110,6 +110,14 @@ def _append_batch(path: str) -> Callable[[DataFrame, int], None]:
     return write
 
 
+def _append_by_day(path: str) -> Callable[[DataFrame, int], None]:
+    def write(batch: DataFrame, batch_id: int) -> None:
+        placed = batch.withColumns({"day": F.col("window_start").cast("date"), "batch_id": F.lit(batch_id)})
+        placed.hint("rebalance", "day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day", "batch_id").parquet(path)
+
+    return write
+
+
 # ------------------------------------------------------------------ presence
 
 def presence_rows(clean: DataFrame, lob_dim: DataFrame) -> DataFrame:
@@ -136,16 +144,12 @@ def presence_stream(spark: SparkSession, source: str, employees: DataFrame) -> D
     return p.dropDuplicatesWithinWatermark(["window_start", "site", "lob", "state", "email", "active"])
 
 
-def run_presence(spark: SparkSession, source: str, employees: DataFrame, name: str) -> str:
-    """Runs the presence stream over everything in ``source``; returns the output folder."""
-    folder = run_folder(spark, name)
-    out = os.path.join(folder, "presence")
-    run_available_now(presence_stream(spark, source, employees), name, _append_batch(out), os.path.join(folder, "checkpoint"))
-    return out
-
-
-def read_presence(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).drop("batch_id")
+def run_presence(spark: SparkSession, source: str, employees: DataFrame, name: str, folder: str | None = None) -> DataFrame:
+    """Presence rows of everything in ``source``; a run with the same ``folder`` reads only what has arrived since the last one."""
+    folder = folder or run_folder(spark, name)
+    out, stream = os.path.join(folder, "presence"), presence_stream(spark, source, employees)
+    run_available_now(stream, name, _append_by_day(out), os.path.join(folder, "checkpoint"))
+    return spark.read.schema(stream.schema).parquet(out).select(*stream.columns)
 
 
 def state_counts(presence: DataFrame) -> DataFrame:
@@ -202,8 +206,8 @@ def alerts_stream(spark: SparkSession, source: str) -> DataFrame:
     return a.dropDuplicatesWithinWatermark(keys).select(*ALERT_COLUMNS)
 
 
-def run_alerts(spark: SparkSession, source: str) -> DataFrame:
-    folder = run_folder(spark, "state_alerts")
+def run_alerts(spark: SparkSession, source: str, folder: str | None = None) -> DataFrame:
+    folder = folder or run_folder(spark, "state_alerts")
     out = os.path.join(folder, "alerts")
     run_available_now(alerts_stream(spark, source), "state_alerts", _append_batch(out), os.path.join(folder, "checkpoint"))
     return spark.read.parquet(out).drop("batch_id").select(*ALERT_COLUMNS)
@@ -219,14 +223,21 @@ def start_state_alerts(spark: SparkSession, source: str, out_path: str, checkpoi
 
 def start_live_state_counts(spark: SparkSession, source: str, employees: DataFrame, presence_path: str,
                             live_path: str, checkpoint: str, every: str = "1 minute"):
-    """Production form: keeps presence rows and rewrites the live counts of every day that a batch touched."""
+    """Production form: keeps presence rows by day and rewrites the live counts of every day that a batch touched.
+
+    A batch reads the presence rows of these days only, however long the stream has run.
+    """
+    append = _append_by_day(presence_path)
 
     def batch(df: DataFrame, batch_id: int) -> None:
-        df.write.mode("overwrite").parquet(os.path.join(presence_path, f"batch_id={batch_id}"))
-        touched = df.select(F.col("window_start").cast("date").alias("day")).distinct()
-        all_presence = read_presence(df.sparkSession, presence_path).withColumn("day", F.col("window_start").cast("date"))
-        counts = state_counts(all_presence.join(touched, on="day", how="left_semi").drop("day"))
-        (counts.withColumn("day", F.col("window_start").cast("date")).write.mode("overwrite")
+        df.persist()
+        append(df, batch_id)
+        days = [r["day"] for r in df.select(F.col("window_start").cast("date").alias("day")).distinct().collect()]
+        df.unpersist()
+        if not days:
+            return
+        touched = df.sparkSession.read.option("basePath", presence_path).parquet(*(f"{presence_path}/day={day}" for day in days))
+        (state_counts(touched).withColumn("day", F.col("window_start").cast("date")).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(live_path))
 
     return (
@@ -261,10 +272,10 @@ def long_contacts(batch: DataFrame, lob_dim: DataFrame, limits: dict, default_li
 
 
 def run_long_contact_alerts(spark: SparkSession, source: str, employees: DataFrame, limits: dict | None = None,
-                            default_limit: float = DEFAULT_CONTACT_LIMIT_S, k: int = 25) -> DataFrame:
+                            default_limit: float = DEFAULT_CONTACT_LIMIT_S, k: int = 25, folder: str | None = None) -> DataFrame:
     schema = spark.read.parquet(source).schema
     lob_dim = lob_dimension(employees)
-    folder = run_folder(spark, "long_contact_alerts")
+    folder = folder or run_folder(spark, "long_contact_alerts")
     out = os.path.join(folder, "alerts")
     lims = DEFAULT_CONTACT_LIMITS if limits is None else limits
 

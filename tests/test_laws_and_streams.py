@@ -68,20 +68,17 @@ def test_stream_restart_with_new_file_does_not_double_count(spark, sf001):
     part1.write.parquet(os.path.join(src, "export1"))
     w = Workforce(spark, sf001)
     folder = live.run_folder(spark, "restart_test")
-    out = os.path.join(folder, "presence")
-    ckpt = os.path.join(folder, "checkpoint")
     flat = os.path.join(src, "flat")
     os.makedirs(flat)
     for f in glob.glob(os.path.join(src, "export1", "*.parquet")):
         shutil.copy(f, os.path.join(flat, "a-" + os.path.basename(f)))
-    live.run_available_now(live.presence_stream(spark, flat, w.employees), "restart", live._append_batch(out), ckpt)
+    live.run_presence(spark, flat, w.employees, "restart", folder)
     # a second export arrives; the same query restarts from its checkpoint
     part2.write.parquet(os.path.join(src, "export2"))
     for f in glob.glob(os.path.join(src, "export2", "*.parquet")):
         shutil.copy(f, os.path.join(flat, "b-" + os.path.basename(f)))
-    live.run_available_now(live.presence_stream(spark, flat, w.employees), "restart", live._append_batch(out), ckpt)
-    live.run_available_now(live.presence_stream(spark, flat, w.employees), "restart", live._append_batch(out), ckpt)
-    streamed = live.state_counts(live.read_presence(spark, out))
+    live.run_presence(spark, flat, w.employees, "restart", folder)
+    streamed = live.state_counts(live.run_presence(spark, flat, w.employees, "restart", folder))
     clean = live.typed_states(raw).filter("reason is null").withColumn("event_time", F.col("start").cast("timestamp"))
     batch = live.state_counts(live.presence_rows(clean, live.lob_dimension(w.employees)))
     assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
