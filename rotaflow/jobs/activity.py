@@ -34,28 +34,28 @@ def schedule_slots(spark: SparkSession, tables_dir: str) -> DataFrame:
     return Workforce(spark, tables_dir).schedule_slots
 
 
-def activity_slots(spark: SparkSession, tables_dir: str) -> DataFrame:
+def activity_slots(spark: SparkSession, tables_dir: str, typed_states: str | None = None) -> DataFrame:
     """Clean state intervals cut into 30-minute slot pieces with the agent's LOB."""
-    return Workforce(spark, tables_dir).activity_slots.select(
+    return Workforce(spark, tables_dir, typed_states).activity_slots.select(
         "email", "slot_start", "state", "productive", "lob", "seconds"
     )
 
 
-def slot_adherence(spark: SparkSession, tables_dir: str) -> DataFrame:
+def slot_adherence(spark: SparkSession, tables_dir: str, typed_states: str | None = None) -> DataFrame:
     """Scheduled against actual productive hours per scheduled agent-slot."""
-    w = Workforce(spark, tables_dir)
+    w = Workforce(spark, tables_dir, typed_states)
     return adherence.slot_adherence(w.schedule_slots, w.activity_slots, w.employees)
 
 
-def confirmed_production(spark: SparkSession, tables_dir: str) -> DataFrame:
+def confirmed_production(spark: SparkSession, tables_dir: str, typed_states: str | None = None) -> DataFrame:
     """Production gap and confirmed minutes per agent-slot."""
-    w = Workforce(spark, tables_dir)
+    w = Workforce(spark, tables_dir, typed_states)
     return adherence.confirmed_production(w.schedule_slots, w.activity_slots, w.employees)
 
 
-def adherence_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+def adherence_gaps(spark: SparkSession, tables_dir: str, typed_states: str | None = None) -> DataFrame:
     """Break, lunch and training minutes actual against scheduled per agent-slot."""
-    w = Workforce(spark, tables_dir)
+    w = Workforce(spark, tables_dir, typed_states)
     return adherence.adherence_gaps(w.schedule_slots, w.activity_slots, w.employees)
 
 
@@ -90,67 +90,67 @@ def schedule_file_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     return schedules.file_gaps(Tables(spark, tables_dir).schedule_report)
 
 
-def business_date_assignment(spark: SparkSession, tables_dir: str) -> DataFrame:
+def business_date_assignment(spark: SparkSession, tables_dir: str, typed_states: str | None = None) -> DataFrame:
     """Each clean state interval with the business date of its shift."""
-    return Workforce(spark, tables_dir).dated_states.select("email", "state", "start", "end", "business_date")
+    return Workforce(spark, tables_dir, typed_states).dated_states.select("email", "state", "start", "end", "business_date")
 
 
-def infer_night_shift(spark: SparkSession, tables_dir: str) -> DataFrame:
+def infer_night_shift(spark: SparkSession, tables_dir: str, typed_states: str | None = None) -> DataFrame:
     """Night marks per agent and calendar day inferred from the activity itself."""
-    return daily.infer_night_shift(Workforce(spark, tables_dir).states)
+    return daily.infer_night_shift(Workforce(spark, tables_dir, typed_states).states)
 
 
-def activity_day_build(spark: SparkSession, tables_dir: str) -> DataFrame:
+def activity_day_build(spark: SparkSession, tables_dir: str, typed_states: str | None = None) -> DataFrame:
     """Daily activity report per agent and business date."""
-    return Workforce(spark, tables_dir).activity_days.select(*daily.ACTIVITY_DAY_COLUMNS)
+    return Workforce(spark, tables_dir, typed_states).activity_days.select(*daily.ACTIVITY_DAY_COLUMNS)
 
 
-def daily_exceptions(spark: SparkSession, tables_dir: str) -> DataFrame:
+def daily_exceptions(spark: SparkSession, tables_dir: str, typed_states: str | None = None) -> DataFrame:
     """Excess breaks and lunch, lateness, early leave and worked head per scheduled day."""
-    return Workforce(spark, tables_dir).exceptions.select(*daily.EXCEPTION_COLUMNS)
+    return Workforce(spark, tables_dir, typed_states).exceptions.select(*daily.EXCEPTION_COLUMNS)
 
 
-def daily_conformance(spark: SparkSession, tables_dir: str) -> DataFrame:
+def daily_conformance(spark: SparkSession, tables_dir: str, typed_states: str | None = None) -> DataFrame:
     """Late time over tolerance, conformance ratio and missed hours per scheduled day."""
-    return daily.daily_conformance(Workforce(spark, tables_dir).exceptions)
+    return daily.daily_conformance(Workforce(spark, tables_dir, typed_states).exceptions)
 
 
-def shift_discrepancies(spark: SparkSession, tables_dir: str) -> DataFrame:
+def shift_discrepancies(spark: SparkSession, tables_dir: str, typed_states: str | None = None) -> DataFrame:
     """Agent-days whose worked head disagrees with the schedule."""
-    return daily.shift_discrepancies(Workforce(spark, tables_dir).exceptions)
+    return daily.shift_discrepancies(Workforce(spark, tables_dir, typed_states).exceptions)
 
 
-def tardiness(spark: SparkSession, tables_dir: str) -> DataFrame:
+def tardiness(spark: SparkSession, tables_dir: str, typed_states: str | None = None) -> DataFrame:
     """First login against first scheduled work per scheduled day."""
-    w = Workforce(spark, tables_dir)
+    w = Workforce(spark, tables_dir, typed_states)
     return daily.tardiness(w.activities, w.schedule_days, w.activity_days, w.employees)
 
 
-def avoidance_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
+def avoidance_episodes(spark: SparkSession, tables_dir: str, typed_states: str | None = None) -> DataFrame:
     """Away states followed at once by Available outside scheduled exemptions."""
-    w = Workforce(spark, tables_dir)
+    w = Workforce(spark, tables_dir, typed_states)
     return daily.avoidance_episodes(w.states, w.schedule_slots, w.employees)
 
 
-def rest_compliance(spark: SparkSession, tables_dir: str) -> DataFrame:
+def rest_compliance(spark: SparkSession, tables_dir: str, typed_states: str | None = None) -> DataFrame:
     """Numbered rest sessions with minutes over the allowance."""
-    return daily.rest_compliance(Workforce(spark, tables_dir).states)
+    return daily.rest_compliance(Workforce(spark, tables_dir, typed_states).states)
 
 
-def productivity_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+def productivity_mix(spark: SparkSession, tables_dir: str, typed_states: str | None = None) -> DataFrame:
     """Hours per state class and distinct heads per day, site and LOB."""
-    w = Workforce(spark, tables_dir)
+    w = Workforce(spark, tables_dir, typed_states)
     return daily.productivity_mix(w.states, w.employees)
 
 
-def approx_active_agents(spark: SparkSession, tables_dir: str) -> DataFrame:
+def approx_active_agents(spark: SparkSession, tables_dir: str, typed_states: str | None = None) -> DataFrame:
     """Approximate distinct agents per site and day."""
-    return daily.approx_active_agents(Workforce(spark, tables_dir).states)
+    return daily.approx_active_agents(Workforce(spark, tables_dir, typed_states).states)
 
 
-def non_compliance_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+def non_compliance_report(spark: SparkSession, tables_dir: str, typed_states: str | None = None) -> DataFrame:
     """Weekly compliance per agent: avoidance, adherence gaps, rest excess and lateness."""
-    w = Workforce(spark, tables_dir)
+    w = Workforce(spark, tables_dir, typed_states)
     return daily.non_compliance_report(
         daily.avoidance_episodes(w.states, w.schedule_slots, w.employees),
         adherence.adherence_gaps(w.schedule_slots, w.activity_slots, w.employees),
@@ -178,14 +178,14 @@ def write_schedule_days(spark: SparkSession, tables_dir: str, out_path: str) ->
     write_periods(schedule_day_build(spark, tables_dir), out_path, "date", period="week", keys=["agent_id", "date"])
 
 
-def write_slot_adherence(spark: SparkSession, tables_dir: str, out_path: str) -> None:
+def write_slot_adherence(spark: SparkSession, tables_dir: str, out_path: str, typed_states: str | None = None) -> None:
     """Writes slot adherence by week, replacing only the weeks present in the input."""
-    write_periods(slot_adherence(spark, tables_dir), out_path, "slot_start", period="week", keys=["agent_id", "slot_start"])
+    write_periods(slot_adherence(spark, tables_dir, typed_states), out_path, "slot_start", period="week", keys=["agent_id", "slot_start"])
 
 
-def write_activity_days(spark: SparkSession, tables_dir: str, out_path: str) -> None:
+def write_activity_days(spark: SparkSession, tables_dir: str, out_path: str, typed_states: str | None = None) -> None:
     """Writes the daily activity report by week, replacing only the weeks present in the input."""
-    write_periods(activity_day_build(spark, tables_dir), out_path, "business_date", period="week", keys=["email", "business_date"])
+    write_periods(activity_day_build(spark, tables_dir, typed_states), out_path, "business_date", period="week", keys=["email", "business_date"])
 
 
 def load_state_log(spark: SparkSession, tables_dir: str, folder: str) -> DataFrame:
@@ -201,6 +201,6 @@ def state_log_increments(spark: SparkSession, tables_dir: str) -> DataFrame:
     return load_state_log(spark, tables_dir, new_folder(spark))
 
 
-def client_clock_adherence(spark: SparkSession, tables_dir: str) -> DataFrame:
+def client_clock_adherence(spark: SparkSession, tables_dir: str, typed_states: str | None = None) -> DataFrame:
     """Adherence per LOB and half hour, on the local and on the client's clock."""
-    return adherence.client_clock(slot_adherence(spark, tables_dir), Tables(spark, tables_dir).employees)
+    return adherence.client_clock(slot_adherence(spark, tables_dir, typed_states), Tables(spark, tables_dir).employees)

@@ -110,9 +110,9 @@ def write_contact_fact(spark: SparkSession, tables_dir: str, out_path: str) -> N
     write_periods(contact_fact_build(spark, tables_dir), out_path, "business_date", period="month", keys=C.CONTACT_KEY)
 
 
-def contact_arrival_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+def contact_arrival_state(spark: SparkSession, tables_dir: str, typed_states: str | None = None) -> DataFrame:
     """What each agent was doing when a contact reached them."""
-    w = Workforce(spark, tables_dir)
+    w = Workforce(spark, tables_dir, typed_states)
     return C.arrival_states(w.t.contacts, w.states)
 
 
@@ -130,8 +130,8 @@ def kpi_by_grouping(spark: SparkSession, tables_dir: str) -> DataFrame:
     return groupings.kpis_by(spark.read.parquet(folder))
 
 
-def team_month_review(spark: SparkSession, tables_dir: str) -> DataFrame:
+def team_month_review(spark: SparkSession, tables_dir: str, typed_states: str | None = None) -> DataFrame:
     """Monthly review of every team lead's team."""
-    w = Workforce(spark, tables_dir)
+    w = Workforce(spark, tables_dir, typed_states)
     slots = adherence.slot_adherence(w.schedule_slots, w.activity_slots, w.employees)
     return groupings.team_month_review(slots, w.t.contacts, w.employees, headcount_days(w.employees, w.t.staffing_changes))

@@ -8,7 +8,7 @@ from rotaflow.jobs.common import Workforce
 from rotaflow.plans import attendance as T
 from rotaflow.plans import overtime as O
 from rotaflow.plans import rosters as R
-from rotaflow.plans.headcount import headcount_days
+from rotaflow.plans.headcount import headcount_days, rostered_span
 from rotaflow.sources.sinks import write_periods
 
 
@@ -42,9 +42,9 @@ def holiday_overtime(spark: SparkSession, tables_dir: str) -> DataFrame:
     return O.holiday_overtime(_roster(w), w.t.ot_register)
 
 
-def payable_overtime(spark: SparkSession, tables_dir: str) -> DataFrame:
+def payable_overtime(spark: SparkSession, tables_dir: str, typed_states: str | None = None) -> DataFrame:
     """Productive, payable, payroll and remainder OT hours per employee-day."""
-    w = Workforce(spark, tables_dir)
+    w = Workforce(spark, tables_dir, typed_states)
     return O.payable_overtime(_register_days(w), w.t.ot_register, _roster(w), w.states, w.employees)
 
 
@@ -60,9 +60,9 @@ def reconcile_overtime(spark: SparkSession, tables_dir: str) -> DataFrame:
     return O.reconcile_overtime(_register_days(w), O.payroll_overtime(w.t.payroll_sheet))
 
 
-def overtime_day_build(spark: SparkSession, tables_dir: str) -> DataFrame:
+def overtime_day_build(spark: SparkSession, tables_dir: str, typed_states: str | None = None) -> DataFrame:
     """Registered, holiday, worked, payable and paid OT per employee and business day."""
-    w = Workforce(spark, tables_dir)
+    w = Workforce(spark, tables_dir, typed_states)
     roster = _roster(w)
     days = _register_days(w)
     pay = O.payable_overtime(days, w.t.ot_register, roster, w.states, w.employees)
@@ -74,33 +74,33 @@ def overtime_day_build(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _attendance_inputs(w: Workforce):
     roster = _roster(w)
     overlay = R.overlay_leave(roster, w.t.roster_requests)
-    hc = headcount_days(w.employees, w.t.staffing_changes)
+    hc = headcount_days(w.employees, w.t.staffing_changes, rostered_span(w.t.roster_weeks))
     return hc, overlay, roster
 
 
-def attendance_code(spark: SparkSession, tables_dir: str) -> DataFrame:
+def attendance_code(spark: SparkSession, tables_dir: str, typed_states: str | None = None) -> DataFrame:
     """Leave, weekly off, present or no-show per active employee-day."""
-    w = Workforce(spark, tables_dir)
+    w = Workforce(spark, tables_dir, typed_states)
     hc, overlay, roster = _attendance_inputs(w)
     return T.attendance_code(hc, overlay, roster, w.activity_days, w.employees)
 
 
-def attendance_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
+def attendance_checks(spark: SparkSession, tables_dir: str, typed_states: str | None = None) -> DataFrame:
     """Attendance codes against worked heads and payroll marks, and the head that counts."""
-    w = Workforce(spark, tables_dir)
+    w = Workforce(spark, tables_dir, typed_states)
     shifts = R.effective_shift(_roster(w), w.t.roster_requests)
     marks = O.payroll_marks(w.t.payroll_sheet, w.employees)
-    return T.attendance_checks(attendance_code(spark, tables_dir), shifts, w.exceptions, w.activity_days, marks, w.employees)
+    return T.attendance_checks(attendance_code(spark, tables_dir, typed_states), shifts, w.exceptions, w.activity_days, marks, w.employees)
 
 
-def attendance_day_build(spark: SparkSession, tables_dir: str) -> DataFrame:
+def attendance_day_build(spark: SparkSession, tables_dir: str, typed_states: str | None = None) -> DataFrame:
     """Attendance code, day fractions and a payroll-checked final head per employee-day."""
-    w = Workforce(spark, tables_dir)
+    w = Workforce(spark, tables_dir, typed_states)
     hc, overlay, roster = _attendance_inputs(w)
     marks = O.payroll_marks(w.t.payroll_sheet, w.employees)
     return T.attendance_day(hc, overlay, roster, w.activity_days, w.employees, marks)
 
 
-def write_attendance(spark: SparkSession, tables_dir: str, out_path: str) -> None:
+def write_attendance(spark: SparkSession, tables_dir: str, out_path: str, typed_states: str | None = None) -> None:
     """Writes daily attendance partitioned by month, replacing only the months present."""
-    write_periods(attendance_code(spark, tables_dir), out_path, "day", period="month", keys=["employee_id", "day"])
+    write_periods(attendance_code(spark, tables_dir, typed_states), out_path, "day", period="month", keys=["employee_id", "day"])

@@ -143,10 +143,9 @@ def duet_scores(survey: DataFrame, happy_min: int = 4, surprised_min: int = 3) -
 
 
 def clean_comment(col: Column) -> Column:
-    """Line-start bullets removed, line breaks to spaces, white space collapsed; null when empty."""
-    no_bullets = F.regexp_replace(col, r"(?m)^[ \t]*[•\-]+[ \t]*", "")
-    flat = F.regexp_replace(no_bullets, r"[\r\n]+", " ")
-    return F.nullif(F.trim(F.regexp_replace(flat, r"\s+", " ")), F.lit(""))
+    """One line without the bullets it starts with, white space collapsed; null when empty. Bullets of later lines stay and part the points."""
+    flat = F.trim(F.regexp_replace(col, r"\s+", " "))
+    return F.nullif(F.trim(F.regexp_replace(flat, r"^[•\-]+", "")), F.lit(""))
 
 
 def survey_answers(survey: DataFrame) -> DataFrame:

@@ -43,6 +43,18 @@ class Span:
 DEFAULT_SPAN = Span()
 
 
+def rostered_span(roster_weeks: DataFrame) -> Span:
+    """All days that the rosters cover."""
+    first, last = roster_weeks.agg(F.min("week_start"), F.date_add(F.max("week_start"), 6)).first()
+    return Span(first, last) if first else DEFAULT_SPAN
+
+
+def exported_span(employees: DataFrame, days: int = 42) -> Span:
+    """The last ``days`` whole days before the newest HR export."""
+    exported = employees.agg(F.to_date(F.max("exported_at"))).first()[0]
+    return Span(exported - timedelta(days=days), exported - timedelta(days=1)) if exported else DEFAULT_SPAN
+
+
 def employee_days(records: DataFrame, span: Span = DEFAULT_SPAN) -> DataFrame:
     """Employees x days from the later of induction and the span start to the span end."""
     lo = F.greatest(F.col("induction"), F.lit(span.start))
@@ -226,18 +238,6 @@ def employment_profile(days: DataFrame) -> DataFrame:
     )
 
 
-def weekly_role_forecast(days: DataFrame, span: Span = DEFAULT_SPAN) -> DataFrame:
-    """Employee x Monday matrix of role labels; an exit shows as ``Termed (<exit type>)`` from the exit on."""
-    mondays = span.mondays()
-    d = days.filter(F.col("day").isin(*[F.lit(m) for m in mondays]))
-    label = F.when(
-        F.col("status") != "Active", F.concat(F.lit("Termed ("), F.coalesce(F.col("exit_type"), F.lit("Exit")), F.lit(")"))
-    ).otherwise(F.concat_ws(" ", F.col("role"), F.concat(F.lit("("), lifecycle_stage(), F.lit(")"))))
-    long = d.select("employee_id", "site", F.date_format("day", "'w'yyyy_MM_dd").alias("week"), label.alias("label"))
-    names = [m.strftime("w%Y_%m_%d") for m in mondays]
-    return long.groupBy("employee_id", "site").pivot("week", names).agg(F.first("label"))
-
-
 ASSOCIATES = ["Associate I", "Associate II", "Senior Associate"]
 #: Role rules in order: designations (null: any), whether the status must be Active, its exact text, LOB, part of the stage, and the
 #: label, in which {lob} and {designation} stand for the employee's own.

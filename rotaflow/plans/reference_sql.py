@@ -1224,7 +1224,7 @@ r AS (
   FROM a GROUP BY conversation_id
 )
 SELECT conversation_id, resolved,
-       nullif(trim(regexp_replace(regexp_replace(regexp_replace(raw_comment, '(?m)^[ \\t]*[•\\-]+[ \\t]*', '', 'g'), '[\\r\\n]+', ' ', 'g'), '\\s+', ' ', 'g')), '') AS comment
+       nullif(trim(regexp_replace(regexp_replace(replace(replace(raw_comment, chr(13), ' '), chr(10), ' '), '^\\s*[•\\-]+', ''), '\\s+', ' ', 'g')), '') AS comment
 FROM r"""
 
 ALL_SQL["survey_answers"] = SURVEY_ANSWERS

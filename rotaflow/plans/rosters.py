@@ -313,28 +313,35 @@ def swap_steps(days: DataFrame, requests: DataFrame) -> DataFrame:
 
 
 def master_roster(days: DataFrame, employees: DataFrame, gap_days: int = 7) -> DataFrame:
-    """One continuous roster per agent: blanks inside become OFF, a trailing run of at least
-    ``gap_days`` blanks marks a termination (TERM from its first day), leading blanks stay,
-    and a missing e-mail is taken from HR."""
-    stats = days.groupBy("employee_id").agg(
-        F.min(F.when(F.col("code").isNotNull(), F.col("day"))).alias("first_day"),
-        F.max(F.when(F.col("code").isNotNull(), F.col("day"))).alias("last_day"),
-        F.max("day").alias("end_day"),
+    """One continuous roster per employee, from their first rostered week to the last week of all rosters.
+
+    A week without a row counts as blank. An exit that the roster states, or ``gap_days`` blanks or more at its end, gives TERM until
+    the next code. Other blanks become OFF for agents; those before the first code and those of staff without an agent id stay
+    blank. A missing e-mail is taken from HR.
+    """
+    leaves = F.contains(F.col("code"), F.lit("TERM"))
+    worked = F.when(F.col("code").isNotNull() & ~leaves, F.col("day"))
+    newest = lambda c: F.max_by(c, F.when(F.col(c).isNotNull(), F.col("day"))).alias(f"own_{c}")
+    people = days.groupBy("employee_id").agg(
+        F.min("day").alias("start_day"), F.min(worked).alias("first_day"), F.max(worked).alias("last_day"), newest("agent_id"), newest("email")
     )
+    end_day = days.agg(F.max("day")).scalar()
     hr = employees.distinct().groupBy("employee_id").agg(F.max(F.lower(F.trim("email"))).alias("hr_email"))
-    j = days.join(stats, on="employee_id", how="left").join(hr, on="employee_id", how="left")
-    trailing = F.datediff(F.col("end_day"), F.col("last_day"))
-    terminated = F.col("last_day").isNotNull() & (trailing >= gap_days)
+    spine = people.join(hr, "employee_id", "left").withColumn("end_day", end_day).withColumn("day", F.explode(F.sequence("start_day", "end_day")))
+    j = spine.join(days.select("employee_id", "day", "agent_id", "email", F.when(leaves, "TERM").otherwise(F.col("code")).alias("code")), ["employee_id", "day"], "left")
+    j = j.withColumn("agent_id", F.coalesce("agent_id", "own_agent_id"))
+    person = Window.partitionBy("employee_id")
+    newest_code = F.last("code", ignorenulls=True).over(person.orderBy("day"))
+    gone = (F.col("day") > F.col("last_day")) & (F.datediff("end_day", "last_day") >= gap_days)
     code = (
         F.when(F.col("code").isNotNull(), F.col("code"))
-        .when(F.col("first_day").isNull() | (F.col("day") < F.col("first_day")), F.lit(None))
-        .when(terminated & (F.col("day") > F.col("last_day")), F.lit("TERM"))
-        .when(F.col("day") > F.col("last_day"), F.lit(None))
-        .otherwise(F.lit("OFF"))
+        .when(gone | (newest_code == "TERM"), "TERM")
+        .when((F.col("day") > F.col("first_day")) & F.col("agent_id").isNotNull(), "OFF")
     )
-    return j.select(
-        "employee_id", "agent_id", F.coalesce(F.lower(F.trim("email")), F.col("hr_email")).alias("email"), "day",
-        code.alias("code"), F.when(terminated, F.date_add("last_day", 1)).alias("termination_date"),
+    left = (F.col("code") == "TERM") & (F.col("last_day").isNull() | (F.col("day") > F.col("last_day")))
+    return j.withColumn("code", code).select(
+        "employee_id", "agent_id", F.coalesce(F.lower(F.trim(F.coalesce("email", "own_email"))), F.col("hr_email")).alias("email"), "day", "code",
+        F.min(F.when(left, F.col("day"))).over(person).alias("termination_date"),
     )
 
 

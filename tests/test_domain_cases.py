@@ -102,7 +102,7 @@ def test_comment_cleaning_and_resolved(spark):
          ("C2", "resolved", "Not sure", T(2026, 3, 2, 9))],
         "conversation_id string, question string, answer string, answered_at timestamp_ntz")
     got = {r.conversation_id: (r.resolved, r.comment) for r in contacts.survey_answers(survey).collect()}
-    assert got == {"C1": (True, "first point second point"), "C2": (False, None)}
+    assert got == {"C1": (True, "first point - second point"), "C2": (False, None)}
 
 
 def test_target_and_band_in_force(spark):
