@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rotaflow.functions.timeparse import day_part, slot_floor, slot_label
+from rotaflow.operators.relational import many_rows
 from rotaflow.plans import contacts as C
 from rotaflow.plans.daily import scheduled_days_by_email
 from rotaflow.plans.headcount import lifecycle_stage
@@ -27,7 +28,7 @@ def contact_business_date(rows: DataFrame, sched_days: DataFrame, employees: Dat
     today = sched.select("__ek", F.col("date").alias("__d"), F.col("night").alias("night_today"))
     yday = sched.select("__ek", F.date_add("date", 1).alias("__d"), F.col("night").alias("night_yday"))
     r = rows.withColumn("__ek", F.lower(F.trim("email"))).withColumn("__d", F.col("joined").cast("date"))
-    r = r.join(today, on=["__ek", "__d"], how="left").join(yday, on=["__ek", "__d"], how="left")
+    r = r.join(many_rows(today), on=["__ek", "__d"], how="left").join(many_rows(yday), on=["__ek", "__d"], how="left")
     move = (F.hour("joined") < before_hour) & (F.coalesce(F.col("night_today"), F.lit(False)) | F.coalesce(F.col("night_yday"), F.lit(False)))
     return r.withColumn("business_date", F.when(move, F.date_sub("__d", 1)).otherwise(F.col("__d"))).drop(
         "__ek", "__d", "night_today", "night_yday"
@@ -44,12 +45,12 @@ def contact_fact(contacts: DataFrame, survey: DataFrame, employees: DataFrame, h
         "role", "supervisor_email", F.col("status").alias("employment_status"), lifecycle_stage().alias("stage"),
         F.when(lifecycle_stage() == "Production", F.datediff(F.col("day"), F.col("cert_actual"))).alias("days_in_production"),
     )
-    rows = rows.join(hc, on=["employee_id", "business_date"], how="left")
+    rows = rows.join(many_rows(hc), on=["employee_id", "business_date"], how="left")
     codes = shift_tracking(sched_days)
     codes = scheduled_days_by_email(codes, employees).select(
         F.col("email").alias("__ek"), F.col("date").alias("business_date"), F.col("code").alias("shift_code"), F.col("night").alias("night_shift")
     ).dropDuplicates(["__ek", "business_date"])
-    rows = rows.withColumn("__ek", F.lower(F.trim("email"))).join(codes, on=["__ek", "business_date"], how="left").drop("__ek")
+    rows = rows.withColumn("__ek", F.lower(F.trim("email"))).join(many_rows(codes), on=["__ek", "business_date"], how="left").drop("__ek")
     rows = rows.join(C.duet_scores(survey), on="conversation_id", how="left").join(C.survey_answers(survey), on="conversation_id", how="left")
     last = rows.groupBy("conversation_id").agg(F.max("joined").alias("__last"))
     offers = rows.groupBy("conversation_id", "offered").agg(F.count(F.lit(1)).alias("__n"))
