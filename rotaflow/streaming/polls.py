@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rotaflow.functions.timeparse import parse_duration, slot_floor
+from rotaflow.operators.relational import many_rows
 from rotaflow.plans.adherence import scheduled_by_email
 from rotaflow.sources.scratch import stored
 from rotaflow.streaming.live import file_stream, run_available_now, run_folder
@@ -57,7 +58,7 @@ def schedule_check(polls: DataFrame, sched_slots: DataFrame, employees: DataFram
     """Each polled agent's state beside every activity scheduled for the half hour."""
     planned = scheduled_by_email(sched_slots, employees).groupBy("email", "slot_start", "activity").agg(F.sum("minutes").alias("minutes"))
     active = F.col("state").isin("Available", "Handling") | (F.coalesce("assigned", F.lit(0)) > 0)
-    return polls.join(planned, ["email", "slot_start"], "left").select(
+    return polls.join(many_rows(planned), ["email", "slot_start"], "left").select(
         "slot_start", F.col("polled_at").cast("timestamp_ntz").alias("polled_at"), "email", "site", "state",
         time_in_seconds(F.col("state_for")).alias("state_s"), F.coalesce(active, F.lit(False)).alias("active"), "activity", "minutes",
     )

@@ -20,6 +20,13 @@ def _broadcast(df) -> list[str]:
     return [line for line in _plan(df).split("\n") if "BroadcastHashJoin" in line]
 
 
+def test_scheduled_half_hours_are_never_broadcast(spark, sf001):
+    w = Workforce(spark, sf001)
+    found = polls.schedule_check(w.t.agent_polls.withColumn("slot_start", F.col("polled_at")), w.schedule_slots, w.employees)
+    for plan in (found, daily.avoidance_episodes(w.states, w.schedule_slots, w.employees)):
+        assert not [line for line in _broadcast(plan) if "slot_start" in line]
+
+
 def test_scheduled_days_are_never_broadcast(spark, sf001):
     w = Workforce(spark, sf001)
     contacts = contact_business_date(w.t.contacts, w.schedule_days, w.employees)
