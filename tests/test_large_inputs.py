@@ -32,3 +32,15 @@ def test_scheduled_days_are_never_broadcast(spark, sf001):
     contacts = contact_business_date(w.t.contacts, w.schedule_days, w.employees)
     late = daily.tardiness(w.activities, w.schedule_days, w.activity_days, w.employees)
     assert not [line for plan in (contacts, late) for line in _broadcast(plan) if "__d#" in line or "date#" in line]
+
+
+def test_a_late_export_counts_however_late_it_is(spark, tmp_path):
+    rows = [("a@x.test", 9), ("b@x.test", 1)]  # made up for this test; the second export is eight days late
+    people = spark.createDataFrame([], "employee_id long, agent_id long, email string, site string, lob string, role string, status string, exported_at timestamp")
+    source, folder = str(tmp_path / "log"), str(tmp_path / "run")
+    for email, day in rows:
+        start = dt.datetime(2026, 3, day, 9)
+        row = (email, "chat", "Available", 0, True, str(start), str(start + dt.timedelta(minutes=30)), "1800", "Home", None)
+        spark.createDataFrame([row, row], live.STATE_LOG_SCHEMA).coalesce(1).write.mode("append").parquet(source)
+        presence = live.run_presence(spark, source, people, "late", folder)
+    assert sorted(r.email for r in presence.collect()) == ["a@x.test", "b@x.test"]
