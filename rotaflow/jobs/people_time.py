@@ -9,6 +9,7 @@ from rotaflow.plans import attendance as T
 from rotaflow.plans import overtime as O
 from rotaflow.plans import rosters as R
 from rotaflow.plans.headcount import headcount_days, rostered_span
+from rotaflow.sources.scratch import stored
 from rotaflow.sources.sinks import write_periods
 
 
@@ -86,11 +87,17 @@ def attendance_code(spark: SparkSession, tables_dir: str, typed_states: str | No
 
 
 def attendance_checks(spark: SparkSession, tables_dir: str, typed_states: str | None = None) -> DataFrame:
-    """Attendance codes against worked heads and payroll marks, and the head that counts."""
+    """Attendance codes against worked heads and payroll marks, and the head that counts.
+
+    Codes, heads and hours all come from the days of activity, which are built from the state log once and stored.
+    """
     w = Workforce(spark, tables_dir, typed_states)
-    shifts = R.effective_shift(_roster(w), w.t.roster_requests)
+    w.activity_days = stored(w.activity_days)
+    hc, overlay, roster = _attendance_inputs(w)
+    codes = T.attendance_code(hc, overlay, roster, w.activity_days, w.employees)
+    shifts = R.effective_shift(roster, w.t.roster_requests)
     marks = O.payroll_marks(w.t.payroll_sheet, w.employees)
-    return T.attendance_checks(attendance_code(spark, tables_dir, typed_states), shifts, w.exceptions, w.activity_days, marks, w.employees)
+    return T.attendance_checks(codes, shifts, w.exceptions, w.activity_days, marks, w.employees)
 
 
 def attendance_day_build(spark: SparkSession, tables_dir: str, typed_states: str | None = None) -> DataFrame:

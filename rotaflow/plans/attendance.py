@@ -12,6 +12,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rotaflow.operators.relational import many_rows
 from rotaflow.plans.people import current_records
 from rotaflow.plans.rosters import LEAVE_CODES_ALL, is_shift
 
@@ -26,7 +27,7 @@ def _joined(hc_days: DataFrame, overlay: DataFrame, roster_days: DataFrame, act_
     ov = overlay.select("agent_id", "day", "final_code").dropDuplicates(["agent_id", "day"])
     paid = roster_days.filter(F.col("agent_id").isNotNull()).groupBy("agent_id", "day").agg(F.max("paid_h").alias("paid_h"))
     act = act_days.select("email", F.col("business_date").alias("day"), "first_start", "productive_h")
-    return d.join(ov, on=["agent_id", "day"], how="left").join(paid, on=["agent_id", "day"], how="left").join(act, on=["email", "day"], how="left")
+    return d.join(many_rows(ov), on=["agent_id", "day"], how="left").join(many_rows(paid), on=["agent_id", "day"], how="left").join(many_rows(act), on=["email", "day"], how="left")
 
 
 def _code(holidays=()) -> F.Column:
@@ -69,7 +70,7 @@ def attendance_day(hc_days: DataFrame, overlay: DataFrame, roster_days: DataFram
     j = j.withColumn("scheduled", scheduled).withColumn("planned", planned).withColumn("present", F.greatest(present, F.lit(0.0)))
     j = j.withColumn("unplanned", F.greatest(F.col("scheduled") - F.col("present") - F.col("planned"), F.lit(0.0)))
     m = marks.select("employee_id", "day", F.col("mark").alias("payroll_mark"))
-    j = j.join(m, on=["employee_id", "day"], how="left")
+    j = j.join(many_rows(m), on=["employee_id", "day"], how="left")
     head = F.when(prod >= final_head_h, F.col("scheduled")).otherwise(0.0)
     agrees = F.when(F.col("payroll_mark").isNull() | (F.col("payroll_mark") == ""), F.lit(None)).otherwise(
         (F.col("payroll_mark") == "PR") == (head > 0)
@@ -94,8 +95,8 @@ def attendance_checks(codes: DataFrame, shifts: DataFrame, exceptions: DataFrame
     heads = exceptions.groupBy("email", F.col("business_date").alias("day")).agg(F.max("worked_head").alias("worked_head"))
     hours = act_days.select("email", F.col("business_date").alias("day"), "productive_h")
     paid = marks.select("employee_id", "day", F.nullif("mark", F.lit("")).alias("mark"))
-    j = codes.join(ids, "employee_id", "left").join(spans, ["agent_id", "day"], "left").join(heads, ["email", "day"], "left")
-    j = j.join(hours, ["email", "day"], "left").join(paid, ["employee_id", "day"], "left")
+    j = codes.join(ids, "employee_id", "left").join(many_rows(spans), ["agent_id", "day"], "left").join(many_rows(heads), ["email", "day"], "left")
+    j = j.join(many_rows(hours), ["email", "day"], "left").join(many_rows(paid), ["employee_id", "day"], "left")
     code, mark, worked, present = (F.col(c) for c in ("code", "mark", "worked_head", "present"))
     j = j.withColumn("present", F.when(code == "PR", F.when(F.col("span_h") < full_day_h, 0.5).otherwise(1.0)).when(code.isin(*HALF_LEAVE), 0.5).otherwise(0.0))
     mark_agrees = (mark == code) | (code == "PR") & mark.isin("PO", "PH") | code.isNull() & (mark == "HO") | mark.isNotNull() & ~code.isin("PR", "NCNS", *HALF_LEAVE)

@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 
 from rotaflow.functions.timeparse import at_seconds
 from rotaflow.operators.graph import connected_components
-from rotaflow.operators.relational import dedupe_by
+from rotaflow.operators.relational import dedupe_by, many_rows
 from rotaflow.sources.scratch import stored
 
 WEEKDAYS = ("mon", "tue", "wed", "thu", "fri", "sat", "sun")
@@ -178,7 +178,7 @@ def effective_shift(days: DataFrame, requests: DataFrame) -> DataFrame:
     )
     changes = dedupe_by(changes, ["agent_id", "day"], [F.col("submitted_at"), F.col("new_code")])
     prev = roster.select("agent_id", F.date_add("day", 1).alias("day"), F.col("shift_end").alias("prev_end"))
-    c = changes.join(prev, on=["agent_id", "day"], how="left")
+    c = changes.join(many_rows(prev), on=["agent_id", "day"], how="left")
     new_start, _, _ = shift_bounds(F.col("day"), F.col("new_code"))
     moved = F.coalesce(new_start < F.col("prev_end"), F.lit(False))
     c = c.withColumn("day", F.when(moved, F.date_add("day", 1)).otherwise(F.col("day")))

@@ -34,6 +34,10 @@ def test_scheduled_days_are_never_broadcast(spark, sf001):
     assert not [line for plan in (contacts, late) for line in _broadcast(plan) if "__d#" in line or "date#" in line]
 
 
+def test_attendance_checks_read_the_state_log_once(spark, sf001):
+    assert not [file for file in attendance_checks(spark, sf001).inputFiles() if "agent_states" in file]
+
+
 def test_a_late_export_counts_however_late_it_is(spark, tmp_path):
     rows = [("a@x.test", 9), ("b@x.test", 1)]  # made up for this test; the second export is eight days late
     people = spark.createDataFrame([], "employee_id long, agent_id long, email string, site string, lob string, role string, status string, exported_at timestamp")
