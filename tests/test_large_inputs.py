@@ -34,6 +34,11 @@ def test_scheduled_days_are_never_broadcast(spark, sf001):
     assert not [line for plan in (contacts, late) for line in _broadcast(plan) if "__d#" in line or "date#" in line]
 
 
+def test_repeats_in_the_state_log_are_looked_for_after_the_rows_are_dealt_out(spark, sf001):
+    plan = _plan(states.clean_states(Workforce(spark, sf001).raw_states))
+    assert plan.count("Exchange") == 1 and plan.rfind("HashAggregate") < plan.find("Exchange")
+
+
 def test_attendance_checks_read_the_state_log_once(spark, sf001):
     assert not [file for file in attendance_checks(spark, sf001).inputFiles() if "agent_states" in file]
 
