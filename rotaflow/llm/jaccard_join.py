@@ -12,12 +12,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rotaflow.llm import windows
-from rotaflow.llm.repeats import may_repeat, ranges, repeated_keys, whole_keys
+from rotaflow.llm.ids import perhaps_in
+from rotaflow.llm.repeats import SLICE, gaps, mark, may_repeat, merged, ranges, repeated_keys, whole_keys
 from rotaflow.operators.graph import connected_components
 from rotaflow.sources.scratch import stored
 
-#: Counters that order shingles by how common they are: the fewest, and the most that a task holds.
-COUNTERS, MOST_COUNTERS = 1 << 22, 1 << 24
+#: Counters that order shingles by how common they are, and the most cells that tell which occur once.
+COUNTERS, MOST_CELLS = 1 << 22, 1 << 27
 #: Shingles that a task joins in memory; larger regions are first thinned out over the cluster, then joined in blocks.
 REGION = 4_000_000
 #: Documents, and shingles in them, of a group that a task compares by outlines.
@@ -65,29 +66,49 @@ def may_link(n: np.ndarray, outlines: list[bytes], percent: int) -> np.ndarray:
 
 
 def _commonness(docs: DataFrame, words: int, expected: int) -> Broadcast:
-    """How often shingles occur, on a logarithmic scale and summed over those that share a counter: up to four of ``expected`` ones while ``MOST_COUNTERS`` allow it."""
-    counters = min(MOST_COUNTERS, max(COUNTERS, 1 << (expected // 4).bit_length()))
-    rows = counters >> 14
+    """For ``_levels``: the cells that shingles hit more than once, and how often they hit each of fewer counters, on a logarithmic scale.
+
+    There is a cell or two for each of ``expected`` shingles while ``MOST_CELLS`` allow it. So most shingles that occur once
+    are known as such, and documents rarely meet by one that only seems rare.
+    """
+    cells = min(MOST_CELLS, max(COUNTERS, 1 << expected.bit_length()))
+    slices = cells // SLICE
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(counters, np.uint32)
+        counts, once, twice = np.zeros(COUNTERS, np.uint32), np.zeros(cells // 8, np.uint8), np.zeros(cells // 8, np.uint8)
         for t in windows.texts(batches):
-            np.add.at(counts, (np.concatenate(shingle_sets(t, words)) & np.uint64(counters - 1)).astype(np.int64), 1)
+            shingles = np.concatenate(shingle_sets(t, words))
+            np.add.at(counts, _places(shingles, COUNTERS), 1)
+            mark(once, twice, _places(shingles, cells))
         if counts.any():
-            small = counts.astype(np.min_scalar_type(counts.max())).reshape(rows, -1)
-            yield pa.RecordBatch.from_pydict({"slice": pa.array(range(rows), pa.int32()), "counts": [zlib.compress(x.tobytes(), 1) for x in small]})
+            small = counts.astype(np.min_scalar_type(counts.max())).reshape(slices, -1)
+            for k, (a, b, c) in enumerate(zip(once.reshape(slices, -1), twice.reshape(slices, -1), small, strict=True)):
+                yield pa.RecordBatch.from_pydict({"slice": pa.array([k], pa.int32()), "once": [gaps(a)], "twice": [gaps(b)], "counts": [zlib.compress(c.tobytes(), 1)]})
 
     def add(parts: pa.Table) -> pa.Table:
-        sums = np.zeros(1 << 14, np.uint64)
+        size = COUNTERS // slices
+        sums = np.zeros(size, np.uint64)
         for b in parts.column("counts"):
             own = zlib.decompress(b.as_py())
-            sums += np.frombuffer(own, f"u{len(own) >> 14}")
-        return pa.table({"slice": parts.column("slice")[:1], "level": [np.round(2 * np.log2(sums + np.uint64(1))).astype(np.uint8).tobytes()]})
+            sums += np.frombuffer(own, f"u{len(own) // size}")
+        again = merged(*(parts.column(c).to_pylist() for c in ("once", "twice")))
+        return pa.table({"slice": parts.column("slice")[:1], "again": [again], "level": [np.round(2 * np.log2(sums + np.uint64(1))).astype(np.uint8).tobytes()]})
+
+    again, levels = np.zeros((slices, SLICE // 8), np.uint8), np.zeros((slices, COUNTERS // slices), np.uint8)
+    for r in docs.mapInArrow(count, "slice int, once binary, twice binary, counts binary").groupBy("slice").applyInArrow(add, "slice int, again binary, level binary").collect():
+        again[r["slice"]], levels[r["slice"]] = (np.frombuffer(r[c], np.uint8) for c in ("again", "level"))
+    return docs.sparkSession.sparkContext.broadcast((again.ravel(), levels.ravel()))
+
+
+def _places(shingles: np.ndarray, size: int) -> np.ndarray:
+    return (shingles & np.uint64(size - 1)).astype(np.int64)
+
 
-    levels = np.zeros((rows, 1 << 14), np.uint8)
-    for r in docs.mapInArrow(count, "slice int, counts binary").groupBy("slice").applyInArrow(add, "slice int, level binary").collect():
-        levels[r["slice"]] = np.frombuffer(r["level"], np.uint8)
-    return docs.sparkSession.sparkContext.broadcast(levels.ravel())
+def _levels(common: tuple[np.ndarray, np.ndarray], shingles: np.ndarray) -> np.ndarray:
+    """How common each shingle is: 0 if it surely occurs once."""
+    again, levels = common
+    cell = _places(shingles, 8 * len(again))
+    return (again[cell >> 3] >> (cell & 7).astype(np.uint8) & 1) * levels[_places(shingles, len(levels))]
 
 
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -112,12 +133,11 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     """
     docs = windows.in_small_batches(docs.select("doc_id", "text"))
     length = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    levels = _commonness(docs, words, length // 6)
+    common = _commonness(docs, words, length // 6)
 
     def first(own: np.ndarray) -> np.ndarray:
         """The rarest shingles, of which a linked set must share one."""
-        level = levels.value[(own & np.uint64(len(levels.value) - 1)).astype(np.int64)]
-        return own[np.lexsort((own, level))[: len(own) - -(-len(own) * percent // 100) + 1]]
+        return own[np.lexsort((own, _levels(common.value, own)))[: len(own) - -(-len(own) * percent // 100) + 1]]
 
     again = repeated_keys(docs, lambda t: np.concatenate([first(s) for s in shingle_sets(t, words)]), length * (100 - percent) // 600)
 
@@ -142,10 +162,12 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     same = ["n", "a", "b"]
     alike = stored(sets.where("n > 0").groupBy(*same).agg(F.min("doc_id").alias("same_id")))
     heads = sets.where("size(heads) > 0").select("doc_id", *same, "heads", "places").join(alike, same).where("doc_id = same_id").select("doc_id", "n", F.inline(F.arrays_zip("heads", "places")).alias("head", "place"))
+    heads = stored(heads)
     hashed = F.xxhash64("doc_id")
     groups = heads.groupBy("head").agg(F.count("*").alias("size"), F.sum("n").alias("weight"), F.sum("place").alias("place"), F.bit_xor(hashed).alias("x"), F.sum(F.shiftright(hashed, 32)).alias("y")).where("size > 1")
-    groups = stored(groups.groupBy("size", "weight", "x", "y").agg(F.min_by("head", "place").alias("head")))  # the rarest for each set of members
+    groups = groups.groupBy("size", "weight", "x", "y").agg(F.min_by("head", "place").alias("head"))  # the rarest for each set of members
     small = F.expr(f"size <= {GROUP} and weight <= {GROUP_SHINGLES}")
+    met = stored(heads.join(groups.select("head", small.alias("small")), "head"))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in whole_keys(batches, "part", "outline", 1 << 20):
@@ -156,8 +178,8 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
             moved = found != np.arange(len(found))
             yield pa.RecordBatch.from_pydict({"doc_id": ids[moved], "pivot": ids[found[moved]]})
 
-    members = heads.join(groups.where(small).select("head"), "head").select("doc_id", F.col("head").alias("part"))
-    members = members.unionByName(_crowded(heads.join(groups.where(~small).select("head"), "head"), percent))
+    members = met.where("small").select("doc_id", F.col("head").alias("part"))
+    members = members.unionByName(_crowded(met.where("not small").drop("small"), percent))
     members = members.join(sets.select("doc_id", "n", "outline"), "doc_id")
     near = members.repartition("part").sortWithinPartitions("part").select("part", "doc_id", "n", "outline").mapInArrow(compare, f"doc_id {kind}, pivot {kind}")
     regions = connected_components(near, [], "doc_id", "pivot")
@@ -235,7 +257,8 @@ def _thinned(docs: DataFrame, sizes: DataFrame, regions: DataFrame, words: int,
         """The members at the time; those of regions that are still large in pairs of blocks."""
         blocks = large.select("region", _blocks(F.col("weight") / REGION))
         dealt = members.select("doc_id", "region").join(blocks, "region", "left").withColumn("blocks", F.coalesce("blocks", F.lit(1)))
-        return docs.join(_in_blocks(dealt, "region"), "doc_id")
+        parts = stored(_in_blocks(dealt, "region"))
+        return perhaps_in(docs, parts).join(parts, "doc_id")
 
     while True:
         weights = members.groupBy("region").agg(F.sum("n").alias("weight"), F.min(F.struct(F.xxhash64("doc_id"), "doc_id"))["doc_id"].alias("pivot"))
@@ -243,8 +266,8 @@ def _thinned(docs: DataFrame, sizes: DataFrame, regions: DataFrame, words: int,
         if large.isEmpty():
             return left(), links
         if sets is None:
-            held = members.join(large, "region", "left_semi").select("doc_id")
-            sets = stored(docs.join(held, "doc_id", "left_semi").mapInArrow(shingles, f"doc_id {kind}, n long, shingles array<long>"))
+            held = stored(members.join(large, "region", "left_semi").select("doc_id"))
+            sets = stored(perhaps_in(docs, held).join(held, "doc_id", "left_semi").mapInArrow(shingles, f"doc_id {kind}, n long, shingles array<long>"))
         pivots = stored(sets.join(large, F.col("doc_id") == F.col("pivot")).select("region", "pivot", F.col("shingles").alias("pivot_set"), F.col("n").alias("pivot_n")))
         own = members.join(large, "region", "left_semi").select("doc_id", "region")
         shared = F.size(F.array_intersect("shingles", "pivot_set"))

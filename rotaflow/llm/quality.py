@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rotaflow.llm import windows
-from rotaflow.llm.repeats import ranges
 from rotaflow.sources.scratch import stored
 
 #: Buckets that words are hashed into, and of a page's source and language.
@@ -23,6 +22,8 @@ UPPER = windows.LOWER != np.arange(256)
 EVIDENCE = 5.0
 #: Steps of a score in which documents are counted, and the log-odds from which a view is sure.
 STEPS, SURE = np.arange(-15, 15, 0.01), 2
+#: Documents whose words are looked up at once: arrays over all words of thousands would stay in the memory of Spark's driver.
+PIECE = 200
 #: Numbers in one row when sums are added up.
 SLICE = 1 << 14
 
@@ -146,15 +147,23 @@ class _Sample(NamedTuple):
     @classmethod
     def of(cls, rows: pa.RecordBatch | pa.Table) -> _Sample:
         words = rows.column("words").to_pylist()
-        page = _numbers(rows.column("page"), np.float32).reshape(len(words), -1)
+        page = _numbers(rows.column("page"), np.float32).reshape(len(words), -1 if words else 0)
         return cls(np.frombuffer(b"".join(words), np.int32), np.concatenate([[0], np.cumsum([len(w) // 4 for w in words])]).astype(np.int64), page, rows.column("half").to_numpy())
 
-    def take(self, rows: np.ndarray) -> _Sample:
-        at, bounds = ranges(self.bounds[rows], np.diff(self.bounds)[rows])
-        return _Sample(self.buckets[at], bounds, self.page[rows], self.half[rows])
+    def take(self, chosen: np.ndarray) -> _Sample:
+        """The documents for which ``chosen`` is true."""
+        size = np.diff(self.bounds)
+        bounds = np.concatenate([[0], np.cumsum(size[chosen])])
+        return _Sample(self.buckets[np.repeat(chosen, size)], bounds, self.page[chosen], self.half[chosen])
+
+    def pieces(self) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+        """A few documents at a time: which, their word buckets and the bounds of each."""
+        for k in range(0, max(len(self.half), 1), PIECE):
+            bounds = self.bounds[k : k + PIECE + 1]
+            yield slice(k, k + PIECE), self.buckets[bounds[0] : bounds[-1]], bounds - bounds[0]
 
     def text(self, weights: np.ndarray) -> np.ndarray:
-        return _text_features(self.buckets, self.bounds, weights)
+        return np.concatenate([_text_features(buckets, bounds, weights) for _, buckets, bounds in self.pieces()])
 
     def crossed(self, halves: list[np.ndarray]) -> np.ndarray:
         """Text features by the words weighed on the other half."""
@@ -163,16 +172,23 @@ class _Sample(NamedTuple):
     def counts(self, bad: np.ndarray) -> np.ndarray:
         """Documents with each bucket, and all of them at the end, by half and label."""
         group = (2 * self.half + bad).astype(np.int64)
-        row = np.repeat(np.arange(len(group)), np.diff(self.bounds))
-        row, bucket = np.divmod(np.unique(row * WORDS + self.buckets), WORDS)
-        cells = np.concatenate([group[row] * (WORDS + 1) + bucket, group * (WORDS + 1) + WORDS])
-        return np.bincount(cells, minlength=4 * (WORDS + 1)).reshape(2, 2, WORDS + 1)
+        counts = np.bincount(group * (WORDS + 1) + WORDS, minlength=4 * (WORDS + 1))
+        for rows, buckets, bounds in self.pieces():
+            row, bucket = np.divmod(np.unique(np.repeat(np.arange(len(bounds) - 1), np.diff(bounds)) * WORDS + buckets), WORDS)
+            np.add.at(counts, group[rows][row] * (WORDS + 1) + bucket, 1)
+        return counts.reshape(2, 2, WORDS + 1)
 
     def scores(self, weights: np.ndarray, text: np.ndarray, page: np.ndarray) -> list[np.ndarray]:
         """For the text and the page view what the other one, which teaches it, finds."""
         return [_logit(self.page, page), _logit(self.text(weights), text)]
 
 
+def _labelled(rows: DataFrame) -> tuple[_Sample, np.ndarray]:
+    """The rows and which of them are bad, by id."""
+    found = rows.toArrow().sort_by("doc_id")
+    return _Sample.of(found), found.column("bad").to_numpy().astype(np.int64)
+
+
 def _weigh(counts: np.ndarray) -> np.ndarray:
     """Log-odds of each bucket's presence in bad against good texts, where the difference is beyond chance."""
     counts, n = counts[:, :-1], counts[:, -1:] + 1.0
@@ -200,7 +216,7 @@ def _teach(others: DataFrame, views: tuple[np.ndarray, ...], limits: list[tuple[
     def sure(rows: pa.RecordBatch) -> Iterator[tuple[_Sample, np.ndarray]]:
         s = _Sample.of(rows)
         for score, (best, worst) in zip(s.scores(*views), limits, strict=True):
-            at = np.flatnonzero((score < best) | (score >= worst))
+            at = (score < best) | (score >= worst)
             yield s.take(at), (score[at] > 0).astype(np.int64)
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -238,13 +254,11 @@ def train(docs: DataFrame, labels: DataFrame, most_labelled: int = 6000, rounds:
     table = stored(described.withColumn("half", F.pmod(F.xxhash64("doc_id"), F.lit(2)).cast("int")))
     some = F.broadcast(stored(table.select("doc_id").distinct().join(rated, "doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_labelled)))
     others = table.join(some, "doc_id", "left_anti").select("words", "page", "half")
-    rows = table.join(some, "doc_id").toArrow().sort_by("doc_id").combine_chunks()
-    bad = rows.column("bad").to_numpy().astype(np.int64)
+    sample, bad = _labelled(table.join(some, "doc_id"))
     held = np.arange(len(bad)) % 3 == 0
     if min(np.bincount(bad[~held], minlength=2).min(), np.bincount(bad[held], minlength=2).min()) < 2:
         return None
-    sample = _Sample.of(rows)
-    fit, check, bad, known = sample.take(np.flatnonzero(~held)), sample.take(np.flatnonzero(held)), bad[~held], bad[held]
+    fit, check, bad, known = sample.take(~held), sample.take(held), bad[~held], bad[held]
     counts = fit.counts(bad)
     views = _weigh(counts.sum(0)), *_fit([(fit.crossed([_weigh(c) for c in counts]), bad), (fit.page, bad)])
     for k in range(0 if others.isEmpty() else rounds):

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -36,6 +36,41 @@ def _cells(keys: np.ndarray, cells: int) -> tuple[np.ndarray, np.ndarray]:
     return (keys & (half - np.uint64(1))).astype(np.int64), ((keys >> np.uint64(32)) * np.uint64(0x9E3779B1) & (half - np.uint64(1)) | half).astype(np.int64)
 
 
+def mark(once: np.ndarray, twice: np.ndarray, cells: np.ndarray) -> None:
+    """Sets the bits of ``cells`` in ``once``, and in ``twice`` those that are hit again."""
+    cell, n = np.unique(cells, return_counts=True)
+    at, bit = cell >> 3, (1 << (cell & 7)).astype(np.uint8)
+    again = (n > 1) | (once[at] & bit > 0)
+    np.bitwise_or.at(twice, at[again], bit[again])
+    np.bitwise_or.at(once, at, bit)
+
+
+def gaps(bits: np.ndarray) -> bytes:
+    """The bits set in a slice as the steps between them: its size follows the keys that a task saw, not the sketch.
+
+    All low bytes come before the high ones, most of which are 0 and vanish when the shuffle is compressed.
+    """
+    some = np.flatnonzero(bits)
+    row, bit = np.nonzero(np.unpackbits(bits[some, None], axis=1, bitorder="little"))
+    return np.diff(8 * some[row] + bit, prepend=0).astype("<u2").view(np.uint8).reshape(-1, 2).T.tobytes()
+
+
+def merged(once: Iterable[bytes], twice: Iterable[bytes]) -> bytes:
+    """The bits of a slice that are hit more than once in all tasks together, each of which gives its ``gaps``."""
+    seen, again = np.zeros(SLICE, bool), np.zeros(SLICE, bool)
+    for a, b in zip(once, twice, strict=True):
+        at = _set_bits(a)
+        again[at] |= seen[at]
+        seen[at] = True
+        again[_set_bits(b)] = True
+    return np.packbits(again, bitorder="little").tobytes()
+
+
+def _set_bits(steps: bytes) -> np.ndarray:
+    low, high = np.frombuffer(steps, np.uint8).reshape(2, -1).astype(np.int64)
+    return np.cumsum(low + 256 * high)
+
+
 def repeated_keys(docs: DataFrame, keys: Callable[[windows.Texts], np.ndarray], expected: int) -> Broadcast:
     """A count-min sketch of 64-bit keys that tells only whether a count may reach two, for ``may_repeat``.
 
@@ -48,26 +83,17 @@ def repeated_keys(docs: DataFrame, keys: Callable[[windows.Texts], np.ndarray],
         once, twice = np.zeros(cells // 8, np.uint8), np.zeros(cells // 8, np.uint8)
         for t in windows.texts(batches):
             for row in _cells(keys(t), cells):
-                cell, n = np.unique(row, return_counts=True)
-                at, bit = cell >> 3, (1 << (cell & 7)).astype(np.uint8)
-                again = (n > 1) | (once[at] & bit > 0)
-                np.bitwise_or.at(twice, at[again], bit[again])
-                np.bitwise_or.at(once, at, bit)
+                mark(once, twice, row)
         for k, part in enumerate(once.reshape(-1, SLICE // 8)):
             if part.any():
-                yield pa.RecordBatch.from_pydict({"slice": pa.array([k], pa.int32()), "once": [part.tobytes()], "twice": [twice[k * SLICE // 8 : (k + 1) * SLICE // 8].tobytes()]})
+                yield pa.RecordBatch.from_pydict({"slice": pa.array([k], pa.int32()), "once": [gaps(part)], "twice": [gaps(twice[k * SLICE // 8 : (k + 1) * SLICE // 8])]})
 
     def add(parts: pd.DataFrame) -> pd.DataFrame:
-        once, twice = np.zeros(SLICE // 8, np.uint8), np.zeros(SLICE // 8, np.uint8)
-        for a, b in zip(parts["once"], parts["twice"], strict=True):
-            a = np.frombuffer(a, np.uint8)
-            twice |= np.frombuffer(b, np.uint8) | (once & a)
-            once |= a
-        return pd.DataFrame({"slice": [parts["slice"].iloc[0]], "twice": [twice.tobytes()]})
-
-    merged = docs.select("text").mapInArrow(fill, "slice int, once binary, twice binary").groupBy("slice").applyInPandas(add, "slice int, twice binary")
+        return pd.DataFrame({"slice": [parts["slice"].iloc[0]], "twice": [merged(parts["once"], parts["twice"])]})
+
+    slices = docs.select("text").mapInArrow(fill, "slice int, once binary, twice binary").groupBy("slice").applyInPandas(add, "slice int, twice binary")
     bits = np.zeros(cells // 8, np.uint8)
-    for r in merged.toLocalIterator():
+    for r in slices.toLocalIterator():
         bits[r["slice"] * SLICE // 8 : (r["slice"] + 1) * SLICE // 8] = np.frombuffer(r["twice"], np.uint8)
     return docs.sparkSession.sparkContext.broadcast(bits)
 

@@ -2,9 +2,10 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from rotaflow.llm import jaccard_join
+from rotaflow.llm import jaccard_join, windows
 from rotaflow.llm.jaccard_join import may_link, near_duplicates, outline
 
 
@@ -90,3 +91,24 @@ def test_large_groups_are_split(spark, monkeypatch):
     got = {r.doc_id: tuple(r)[1:] for r in near_duplicates(spark.createDataFrame(chain, "doc_id long, text string")).collect()}
     assert got == plain(chain)
     assert max(r["count"] for r in seen["joined"].groupBy("part").count().collect()) < 30
+
+
+def test_texts_outside_regions_stay_where_they_are(spark, edited):
+    docs = spark.createDataFrame(edited, "doc_id long, text string")
+    regions = docs.where("doc_id >= 20000").selectExpr("doc_id", "20000L region")
+    left, _ = jaccard_join._thinned(docs, docs.selectExpr("doc_id", "60L n"), regions, 5, 80)
+    assert "LeftSemi" in left._jdf.queryExecution().optimizedPlan().toString()
+    assert sorted(r.doc_id for r in left.collect()) == sorted(r.doc_id for r in regions.collect())
+
+
+def test_shingles_that_occur_once_are_known(spark):
+    """Made-up texts of single words; one passage stands in all of them."""
+    rng = random.Random(5)
+    texts = [" ".join(["every text has these words", *(f"{rng.getrandbits(60):x}" for _ in range(200))]) for _ in range(300)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(4)
+    common = jaccard_join._commonness(docs, 5, 60_000).value
+    sets = jaccard_join.shingle_sets(next(windows.texts(iter([pa.RecordBatch.from_pydict({"text": texts})]))), 5)
+    values, n = np.unique(np.concatenate(sets), return_counts=True)
+    levels = jaccard_join._levels(common, values)
+    assert (levels[n > 1] > 0).all() and levels[n == 300] == levels.max()
+    assert (levels[n == 1] == 0).mean() > 0.9

@@ -1,5 +1,7 @@
 import random
+import tracemalloc
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
@@ -58,3 +60,16 @@ def test_words_of_documents_without_labels_are_learnt(spark, monkeypatch):
     assert seen == [8400] * 3
     word = quality._word_buckets(next(quality.windows.texts(iter([pa.RecordBatch.from_pydict({"text": ["gadzooks"]})]))))[0]
     assert model.words[word] > 1
+
+
+def test_many_words_need_little_memory_besides_their_own():
+    rng = np.random.default_rng(6)
+    n, words = 4000, 1000
+    sample = quality._Sample(rng.integers(0, quality.WORDS, n * words, np.int32), np.arange(n + 1) * words, np.zeros((n, 1)), np.arange(n) % 2)
+    weights = np.ones(quality.WORDS, np.float32)
+    tracemalloc.start()
+    counts, text, part = sample.counts(np.arange(n) % 4 // 2), sample.text(weights), sample.take(np.arange(n) % 3 > 0)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 3 * sample.buckets.nbytes
+    assert counts[:, :, -1].sum() == n == len(text) and len(part.buckets) == part.bounds[-1] == len(part.half) * words

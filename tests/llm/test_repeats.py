@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from rotaflow.llm import suffix_dedup, windows
+from rotaflow.llm.repeats import SLICE, gaps, merged
 from rotaflow.llm.substring_dedup import remove_repeated_passages
 from rotaflow.llm.suffix_dedup import equal_windows, remove_repeated_bytes
 
@@ -87,3 +88,11 @@ def test_rows_that_repeat_an_id_are_further_copies(spark):
     rows = [(1, f"start {passage}"), (1, "short"), (1, f"{'x ' * 90}{passage} end"), (None, passage), (2, "short")]
     got = remove_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert sorted((r.doc_id or 0, r.n_words, r.n_removed) for r in got) == [(0, 40, 40), (1, 1, 0), (1, 41, 40), (1, 131, 130), (2, 1, 0)]
+
+
+def test_sketches_of_tasks_follow_their_keys_and_add_up():
+    rng = np.random.default_rng(2)
+    tasks = [np.bincount(rng.integers(0, SLICE, n), minlength=SLICE) for n in (0, 1, 40, 3000, SLICE)]
+    once, twice = ([gaps(np.packbits(t >= k, bitorder="little")) for t in tasks] for k in (1, 2))
+    assert len(once[2]) <= 80
+    assert merged(once, twice) == np.packbits(sum(tasks) > 1, bitorder="little").tobytes()
